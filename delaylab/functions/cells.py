@@ -50,6 +50,12 @@ def as_number(cell: Column) -> Column:
     return finite(digits.try_cast("double"))
 
 
+def as_flag(cell: Column) -> Column:
+    """A number that is 0 where missing. The usual spellings of 0 skip the parser."""
+    number = F.when(~cell.isin("0.00", "0.0", "0"), as_number(cell))
+    return F.coalesce(number, F.lit(0.0))
+
+
 def as_date(cell: Column) -> Column:
     """A real day written ``yyyy-MM-dd`` or ``M/d/yyyy``; a time of day after it is ignored."""
     day_or_nothing = rf"(?s)^{_PADDING}(?:(?:{_ISO_DAY}|{_US_DAY})(?:[ T]|{_PADDING}\z))?.*"

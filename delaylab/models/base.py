@@ -108,6 +108,10 @@ class Learner(ABC):
     # How many fitted models a search may hold at a time.
     trials_at_once: ClassVar[int]
 
+    def for_search(self) -> Learner:
+        """The settings that a search starts from."""
+        return self
+
     def fit(self, data: TrainingSet) -> Model:
         (model,) = self.fit_together([Trial(self, data)])
         return model

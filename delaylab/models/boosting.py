@@ -15,7 +15,7 @@ from __future__ import annotations
 import math
 import pickle
 from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import accumulate, batched, count
 from typing import NamedTuple
@@ -41,7 +41,7 @@ MIN_IMPROVEMENT = 1e-7
 _MIN_ROWS_PER_TASK = 50_000
 _BATCHES_PER_BLOCK = 4
 _HISTOGRAMS_PER_MERGE = 64
-_PASSES_PER_CHECKPOINT = 24
+_PASSES_PER_CHECKPOINT = 12
 
 
 @dataclass(frozen=True)
@@ -100,14 +100,13 @@ class Boosting(Learner):
     model_id = "hgb"
     model_type = BoostedModel
     tunes_threshold = True
-    # The settings that a search draws from. Its folds validate, so nothing is set aside.
+    # The settings that a search draws from.
     search_space = {
         "learning_rate": [0.05, 0.08, 0.1, 0.15, 0.2],
         "max_depth": [5, 7, 9],
         "max_leaves": [31, 48, 63],
         "l2": [0.0, 0.1, 0.5],
         "min_leaf_rows": [10, 20, 30],
-        "stop_share": [0.0],
     }
     search_candidates = 12
     trials_at_once = 48
@@ -118,6 +117,10 @@ class Boosting(Learner):
         if min(self.max_trees, self.max_depth, self.min_leaf_rows, self.patience) < 1:
             raise ValueError("max_trees, max_depth, min_leaf_rows and patience must be positive")
 
+    def for_search(self) -> Boosting:
+        """Without early stopping, because the folds of a search do the validating."""
+        return replace(self, stop_share=0.0)
+
     @classmethod
     def fit_together(cls, trials: Sequence[Trial]) -> list[BoostedModel]:
         spark = trials[0].data.rows.sparkSession

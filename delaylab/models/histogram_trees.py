@@ -28,6 +28,7 @@ TREE = np.dtype(
 # Sums of multiples of this step are exact, so a model does not depend on how rows are divided.
 _STEP = 2.0**-20
 _MIN_HESSIAN = 1e-3
+_ROWS_IN_CACHE = 2048
 
 
 class Block(NamedTuple):
@@ -75,10 +76,14 @@ def leaf_masks(trees: np.ndarray, is_numeric: np.ndarray) -> np.ndarray:
 
 def find_leaves(masks: np.ndarray, bins: np.ndarray) -> np.ndarray:
     """For each tree and row, the one leaf that admits all of the row's bins."""
-    admitted = masks[0].take(bins[0], axis=0)
-    for of_column, column in zip(masks[1:], bins[1:], strict=True):
-        admitted &= of_column.take(column, axis=0)
-    return np.ascontiguousarray(np.bitwise_count(admitted - np.uint64(1)).T)
+    leaves = np.empty((masks.shape[-1], bins.shape[1]), np.uint8)
+    for start in range(0, bins.shape[1], _ROWS_IN_CACHE):
+        rows = slice(start, start + _ROWS_IN_CACHE)
+        admitted = masks[0].take(bins[0, rows], axis=0)
+        for of_column, column in zip(masks[1:], bins[1:, rows], strict=True):
+            admitted &= of_column.take(column, axis=0)
+        leaves[:, rows] = np.bitwise_count(admitted - np.uint64(1)).T
+    return leaves
 
 
 def with_trees(margins: np.ndarray, trees: np.ndarray, leaves: np.ndarray) -> np.ndarray:

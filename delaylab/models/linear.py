@@ -6,14 +6,14 @@ number, stay a table and are looked up by code. No row is paired with all terms.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from delaylab.errors import MissingInputError
 from delaylab.functions.metrics import sigmoid
-from delaylab.models.preparation import CATEGORICAL_FEATURES, Scale
+from delaylab.models.preparation import CATEGORICAL_FEATURES, NUMERIC_FEATURES, Scale
 from delaylab.operators.joins import with_lookup
 from delaylab.session import in_parallel
 from delaylab.sources.scratch import materialize
@@ -21,52 +21,79 @@ from delaylab.sources.scratch import materialize
 REASONS = 5
 MAX_NUMERIC_TERMS = 1000
 
+_CONTRIBUTIONS = "array<struct<size:double,term_id:bigint,term_name:string,contribution:double>>"
+
 
 def _contribution(value: Column, term_id: Column, term_name: Column) -> Column:
-    """Sorts by absolute size, then by term."""
+    """A struct that sorts by absolute size, then by term."""
     return F.struct(
         F.abs(value).alias("size"),
         term_id.cast("bigint").alias("term_id"),
         term_name.alias("term_name"),
-        (value + 0.0).alias("contribution"),
+        value.alias("contribution"),
     )
 
 
+def _listed(terms: Iterable[tuple[Row, Column]]) -> Column:
+    entries = [_contribution(value, F.lit(term.term_id), F.lit(term.term_name)) for term, value in terms]
+    return F.array(*entries).cast(_CONTRIBUTIONS)
+
+
 def _effect(feature: str) -> str:
     return f"_{feature}_effect"
 
 
+def _part(term: Row) -> str:
+    return f"_term_{term.term_id}"
+
+
 class LinearModel:
     """A logistic model given by its ``terms`` and the ``codes`` that switch category terms on.
 
     ``terms`` has the columns of the model_terms table but for ``categories``. ``codes`` has one
-    row per ``term_id`` and ``code``.
+    row per ``term_id`` and ``code``. The methods that return columns refer to rows that went
+    through ``with_terms``.
     """
 
     def __init__(self, terms: DataFrame, codes: DataFrame):
         is_dense = F.col("term_kind").isin("intercept", "numeric")
-        # A row with fewer than five effects is topped up with the last terms that are off.
-        last = terms.where(~is_dense).orderBy(F.desc("term_id")).limit(REASONS)
-        dense = terms.where(is_dense).orderBy("term_id").limit(MAX_NUMERIC_TERMS + 1)
-        self._dense_terms, self._last_terms, self._effects = in_parallel(
+        dense, self._last_terms = in_parallel(
             terms.sparkSession,
-            [dense.collect, last.collect, lambda: materialize(self._code_effects(terms, codes))],
+            [
+                terms.where(is_dense).orderBy("term_id").limit(MAX_NUMERIC_TERMS + 1).collect,
+                # A row with fewer than five effects is topped up with the last terms that are off.
+                terms.where(~is_dense).orderBy(F.desc("term_id")).limit(REASONS).collect,
+            ],
         )
-        if len(self._dense_terms) > MAX_NUMERIC_TERMS:
+        if len(dense) > MAX_NUMERIC_TERMS:
             raise ValueError(f"A linear model has at most {MAX_NUMERIC_TERMS} numeric terms")
-        if not self._dense_terms and not self._last_terms:
+        if not dense and not self._last_terms:
             raise MissingInputError("The linear model has no terms")
+        self._intercept = sum((term.weight for term in dense if term.term_kind == "intercept"), 0.0)
+        self._numeric_terms = [term for term in dense if term.term_kind == "numeric"]
+        self._effects = materialize(self._code_effects(terms, codes))
 
     @classmethod
     def from_table(cls, model_terms: DataFrame) -> LinearModel:
-        codes = model_terms.select("term_id", F.explode(F.array_distinct("categories")).alias("code"))
-        return cls(model_terms.drop("categories"), codes)
+        code = F.explode(F.array_distinct("categories")).alias("code")
+        return cls(model_terms.drop("categories"), model_terms.select("term_id", code))
+
+    def _all_off(self, feature: str | None) -> Column:
+        """The last terms that read ``feature``, or no known feature for None, as zeros."""
+        return _listed(
+            (term, F.lit(0.0))
+            for term in self._last_terms
+            if feature == (term.input_name if term.input_name in CATEGORICAL_FEATURES else None)
+        )
 
-    @staticmethod
-    def _code_effects(terms: DataFrame, codes: DataFrame) -> DataFrame:
-        """Per feature and code, the summed weight of its terms and the strongest of them."""
+    def _code_effects(self, terms: DataFrame, codes: DataFrame) -> DataFrame:
+        """Per feature and code, the summed weight of its terms and their candidates for reasons."""
         term = _contribution(F.col("weight"), F.col("term_id"), F.col("term_name"))
         rank = F.row_number().over(Window.partitionBy("input_name", "code").orderBy(term.desc()))
+        zeros = F.coalesce(
+            *(F.when(F.col("input_name") == name, self._all_off(name)) for name in CATEGORICAL_FEATURES)
+        )
+        off = F.filter(zeros, lambda zero: ~F.array_contains("switched_on.term_id", zero["term_id"]))
         return (
             terms.where(F.col("term_kind") == "category")
             .join(codes, "term_id")
@@ -74,60 +101,52 @@ class LinearModel:
             .groupBy("input_name", "code")
             .agg(
                 F.sum("weight").alias("weight"),
-                F.collect_list(F.when(F.col("rank") <= REASONS, term)).alias("strongest"),
+                F.collect_list(F.when(F.col("rank") <= REASONS, term)).alias("switched_on"),
             )
+            .select("input_name", "code", "weight", F.concat("switched_on", off).alias("terms"))
         )
 
-    def apply(self, rows: DataFrame, spread_by: Column) -> LinearScores:
-        """Look up the rows' codes. ``spread_by`` is any value that varies from row to row."""
+    def with_terms(self, rows: DataFrame, spread_by: Column) -> DataFrame:
+        """Add what every term gives each row. ``spread_by`` is any value that varies by row."""
+        known = {name: F.col(name) for name in rows.columns if name in NUMERIC_FEATURES}
         for feature in CATEGORICAL_FEATURES:
             key = {"input_name": F.lit(feature), "code": F.col(feature)}
             rows = with_lookup(rows, self._effects, key, _effect(feature), spread_by)
-        return LinearScores(rows, self._dense_terms, self._last_terms)
-
-
-class LinearScores:
-    """``rows`` with their codes looked up, and the expressions that can be selected from them."""
+        return rows.withColumns(
+            {
+                _part(term): _weighted(term, known.get(term.input_name, F.lit(None)))
+                for term in self._numeric_terms
+            }
+        )
 
-    def __init__(self, rows: DataFrame, dense_terms: list[Row], last_terms: list[Row]):
-        self.rows = rows
-        self._intercept = sum(term.weight for term in dense_terms if term.term_kind == "intercept")
-        self._numeric_terms = [term for term in dense_terms if term.term_kind == "numeric"]
-        self._last_terms = last_terms
-        self._numbers = {name: F.col(name) for name, kind in rows.dtypes if kind in ("int", "double")}
-        self._effects = [F.col(_effect(feature)) for feature in CATEGORICAL_FEATURES]
+    def log_odds(self, without: Collection[str] = ()) -> Column:
+        """The sum of all terms but those that read the numeric features ``without``."""
+        numbers = [F.col(_part(term)) for term in self._numeric_terms if term.input_name not in without]
+        codes = [F.coalesce(F.col(_effect(name))["weight"], F.lit(0.0)) for name in CATEGORICAL_FEATURES]
+        return sum(numbers + codes, F.lit(self._intercept))
 
-    def _numeric_parts(self, changes: Mapping[str, Column]) -> list[Column]:
-        numbers = {**self._numbers, **changes}
-        return [
-            Scale(term.fill_value, term.center, term.spread).apply(numbers.get(term.input_name, F.lit(None)))
-            * term.weight
-            for term in self._numeric_terms
-        ]
+    def log_odds_of(self, features: Mapping[str, Column]) -> Column:
+        """The sum of the terms that read ``features``, if those had the given values."""
+        reading = [term for term in self._numeric_terms if term.input_name in features]
+        return sum((_weighted(term, features[term.input_name]) for term in reading), F.lit(0.0))
 
-    def probability(self, changes: Mapping[str, Column] | None = None) -> Column:
-        """The probability of a delay, with the numeric features in ``changes`` replaced."""
-        weights = [F.coalesce(effect["weight"], F.lit(0.0)) for effect in self._effects]
-        return sigmoid(sum(self._numeric_parts(changes or {}) + weights, F.lit(float(self._intercept))))
+    def probability(self) -> Column:
+        return sigmoid(self.log_odds())
 
     def strongest_terms(self) -> Column:
         """The five terms that move a row's odds most, with ``term_name`` and ``contribution``."""
-
-        def listed(terms: list[Row], values: list[Column]) -> Column:
-            pairs = zip(terms, values, strict=True)
-            entries = [_contribution(value, F.lit(term.term_id), F.lit(term.term_name)) for term, value in pairs]
-            return F.array(*entries).cast(
-                "array<struct<size:double,term_id:bigint,term_name:string,contribution:double>>"
-            )
-
-        on = F.concat(*(F.coalesce(effect["strongest"], listed([], [])) for effect in self._effects))
-        off = F.filter(
-            listed(self._last_terms, [F.lit(0.0)] * len(self._last_terms)),
-            lambda term: ~F.array_contains(on["term_id"], term["term_id"]),
+        candidates = F.concat(
+            _listed((term, F.col(_part(term))) for term in self._numeric_terms),
+            self._all_off(None),
+            *(F.coalesce(F.col(_effect(name))["terms"], self._all_off(name)) for name in CATEGORICAL_FEATURES),
         )
-        numeric = listed(self._numeric_terms, self._numeric_parts({}))
-        return F.slice(F.sort_array(F.concat(numeric, on, off), asc=False), 1, REASONS)
+        return F.slice(F.sort_array(candidates, asc=False), 1, REASONS)
 
     def has_unseen_code(self) -> Column:
         """Whether any of a row's codes is in no category term of its feature."""
-        return F.array_contains(F.array(*(effect.isNull() for effect in self._effects)), True)
+        return F.greatest(*(F.col(_effect(name)).isNull() for name in CATEGORICAL_FEATURES))
+
+
+def _weighted(term: Row, value: Column) -> Column:
+    # Adding 0 turns the -0.0 of a negative weight times 0 into 0.0.
+    return Scale(term.fill_value, term.center, term.spread).apply(value) * term.weight + 0.0

@@ -1,4 +1,9 @@
-"""The baseline: balanced logistic regression with an L2 penalty, fitted by Spark ML."""
+"""The baseline: balanced logistic regression with an L2 penalty, fitted by Spark ML.
+
+It is fitted as a generalised linear model, whose Newton solver reaches the optimum in about six
+passes over the rows. Rare codes make the problem ill-conditioned, so that the L-BFGS solver of
+``LogisticRegression`` needs hundreds of passes for the same accuracy.
+"""
 
 from __future__ import annotations
 
@@ -8,8 +13,10 @@ from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from delaylab.functions.metrics import sigmoid
@@ -21,9 +28,8 @@ from delaylab.sources.files import Location
 
 log = logging.getLogger(__name__)
 
-_MIN_ROWS_PER_TASK = 100_000
-# Rare codes barely move the objective, so their weights settle only at a tight tolerance.
-_TOLERANCE = 1e-10
+_MIN_ROWS_PER_TASK = 25_000
+_PENALTY_INPUT = 1e-3
 _UNSCALED = Scale(fill_value=0.0, center=0.0, spread=1.0)
 
 
@@ -111,23 +117,36 @@ class Logistic(Learner):
             return in_parallel(trials[0].data.rows.sparkSession, fits)
 
     def _fit(self, data: TrainingSet, vectors: DataFrame) -> LogisticModel:
-        # Spark averages the loss over the row weights, and balanced weights sum to the row count.
-        fitted = LogisticRegression(
+        # The intercept is fitted as a last input that is always 1, which penalty rows leave at 0.
+        assembler = VectorAssembler(inputCols=["features", "one"], outputCol="inputs")
+        rows = assembler.transform(vectors.withColumn("one", F.lit(1.0)))
+        penalty = self._penalty_rows(vectors.sparkSession, len(data.preparation.inputs))
+        fitted = GeneralizedLinearRegression(
             family="binomial",
+            featuresCol="inputs",
             weightCol="weight",
-            regParam=1 / (self.c * data.size),
-            standardization=False,
+            fitIntercept=False,
             maxIter=self.max_iterations,
-            tol=_TOLERANCE,
-        ).fit(vectors)
-        intercept, weights = fitted.intercept, fitted.coefficients.toArray().copy()
-        # Every row has one slot of each feature on, so moving their mean weight into the intercept
-        # changes no prediction and minimises the penalty. The solver only creeps along this line.
-        for span in data.preparation.spans.values():
-            intercept += weights[span].mean()
-            weights[span] -= weights[span].mean()
-        iterations = fitted.summary.totalIterations
+        ).fit(rows.select(*penalty.columns).union(penalty))
+        *weights, intercept = fitted.coefficients.toArray().tolist()
+        iterations = fitted.summary.numIterations
         converged = iterations < self.max_iterations
-        level = logging.INFO if converged else logging.WARNING
-        log.log(level, "Logistic fit with c=%g: %d iterations, converged: %s", self.c, iterations, converged)
-        return LogisticModel(data.preparation, float(intercept), weights.tolist(), iterations, converged)
+        if converged:
+            log.info("The logistic fit with c=%g converged in %d iterations", self.c, iterations)
+        else:
+            log.warning("The logistic fit with c=%g stopped after %d iterations", self.c, iterations)
+        return LogisticModel(data.preparation, intercept, weights, iterations, converged)
+
+    def _penalty_rows(self, spark: SparkSession, n_inputs: int) -> DataFrame:
+        """The L2 penalty as one extra row per input, known as a data augmentation prior.
+
+        A row with label 1/2 and a single tiny input x has the log loss ``(x * w)^2 / 8`` plus a
+        constant. The solver's own ``regParam`` would not do, as its scale shifts between passes.
+        """
+        places = F.sequence(F.lit(0), F.lit(n_inputs))
+        inputs = F.transform(places, lambda i: F.when(i == F.col("id"), _PENALTY_INPUT).otherwise(0))
+        return spark.range(0, n_inputs, numPartitions=1).select(
+            array_to_vector(inputs).alias("inputs"),
+            F.lit(0.5).alias("label"),
+            F.lit(4 / (self.c * _PENALTY_INPUT**2)).alias("weight"),
+        )

@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from delaylab.errors import require_columns
-from delaylab.functions.cells import as_code, as_date, as_number
+from delaylab.functions.cells import as_code, as_date, as_flag, as_number
 from delaylab.functions.times import calendar_features, hour_features, hour_of_hhmm
 from delaylab.operators.ordering import with_position
-from delaylab.operators.projection import with_parsed
+from delaylab.operators.projection import on_all_cores, with_parsed
 
 # A flight that arrives exactly this late is still on time.
 ON_TIME_MINUTES = 15
@@ -41,12 +41,12 @@ def parse_flights(raw: DataFrame, keep: Sequence[str] = ("row_id",)) -> DataFram
     cell = {name: F.col(name).cast("string") for name in RAW_COLUMNS}
     # Every consumer tests these five, so they are pinned. The rest stay open to column pruning.
     typed = with_parsed(
-        raw.withColumn("crs_dep_time", as_number(cell["crs_dep_time"])),
+        on_all_cores(raw).withColumn("crs_dep_time", as_number(cell["crs_dep_time"])),
         fl_date=as_date(cell["fl_date"]),
         dep_hour=hour_of_hhmm(F.col("crs_dep_time")),
         arr_delay=as_number(cell["arr_delay"]),
-        cancelled=F.coalesce(as_number(cell["cancelled"]), F.lit(0.0)),
-        diverted=F.coalesce(as_number(cell["diverted"]), F.lit(0.0)),
+        cancelled=as_flag(cell["cancelled"]),
+        diverted=as_flag(cell["diverted"]),
     )
     return typed.select(
         *keep,
@@ -124,4 +124,7 @@ def in_time_order(raw: DataFrame) -> DataFrame:
     readers = {"fl_date": as_date, "dep_time": as_number, "arr_time": as_number}
     present = [name for name in readers if name in map(str.lower, raw.columns)][:1]
     times = [readers[name](F.col(name).cast("string")).alias(name) for name in present]
-    return with_position(raw.select("row_id", *times), [*map(F.asc_nulls_last, present), "row_id"])
+    rows = on_all_cores(raw).select("row_id", *times)
+    numbered = with_position(rows, [*map(F.asc_nulls_last, present), "row_id"])
+    fl_date = F.col("fl_date") if "fl_date" in present else F.lit(None).cast("date")
+    return numbered.select("row_id", fl_date.alias("fl_date"), "position")

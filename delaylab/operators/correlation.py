@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from delaylab.functions.cells import finite
 
+# A pattern of missing values is one bit per feature in a 64-bit number.
+MAX_FEATURES = 63
+
 
 def correlations(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Correlate each ``feature_a`` with itself and with every earlier ``feature_b``.
@@ -17,14 +20,21 @@ def correlations(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     over them. Rows are summed up per pattern of missing values, so one product per pair serves
     every subset. Reads ``rows`` twice: centring first keeps the sums accurate.
     """
+    if len(features) > MAX_FEATURES:
+        raise ValueError(f"At most {MAX_FEATURES} features can be correlated at once")
     values = rows.select(*(finite(F.col(name).cast("double")).alias(name) for name in features))
-    means = values.agg(*(F.avg(name) for name in features)).first()
+    means = values.agg(*(F.avg(name).alias(name) for name in features)).first()
+    # One row without any value gives every pair its row even if the table is empty.
+    blank = rows.sparkSession.range(1, numPartitions=1).select()
+    values = values.unionByName(blank, allowMissingColumns=True)
+    columns = [F.col(name) for name in features]
+    gaps = sum(column.isNull().cast("bigint") * (1 << i) for i, column in enumerate(columns))
     centred = values.select(
-        *((F.col(name) - (mean or 0.0)).alias(name) for name, mean in zip(features, means))
+        gaps.alias("gaps"),
+        *(F.coalesce(F.col(name) - means[name], F.lit(0.0)).alias(name) for name in features),
     )
-    columns = [F.col(name) for name in features]
     products = [[F.sum(a * b) for b in columns[: i + 1]] for i, a in enumerate(columns)]
-    patterns = centred.groupBy(*(column.isNull() for column in columns)).agg(
+    patterns = centred.groupBy("gaps").agg(
         F.count("*").alias("n"),
         F.array(*map(F.sum, columns)).alias("sums"),
         F.array(*map(F.min, columns)).alias("lows"),
@@ -34,9 +44,11 @@ def correlations(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     cells = patterns.select("*", F.posexplode("products").alias("a", "products_of_a")).select(
         "*", F.posexplode("products_of_a").alias("b", "product")
     )
+    a, b, names = F.col("a"), F.col("b"), F.lit(list(features))
+    has_both = (F.getbit("gaps", a) == 0) & (F.getbit("gaps", b) == 0)
 
     def paired(value: Column) -> Column:
-        return F.when(F.col("product").isNotNull(), value)
+        return F.when(has_both, value)
 
     n_pairs = F.coalesce(F.sum(paired(F.col("n"))), F.lit(0))
 
@@ -47,7 +59,6 @@ def correlations(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     def varies(i: Column) -> Column:
         return F.min(paired(F.col("lows")[i])) < F.max(paired(F.col("highs")[i]))
 
-    a, b, names = F.col("a"), F.col("b"), F.lit(list(features))
     r = F.try_divide(scatter(a, b), F.sqrt(scatter(a, a)) * F.sqrt(scatter(b, b)))
     pairs = cells.groupBy("a", "b").agg(
         n_pairs.alias("n_pairs"), F.when(varies(a) & varies(b), r).alias("r")

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from delaylab.functions.cells import finite
 from delaylab.functions.times import year_month
 from delaylab.operators.projection import feature_values
 from delaylab.operators.quantiles import quantile, ranked_values
@@ -21,8 +22,9 @@ PERCENTILES = (1, 25, 50, 75, 99)
 _FENCE_IQRS = 1.5
 # A value this close to a fence is inside it, so that rounding does not decide.
 _FENCE_SLACK = 1e-9
-# Half the promised rank error of 0.001, which leaves room for merging the tasks' sketches.
-_SKETCH_ACCURACY = 2000
+# A KLL sketch of this size is off by 0.0002 in rank once in a hundred times: a fifth of the
+# promised error, which is therefore out of reach in practice.
+_SKETCH_SIZE = 16384
 
 
 def distributions(rows: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -112,20 +114,24 @@ def box_plots(figures: DataFrame, features: Sequence[str]) -> DataFrame:
 def estimated_quantiles(
     rows: DataFrame, features: Sequence[str], percentiles: Sequence[int] = PERCENTILES
 ) -> DataFrame:
-    """Percentiles per month and in 'all' with a rank error below 0.001, in one pass."""
-    values = feature_values(rows, features, year_month(F.col("fl_date")).alias("period"))
-    shares = [percentile / 100 for percentile in percentiles]
-    sketched = (
-        values.where(F.col("value").isNotNull())
-        .groupingSets([["feature", "period"], ["feature"]], "feature", "period")
-        .agg(
-            F.count("*").alias("n_values"),
-            F.percentile_approx("value", shares, _SKETCH_ACCURACY).alias("estimate"),
-        )
+    """Percentiles per month and in 'all' with a rank error below 0.001.
+
+    One pass fills a sketch per month and feature, and the months' sketches merge into 'all'.
+    """
+    sketches = [
+        F.kll_sketch_agg_double(finite(F.col(name).cast("double")), _SKETCH_SIZE).alias(name)
+        for name in features
+    ]
+    merged = (
+        rows.groupBy(F.trunc("fl_date", "month").alias("period"))
+        .agg(*sketches)
+        .withColumn("period", F.explode(F.array(year_month(F.col("period")), F.lit("all"))))
+        .unpivot("period", list(features), "feature", "sketch")
+        .groupBy("period", "feature")
+        .agg(F.kll_merge_agg_double("sketch", _SKETCH_SIZE).alias("sketch"))
+        .withColumn("n_values", F.kll_sketch_get_n_double("sketch"))
+        .where(F.col("n_values") > 0)
     )
-    return sketched.withColumn("pct", F.lit(list(percentiles))).select(
-        F.coalesce("period", F.lit("all")).alias("period"),
-        "feature",
-        "n_values",
-        F.inline(F.arrays_zip("pct", "estimate")),
-    ).select("period", "feature", "pct", "n_values", "estimate")
+    estimates = F.kll_sketch_get_quantile_double("sketch", F.lit([pct / 100 for pct in percentiles]))
+    pairs = F.arrays_zip(F.lit(list(percentiles)).alias("pct"), estimates.alias("estimate"))
+    return merged.select("*", F.inline(pairs)).select("period", "feature", "pct", "n_values", "estimate")

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from delaylab.operators.ordering import with_running
+from delaylab.session import estimated_bytes
 
 SALTS = 32
 
@@ -13,7 +14,7 @@ SALTS = 32
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table's size is within the session's broadcast threshold."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    return estimated_bytes(table) <= limit
 
 
 def with_lookup(

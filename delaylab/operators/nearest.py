@@ -35,31 +35,32 @@ def nearest_site(
 
     Both inputs have ``lat`` and ``lon``. Rows without valid coordinates take no part.
     """
-    spots = _located(sites, site_id).groupBy("lat", "lon").agg(F.min(site_id).alias(site_id))
-    spots = spots.select(site_id, _place().alias("spot")).withColumn("address", _address())
-    octants = [_packed(*corner) for corner in product((0, 1 << _AXIS_BITS - 1), repeat=3)]
+    spots = _located(sites, site_id).groupBy("lat", "lon").agg(F.min("id").alias("site"))
+    spots = spots.select("site", _place().alias("spot")).withColumn("address", _address())
+    octants = [_packed(*corner) for corner in product((0, 1 << (_AXIS_BITS - 1)), repeat=3)]
     frontier = _located(points, point_id).select(
-        point_id,
+        "id",
         _place().alias("point"),
         F.lit(float("inf")).alias("reach"),
         F.explode(F.lit(octants)).alias("cell"),
     )
     depth = _uncrowded_level(spots, sites_per_cell)
     for level in range(1, depth + 1):
-        frontier = _descend(frontier, spots, level, point_id)
+        frontier = _descend(frontier, spots, level)
 
     point, spot = F.col("point"), F.col("spot")
     miles = great_circle_miles(point["lat"], point["lon"], spot["lat"], spot["lon"])
     return (
         frontier.join(spots.withColumn("cell", _cell(depth)), "cell")
         .where(_chord(point, spot) <= F.col("reach"))
-        .groupBy(point_id)
-        .agg(F.min(F.struct(miles.alias("miles"), site_id)).alias("closest"))
-        .select(point_id, f"closest.{site_id}", "closest.miles")
+        .groupBy("id")
+        .agg(F.min(F.struct(miles.alias("miles"), "site")).alias("closest"))
+        .select("id", "closest.site", "closest.miles")
+        .toDF(point_id, site_id, "miles")
     )
 
 
-def _descend(frontier: DataFrame, spots: DataFrame, level: int, point_id: str) -> DataFrame:
+def _descend(frontier: DataFrame, spots: DataFrame, level: int) -> DataFrame:
     """Replace each point's cells by those of their children that are still within reach."""
     point, spot = F.col("point"), F.col("spot")
     children = spots.groupBy(_cell(level - 1).alias("cell"), _cell(level).alias("child")).agg(
@@ -71,12 +72,12 @@ def _descend(frontier: DataFrame, spots: DataFrame, level: int, point_id: str) -
         F.greatest(F.col("low")[axis] - point[axis], point[axis] - F.col("high")[axis], F.lit(0.0))
         for axis in _AXES
     ]
-    closest_seen = F.min(_chord(point, spot)).over(Window.partitionBy(point_id))
+    closest_seen = F.min(_chord(point, spot)).over(Window.partitionBy("id"))
     return (
         frontier.join(children, "cell")
         .withColumn("reach", F.least("reach", closest_seen + _SLACK))
         .where(_length(gaps) <= F.col("reach"))
-        .select(point_id, "point", "reach", F.col("child").alias("cell"))
+        .select("id", "point", "reach", F.col("child").alias("cell"))
     )
 
 
@@ -90,7 +91,8 @@ def _uncrowded_level(spots: DataFrame, sites_per_cell: int) -> int:
 
 def _located(rows: DataFrame, identifier: str) -> DataFrame:
     lat, lon = latitude(F.col("lat")), longitude(F.col("lon"))
-    return rows.where(lat.isNotNull() & lon.isNotNull()).select(identifier, "lat", "lon")
+    located = rows.where(lat.isNotNull() & lon.isNotNull())
+    return located.select(F.col(identifier).alias("id"), "lat", "lon")
 
 
 def _place() -> Column:
@@ -109,7 +111,7 @@ def _address() -> Column:
 
 def _cell(level: int) -> Column:
     bits = 1 + 2 * level
-    leading = (1 << bits) - 1 << _AXIS_BITS - bits
+    leading = ((1 << bits) - 1) << (_AXIS_BITS - bits)
     return F.col("address").bitwiseAND(_packed(leading, leading, leading))
 
 

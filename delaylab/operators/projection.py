@@ -1,4 +1,4 @@
-"""Projections that reshape a table without a shuffle."""
+"""Helpers for parsing and reshaping rows."""
 
 from __future__ import annotations
 
@@ -8,6 +8,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from delaylab.functions.cells import finite
+from delaylab.session import estimated_bytes
+
+# Spark does not cut files into splits smaller than this.
+_SMALLEST_SPLIT_BYTES = 4 << 20
+_WORTH_SPREADING_BYTES = 256 << 10
+
+
+def on_all_cores(rows: DataFrame) -> DataFrame:
+    """Spread a table that is too small for Spark to split, but large enough to parse slowly.
+
+    A few megabytes of Parquet hold millions of text cells. Large tables are left where they are.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.isStreaming:
+        return rows
+    is_one_lump = _WORTH_SPREADING_BYTES < estimated_bytes(rows) < cores * _SMALLEST_SPLIT_BYTES // 2
+    return rows.repartition(cores, rows.columns[0]) if is_one_lump else rows
 
 
 def with_parsed(rows: DataFrame, **columns: Column) -> DataFrame:

@@ -142,7 +142,9 @@ def write_weather_caches(
 
 def _build(flights: DataFrame, geography: Geography, out_dir: str, options: BuildOptions) -> Build:
     spark, path, legs = flights.sparkSession, processed_path(out_dir), options.weather_legs
-    flights, table = exact_sample(flights, options.max_rows, options.seed), flight_table(spark, path)
+    table = Table(spark, path)
+    if options.max_rows is not None:
+        flights = materialize(exact_sample(flights, options.max_rows, options.seed))
     if legs:
         weather, sample = geography.weather(spark), None
         if options.max_weather_keys is not None:

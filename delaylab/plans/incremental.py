@@ -13,8 +13,10 @@ from delaylab.functions.times import year_month
 from delaylab.functions.weather import FIELDS
 from delaylab.operators.cleaning import KEPT, clean_flights, outcome, parse_flights
 from delaylab.operators.joins import with_lookup
+from delaylab.operators.projection import on_all_cores
 from delaylab.operators.weather import KEY, AirportWeather, needed_keys
 from delaylab.plans.build import flight_table
+from delaylab.session import in_parallel
 from delaylab.sources.outputs import Table
 from delaylab.sources.scratch import materialize
 
@@ -42,7 +44,7 @@ def _unseen_rows(raw: DataFrame, table: Table) -> DataFrame | None:
     if current and new.isEmpty():
         return None
     key = {name: F.col(name) for name in DELIVERY}
-    marked = with_lookup(raw, new, key, "delivery", F.col("row_id"))
+    marked = with_lookup(on_all_cores(raw), new, key, "delivery", F.col("row_id"))
     return marked.where(F.col("delivery").isNotNull()).drop("delivery")
 
 
@@ -70,19 +72,21 @@ def merge_corrections(raw: DataFrame, out_dir: str) -> DataFrame:
     Rows that do not name a flight in full go to ``quarantine`` unchanged.
     """
     spark = raw.sparkSession
-    current, quarantine = flight_table(spark, f"{out_dir}/current"), Table(spark, f"{out_dir}/quarantine")
-    if (rows := _unseen_rows(raw, quarantine)) is not None:
-        quarantine.append(_keyed(rows).where(~F.col("has_key")).select("raw.*"))
-    if (rows := _unseen_rows(raw, current)) is not None:
-        versions = _keyed(rows).where("has_key").select(
-            *FLIGHT_KEY,
-            "landed_at",
-            "row_id",
-            "arr_delay",
-            F.when(outcome() == KEPT, F.col("is_delayed")).alias("is_delayed"),
-            F.lit(1).alias("n_versions"),
-        )
-        current.merge(versions, _latest_versions)
+    current = flight_table(spark, f"{out_dir}/current")
+    quarantine = Table(spark, f"{out_dir}/quarantine")
+
+    def set_aside() -> None:
+        if (rows := _unseen_rows(raw, quarantine)) is not None:
+            quarantine.append(_keyed(rows).where(~F.col("has_key")).select("raw.*"))
+
+    def merge() -> None:
+        if (rows := _unseen_rows(raw, current)) is not None:
+            label = F.when(outcome() == KEPT, F.col("is_delayed")).alias("is_delayed")
+            columns = ("landed_at", "row_id", "arr_delay", label, F.lit(1).alias("n_versions"))
+            versions = _keyed(rows).where("has_key").select(*FLIGHT_KEY, *columns)
+            current.merge(versions, _latest_versions)
+
+    in_parallel(spark, [set_aside, merge])
     return current.read()
 
 

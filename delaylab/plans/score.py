@@ -13,7 +13,6 @@ from delaylab.models.linear import LinearModel
 from delaylab.operators.airports import HOME_COUNTRY, airport_lookup
 from delaylab.operators.forecasts import parse_forecasts
 from delaylab.operators.itineraries import trips, validate, with_weather
-from delaylab.plans.build import flight_table
 from delaylab.session import in_parallel
 from delaylab.sources.csv_tables import read_airports
 from delaylab.sources.inputs import AIRPORTS, FORECASTS, ITINERARIES, MODEL_TERMS
@@ -92,4 +91,4 @@ def backtest(processed: DataFrame, terms_path: str, scores_path: str) -> DataFra
     """Store a linear model's probability for every past flight; return its monthly quality."""
     spark = processed.sparkSession
     scores = scoring.score_flights(processed, read_linear_model(spark, terms_path))
-    return scoring.monthly_quality(flight_table(spark, scores_path).replace(scores))
+    return scoring.monthly_quality(Table(spark, scores_path).replace(scores))

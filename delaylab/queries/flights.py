@@ -9,7 +9,7 @@ from delaylab.plans import build
 from delaylab.queries import tables
 from delaylab.sources import flight_csv
 from delaylab.sources.csv_tables import export_csv, read_export
-from delaylab.sources.inputs import FLIGHT_FILES, FLIGHTS
+from delaylab.sources.inputs import FLIGHT_FILES, FLIGHTS, read_table
 
 HANDED_OVER = (
     "row_id",
@@ -54,7 +54,7 @@ def cleaning_funnel(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def flights_in_time_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw row's position by flight date, unreadable dates last."""
-    return cleaning.in_time_order(FLIGHTS.load(spark, data_dir))
+    return cleaning.in_time_order(read_table(spark, FLIGHTS.path_in(data_dir), "flight table"))
 
 
 def build_processed_flights(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +11,7 @@ from delaylab.functions.weather import LEGS
 from delaylab.operators.cleaning import clean_flights
 from delaylab.operators.weather import AirportWeather
 from delaylab.plans.build import Build, Geography, build_from_table
+from delaylab.session import in_parallel
 from delaylab.sources.inputs import FLIGHTS
 from delaylab.sources.scratch import scratch_path
 
@@ -24,7 +26,8 @@ def weather(spark: SparkSession, data_dir: str) -> AirportWeather:
 
 def processed(spark: SparkSession, data_dir: str, legs: Sequence[str] = LEGS) -> DataFrame:
     """The processed flights with weather for ``legs``, computed as they are read."""
-    return weather(spark, data_dir).enrich(clean(spark, data_dir), legs)
+    lookups, flights = in_parallel(spark, [partial(table, spark, data_dir) for table in (weather, clean)])
+    return lookups.enrich(flights, legs)
 
 
 def built(spark: SparkSession, data_dir: str, out_dir: str) -> Build:

@@ -5,7 +5,8 @@ Here files are read as plain lines, which still splits a large file over many ta
 header is worked out once, and every line then picks its cells by the places that header gives.
 
 The functions share a table of *lines*: the non-empty ``line`` texts of the flight files, with
-their ``file_path`` and a ``line_order`` that rises within a file.
+their ``file_path`` and a ``line_order`` that rises within a file. Like all of Spark's readers
+they pass over files and folders whose names start with an underscore or a dot.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from delaylab.errors import MissingInputError, require_columns
 from delaylab.functions.cells import trimmed, unless_null_token
 from delaylab.operators.cleaning import RAW_COLUMNS
 from delaylab.operators.joins import with_lookup
+from delaylab.operators.projection import on_all_cores
 from delaylab.session import local_table
 from delaylab.sources.files import Location
 from delaylab.sources.inputs import existing
@@ -91,7 +93,7 @@ def normalize_columns(rows: DataFrame) -> DataFrame:
     return rows.toDF(*header.select(canonical_names(F.col("names"))).first()[0])
 
 
-def _lines(split_on_line_feeds: DataFrame) -> DataFrame:
+def non_empty_lines(split_on_line_feeds: DataFrame) -> DataFrame:
     line = F.col("line")
     bare = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
     return split_on_line_feeds.where(~line.isin("", "\r")).withColumn("line", bare)
@@ -101,7 +103,8 @@ def lines_of_table(files: DataFrame) -> DataFrame:
     """The lines of files that are held as rows of ``file_path`` and ``content``."""
     text = F.regexp_replace("content", f"^{_BYTE_ORDER_MARK}", "")
     pieces = F.posexplode(F.split(text, "\n")).alias("line_order", "line")
-    return _lines(files.where(is_flight_file(F.col("file_path"))).select("file_path", pieces))
+    taken = files.where(is_flight_file(F.col("file_path")))
+    return non_empty_lines(on_all_cores(taken).select("file_path", pieces))
 
 
 def relative_path(uri: Column, folder: Location) -> Column:
@@ -111,21 +114,25 @@ def relative_path(uri: Column, folder: Location) -> Column:
     return F.substr(F.url_decode(escaped), F.lit(len(root) + 2))
 
 
-def lines_of_text(text: DataFrame) -> DataFrame:
-    """The lines of a batch or stream read with ``TEXT_OPTIONS``; ``file_path`` is the file's URI."""
-    order = F.struct("_metadata.file_block_start", "_row")
+def numbered_text(text: DataFrame) -> DataFrame:
+    """All lines of the flight files in ``text``, empty ones too; ``file_path`` is the file's URI.
+
+    ``text`` was read with ``TEXT_OPTIONS``. The numbers depend on how Spark split the files, so
+    the result must be stored before it is used twice.
+    """
     rows = text.where(is_flight_file(F.col("_metadata.file_path")))
-    numbered = rows.select("value", "_metadata", F.monotonically_increasing_id().alias("_row"))
-    return _lines(
-        numbered.select("_metadata.file_path", order.alias("line_order"), F.col("value").alias("line"))
-    )
+    order = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("row"))
+    return rows.select("_metadata.file_path", order.alias("line_order"), F.col("value").alias("line"))
 
 
 def headers(lines: DataFrame) -> DataFrame:
-    """Per file, its ``header`` line with the ``raw_names`` and ``column_names`` in it."""
+    """Per file, its first line with the ``raw_names`` and ``column_names`` in it."""
     return (
         lines.groupBy("file_path")
-        .agg(F.min_by("line", "line_order").alias("header"))
+        .agg(
+            F.min("line_order").alias("header_order"),
+            F.min_by("line", "line_order").alias("header"),
+        )
         .withColumn("raw_names", F.transform(_cells(F.col("header")), _unquoted))
         .withColumn("column_names", canonical_names(F.col("raw_names")))
     )
@@ -162,15 +169,15 @@ def audit(files: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def layouts(lines: DataFrame, folder: Location) -> DataFrame:
-    """Per file, the ``places`` of the required columns, null for those it lacks."""
+    """Per file, where its header is and the ``places`` of the required columns that it has."""
     places = [
         F.nullif(F.array_position("column_names", name), F.lit(0)) for name in REQUIRED_HEADERS
     ]
     return materialize(
         headers(lines).select(
             "file_path",
+            "header_order",
             relative_path(F.col("file_path"), folder).alias("relative_path"),
-            F.xxhash64("header").alias("header_hash"),
             F.array(*places).cast("array<int>").alias("places"),
         )
     )
@@ -178,20 +185,12 @@ def layouts(lines: DataFrame, folder: Location) -> DataFrame:
 
 def raw_rows(lines: DataFrame, file_layouts: DataFrame) -> DataFrame:
     """One row of untrimmed cells per line after the header, aligned by column name."""
-    key, line = {"file_path": F.col("file_path")}, F.col("line")
-    placed = with_lookup(lines, file_layouts, key, "layout", line).select("layout.*", "line")
-    reads_as_header = F.xxhash64(line) == F.col("header_hash")
-    # Splits of a file do not know their line numbers. So every line that reads like the header
-    # is taken out, and all but one of them are put back.
-    repeats = (
-        placed.where(reads_as_header)
-        .groupBy(*placed.columns)
-        .count()
-        .where(F.col("count") > 1)
-        .withColumn("count", F.explode(F.sequence(F.lit(2), "count")))
-        .drop("count")
+    key, order = {"file_path": F.col("file_path")}, F.col("line_order")
+    split = (
+        with_lookup(lines, file_layouts, key, "layout", order)
+        .where(order > F.col("layout.header_order"))
+        .select("layout.*", _cells(F.col("line")).alias("cells"))
     )
-    split = placed.where(~reads_as_header).union(repeats).withColumn("cells", _cells(line))
     picked = split.select(
         F.col("relative_path").alias("file_path"),
         *(
@@ -202,14 +201,18 @@ def raw_rows(lines: DataFrame, file_layouts: DataFrame) -> DataFrame:
     return picked.withColumns({name: unless_null_token(F.col(name)) for name in RAW_COLUMNS})
 
 
+def _lines_of_folder(folder: Location) -> DataFrame:
+    text = folder.spark.read.options(**TEXT_OPTIONS).text(folder.pattern)
+    return non_empty_lines(numbered_text(text))
+
+
 def read_flight_folder(spark: SparkSession, path: str) -> DataFrame:
     """The raw rows of all flight files in a folder and its subfolders.
 
     Fails if there is no flight file, or if some required column is in none of them.
     """
     folder = existing(spark, path, "flight folder")
-    text = spark.read.options(**TEXT_OPTIONS).text(folder.pattern)
-    lines = lines_of_text(text)
+    lines = materialize(_lines_of_folder(folder))
     file_layouts = layouts(lines, folder)
     found = [F.count(F.col("places")[i]) for i in range(len(REQUIRED_HEADERS))]
     n_files, *n_found = file_layouts.agg(F.count("*"), *found).first()
@@ -228,9 +231,19 @@ def listed_files(folder: Location) -> DataFrame:
     return uris.withColumn("file_path", relative_path(F.col("uri"), folder))
 
 
+def files_without_lines(folder: Location) -> DataFrame:
+    """The files that hold nothing or a byte order mark alone, of which no reader yields a row."""
+    reader = folder.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+    path = relative_path(F.col("_metadata.file_path"), folder)
+    filled = reader.load(folder.pattern).withColumn("file_path", path)
+    mark = _BYTE_ORDER_MARK.encode()
+    only_marked = filled.where((F.col("length") == len(mark)) & (F.col("content") == mark))
+    empty = listed_files(folder).join(filled, "file_path", "left_anti")
+    return empty.select("file_path").union(only_marked.select("file_path"))
+
+
 def audit_folder(spark: SparkSession, path: str) -> DataFrame:
     """``audit`` for the files of a landing folder."""
     folder = existing(spark, path, "flight folder")
-    lines = lines_of_text(spark.read.options(**TEXT_OPTIONS).text(folder.pattern))
-    named = lines.withColumn("file_path", relative_path(F.col("file_path"), folder))
+    named = _lines_of_folder(folder).withColumn("file_path", relative_path(F.col("file_path"), folder))
     return audit(listed_files(folder), named)

@@ -18,7 +18,6 @@ from pyspark.sql.types import StructType
 
 from delaylab.errors import MissingInputError
 from delaylab.sources.files import Location, escape_glob
-from delaylab.sources.scratch import materialize
 
 _VERSIONS = "_versions"
 _PARTITION = "part"
@@ -144,12 +143,12 @@ class Table(Output):
     ) -> None:
         """Upsert: ``combine`` reduces stored rows and ``changes`` together to one row per key.
 
-        It is applied to the changes alone first, so it must accept its own output.
+        It must accept its own output. ``changes`` are read twice, first for their partitions.
         """
-        changes = materialize(combine(changes))
         labels = self.labels_of(changes)
-        merged = combine(self.read(labels).unionByName(changes)) if self.exists() else changes
-        self.replace_partitions(labels, merged, **notes)
+        if self.exists():
+            changes = self.read(labels).select(*changes.columns).unionByName(changes)
+        self.replace_partitions(labels, combine(changes), **notes)
 
     def _commit(
         self,

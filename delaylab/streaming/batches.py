@@ -29,29 +29,33 @@ class Batch:
     """The rows of one micro-batch. Its writes note its number, and do nothing on a replay."""
 
     rows: DataFrame
+    stream_id: str
     number: int
 
     def append(self, table: Table, rows: DataFrame) -> None:
         if self._is_new_to(table):
-            table.append(rows, batch=self.number)
+            table.append(rows, stream_id=self.stream_id, batch=self.number)
 
     def merge(self, table: Table, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         if self._is_new_to(table):
-            table.merge(rows, combine, batch=self.number)
+            table.merge(rows, combine, stream_id=self.stream_id, batch=self.number)
 
     def _is_new_to(self, table: Table) -> bool:
-        last = table.notes.get("batch", -1)
-        if last > self.number:
-            raise RuntimeError(f"{table.root} is ahead of the stream; was its checkpoint lost?")
-        return last < self.number
+        notes = table.notes
+        if notes.get("stream_id", self.stream_id) != self.stream_id:
+            raise RuntimeError(f"Another stream wrote {table.root}; was the checkpoint lost?")
+        return notes.get("batch", -1) < self.number
 
 
 def start(stream: DataFrame, handle: Callable[[Batch], None], out_dir: str, pace: Pace) -> StreamingQuery:
     """Hand each micro-batch to ``handle``. Progress is kept in ``checkpoint`` below ``out_dir``."""
 
     def run(rows: DataFrame, number: int) -> None:
-        with scratch_scope(rows.sparkSession):
-            handle(Batch(rows, number))
+        spark = rows.sparkSession
+        # Spark keeps this id in the checkpoint, so it is the same after a restart.
+        stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        with scratch_scope(spark):
+            handle(Batch(rows, stream_id, number))
 
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     return (

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import codecs
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,7 +11,6 @@ from delaylab.operators.rates import delay_rates
 from delaylab.plans.build import Geography, flight_table, processed_path
 from delaylab.session import in_parallel
 from delaylab.sources import flight_csv
-from delaylab.sources.files import Location
 from delaylab.sources.inputs import FLIGHTS, existing
 from delaylab.sources.outputs import Table
 from delaylab.sources.scratch import materialize
@@ -25,16 +22,19 @@ def watch_flight_files(
 ) -> StreamingQuery:
     """Append the clean rows of each new CSV file to ``clean``, and its counts to ``load_log``."""
     folder = existing(spark, landing_dir, "flight folder")
-    clean, load_log = flight_table(spark, f"{out_dir}/clean"), Table(spark, f"{out_dir}/load_log")
+    clean, load_log = Table(spark, f"{out_dir}/clean"), Table(spark, f"{out_dir}/load_log")
 
     def load(batch: Batch) -> None:
-        lines = flight_csv.lines_of_text(batch.rows)
+        text = materialize(flight_csv.numbered_text(batch.rows))
+        lines = flight_csv.non_empty_lines(text)
         raw = materialize(flight_csv.raw_rows(lines, flight_csv.layouts(lines, folder)))
-        uris = batch.rows.select(F.col("_metadata.file_path").alias("uri")).distinct()
-        files = uris.union(_files_without_lines(folder)).select(
-            flight_csv.relative_path(F.col("uri"), folder).alias("file_path")
+        files = (
+            text.select("file_path")
+            .distinct()
+            .withColumn("file_path", flight_csv.relative_path(F.col("file_path"), folder))
+            .union(flight_csv.files_without_lines(folder))
+            .where(flight_csv.is_flight_file(F.col("file_path")))
         )
-        files = files.where(flight_csv.is_flight_file(F.col("file_path")))
         if load_log.exists():
             files = files.join(load_log.read(), "file_path", "left_anti")
         batch.append(clean, clean_flights(raw, keep=["file_path"]))
@@ -46,20 +46,6 @@ def watch_flight_files(
     return start(reader.text(folder.pattern).select("value", "_metadata"), load, out_dir, pace)
 
 
-def _files_without_lines(folder: Location) -> DataFrame:
-    """Files that hold nothing, or a byte order mark alone. No batch ever has a row of them."""
-    reader = folder.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-    filled = reader.load(folder.pattern).withColumnRenamed("path", "uri")
-    filled = filled.withColumn("uri", F.col("_metadata.file_path"))
-    only_mark = (F.col("length") == len(codecs.BOM_UTF8)) & (F.col("content") == codecs.BOM_UTF8)
-    empty = flight_csv.listed_files(folder).join(
-        filled.select(flight_csv.relative_path(F.col("uri"), folder).alias("file_path")),
-        "file_path",
-        "left_anti",
-    )
-    return empty.select("uri").union(filled.where(only_mark).select("uri"))
-
-
 def _line_counts(raw: DataFrame) -> DataFrame:
     is_kept = outcome() == KEPT
     return (
@@ -81,7 +67,7 @@ def process_flights(
     Airports and weather are read when the stream starts. A flight does not wait for a reading.
     """
     weather = geography.weather(spark)
-    processed, rejected = flight_table(spark, processed_path(out_dir)), Table(spark, f"{out_dir}/rejected")
+    processed, rejected = Table(spark, processed_path(out_dir)), Table(spark, f"{out_dir}/rejected")
 
     def process(batch: Batch) -> None:
         in_parallel(
@@ -104,8 +90,8 @@ def track_daily_rates(
     table = flight_table(spark, f"{out_dir}/daily_rates")
 
     def store(batch: Batch) -> None:
-        # Unconditional, since a stateful batch must be read even when it is a replay.
-        table.merge(batch.rows, _fullest_totals)
+        # Reading the batch is what updates the state, so it is read once, also on a replay.
+        batch.merge(table, materialize(batch.rows), _fullest_totals)
 
     return start(totals, store, out_dir, pace)
 

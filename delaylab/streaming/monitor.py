@@ -12,6 +12,7 @@ from delaylab.operators.cleaning import clean_flights
 from delaylab.operators.evaluation import confusion, usable_predictions
 from delaylab.sources.inputs import PREDICTIONS, read_table
 from delaylab.sources.outputs import Table
+from delaylab.sources.scratch import materialize
 from delaylab.streaming.batches import Batch, Pace, start, unseen
 
 
@@ -29,8 +30,9 @@ def monitor_models(
         first, last = predictions.agg(F.min("row_id"), F.max("row_id")).first()
         flights = clean_flights(raw.where(F.col("row_id").between(first, last)))
         weeks = ["bundle_id", week_start(F.col("scored_at")).alias("week_start")]
+        counts = materialize(confusion(predictions.join(flights, "row_id"), weeks))
         # The ids go last: a replay must find the same predictions unseen until they are counted.
-        batch.merge(weekly, confusion(predictions.join(flights, "row_id"), weeks), _added_up)
+        batch.merge(weekly, counts, _added_up)
         batch.append(counted, predictions.select("prediction_id", "scored_at"))
 
     return start(PREDICTIONS.stream(spark, predictions_path, pace.files_per_batch), count, out_dir, pace)
