@@ -14,6 +14,7 @@ from delaylab.errors import MissingColumnsError, MissingInputError, TrainingData
 from delaylab.functions.weather import LEGS
 from delaylab.models.base import Learner
 from delaylab.models.bundles import LEARNERS, registry_rows
+from delaylab.models.experiment import Experiment
 from delaylab.models.search import Search
 from delaylab.operators import registry
 from delaylab.operators.airports import HOME_COUNTRY
@@ -80,7 +81,9 @@ def _airports(spark: SparkSession, options: Namespace) -> None:
 
 def _build(spark: SparkSession, options: Namespace) -> None:
     """Clean flights, add coordinates and weather, and write the processed table."""
-    geography = build.Geography(options.airports, options.stations, options.readings, options.country)
+    geography = build.Geography(
+        options.airports, options.stations, options.readings, options.country
+    )
     caps = (options.max_rows, options.max_weather_keys)
     job = build.build_from_files if options.files else build.build_from_table
     choices = build.BuildOptions(options.weather, *caps, options.seed)
@@ -100,7 +103,7 @@ def _profile(spark: SparkSession, options: Namespace) -> None:
 def _train(spark: SparkSession, options: Namespace) -> DataFrame:
     """Train models on one split of the processed table and publish their bundles."""
     learners = _learners(options.model, dict(options.set), options.seed)
-    experiment = train.Experiment.load(spark, options.processed, options.test_share, options.seed)
+    experiment = Experiment.load(spark, options.processed, options.test_share, options.seed)
     search = Search(options.candidates, seed=options.seed) if options.tune else None
     return train.train_and_compare(experiment, learners, options.out, search, options.top_k)
 
@@ -112,7 +115,9 @@ def _compare(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def _score(spark: SparkSession, options: Namespace) -> None:
     """Answer a table of requests with trained models or with a table of linear terms."""
-    sources = score.RequestSources(options.requests, options.airports, options.forecasts, options.country)
+    sources = score.RequestSources(
+        options.requests, options.airports, options.forecasts, options.country
+    )
     job = score.score_with_bundles if options.models else score.score_with_terms
     job(spark, sources, options.models or options.terms, options.out)
 
@@ -196,7 +201,9 @@ def _parser() -> ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(job: Callable, *paths: str, either: Sequence[str] = ()) -> ArgumentParser:
-        own = commands.add_parser(job.__name__.lstrip("_"), help=job.__doc__, description=job.__doc__)
+        own = commands.add_parser(
+            job.__name__.lstrip("_"), help=job.__doc__, description=job.__doc__
+        )
         own.set_defaults(job=job)
         if either:
             alternatives = own.add_mutually_exclusive_group(required=True)
@@ -241,7 +248,10 @@ def _parser() -> ArgumentParser:
     add("table", choices=["deliveries", "corrections", "readings", "weather"])
 
     add = command(_stream, "data", "out").add_argument
-    add("stream", choices=["files", "flights", "rates", "forecasts", "answers", "outcomes", "monitor"])
+    add(
+        "stream",
+        choices=["files", "flights", "rates", "forecasts", "answers", "outcomes", "monitor"],
+    )
     add("--every", metavar="INTERVAL", help="keep running, with a batch this often")
     add("--files-per-batch", type=int)
 

@@ -65,13 +65,17 @@ def as_date(cell: Column) -> Column:
     return year_month_day.try_cast("date")
 
 
+def _has_value(cell: Column) -> Column:
+    return ~F.array_contains(F.lit(list(NULL_TOKENS)), cell)
+
+
 def unless_null_token(cell: Column) -> Column:
-    return F.when(~cell.isin(*NULL_TOKENS), cell)
+    return F.when(_has_value(cell), cell)
 
 
 def as_code(cell: Column) -> Column:
     """A flight's carrier, airport or aircraft code: trimmed, case kept, never null."""
-    return F.when(~cell.isin(*NULL_TOKENS), trimmed(cell)).otherwise(MISSING_CODE)
+    return F.when(_has_value(cell), trimmed(cell)).otherwise(MISSING_CODE)
 
 
 def lookup_code(text: Column) -> Column:

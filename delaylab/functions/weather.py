@@ -37,12 +37,10 @@ def leg_weather(leg: str, weather: Column) -> dict[str, Column]:
 
 def scenario_profile(label: Column) -> Column:
     """The weather of a scenario as a struct. Any label but an exact match means the default."""
-
-    def value_of(place: int) -> Column:
-        cases = [F.when(label == name, values[place]) for name, values in SCENARIOS.items()]
-        return F.coalesce(*cases, F.lit(SCENARIOS[DEFAULT_SCENARIO][place]))
-
-    return F.struct(*(value_of(place).alias(field) for place, field in enumerate(FIELDS)))
+    entries = [F.lit(part) for name, values in SCENARIOS.items() for part in (name, list(values))]
+    profiles = F.create_map(*entries)
+    values = F.coalesce(F.try_element_at(profiles, label), profiles[DEFAULT_SCENARIO])
+    return F.struct(*(values[place].alias(field) for place, field in enumerate(FIELDS)))
 
 
 def regime(leg: str) -> Column:

@@ -66,7 +66,8 @@ class Model(ABC):
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add the ``probability`` of a delay, reading only the features it was trained on."""
-        return self.score_encoded(self.preparation.encode(rows)).select(*rows.columns, "probability")
+        scored = self.score_encoded(self.preparation.encode(rows))
+        return scored.select(*rows.columns, "probability")
 
     @abstractmethod
     def score_encoded(self, encoded: DataFrame) -> DataFrame:
@@ -105,8 +106,8 @@ class Learner(ABC):
     tunes_threshold: ClassVar[bool]
     search_space: ClassVar[SearchSpace]
     search_candidates: ClassVar[int]
-    # How many fitted models a search may hold at a time.
-    trials_at_once: ClassVar[int]
+    # How many of a search's trials are worth handing to ``fit_together`` at a time.
+    trials_together: ClassVar[int]
 
     def for_search(self) -> Learner:
         """The settings that a search starts from."""

@@ -1,9 +1,7 @@
 """Gradient-boosted trees on histograms, with a leaf limit, an L2 penalty and early stopping.
 
 Spark ML's boosted trees offer none of those three, and take one job per level of every tree.
-Here the binned rows stay cached on the executors. In one pass, tasks sum gradients into
-histograms, a shuffle adds them up, and the best splits are read off the totals. Only trees and
-losses come back.
+Here the rows stay on the executors, which sum them up into gradient histograms pass by pass.
 
 Trees overlap in time: a pass deepens every unfinished tree by one level and starts a new one, so
 a fit takes about one pass per tree. A tree is finished only after all earlier ones, and its leaf
@@ -13,22 +11,20 @@ values then come from exact gradients. The models of a search share their passes
 from __future__ import annotations
 
 import math
-import pickle
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Sequence
+from contextlib import closing
 from dataclasses import dataclass, replace
 from functools import partial
-from itertools import accumulate, batched, count
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from delaylab.functions.metrics import sigmoid
 from delaylab.models import histogram_trees as kernel
 from delaylab.models.base import MAX_ROWS_PER_TASK, Learner, Model, TrainingSet, Trial
+from delaylab.models.boosting_passes import BinnedRows, Passes
 from delaylab.models.preparation import Preparation
 from delaylab.operators.quantiles import ranked_values
 from delaylab.operators.sampling import SEED, stratified_draws
@@ -39,8 +35,6 @@ from delaylab.sources.scratch import enable_checkpoints, ship_code
 MIN_IMPROVEMENT = 1e-7
 
 _MIN_ROWS_PER_TASK = 50_000
-_BATCHES_PER_BLOCK = 4
-_HISTOGRAMS_PER_MERGE = 64
 _PASSES_PER_CHECKPOINT = 12
 
 
@@ -109,7 +103,7 @@ class Boosting(Learner):
         "min_leaf_rows": [10, 20, 30],
     }
     search_candidates = 12
-    trials_at_once = 48
+    trials_together = 48
 
     def __post_init__(self) -> None:
         if not 2 <= self.max_leaves <= kernel.MAX_LEAVES:
@@ -128,82 +122,50 @@ class Boosting(Learner):
         enable_checkpoints(spark)
         sources = [(data, learner.stop_share, learner.seed) for learner, data in trials]
         distinct = list(dict.fromkeys(sources))
-        prepared = in_parallel(spark, [partial(_BinnedRows.of, *source) for source in distinct])
-        fits = [
-            _Fit(trial.learner, prepared[distinct.index(source)])
-            for trial, source in zip(trials, sources, strict=True)
-        ]
-        _run(fits)
-        return [fit.model() for fit in fits]
+        prepared = in_parallel(spark, [partial(_binned, *source) for source in distinct])
+        edges, rows = zip(*(prepared[distinct.index(source)] for source in sources), strict=True)
+
+        for_memory = math.ceil(sum(trial.data.size for trial in trials) / MAX_ROWS_PER_TASK)
+        tasks = max(spark.sparkContext.defaultParallelism, for_memory)
+        fits = [_Fit(*trial) for trial in trials]
+        with closing(Passes(rows, tasks)) as passes:
+            _run(fits, passes)
+        return list(map(_Fit.model, fits, edges))
 
 
 def _is_numeric(preparation: Preparation) -> np.ndarray:
     return np.array([feature in preparation.scales for feature in preparation.features])
 
 
-class _BinnedRows(NamedTuple):
-    """A training set as blocks of bins, keyed by the shard that they belong to."""
-
-    data: TrainingSet
-    edges: list[list[float]]
-    shards: int
-    blocks: RDD[tuple[int, kernel.Block]]
-
-    @classmethod
-    def of(cls, data: TrainingSet, stop_share: float, seed: int) -> _BinnedRows:
-        edges, shards = _bin_edges(data), data.task_count(_MIN_ROWS_PER_TASK)
-        (set_aside,) = stratified_draws(data.rows, [stop_share], f"stop-{seed}")
-        rows = data.spread_over(shards).withColumn("set_aside", set_aside)
-        packed = rows.mapInArrow(partial(_pack_blocks, edges), "block BINARY").rdd
-        blocks = packed.mapPartitionsWithIndex(
-            lambda shard, part: ((shard, pickle.loads(row.block)) for row in part)
-        )
-        return cls(data, edges, shards, blocks)
+def _binned(
+    data: TrainingSet, stop_share: float, seed: int
+) -> tuple[list[list[float]], BinnedRows]:
+    (set_aside,) = stratified_draws(data.rows, [stop_share], f"stop-{seed}")
+    edges, rows = _bin_edges(data), data.spread_over(data.task_count(_MIN_ROWS_PER_TASK))
+    return edges, BinnedRows.of(rows.withColumn("set_aside", set_aside), edges)
 
 
 def _bin_edges(data: TrainingSet) -> list[list[float]]:
     """For each numeric input, the values at which another 64th of the rows is complete."""
     values = data.rows.select(F.posexplode("numeric_values").alias("input", "value"))
-    start, end = F.col("below"), F.col("below") + F.col("n")
-    first_bin, next_bin = (F.floor(place * kernel.BINS / F.col("total")) for place in (start, end))
-    closing = ranked_values(values, ["input"]).where((first_bin < next_bin) & (end < F.col("total")))
+    start, end, total = F.col("below"), F.col("below") + F.col("n"), F.col("total")
+    first_bin, next_bin = (F.floor(place * kernel.BINS / total) for place in (start, end))
+    last_in_bin = ranked_values(values, ["input"]).where((first_bin < next_bin) & (end < total))
     edges = [[] for _ in data.preparation.scales]
-    for number, value in sorted(closing.select("input", "value").collect()):
+    for number, value in sorted(last_in_bin.select("input", "value").collect()):
         edges[number].append(value)
     return edges
 
 
-def _pack_blocks(edges: list[list[float]], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for some in batched(batches, _BATCHES_PER_BLOCK):
-        rows = pa.concat_batches(some).sort_by("set_aside")
-        block = kernel.Block(
-            bins=kernel.binned(rows["numeric_values"], rows["slots"], edges),
-            labels=rows["is_delayed"].to_numpy().astype(np.uint8),
-            margins=np.zeros(len(rows)),
-            n_fit=rows["set_aside"].false_count,
-        )
-        yield pa.record_batch({"block": [pickle.dumps(block)]})
-
-
-class _Step(NamedTuple):
-    """What tasks need to know about one model in one pass."""
-
-    recent: np.ndarray
-    growing: np.ndarray
-    is_numeric: np.ndarray
-    class_weights: list[float]
-    limits: kernel.Limits
-
-
 class _Fit:
     """The progress of one model."""
 
-    def __init__(self, settings: Boosting, rows: _BinnedRows):
-        self.settings, self.rows = settings, rows
+    def __init__(self, settings: Boosting, data: TrainingSet):
+        self.settings, self.data = settings, data
         self.finished = np.zeros(0, kernel.TREE)
         self.growing = kernel.seedling(settings.max_depth)
         # This many finished trees are part of the cached margins already.
-        self.n_applied = 0
+        self.n_absorbed = 0
         self.losses: list[list[float | None]] = []
         self.n_without_gain = 0
 
@@ -212,15 +174,23 @@ class _Fit:
         settings = self.settings
         return len(self.losses) == settings.max_trees or self.n_without_gain == settings.patience
 
-    def step(self) -> _Step:
-        data = self.rows.data
-        limits = kernel.Limits(*(getattr(self.settings, name) for name in kernel.Limits._fields))
-        recent = self.finished[self.n_applied :]
-        return _Step(recent, self.growing, _is_numeric(data.preparation), data.class_weights, limits)
+    def step(self) -> kernel.Step:
+        return kernel.Step(
+            finished=self.finished[self.n_absorbed :],
+            growing=self.growing,
+            is_numeric=_is_numeric(self.data.preparation),
+            class_weights=self.data.class_weights,
+            learning_rate=self.settings.learning_rate,
+            max_leaves=self.settings.max_leaves,
+            min_leaf_rows=self.settings.min_leaf_rows,
+            l2=self.settings.l2,
+        )
 
     def advance(self, loss_sums: np.ndarray, growing: np.ndarray) -> None:
+        """Take in a pass: note the losses, finish the oldest tree if it is full, start another."""
         if len(self.losses) < len(self.finished):
-            self._record(*(loss / weight if weight else None for loss, weight in loss_sums.tolist()))
+            means = [loss / weight if weight else None for loss, weight in loss_sums.tolist()]
+            self._record(*means)
         if len(growing) and not growing[0]["levels_left"]:
             self.finished, growing = np.append(self.finished, growing[:1]), growing[1:]
         if len(self.finished) + len(growing) < self.settings.max_trees:
@@ -234,97 +204,20 @@ class _Fit:
         self.n_without_gain = 0 if improves else self.n_without_gain + 1
         self.losses.append([fit_loss, stop_loss])
 
-    def model(self) -> BoostedModel:
+    def model(self, edges: list[list[float]]) -> BoostedModel:
         stop_losses = [stop_loss for _, stop_loss in self.losses]
         n_kept = len(stop_losses) if None in stop_losses else np.argmin(stop_losses) + 1
-        preparation = self.rows.data.preparation
-        return BoostedModel(preparation, self.rows.edges, self.finished[:n_kept], self.losses)
+        return BoostedModel(self.data.preparation, edges, self.finished[:n_kept], self.losses)
 
 
-def _run(fits: list[_Fit]) -> None:
+def _run(fits: list[_Fit], passes: Passes) -> None:
     """Make passes until every model is done."""
-    cached = [_blocks_per_model(fits)]
-    shards = max(fit.rows.shards for fit in fits)
-    try:
-        for n_passes in count(1):
-            steps = {number: fit.step() for number, fit in enumerate(fits) if not fit.is_done}
-            if not steps:
-                return
-            for number, outcome in _one_pass(cached[-1], steps, shards):
-                fits[number].advance(*outcome)
-            if len(cached) > 1:
-                cached.pop(0).unpersist()
-            if n_passes % _PASSES_PER_CHECKPOINT == 0:
-                cached.append(_durable(cached[-1].mapPartitions(partial(_apply_recent, steps))))
-                for number, step in steps.items():
-                    fits[number].n_applied += len(step.recent)
-    finally:
-        for blocks in cached:
-            blocks.unpersist()
-
-
-def _durable(blocks: RDD) -> RDD:
-    """Cache for speed, and checkpoint so that a lost executor costs a read and not a replay."""
-    blocks.persist(StorageLevel.MEMORY_AND_DISK).checkpoint()
-    return blocks
-
-
-def _blocks_per_model(fits: list[_Fit]) -> RDD:
-    """Each model's own copy of its blocks, keyed by model and shard and dealt evenly to tasks."""
-    context = fits[0].rows.blocks.context
-    *starts, n_shards = accumulate((fit.rows.shards for fit in fits), initial=0)
-    for_memory = math.ceil(sum(fit.rows.data.size for fit in fits) / MAX_ROWS_PER_TASK)
-    tasks = min(n_shards, max(context.defaultParallelism, for_memory))
-    users: dict[RDD, list[int]] = {}
-    for number, fit in enumerate(fits):
-        users.setdefault(fit.rows.blocks, []).append(number)
-    copies = [blocks.flatMap(partial(_copies, numbers)) for blocks, numbers in users.items()]
-    return _durable(context.union(copies).partitionBy(tasks, lambda key: starts[key[0]] + key[1]))
-
-
-def _copies(numbers: list[int], keyed_block: tuple[int, kernel.Block]) -> list:
-    shard, block = keyed_block
-    return [((number, shard), block) for number in numbers]
-
-
-def _one_pass(blocks: RDD, steps: dict[int, _Step], shards: int) -> list:
-    """Sum up each model's statistics, in a tree so that no task takes in all of them."""
-    sums = blocks.mapPartitions(partial(_sum_blocks, steps))
-    while shards > 1:
-        shards = math.ceil(shards / _HISTOGRAMS_PER_MERGE)
-        tasks = min(len(steps) * shards, blocks.getNumPartitions())
-        sums = sums.map(_into_merge_group).reduceByKey(_add, tasks)
-    return sums.map(partial(_grow, steps)).collect()
-
-
-def _sum_blocks(steps: dict[int, _Step], blocks: Iterable) -> Iterable:
-    masks, sums = {}, {}
-    for key, block in blocks:
-        if step := steps.get(key[0]):
-            if key not in masks:
-                masks[key] = kernel.leaf_masks(np.append(step.recent, step.growing), step.is_numeric)
-            found = kernel.statistics(block, step.recent, step.growing, masks[key], step.class_weights)
-            sums[key] = _add(sums[key], found) if key in sums else found
-    return sums.items()
-
-
-def _into_merge_group(keyed_sums: tuple) -> tuple:
-    (number, shard), sums = keyed_sums
-    return (number, shard // _HISTOGRAMS_PER_MERGE), sums
-
-
-def _add(some: tuple, others: tuple) -> tuple:
-    return tuple(map(np.add, some, others))
-
-
-def _grow(steps: dict[int, _Step], keyed_sums: tuple) -> tuple:
-    (number, _), (loss_sums, histograms) = keyed_sums
-    step = steps[number]
-    return number, (loss_sums, kernel.grown(step.growing, histograms, step.is_numeric, step.limits))
-
-
-def _apply_recent(steps: dict[int, _Step], blocks: Iterable) -> Iterator:
-    for key, block in blocks:
-        if step := steps.get(key[0]):
-            leaves = kernel.find_leaves(kernel.leaf_masks(step.recent, step.is_numeric), block.bins)
-            yield key, block._replace(margins=kernel.with_trees(block.margins, step.recent, leaves))
+    n_passes = 0
+    while steps := {number: fit.step() for number, fit in enumerate(fits) if not fit.is_done}:
+        for number, loss_sums, growing in passes.grow(steps):
+            fits[number].advance(loss_sums, growing)
+        n_passes += 1
+        if n_passes % _PASSES_PER_CHECKPOINT == 0:
+            passes.absorb(steps)
+            for number, step in steps.items():
+                fits[number].n_absorbed += len(step.finished)

@@ -7,6 +7,8 @@ the new leaf i: those above a numeric bin, or those whose slot is on.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -25,8 +27,8 @@ TREE = np.dtype(
     ]
 )
 
-# Sums of multiples of this step are exact, so a model does not depend on how rows are divided.
-_STEP = 2.0**-20
+# Sums of multiples of this grain are exact, so a model does not depend on how rows are divided.
+_GRAIN = 2.0**-20
 _MIN_HESSIAN = 1e-3
 _ROWS_IN_CACHE = 2048
 
@@ -40,12 +42,35 @@ class Block(NamedTuple):
     n_fit: int
 
 
-class Limits(NamedTuple):
+@dataclass(frozen=True)
+class Step:
+    """One model in one pass. ``finished`` are the trees that the margins do not include yet."""
+
+    finished: np.ndarray
+    growing: np.ndarray
+    is_numeric: np.ndarray
+    class_weights: list[float]
     learning_rate: float
     max_leaves: int
     min_leaf_rows: int
     l2: float
 
+    @cached_property
+    def masks(self) -> np.ndarray:
+        return leaf_masks(np.append(self.finished, self.growing), self.is_numeric)
+
+
+class Sums(NamedTuple):
+    """What a pass learns from some blocks."""
+
+    # Loss and weight of the fitted rows, then of the others, after the finished trees.
+    losses: np.ndarray
+    # Gradient, hessian and row count per leaf of the growing trees, column and bin.
+    histograms: np.ndarray
+
+    def plus(self, other: Sums) -> Sums:
+        return Sums(self.losses + other.losses, self.histograms + other.histograms)
+
 
 def seedling(max_depth: int) -> np.ndarray:
     tree = np.zeros(1, TREE)
@@ -92,45 +117,39 @@ def with_trees(margins: np.ndarray, trees: np.ndarray, leaves: np.ndarray) -> np
     return margins
 
 
-def statistics(
-    block: Block, finished: np.ndarray, growing: np.ndarray, masks: np.ndarray, class_weights: list[float]
-) -> tuple[np.ndarray, np.ndarray]:
-    """Sums over a block, which add up across blocks.
-
-    The first result holds loss and weight of the fitted and of the other rows after the
-    ``finished`` trees. The second holds gradient, hessian and row count per leaf, column and bin
-    of the ``growing`` trees, each of which sees what all trees before it predict so far.
-    """
-    leaves = find_leaves(masks, block.bins)
-    margins = with_trees(block.margins, finished, leaves[: len(finished)])
-    weights = np.take(class_weights, block.labels)
+def sum_block(block: Block, step: Step) -> Sums:
+    """Sum up a block. Each growing tree sees what all trees before it predict so far."""
+    of_finished, of_growing = np.split(find_leaves(step.masks, block.bins), [len(step.finished)])
+    margins = with_trees(block.margins, step.finished, of_finished)
+    weights = np.take(step.class_weights, block.labels)
     losses = weights * np.logaddexp(0, np.where(block.labels, -margins, margins))
-    fit, held_out = slice(block.n_fit), slice(block.n_fit, None)
-    loss_sums = np.array([[losses[part].sum(), weights[part].sum()] for part in (fit, held_out)])
+    fit, set_aside = slice(block.n_fit), slice(block.n_fit, None)
+    loss_sums = np.array([[losses[part].sum(), weights[part].sum()] for part in (fit, set_aside)])
 
-    labels, weights, margins = block.labels[fit], weights[fit] / _STEP, margins[fit]
-    histograms = np.empty((3, growing["n_leaves"].sum(), len(block.bins), BINS))
-    for tree, leaf, of_tree in zip(growing, leaves[len(finished) :, fit], _per_tree(growing, histograms)):
+    labels, weights, margins = block.labels[fit], weights[fit] / _GRAIN, margins[fit]
+    histograms = np.empty((3, step.growing["n_leaves"].sum(), len(block.bins), BINS))
+    per_tree = _per_tree(step.growing, histograms)
+    for tree, leaf, of_tree in zip(step.growing, of_growing[:, fit], per_tree, strict=False):
         chance = 1 / (1 + np.exp(-margins))
-        gradient = np.rint(weights * (labels - chance)) * _STEP
-        hessian = np.rint(weights * chance * (1 - chance)) * _STEP
+        gradient = np.rint(weights * (labels - chance)) * _GRAIN
+        hessian = np.rint(weights * chance * (1 - chance)) * _GRAIN
         first_cell = leaf.astype(np.intp) * BINS
         for column, bins in enumerate(block.bins[:, fit]):
             cells = first_cell + bins
             for sums, amounts in zip(of_tree, (gradient, hessian, None), strict=True):
                 sums[:, column] = np.bincount(cells, amounts, len(sums) * BINS).reshape(-1, BINS)
         margins = margins + tree["value"].take(leaf)
-    return loss_sums, histograms
+    return Sums(loss_sums, histograms)
 
 
-def grown(growing: np.ndarray, histograms: np.ndarray, is_numeric: np.ndarray, limits: Limits) -> np.ndarray:
-    """The trees one level deeper, with a fresh Newton step as the value of every leaf."""
-    trees = growing.copy()
-    for tree, of_tree in zip(trees, _per_tree(growing, histograms)):
+def grown(step: Step, histograms: np.ndarray) -> np.ndarray:
+    """The growing trees one level deeper, with a fresh Newton step as the value of every leaf."""
+    trees = step.growing.copy()
+    for tree, of_tree in zip(trees, _per_tree(step.growing, histograms), strict=False):
         totals = of_tree[:, :, 0].sum(axis=-1)
         if tree["levels_left"]:
-            totals = _split_leaves(tree, of_tree, totals, is_numeric, limits)
-        tree["value"][: tree["n_leaves"]] = limits.learning_rate * _newton_step(totals, limits.l2)
+            totals = _split_leaves(tree, of_tree, totals, step)
+        tree["value"][: tree["n_leaves"]] = step.learning_rate * _newton_step(totals, step.l2)
     return trees
 
 
@@ -143,25 +162,25 @@ def _newton_step(sums: np.ndarray, l2: float) -> np.ndarray:
 
 
 def _split_leaves(
-    tree: np.void, histograms: np.ndarray, totals: np.ndarray, is_numeric: np.ndarray, limits: Limits
+    tree: np.void, histograms: np.ndarray, totals: np.ndarray, step: Step
 ) -> np.ndarray:
     """Split the leaves that gain most, as far as the leaf limit allows; return all leaves' sums."""
     whole = totals[:, :, None, None]
-    moved = np.where(is_numeric[:, None], whole - histograms.cumsum(axis=-1), histograms)
+    moved = np.where(step.is_numeric[:, None], whole - histograms.cumsum(axis=-1), histograms)
     stayed = whole - moved
-    gains = moved[0] * _newton_step(moved, limits.l2) + stayed[0] * _newton_step(stayed, limits.l2)
-    gains -= whole[0] * _newton_step(whole, limits.l2)
-    gains[np.minimum(moved[2], stayed[2]) < limits.min_leaf_rows] = 0
+    gains = moved[0] * _newton_step(moved, step.l2) + stayed[0] * _newton_step(stayed, step.l2)
+    gains -= whole[0] * _newton_step(whole, step.l2)
+    gains[np.minimum(moved[2], stayed[2]) < step.min_leaf_rows] = 0
     gains = gains.reshape(len(gains), -1)
 
     best = gains.max(axis=1)
-    parents = np.argsort(-best, kind="stable")[: limits.max_leaves - len(best)]
+    parents = np.argsort(-best, kind="stable")[: step.max_leaves - len(best)]
     parents = parents[best[parents] > 0]
     columns, cuts = np.divmod(gains[parents].argmax(axis=1), BINS)
     added = slice(len(best), len(best) + len(parents))
     tree["parent"][added], tree["column"][added], tree["cut"][added] = parents, columns, cuts
     tree["n_leaves"] = added.stop
-    can_go_on = len(parents) > 0 and added.stop < limits.max_leaves
+    can_go_on = len(parents) > 0 and added.stop < step.max_leaves
     tree["levels_left"] = tree["levels_left"] - 1 if can_go_on else 0
 
     totals = np.concatenate([totals, moved[:, parents, columns, cuts]], axis=1)

@@ -15,6 +15,7 @@ from delaylab.errors import MissingInputError
 from delaylab.functions.metrics import sigmoid
 from delaylab.models.preparation import CATEGORICAL_FEATURES, NUMERIC_FEATURES, Scale
 from delaylab.operators.joins import with_lookup
+from delaylab.operators.projection import computed_once
 from delaylab.session import in_parallel
 from delaylab.sources.scratch import materialize
 
@@ -35,7 +36,9 @@ def _contribution(value: Column, term_id: Column, term_name: Column) -> Column:
 
 
 def _listed(terms: Iterable[tuple[Row, Column]]) -> Column:
-    entries = [_contribution(value, F.lit(term.term_id), F.lit(term.term_name)) for term, value in terms]
+    entries = [
+        _contribution(value, F.lit(term.term_id), F.lit(term.term_name)) for term, value in terms
+    ]
     return F.array(*entries).cast(_CONTRIBUTIONS)
 
 
@@ -91,9 +94,14 @@ class LinearModel:
         term = _contribution(F.col("weight"), F.col("term_id"), F.col("term_name"))
         rank = F.row_number().over(Window.partitionBy("input_name", "code").orderBy(term.desc()))
         zeros = F.coalesce(
-            *(F.when(F.col("input_name") == name, self._all_off(name)) for name in CATEGORICAL_FEATURES)
+            *(
+                F.when(F.col("input_name") == name, self._all_off(name))
+                for name in CATEGORICAL_FEATURES
+            )
+        )
+        off = F.filter(
+            zeros, lambda zero: ~F.array_contains("switched_on.term_id", zero["term_id"])
         )
-        off = F.filter(zeros, lambda zero: ~F.array_contains("switched_on.term_id", zero["term_id"]))
         return (
             terms.where(F.col("term_kind") == "category")
             .join(codes, "term_id")
@@ -107,22 +115,28 @@ class LinearModel:
         )
 
     def with_terms(self, rows: DataFrame, spread_by: Column) -> DataFrame:
-        """Add what every term gives each row. ``spread_by`` is any value that varies by row."""
+        """Add what every term gives each row, whose missing numbers must be null.
+
+        ``spread_by`` is any value that varies from row to row.
+        """
         known = {name: F.col(name) for name in rows.columns if name in NUMERIC_FEATURES}
         for feature in CATEGORICAL_FEATURES:
             key = {"input_name": F.lit(feature), "code": F.col(feature)}
             rows = with_lookup(rows, self._effects, key, _effect(feature), spread_by)
-        return rows.withColumns(
-            {
-                _part(term): _weighted(term, known.get(term.input_name, F.lit(None)))
-                for term in self._numeric_terms
-            }
-        )
+        parts = {
+            _part(term): _weighted(term, known.get(term.input_name, F.lit(None)))
+            for term in self._numeric_terms
+        }
+        return computed_once(rows, **parts) if parts else rows
 
     def log_odds(self, without: Collection[str] = ()) -> Column:
         """The sum of all terms but those that read the numeric features ``without``."""
-        numbers = [F.col(_part(term)) for term in self._numeric_terms if term.input_name not in without]
-        codes = [F.coalesce(F.col(_effect(name))["weight"], F.lit(0.0)) for name in CATEGORICAL_FEATURES]
+        numbers = [
+            F.col(_part(term)) for term in self._numeric_terms if term.input_name not in without
+        ]
+        codes = [
+            F.coalesce(F.col(_effect(name))["weight"], F.lit(0.0)) for name in CATEGORICAL_FEATURES
+        ]
         return sum(numbers + codes, F.lit(self._intercept))
 
     def log_odds_of(self, features: Mapping[str, Column]) -> Column:
@@ -138,7 +152,10 @@ class LinearModel:
         candidates = F.concat(
             _listed((term, F.col(_part(term))) for term in self._numeric_terms),
             self._all_off(None),
-            *(F.coalesce(F.col(_effect(name))["terms"], self._all_off(name)) for name in CATEGORICAL_FEATURES),
+            *(
+                F.coalesce(F.col(_effect(name))["terms"], self._all_off(name))
+                for name in CATEGORICAL_FEATURES
+            ),
         )
         return F.slice(F.sort_array(candidates, asc=False), 1, REASONS)
 

@@ -42,14 +42,12 @@ class LogisticModel(Model):
     converged: bool
 
     def score_encoded(self, encoded: DataFrame) -> DataFrame:
-        numbers = [
-            F.col("numeric_values")[i] * self.weights[i] for i in range(len(self.preparation.scales))
-        ]
-        codes = [
-            F.coalesce(F.get(F.lit(self.weights[span]), F.col("slots")[i]), F.lit(0.0))
-            for i, span in enumerate(self.preparation.spans.values())
-        ]
-        return encoded.withColumn("probability", sigmoid(sum(numbers + codes, F.lit(self.intercept))))
+        log_odds = F.lit(self.intercept)
+        for i in range(len(self.preparation.scales)):
+            log_odds += F.col("numeric_values")[i] * self.weights[i]
+        for i, span in enumerate(self.preparation.spans.values()):
+            log_odds += F.coalesce(F.get(F.lit(self.weights[span]), F.col("slots")[i]), F.lit(0.0))
+        return encoded.withColumn("probability", sigmoid(log_odds))
 
     def terms(self) -> DataFrame:
         """One row per term. The ``term_id`` is the input's number, or -1 for the intercept."""
@@ -68,7 +66,8 @@ class LogisticModel(Model):
 
     def odds_ratios(self) -> DataFrame:
         """By what factor one unit of each input multiplies the odds of a delay."""
-        position, odds_ratio = F.col("term_id").alias("position"), F.exp("weight").alias("odds_ratio")
+        position = F.col("term_id").alias("position")
+        odds_ratio = F.exp("weight").alias("odds_ratio")
         return self.terms().select(position, "term_name", "weight", odds_ratio)
 
     def as_linear(self) -> LinearModel:
@@ -104,7 +103,7 @@ class Logistic(Learner):
     tunes_threshold = False
     search_space = {"c": LogUniform(1e-4, 1e2)}
     search_candidates = 15
-    trials_at_once = 64
+    trials_together = 64
 
     @classmethod
     def fit_together(cls, trials: Sequence[Trial]) -> list[LogisticModel]:
@@ -134,7 +133,9 @@ class Logistic(Learner):
         if converged:
             log.info("The logistic fit with c=%g converged in %d iterations", self.c, iterations)
         else:
-            log.warning("The logistic fit with c=%g stopped after %d iterations", self.c, iterations)
+            log.warning(
+                "The logistic fit with c=%g stopped after %d iterations", self.c, iterations
+            )
         return LogisticModel(data.preparation, intercept, weights, iterations, converged)
 
     def _penalty_rows(self, spark: SparkSession, n_inputs: int) -> DataFrame:
@@ -144,7 +145,9 @@ class Logistic(Learner):
         constant. The solver's own ``regParam`` would not do, as its scale shifts between passes.
         """
         places = F.sequence(F.lit(0), F.lit(n_inputs))
-        inputs = F.transform(places, lambda i: F.when(i == F.col("id"), _PENALTY_INPUT).otherwise(0))
+        inputs = F.transform(
+            places, lambda i: F.when(i == F.col("id"), _PENALTY_INPUT).otherwise(0)
+        )
         return spark.range(0, n_inputs, numPartitions=1).select(
             array_to_vector(inputs).alias("inputs"),
             F.lit(0.5).alias("label"),

@@ -53,7 +53,9 @@ def feature_availability(processed: DataFrame) -> DataFrame:
             return F.count_if(F.col(name) != MISSING_CODE)
         return F.count(name)
 
-    counts = processed.agg(F.count("*").alias("n"), *(n_present(name).alias(name) for name in FEATURES))
+    counts = processed.agg(
+        F.count("*").alias("n"), *(n_present(name).alias(name) for name in FEATURES)
+    )
     feature, n_missing = F.col("feature"), F.col("n") - F.col("n_present")
     return counts.unpivot("n", list(FEATURES), "feature", "n_present").select(
         "feature",
@@ -109,7 +111,10 @@ def numeric_scaling(train: DataFrame, features: Sequence[str]) -> DataFrame:
         .agg(
             n_missing.alias("n_missing"),
             fill_value.alias("fill_value"),
-            *(quantile(share, n_rows, filled_value_at).alias(name) for name, share in quartiles.items()),
+            *(
+                quantile(share, n_rows, filled_value_at).alias(name)
+                for name, share in quartiles.items()
+            ),
         )
         .withColumn("spread", F.when(spread < _SMALLEST_SPREAD, 1.0).otherwise(spread))
         .drop("total", "q1", "q3")
@@ -130,7 +135,9 @@ def category_vocabulary(
         .where(F.col("rank") <= max_slots + 1)
         .withColumn("all_fit", F.max("rank").over(per_feature) <= max_slots)
         .where(F.col("all_fit") | (F.col("rank") < max_slots))
-        .select("feature", "category", F.row_number().over(per_feature.orderBy("category")).alias("own"))
+        .select(
+            "feature", "category", F.row_number().over(per_feature.orderBy("category")).alias("own")
+        )
     )
     # The broadcast side has at most max_slots rows per feature.
     return counts.join(F.broadcast(frequent), ["feature", "category"], "left").select(
@@ -146,7 +153,7 @@ class Scale(NamedTuple):
     spread: float
 
     def apply(self, value: Column) -> Column:
-        filled = F.coalesce(finite(value.cast("double")), F.lit(self.fill_value))
+        filled = F.coalesce(value, F.lit(self.fill_value))
         return (filled - self.center) / (self.spread or 1.0)
 
 
@@ -176,8 +183,9 @@ class Preparation:
         def fit_slots() -> tuple[dict[str, list[str]], DataFrame]:
             vocabulary = materialize(category_vocabulary(train, categorical))
             label = F.when(F.col("is_infrequent"), POOLED_SLOT).otherwise(F.col("category"))
+            named_slots = vocabulary.select("feature", "slot", label).distinct().collect()
             slots = {name: [] for name in categorical}
-            for feature, _, name in sorted(vocabulary.select("feature", "slot", label).distinct().collect()):
+            for feature, _, name in sorted(named_slots):
                 slots[feature].append(name)
             return slots, vocabulary.select("feature", "category", "slot")
 
@@ -218,9 +226,12 @@ class Preparation:
         for feature, name in zip(self.slots, found, strict=True):
             key = {"feature": F.lit(feature), "category": F.col(feature)}
             rows = with_lookup(rows, self.vocabulary, key, name, F.struct(*self.features))
-        numbers = F.array(*(scale.apply(F.col(name)) for name, scale in self.scales.items()))
+        scaled = [scale.apply(finite(F.col(name))) for name, scale in self.scales.items()]
         slots = F.array(*(F.col(name)["slot"] for name in found))
-        encoded = {"numeric_values": numbers.cast("array<double>"), "slots": slots.cast("array<int>")}
+        encoded = {
+            "numeric_values": F.array(*scaled).cast("array<double>"),
+            "slots": slots.cast("array<int>"),
+        }
         return rows.withColumns(encoded).drop(*found)
 
     def hot_positions(self) -> Column:

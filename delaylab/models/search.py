@@ -7,7 +7,7 @@ import random
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial
-from itertools import batched, product
+from itertools import batched, chain, product
 from statistics import fmean
 from typing import Any
 
@@ -21,6 +21,7 @@ from delaylab.operators.sampling import FOLDS, SEED
 from delaylab.session import in_parallel, local_table
 from delaylab.sources.scratch import materialize
 
+_GROUPS_AT_ONCE = 6
 _SQL_TYPES = {int: "INT", float: "DOUBLE", str: "STRING"}
 
 
@@ -57,17 +58,16 @@ class Search:
         Fill values, scales, vocabulary and class weights are learned anew without each fold.
         """
         spark, settings = rows.sparkSession, self.draw(learner)
-        folds = in_parallel(spark, [partial(_without, fold, rows, features) for fold in range(self.folds)])
+        folds = in_parallel(
+            spark, [partial(_without, fold, rows, features) for fold in range(self.folds)]
+        )
         work = [
             (Trial(replace(learner, **setting), data), held_out)
             for setting in settings
             for data, held_out in folds
         ]
-        scores: list[float] = []
-        for some in batched(work, learner.trials_at_once):
-            trials, holdouts = zip(*some, strict=True)
-            pairs = zip(learner.fit_together(trials), holdouts, strict=True)
-            scores += in_parallel(spark, [partial(_f1, *pair) for pair in pairs])
+        groups = [partial(_try_out, some) for some in batched(work, learner.trials_together)]
+        scores = chain.from_iterable(in_parallel(spark, groups, _GROUPS_AT_ONCE))
         return SearchResult(settings, [list(some) for some in batched(scores, self.folds)])
 
 
@@ -80,6 +80,13 @@ def _without(fold: int, rows: DataFrame, features: Sequence[str]) -> tuple[Train
     return TrainingSet(encoded.where(~is_held_out), preparation), encoded.where(is_held_out)
 
 
+def _try_out(work: Sequence[tuple[Trial, DataFrame]]) -> list[float]:
+    """Fit some trials together and keep only their F1 on the rows held out of each."""
+    trials, holdouts = zip(*work, strict=True)
+    pairs = zip(trials[0].learner.fit_together(trials), holdouts, strict=True)
+    return in_parallel(holdouts[0].sparkSession, [partial(_f1, *pair) for pair in pairs])
+
+
 def _f1(model: Model, held_out: DataFrame) -> float:
     return binary_metrics(model.score_encoded(held_out), []).first().f1
 
@@ -100,8 +107,11 @@ class SearchResult:
         rows = []
         for index, (setting, f1) in enumerate(zip(self.settings, self.fold_f1, strict=True)):
             is_best = index == self.best
-            rows.append((index + 1, *setting.values(), f1, fmean(f1), is_best, test_f1 if is_best else None))
-        fields = [f"{name} {_sql_type([setting[name] for setting in self.settings])}" for name in names]
+            verdict = (f1, fmean(f1), is_best, test_f1 if is_best else None)
+            rows.append((index + 1, *setting.values(), *verdict))
+        fields = [
+            f"{name} {_sql_type([setting[name] for setting in self.settings])}" for name in names
+        ]
         figures = "fold_f1 ARRAY<DOUBLE>, mean_f1 DOUBLE, is_best BOOLEAN, test_f1 DOUBLE"
         return local_table(spark, rows, ", ".join(["candidate INT", *fields, figures]))
 

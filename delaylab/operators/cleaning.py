@@ -11,7 +11,7 @@ from delaylab.errors import require_columns
 from delaylab.functions.cells import as_code, as_date, as_flag, as_number
 from delaylab.functions.times import calendar_features, hour_features, hour_of_hhmm
 from delaylab.operators.ordering import with_position
-from delaylab.operators.projection import on_all_cores, with_parsed
+from delaylab.operators.projection import computed_once, on_all_cores
 
 # A flight that arrives exactly this late is still on time.
 ON_TIME_MINUTES = 15
@@ -40,7 +40,7 @@ def parse_flights(raw: DataFrame, keep: Sequence[str] = ("row_id",)) -> DataFram
     require_columns(map(str.lower, raw.columns), [*keep, *RAW_COLUMNS], "The flight table")
     cell = {name: F.col(name).cast("string") for name in RAW_COLUMNS}
     # Every consumer tests these five, so they are pinned. The rest stay open to column pruning.
-    typed = with_parsed(
+    typed = computed_once(
         on_all_cores(raw).withColumn("crs_dep_time", as_number(cell["crs_dep_time"])),
         fl_date=as_date(cell["fl_date"]),
         dep_hour=hour_of_hhmm(F.col("crs_dep_time")),
@@ -98,7 +98,7 @@ def rejected_flights(raw: DataFrame) -> DataFrame:
 
 
 def cleaning_funnel(raw: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Rows per ``source_file`` and outcome. What was not rejected was kept, so nothing is parsed."""
+    """Rows per ``source_file`` and outcome. Whatever was not rejected was kept."""
     totals = raw.groupBy("source_file").agg(F.count("*").alias("n_all"))
     removals = (
         rejected.groupBy("source_file", "outcome")
@@ -115,7 +115,9 @@ def cleaning_funnel(raw: DataFrame, rejected: DataFrame) -> DataFrame:
         totals.join(removals, "source_file", "left")
         .select("source_file", "n_all", F.inline(F.coalesce(F.concat(kept, "per_rule"), kept)))
         .where(F.col("n_rows") > 0)
-        .select("source_file", "outcome", "n_rows", (F.col("n_rows") / F.col("n_all")).alias("share"))
+        .select(
+            "source_file", "outcome", "n_rows", (F.col("n_rows") / F.col("n_all")).alias("share")
+        )
     )
 
 

@@ -132,6 +132,9 @@ def estimated_quantiles(
         .withColumn("n_values", F.kll_sketch_get_n_double("sketch"))
         .where(F.col("n_values") > 0)
     )
-    estimates = F.kll_sketch_get_quantile_double("sketch", F.lit([pct / 100 for pct in percentiles]))
+    estimates = F.kll_sketch_get_quantile_double(
+        "sketch", F.lit([pct / 100 for pct in percentiles])
+    )
     pairs = F.arrays_zip(F.lit(list(percentiles)).alias("pct"), estimates.alias("estimate"))
-    return merged.select("*", F.inline(pairs)).select("period", "feature", "pct", "n_values", "estimate")
+    long = merged.select("*", F.inline(pairs))
+    return long.select("period", "feature", "pct", "n_values", "estimate")

@@ -38,7 +38,10 @@ def with_outcomes(predictions: DataFrame, flights: DataFrame) -> DataFrame:
 
 
 def confusion(
-    scored: DataFrame, by: Sequence[Column | str], threshold: float = DEFAULT_THRESHOLD, **extra: Column
+    scored: DataFrame,
+    by: Sequence[Column | str],
+    threshold: float = DEFAULT_THRESHOLD,
+    **extra: Column,
 ) -> DataFrame:
     """tp, fp, fn and tn per group, plus any ``extra`` aggregates."""
     return scored.groupBy(*by).agg(

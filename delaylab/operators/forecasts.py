@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from delaylab.functions.cells import as_number, lookup_code
 from delaylab.functions.json_text import document, text_at
 from delaylab.functions.weather import FIELDS
-from delaylab.operators.projection import on_all_cores, with_parsed
+from delaylab.operators.projection import computed_once, on_all_cores
 from delaylab.operators.weather import AirportWeather
 
 # Forecasts reach from today to this many days ahead.
@@ -33,7 +33,7 @@ def _with_fields(answers: DataFrame) -> DataFrame:
     }
     read = on_all_cores(answers).withColumn("_document", document(F.col("payload")))
     numbers = {field: as_number(F.col(field)) for field in FIELDS}
-    return with_parsed(read.withColumns(texts).drop("_document"), **numbers)
+    return computed_once(read.withColumns(texts).drop("_document"), **numbers)
 
 
 def parse_forecasts(answers: DataFrame) -> DataFrame:

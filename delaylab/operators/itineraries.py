@@ -47,7 +47,9 @@ def distinct_requests(itineraries: DataFrame) -> DataFrame:
     lead_days = F.datediff("flight_date", F.col("requested_at").cast("date"))
     mode = F.when(lead_days.between(0, FORECAST_DAYS), "forecast").otherwise("scenario")
     codes = {leg: lookup_code(F.col(leg)) for leg in LEGS}
-    return itineraries.distinct().withColumns(codes | {"lead_days": lead_days, "weather_mode": mode})
+    return itineraries.distinct().withColumns(
+        codes | {"lead_days": lead_days, "weather_mode": mode}
+    )
 
 
 def validate(itineraries: DataFrame, lookup: DataFrame) -> DataFrame:
@@ -88,7 +90,9 @@ def _known_forecasts(requests: DataFrame, forecasts: DataFrame) -> DataFrame:
         F.col("requested_at").alias("moment"),
         *LEGS,
     )
-    questions = asked.unpivot(["request_id", "forecast_date", "moment"], list(LEGS), "leg", "airport")
+    questions = asked.unpivot(
+        ["request_id", "forecast_date", "moment"], list(LEGS), "leg", "airport"
+    )
     facts = forecasts.where(F.col("airport") != "").withColumns(
         {"moment": F.col("fetched_at"), "forecast": F.struct("fetched_at", "forecast_id", *FIELDS)}
     )
@@ -123,11 +127,11 @@ def scenario_weather(requests: DataFrame) -> DataFrame:
 
 def with_weather(requests: DataFrame, forecasts: DataFrame) -> DataFrame:
     """Add the eight weather inputs: forecasts for near dates, the chosen scenarios otherwise."""
-    weather = {
-        leg: F.when(_uses_forecast(), F.col(f"{leg}_forecast").dropFields("fetched_at", "forecast_id"))
-        .otherwise(scenario_profile(F.col(scenario)))
-        for leg, scenario in SCENARIO_COLUMNS.items()
-    }
+    weather = {}
+    for leg, scenario in SCENARIO_COLUMNS.items():
+        forecast = F.col(f"{leg}_forecast").dropFields("fetched_at", "forecast_id")
+        chosen = scenario_profile(F.col(scenario))
+        weather[leg] = F.when(_uses_forecast(), forecast).otherwise(chosen)
     joined = requests.join(_known_forecasts(requests, forecasts), "request_id", "left")
     return joined.select(*requests.columns, *_both_ends(weather))
 

@@ -40,7 +40,9 @@ def with_lookup(
     return left.join(right, keys, "left").drop(*keys)
 
 
-def as_of(questions: DataFrame, facts: DataFrame, keys: list[str], time: str, fact: str) -> DataFrame:
+def as_of(
+    questions: DataFrame, facts: DataFrame, keys: list[str], time: str, fact: str
+) -> DataFrame:
     """Give each question the greatest ``fact`` that was known for its keys at its ``time``.
 
     A join on the keys would pair every question with every fact. Here both kinds of row are put

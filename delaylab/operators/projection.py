@@ -23,11 +23,12 @@ def on_all_cores(rows: DataFrame) -> DataFrame:
     cores = rows.sparkSession.sparkContext.defaultParallelism
     if rows.isStreaming:
         return rows
-    is_one_lump = _WORTH_SPREADING_BYTES < estimated_bytes(rows) < cores * _SMALLEST_SPLIT_BYTES // 2
+    fills_half_the_cores = cores * _SMALLEST_SPLIT_BYTES // 2
+    is_one_lump = _WORTH_SPREADING_BYTES < estimated_bytes(rows) < fills_half_the_cores
     return rows.repartition(cores, rows.columns[0]) if is_one_lump else rows
 
 
-def with_parsed(rows: DataFrame, **columns: Column) -> DataFrame:
+def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add or replace costly columns so that they are computed once per row.
 
     Catalyst moves a filter below a projection by copying the projected expressions into it,
@@ -40,7 +41,9 @@ def with_parsed(rows: DataFrame, **columns: Column) -> DataFrame:
 
 def feature_values(rows: DataFrame, features: Sequence[str], *keep: Column | str) -> DataFrame:
     """Numeric columns in long form, as ``feature`` and ``value``. Missing values stay, as null."""
-    wide = rows.select(*keep, *(finite(F.col(name).cast("double")).alias(name) for name in features))
+    wide = rows.select(
+        *keep, *(finite(F.col(name).cast("double")).alias(name) for name in features)
+    )
     return wide.unpivot(wide.columns[: len(keep)], list(features), "feature", "value")
 
 

@@ -78,7 +78,7 @@ def by_weather(processed: DataFrame) -> DataFrame:
 
 
 def by_route(flights: DataFrame) -> DataFrame:
-    """Each carrier's rate and its typical and bad-day minutes on a route, beside the route's rate."""
+    """Each carrier's rate and typical and bad-day minutes on a route, and the route's rate."""
     keys = ["origin", "dest", "op_carrier"]
     delays = ranked_values(flights.select(*keys, F.col("arr_delay").alias("value")), keys)
     services = delays.groupBy(*keys, "total").agg(

@@ -14,7 +14,7 @@ from delaylab.functions.risk import minutes_text, percent_text, risk_columns
 from delaylab.functions.weather import LEG_PREFIXES
 from delaylab.operators.evaluation import usable_predictions
 from delaylab.operators.joins import with_lookup
-from delaylab.operators.projection import with_parsed
+from delaylab.operators.projection import computed_once
 
 # In order of preference for the default model.
 MODEL_IDS = ("logistic", "rf", "hgb")
@@ -25,14 +25,16 @@ CATEGORY_INPUT = "cat__"
 
 
 def _with_files(bundles: DataFrame, *names: str) -> DataFrame:
-    return with_parsed(bundles, **{name: document(F.col(f"{name}_json")) for name in names})
+    return computed_once(bundles, **{name: document(F.col(f"{name}_json")) for name in names})
 
 
 def resolve(bundles: DataFrame) -> DataFrame:
     """Whether each bundle can score, with its threshold and inputs, and each run's default."""
     features, ready = F.col("features"), F.col("is_ready")
     numeric = names_at(features, "$.numeric")
-    reads_weather = F.exists(numeric, lambda name: name.rlike(f"^({'|'.join(LEG_PREFIXES.values())})"))
+    reads_weather = F.exists(
+        numeric, lambda name: name.rlike(f"^({'|'.join(LEG_PREFIXES.values())})")
+    )
     threshold = F.when(ready, number_at(F.col("threshold"), "$.threshold"))
     preference = F.array_position(F.lit(list(reversed(MODEL_IDS))), F.col("model_id"))
     best_first = Window.partitionBy("run_id").orderBy(ready.desc(), preference.desc(), "bundle_id")
@@ -82,7 +84,7 @@ def _importance_entries(bundles: DataFrame) -> DataFrame:
         names_at(F.col("features"), "$.categorical").alias("categorical"),
         F.posexplode(entries).alias("place", "entry"),
     )
-    read = with_parsed(
+    read = computed_once(
         listed,
         feature=text_at(F.col("entry"), "$.feature"),
         importance=number_at(F.col("entry"), "$.importance"),

@@ -35,7 +35,9 @@ def knock_on_rates(legs: DataFrame) -> DataFrame:
     """The delay rate per departure hour and state of the aircraft's previous leg that day."""
     before = F.lag("is_delayed").over(_aircraft_day())
     previous_leg = F.when(before == 1, "delayed").when(before == 0, "on_time").otherwise("none")
-    marked = legs.withColumns({"dep_h": whole_hour(F.col("dep_hour")), "previous_leg": previous_leg})
+    marked = legs.withColumns(
+        {"dep_h": whole_hour(F.col("dep_hour")), "previous_leg": previous_leg}
+    )
     return delay_rates(marked, "dep_h", "previous_leg").drop("n_delayed")
 
 

@@ -101,11 +101,9 @@ class AirportWeather:
             .when(F.col("n_days_found") < F.col("n_days"), "gaps")
             .otherwise("complete")
         )
-        return (
-            per_airport.join(self.airports.select("code"), F.col("airport") == F.col("code"), "left")
-            .withColumn("status", status)
-            .drop("code")
-        )
+        known = self.airports.select("code")
+        matched = per_airport.join(known, F.col("airport") == F.col("code"), "left")
+        return matched.withColumn("status", status).drop("code")
 
     def _of_keys(self, keys: DataFrame) -> DataFrame:
         return self.observed(keys, F.col("airport"), F.col("fl_date"), F.struct(*KEY))
@@ -163,7 +161,10 @@ def estimated_key_counts(flights: DataFrame) -> DataFrame:
     }
     monthly = flights.groupBy(F.trunc("fl_date", "month").alias("month")).agg(
         F.count("*").alias("n_flights"),
-        *(F.hll_sketch_agg(F.xxhash64(*key), _SKETCH_BITS).alias(name) for name, key in keys.items()),
+        *(
+            F.hll_sketch_agg(F.xxhash64(*key), _SKETCH_BITS).alias(name)
+            for name, key in keys.items()
+        ),
     )
     periods = F.explode(F.array(year_month(F.col("month")), F.lit("all")))
     return (

@@ -13,7 +13,12 @@ from pyspark.sql import functions as F
 from delaylab.errors import MissingInputError
 from delaylab.functions.times import year_month
 from delaylab.functions.weather import LEGS
-from delaylab.operators.airports import HOME_COUNTRY, airport_lookup, feed_airports, with_coordinates
+from delaylab.operators.airports import (
+    HOME_COUNTRY,
+    airport_lookup,
+    feed_airports,
+    with_coordinates,
+)
 from delaylab.operators.cleaning import clean_flights, cleaning_funnel, rejected_flights
 from delaylab.operators.sampling import SEED, exact_sample
 from delaylab.operators.weather import AirportWeather, KeySample, needed_keys
@@ -87,13 +92,15 @@ def publish_airport_lookup(
     spark: SparkSession, airports_path: str, out_path: str, country: str = HOME_COUNTRY
 ) -> DataFrame:
     """Replace the stored lookup from airport code to coordinates."""
-    return Table(spark, out_path).replace(airport_lookup(read_airports(spark, airports_path), country))
+    lookup = airport_lookup(read_airports(spark, airports_path), country)
+    return Table(spark, out_path).replace(lookup)
 
 
 def ingest_files(spark: SparkSession, landing_dir: str, raw_path: str) -> DataFrame:
     """Replace the raw table by the lines of a folder of CSV files, each with a new ``row_id``."""
     rows = read_flight_folder(spark, landing_dir)
-    return Table(spark, raw_path).replace(rows.select(F.monotonically_increasing_id().alias("row_id"), "*"))
+    numbered = rows.select(F.monotonically_increasing_id().alias("row_id"), "*")
+    return Table(spark, raw_path).replace(numbered)
 
 
 def account_for_rows(raw: DataFrame, quarantine_path: str) -> DataFrame:

@@ -96,7 +96,8 @@ def _keyed(raw: DataFrame) -> DataFrame:
         has_key &= ~F.col(code).isin(MISSING_CODE, "")
     keep = ["raw", "row_id", "landed_at", "flight_number"]
     parsed = parse_flights(raw.withColumn("raw", F.struct("*")), keep)
-    return parsed.withColumn("flight_number", as_code(F.col("flight_number"))).withColumn("has_key", has_key)
+    coded = parsed.withColumn("flight_number", as_code(F.col("flight_number")))
+    return coded.withColumn("has_key", has_key)
 
 
 def _latest_versions(versions: DataFrame) -> DataFrame:

@@ -40,7 +40,9 @@ class Findings:
     @classmethod
     def of(cls, processed: DataFrame) -> Findings:
         """Profile the features that the table has; weather columns may be absent."""
-        require_columns(processed.columns, ["dep_hour", "op_carrier", "is_delayed"], "The processed table")
+        require_columns(
+            processed.columns, ["dep_hour", "op_carrier", "is_delayed"], "The processed table"
+        )
         spark = processed.sparkSession
         described, checked, correlated = (
             [name for name in wanted if name in processed.columns]
@@ -82,7 +84,8 @@ class Findings:
 
     @property
     def delay_rate(self) -> float | None:
-        return sum(row.share * row.is_delayed for row in self.class_balance) if self.n_flights else None
+        shares = [row.share * row.is_delayed for row in self.class_balance]
+        return sum(shares) if shares else None
 
     def figures(self) -> Iterator[tuple[str, str, str, float | None]]:
         """Every figure as section, item, stat and value."""
@@ -105,7 +108,7 @@ class Findings:
 
 
 def write_profile(spark: SparkSession, processed_path: str, out_dir: str) -> DataFrame:
-    """Publish the report and one CSV file per chart at ``out_dir``; return the unrounded figures."""
+    """Publish the report and one CSV file per chart; return the figures unrounded."""
     findings = Findings.of(read_table(spark, processed_path, "processed table"))
     with Output(spark, out_dir).new_version() as folder:
         (folder / REPORT_FILE).write_text(markdown_report(findings))
@@ -115,52 +118,61 @@ def write_profile(spark: SparkSession, processed_path: str, out_dir: str) -> Dat
 
 
 def markdown_report(findings: Findings) -> str:
-    n_flights = findings.n_flights
-    parts = [
-        "# Flight delay profile",
-        f"The table holds {n_flights:,} flights. Delay rate: {_percent(findings.delay_rate)}.",
-        "## Feature statistics",
-        _table(
-            ["feature", "values", "missing", "mean", "std", "min", "25%", "50%", "75%", "max"],
-            (
-                [row.feature, f"{row.n_values:,}", _percent(1 - row.n_values / n_flights if n_flights else None)]
-                + [_decimal(row[stat]) for stat in stats.STATISTICS[1:]]
-                for row in findings.summary
-            ),
-        ),
-        "## Class balance",
-        _table(
-            ["class", "flights", "share"],
-            (
-                ["delayed" if row.is_delayed else "on time", f"{row.n_flights:,}", _percent(row.share)]
-                for row in findings.class_balance
-            ),
-        ),
-        "## Peak hour",
-        *(
-            f"Departures in the hour from {row.dep_h:02d}:00 are delayed most often: "
-            f"{_percent(row.delay_rate)} of {row.n_flights:,} flights."
-            for row in findings.hours
-            if row.is_peak
-        ),
-        "## Busiest carriers",
-        *(f"Best and worst lie {100 * row.spread:.2f} percentage points apart." for row in findings.carriers[:1]),
-        _table(
-            ["carrier", "flights", "delay rate"],
-            ([row.op_carrier, f"{row.n_flights:,}", _percent(row.delay_rate)] for row in findings.carriers),
-        ),
-        "## Outliers",
-        "Values more than 1.5 interquartile ranges outside the quartiles.",
-        _table(
-            ["feature", "lower bound", "upper bound", "outliers", "share"],
-            (
-                [row.feature, _decimal(row.lower_bound), _decimal(row.upper_bound)]
-                + [f"{row.n_outliers:,}", _percent(row.fraction)]
-                for row in findings.outliers
-            ),
-        ),
+    size, rate = f"{findings.n_flights:,}", _percent(findings.delay_rate)
+    paragraphs = ["# Flight delay profile", f"The table holds {size} flights. Delay rate: {rate}."]
+    for section in (_statistics, _class_balance, _peak_hour, _carriers, _outliers):
+        paragraphs += section(findings)
+    return "\n\n".join(paragraphs) + "\n"
+
+
+def _statistics(findings: Findings) -> Iterator[str]:
+    def line(row: Row) -> list[str]:
+        missing = 1 - row.n_values / findings.n_flights if findings.n_flights else None
+        figures = [_decimal(row[stat]) for stat in stats.STATISTICS[1:]]
+        return [row.feature, f"{row.n_values:,}", _percent(missing), *figures]
+
+    header = ["feature", "values", "missing", "mean", "std", "min", "25%", "50%", "75%", "max"]
+    yield "## Feature statistics"
+    yield _table(header, map(line, findings.summary))
+
+
+def _class_balance(findings: Findings) -> Iterator[str]:
+    lines = [
+        ["delayed" if row.is_delayed else "on time", f"{row.n_flights:,}", _percent(row.share)]
+        for row in findings.class_balance
     ]
-    return "\n\n".join(parts) + "\n"
+    yield "## Class balance"
+    yield _table(["class", "flights", "share"], lines)
+
+
+def _peak_hour(findings: Findings) -> Iterator[str]:
+    yield "## Peak hour"
+    for row in findings.hours:
+        if row.is_peak:
+            yield (
+                f"Departures in the hour from {row.dep_h:02d}:00 are delayed most often: "
+                f"{_percent(row.delay_rate)} of {row.n_flights:,} flights."
+            )
+
+
+def _carriers(findings: Findings) -> Iterator[str]:
+    carriers = findings.carriers
+    lines = [[row.op_carrier, f"{row.n_flights:,}", _percent(row.delay_rate)] for row in carriers]
+    yield "## Busiest carriers"
+    if carriers:
+        yield f"Best and worst lie {100 * carriers[0].spread:.2f} percentage points apart."
+    yield _table(["carrier", "flights", "delay rate"], lines)
+
+
+def _outliers(findings: Findings) -> Iterator[str]:
+    def line(row: Row) -> list[str]:
+        bounds = [_decimal(row.lower_bound), _decimal(row.upper_bound)]
+        return [row.feature, *bounds, f"{row.n_outliers:,}", _percent(row.fraction)]
+
+    header = ["feature", "lower bound", "upper bound", "outliers", "share"]
+    yield "## Outliers"
+    yield "Values more than 1.5 interquartile ranges outside the quartiles."
+    yield _table(header, map(line, findings.outliers))
 
 
 def _decimal(value: float | None) -> str:
@@ -173,7 +185,9 @@ def _percent(share: float | None) -> str:
 
 def _table(header: list[str], rows: Iterable[list[str]]) -> str:
     lines = [header, ["---"] * len(header), *rows]
-    return "\n".join("| " + " | ".join(cell.replace("|", r"\|") for cell in line) + " |" for line in lines)
+    return "\n".join(
+        "| " + " | ".join(cell.replace("|", r"\|") for cell in line) + " |" for line in lines
+    )
 
 
 def _csv_text(rows: Sequence[Row]) -> str:

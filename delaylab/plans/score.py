@@ -60,8 +60,9 @@ def score_with_terms(
 ) -> Scoring:
     """Answer all requests with one linear model; write ``scored`` and ``rejected``."""
     model = read_linear_model(spark, terms_path)
-    inputs, rejected = _sort_out(spark, sources, out_dir)
-    return Scoring(Table(spark, f"{out_dir}/scored").replace(scoring.linear_answers(inputs, model)), rejected)
+    inputs, rejected = _inputs_and_rejects(spark, sources, out_dir)
+    answers = scoring.linear_answers(inputs, model)
+    return Scoring(Table(spark, f"{out_dir}/scored").replace(answers), rejected)
 
 
 def score_with_bundles(
@@ -69,12 +70,14 @@ def score_with_bundles(
 ) -> Scoring:
     """Answer each request with the trained model it asks for; write ``scored`` and ``rejected``."""
     bundles = ready_bundles(spark, models_dir)
-    inputs, rejected = _sort_out(spark, sources, out_dir)
+    inputs, rejected = _inputs_and_rejects(spark, sources, out_dir)
     answers = scoring.bundle_answers(materialize(inputs), bundles)
     return Scoring(Table(spark, f"{out_dir}/scored").replace(answers), rejected)
 
 
-def _sort_out(spark: SparkSession, sources: RequestSources, out_dir: str) -> list[DataFrame]:
+def _inputs_and_rejects(
+    spark: SparkSession, sources: RequestSources, out_dir: str
+) -> list[DataFrame]:
     """The model inputs of the valid requests, and the others as stored with all their errors."""
     validated = materialize(sources.validated(spark))
     invalid = validated.where(~F.col("is_valid")).select(*ITINERARIES.types, "errors")

@@ -9,11 +9,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from delaylab.models.experiment import Experiment
 from delaylab.models.logistic import Logistic
 from delaylab.plans.build import Geography, build_from_table, processed_path
 from delaylab.plans.profile import write_profile
 from delaylab.plans.score import RequestSources, score_with_bundles
-from delaylab.plans.train import Experiment, train_model
+from delaylab.plans.train import train_model
 from delaylab.session import local_table
 from delaylab.sources.files import Location
 from delaylab.sources.inputs import FLIGHTS, read_table
@@ -41,7 +42,12 @@ class Workflow:
         A stage's receipt is written after all its outputs, so a half-done stage has none and
         runs again. A new ``run_id`` rebuilds everything from the inputs as they are by then.
         """
-        stages = {"build": self.build, "profile": self.profile, "train": self.train, "score": self.score}
+        stages = {
+            "build": self.build,
+            "profile": self.profile,
+            "train": self.train,
+            "score": self.score,
+        }
         tallies = []
         for position, (name, stage) in enumerate(stages.items(), start=1):
             receipt = Location(self.spark, f"{self.out_dir}/runs/{run_id}/{name}.json")
@@ -55,7 +61,9 @@ class Workflow:
 
     def build(self) -> Tally:
         flights = FLIGHTS.path_in(self.data_dir)
-        built = build_from_table(self.spark, flights, Geography.in_folder(self.data_dir), self.out_dir)
+        built = build_from_table(
+            self.spark, flights, Geography.in_folder(self.data_dir), self.out_dir
+        )
         return Tally(read_table(self.spark, flights, "flight table").count(), built.n_rows)
 
     def profile(self) -> Tally:

@@ -21,17 +21,22 @@ def _scored(
     predictions = PREDICTIONS.load(spark, data_dir).drop("scored_at")
     if holdout:
         predictions = predictions.where(F.col("holdout") == holdout)
-    return evaluation.with_outcomes(predictions, tables.clean(spark, data_dir) if flights is None else flights)
+    return evaluation.with_outcomes(
+        predictions, tables.clean(spark, data_dir) if flights is None else flights
+    )
 
 
 def _as_json(rows: DataFrame, out_dir: str | None, name: str) -> DataFrame:
     spark = rows.sparkSession
-    return Table(spark, f"{tables.output_dir(spark, out_dir)}/{name}", file_format="json").replace(rows)
+    path = f"{tables.output_dir(spark, out_dir)}/{name}"
+    return Table(spark, path, file_format="json").replace(rows)
 
 
 def binary_metrics(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Confusion counts and ratios per model and holdout, also written as JSON."""
-    return _as_json(evaluation.binary_metrics(_scored(spark, data_dir), _PER_HOLDOUT), out_dir, "metrics")
+    return _as_json(
+        evaluation.binary_metrics(_scored(spark, data_dir), _PER_HOLDOUT), out_dir, "metrics"
+    )
 
 
 def class_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,9 +49,13 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.threshold_sweep(_scored(spark, data_dir, "validation"), _PER_MODEL)
 
 
-def tune_decision_threshold(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def tune_decision_threshold(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Each model's best threshold by validation F1 and its effect on test, also written as JSON."""
-    return _as_json(evaluation.tuned_thresholds(_scored(spark, data_dir), _PER_MODEL), out_dir, "thresholds")
+    return _as_json(
+        evaluation.tuned_thresholds(_scored(spark, data_dir), _PER_MODEL), out_dir, "thresholds"
+    )
 
 
 def model_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +74,9 @@ def calibration_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.calibration(_scored(spark, data_dir, "test"), _PER_MODEL)
 
 
-def backtest_stored_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def backtest_stored_model(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Score and store all past flights with the saved linear model; return its monthly quality."""
     scores = f"{tables.output_dir(spark, out_dir)}/flight_scores"
     return backtest(tables.processed(spark, data_dir), MODEL_TERMS.path_in(data_dir), scores)
@@ -76,7 +87,9 @@ def resolve_model_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
     return registry.resolve(MODEL_BUNDLES.load(spark, data_dir))
 
 
-def compare_saved_models(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def compare_saved_models(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Each run's models by their saved metrics. The written table shows three decimals."""
     comparison = registry.compare(MODEL_BUNDLES.load(spark, data_dir))
     rounded = {name: F.round(name, 3) for name, kind in comparison.dtypes if kind == "double"}
@@ -96,4 +109,6 @@ def column_importances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def risk_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored prediction as risk band, advice, expected minutes and display texts."""
-    return registry.banded_predictions(PREDICTIONS.load(spark, data_dir), MODEL_BUNDLES.load(spark, data_dir))
+    return registry.banded_predictions(
+        PREDICTIONS.load(spark, data_dir), MODEL_BUNDLES.load(spark, data_dir)
+    )

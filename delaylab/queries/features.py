@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from delaylab.models import preparation
+from delaylab.models.experiment import Experiment
 from delaylab.models.preparation import CATEGORICAL_FEATURES, FEATURES
 from delaylab.operators import sampling
 from delaylab.operators.sampling import SEED, TEST_SHARE
-from delaylab.plans.train import Experiment
 from delaylab.queries import tables
 from delaylab.session import in_parallel
 from delaylab.sources.scratch import materialize
@@ -30,7 +30,8 @@ def _train_rows(flights: DataFrame) -> DataFrame:
 def _train_numbers(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
     flights = _stored(tables.processed(spark, data_dir), *FEATURES)
     return in_parallel(
-        spark, [lambda: _train_rows(flights), lambda: preparation.available_numeric_features(flights)]
+        spark,
+        [lambda: _train_rows(flights), lambda: preparation.available_numeric_features(flights)],
     )
 
 

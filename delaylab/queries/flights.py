@@ -64,8 +64,10 @@ def build_processed_flights(
     return tables.built(spark, data_dir, tables.output_dir(spark, out_dir)).rows
 
 
-def export_processed_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Export the flights with origin weather as gzip CSV; read back the handed-over columns it has."""
+def export_processed_csv(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Export the flights with origin weather as gzip CSV; read back the wanted columns."""
     path = f"{tables.output_dir(spark, out_dir)}/export"
     export_csv(tables.processed(spark, data_dir, ["origin"]), path)
     return read_export(spark, path, HANDED_OVER)

@@ -13,7 +13,9 @@ from delaylab.sources.inputs import AIRPORTS, ITINERARIES, STATIONS
 WEATHER_KEY_SAMPLE = 2500
 
 
-def build_airport_lookup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def build_airport_lookup(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """The published lookup from home-country airport code to name and coordinates."""
     path = f"{tables.output_dir(spark, out_dir)}/airport_lookup"
     return build.publish_airport_lookup(spark, AIRPORTS.path_in(data_dir), path)
@@ -23,7 +25,9 @@ def attach_airport_coords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every clean flight with the coordinates of its two airports."""
     by_code = airports.feed_airports(AIRPORTS.load(spark, data_dir))
     placed = airports.with_coordinates(tables.clean(spark, data_dir), by_code)
-    return placed.select("row_id", "origin", "dest", "origin_lat", "origin_lon", "dest_lat", "dest_lon")
+    return placed.select(
+        "row_id", "origin", "dest", "origin_lat", "origin_lon", "dest_lat", "dest_lon"
+    )
 
 
 def route_distances(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,10 +48,14 @@ def nearest_station(spark: SparkSession, data_dir: str) -> DataFrame:
     return airports.nearest_stations(AIRPORTS.load(spark, data_dir), STATIONS.load(spark, data_dir))
 
 
-def build_weather_cache(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def build_weather_cache(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """The stored weather of every airport day that flights need, one cache per leg."""
     flights, lookups = tables.clean(spark, data_dir), tables.weather(spark, data_dir)
-    return build.write_weather_caches(weather.needed_keys(flights), lookups, tables.output_dir(spark, out_dir))
+    return build.write_weather_caches(
+        weather.needed_keys(flights), lookups, tables.output_dir(spark, out_dir)
+    )
 
 
 def weather_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

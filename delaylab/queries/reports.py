@@ -36,7 +36,9 @@ def delay_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def airport_delay_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Airports ranked by the delay rate of their departures, with arrivals and names."""
-    return rates.by_airport(tables.clean(spark, data_dir), feed_airports(AIRPORTS.load(spark, data_dir)))
+    return rates.by_airport(
+        tables.clean(spark, data_dir), feed_airports(AIRPORTS.load(spark, data_dir))
+    )
 
 
 def delay_by_route(spark: SparkSession, data_dir: str) -> DataFrame:

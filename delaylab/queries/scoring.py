@@ -29,7 +29,9 @@ def _model(spark: SparkSession, data_dir: str) -> LinearModel:
 
 
 def _features_and_model(spark: SparkSession, data_dir: str) -> tuple[DataFrame, LinearModel]:
-    return in_parallel(spark, [lambda: itinerary_features(spark, data_dir), lambda: _model(spark, data_dir)])
+    return in_parallel(
+        spark, [lambda: itinerary_features(spark, data_dir), lambda: _model(spark, data_dir)]
+    )
 
 
 def validate_itineraries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +47,9 @@ def parse_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each near-term request, the newest forecasts that existed when it was made."""
-    return itineraries.forecast_weather(_requests(spark, data_dir), parse_forecasts(spark, data_dir))
+    return itineraries.forecast_weather(
+        _requests(spark, data_dir), parse_forecasts(spark, data_dir)
+    )
 
 
 def scenario_weather(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +67,8 @@ def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 def itinerary_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model inputs of every valid request, named as in training."""
     trips = materialize(_trips(spark, data_dir))
-    return itineraries.with_weather(trips, parse_forecasts(spark, data_dir)).select("request_id", *FEATURES)
+    inputs = itineraries.with_weather(trips, parse_forecasts(spark, data_dir))
+    return inputs.select("request_id", *FEATURES)
 
 
 def score_itineraries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -26,13 +26,17 @@ def weather(spark: SparkSession, data_dir: str) -> AirportWeather:
 
 def processed(spark: SparkSession, data_dir: str, legs: Sequence[str] = LEGS) -> DataFrame:
     """The processed flights with weather for ``legs``, computed as they are read."""
-    lookups, flights = in_parallel(spark, [partial(table, spark, data_dir) for table in (weather, clean)])
+    lookups, flights = in_parallel(
+        spark, [partial(table, spark, data_dir) for table in (weather, clean)]
+    )
     return lookups.enrich(flights, legs)
 
 
 def built(spark: SparkSession, data_dir: str, out_dir: str) -> Build:
     """The processed flights, written below ``out_dir``."""
-    return build_from_table(spark, FLIGHTS.path_in(data_dir), Geography.in_folder(data_dir), out_dir)
+    return build_from_table(
+        spark, FLIGHTS.path_in(data_dir), Geography.in_folder(data_dir), out_dir
+    )
 
 
 def output_dir(spark: SparkSession, out_dir: str | None) -> str:

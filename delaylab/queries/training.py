@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from delaylab.models.base import Learner
 from delaylab.models.boosting import Boosting
+from delaylab.models.experiment import Experiment
 from delaylab.models.forest import Forest
 from delaylab.models.logistic import Logistic
 from delaylab.models.search import Search
@@ -16,10 +17,13 @@ from delaylab.plans.workflow import Workflow
 from delaylab.queries import tables
 
 
-def _experiment(spark: SparkSession, data_dir: str, out_dir: str | None) -> tuple[train.Experiment, str]:
+def _experiment(
+    spark: SparkSession, data_dir: str, out_dir: str | None
+) -> tuple[Experiment, str]:
     """The experiment on a fresh build, and the folder for its models."""
     out_dir = tables.output_dir(spark, out_dir)
-    return train.Experiment.load(spark, tables.built(spark, data_dir, out_dir).path), f"{out_dir}/models"
+    built = tables.built(spark, data_dir, out_dir)
+    return Experiment.load(spark, built.path), f"{out_dir}/models"
 
 
 def _trained(
@@ -34,27 +38,37 @@ def _trained(
     return train.train_model(experiment, learner, models_dir, search, top_k)
 
 
-def fit_logistic_coefficients(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def fit_logistic_coefficients(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """The logistic model's weights as odds ratios. Its bundle says whether the fit converged."""
     return _trained(spark, data_dir, out_dir, Logistic()).model.odds_ratios()
 
 
-def train_logistic_baseline(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def train_logistic_baseline(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Publish the untuned logistic model and return its predictions for the test rows."""
     return _trained(spark, data_dir, out_dir, Logistic()).decisions().drop("holdout", "threshold")
 
 
-def train_random_forest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def train_random_forest(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Publish the forest and return its predictions for the validation and test rows."""
     return _trained(spark, data_dir, out_dir, Forest()).decisions()
 
 
-def train_gradient_boosting(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def train_gradient_boosting(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Publish the boosted trees and return their predictions for the validation and test rows."""
     return _trained(spark, data_dir, out_dir, Boosting()).decisions()
 
 
-def boosting_early_stopping(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def boosting_early_stopping(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """The learning curve of the boosted trees, up to where held-out loss stopped improving."""
     experiment, _ = _experiment(spark, data_dir, out_dir)
     return experiment.fit(Boosting()).learning_curve()
@@ -70,9 +84,11 @@ def tune_random_forest(spark: SparkSession, data_dir: str, out_dir: str | None =
     return _trained(spark, data_dir, out_dir, Forest(), Search()).candidates()
 
 
-def tune_gradient_boosting(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Cross-validate 12 boosting settings without early stopping and publish the refit of the best."""
-    return _trained(spark, data_dir, out_dir, Boosting(), Search()).candidates().drop("stop_share")
+def tune_gradient_boosting(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Cross-validate 12 boosting settings and publish the refit of the best."""
+    return _trained(spark, data_dir, out_dir, Boosting(), Search()).candidates()
 
 
 def select_top_features(
@@ -93,7 +109,9 @@ def weather_ablation(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return train.weather_ablation(*_experiment(spark, data_dir, out_dir))
 
 
-def score_itineraries_by_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def score_itineraries_by_model(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Publish all three models, then answer each request with the saved one that it asks for."""
     out_dir = tables.output_dir(spark, out_dir)
     experiment, models_dir = _experiment(spark, data_dir, out_dir)
@@ -101,6 +119,8 @@ def score_itineraries_by_model(spark: SparkSession, data_dir: str, out_dir: str
     return score_with_bundles(spark, RequestSources.in_folder(data_dir), models_dir, out_dir).scored
 
 
-def rebuild_retrain_score(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def rebuild_retrain_score(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Build, profile, train and score in order, skipping stages that ``out_dir`` has finished."""
     return Workflow(spark, data_dir, tables.output_dir(spark, out_dir)).run()

@@ -19,7 +19,14 @@ from delaylab.plans import incremental
 from delaylab.plans.build import Geography, processed_path
 from delaylab.plans.score import RequestSources
 from delaylab.queries import tables
-from delaylab.sources.inputs import FLIGHTS, FORECASTS, MODEL_TERMS, PREDICTIONS, STATION_DAILY, STATIONS
+from delaylab.sources.inputs import (
+    FLIGHTS,
+    FORECASTS,
+    MODEL_TERMS,
+    PREDICTIONS,
+    STATION_DAILY,
+    STATIONS,
+)
 from delaylab.sources.outputs import Table
 from delaylab.streaming.flights import process_flights, track_daily_rates
 from delaylab.streaming.forecasts import track_latest_forecasts
@@ -60,7 +67,8 @@ def upsert_weather_revisions(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: datetime = CUTOFF
 ) -> DataFrame:
     """The current reading of each station and day after all late and revised ones."""
-    readings, path = STATION_DAILY.load(spark, data_dir), f"{tables.output_dir(spark, out_dir)}/readings"
+    readings = STATION_DAILY.load(spark, data_dir)
+    path = f"{tables.output_dir(spark, out_dir)}/readings"
     is_early = _before("received_at", cutoff)
     incremental.merge_readings(readings.where(is_early), path)
     return incremental.merge_readings(readings.where(~is_early), path)
@@ -75,47 +83,67 @@ def top_up_weather_cache(
     by_code = Geography.in_folder(data_dir).by_feed_code(spark)
     early_readings = readings.where(_before("received_at", cutoff))
     weather = AirportWeather.prepare(by_code, STATIONS.load(spark, data_dir), early_readings)
-    incremental.top_up_weather_cache(clean_flights(raw.where(_before("landed_at", cutoff))), weather, path)
+    incremental.top_up_weather_cache(
+        clean_flights(raw.where(_before("landed_at", cutoff))), weather, path
+    )
     return incremental.top_up_weather_cache(clean_flights(raw), weather.refreshed(readings), path)
 
 
-def stream_processed_flights(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_processed_flights(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """The processed table, appended to exactly once per flight row as the rows arrive."""
     out_dir = tables.output_dir(spark, out_dir)
-    stream = process_flights(spark, FLIGHTS.path_in(data_dir), Geography.in_folder(data_dir), out_dir)
+    stream = process_flights(
+        spark, FLIGHTS.path_in(data_dir), Geography.in_folder(data_dir), out_dir
+    )
     return _when_caught_up(spark, stream, processed_path(out_dir))
 
 
-def stream_daily_delay_rates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_daily_delay_rates(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Each airport's daily delay rate, with rows that landed months late counted in."""
     out_dir = tables.output_dir(spark, out_dir)
     stream = track_daily_rates(spark, FLIGHTS.path_in(data_dir), out_dir)
     return _when_caught_up(spark, stream, f"{out_dir}/daily_rates")
 
 
-def stream_latest_forecasts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_latest_forecasts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """The newest usable forecast per airport and day."""
     out_dir = tables.output_dir(spark, out_dir)
     stream = track_latest_forecasts(spark, FORECASTS.path_in(data_dir), out_dir)
     return _when_caught_up(spark, stream, f"{out_dir}/latest")
 
 
-def stream_score_itineraries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_score_itineraries(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """One answer per streamed request: its score, or the reasons for refusing it."""
     out_dir = tables.output_dir(spark, out_dir)
-    stream = answer_requests(spark, RequestSources.in_folder(data_dir), MODEL_TERMS.path_in(data_dir), out_dir)
+    stream = answer_requests(
+        spark, RequestSources.in_folder(data_dir), MODEL_TERMS.path_in(data_dir), out_dir
+    )
     return _when_caught_up(spark, stream, f"{out_dir}/answers").drop("requested_at")
 
 
-def stream_request_errors(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_request_errors(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Per day, the streamed requests that passed validation and those that hit each error."""
     out_dir = tables.output_dir(spark, out_dir)
     stream = count_request_outcomes(spark, RequestSources.in_folder(data_dir), out_dir)
     return _when_caught_up(spark, stream, f"{out_dir}/outcomes")
 
 
-def stream_model_monitor(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_model_monitor(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Each model's weekly precision, recall and F1 from streamed predictions."""
     out_dir = tables.output_dir(spark, out_dir)
-    stream = monitor_models(spark, PREDICTIONS.path_in(data_dir), FLIGHTS.path_in(data_dir), out_dir)
+    stream = monitor_models(
+        spark, PREDICTIONS.path_in(data_dir), FLIGHTS.path_in(data_dir), out_dir
+    )
     return _when_caught_up(spark, stream, f"{out_dir}/weekly")

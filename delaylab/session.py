@@ -23,6 +23,12 @@ DEFAULT_SETTINGS = {
     "spark.sql.autoBroadcastJoinThreshold": "64m",
     # Split a hub's join partition even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM never compiles longer methods, so Spark should not generate them.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Flight rows compress to a few bytes each, so even small files and partitions are real work.
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -46,7 +52,7 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
 
 
 def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's size of a table: that of its files if stored, a generous guess after joins."""
+    """A table's size: that of its files if it is stored, a generous guess after joins."""
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 

@@ -41,7 +41,9 @@ _ARCHIVES_PER_TASK = 64
 _MAX_NAME_BYTES = 255
 _DAMAGE = (BadZipFile, EOFError, OSError, RuntimeError, ValueError, lzma.LZMAError, zlib.error)
 _MEMBER = pa.struct({"member_path": pa.string(), "n_bytes": pa.int64(), "n_line_feeds": pa.int64()})
-_REPORT = pa.schema({"archive_name": pa.string(), "members": pa.list_(_MEMBER), "problem": pa.string()})
+_REPORT = pa.schema(
+    {"archive_name": pa.string(), "members": pa.list_(_MEMBER), "problem": pa.string()}
+)
 
 
 @dataclass(frozen=True)

@@ -37,9 +37,14 @@ def read_export(spark: SparkSession, path: str, wanted: Sequence[str] | None = N
     schema = StructType.fromJson((folder / _SCHEMA_FILE).read_json())
     # The reader takes "" for null as well, unless its null marker is a text that never occurs.
     rows = spark.read.options(**_DIALECT).csv(
-        folder.pattern, schema, multiLine=True, lineSep="\n", nullValue=uuid.uuid4().hex, mode="FAILFAST"
+        folder.pattern,
+        schema,
+        multiLine=True,
+        lineSep="\n",
+        nullValue=uuid.uuid4().hex,
+        mode="FAILFAST",
     )
-    return rows if wanted is None else rows.select(*(name for name in wanted if name in schema.names))
+    return rows.select(*(name for name in wanted or schema.names if name in schema.names))
 
 
 def read_airports(spark: SparkSession, path: str) -> DataFrame:

@@ -9,7 +9,7 @@ from typing import Any
 from urllib.parse import quote
 
 from pyarrow.fs import FileSystem
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Location:
@@ -78,6 +78,11 @@ class Location:
     def write_json(self, value: Any, indent: int | None = 2) -> None:
         self.write_text(json.dumps(value, indent=indent, ensure_ascii=False) + "\n")
 
+    def write_table(self, rows: DataFrame) -> DataFrame:
+        """Create this folder from ``rows`` as Parquet, and return them as read from it."""
+        rows.write.parquet(str(self))
+        return self.spark.read.schema(rows.schema).parquet(self.pattern)
+
 
 class OwnFolder(Location):
     """A folder that this run makes under a random name: the only kind the library removes."""

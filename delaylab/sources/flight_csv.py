@@ -122,7 +122,9 @@ def numbered_text(text: DataFrame) -> DataFrame:
     """
     rows = text.where(is_flight_file(F.col("_metadata.file_path")))
     order = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("row"))
-    return rows.select("_metadata.file_path", order.alias("line_order"), F.col("value").alias("line"))
+    return rows.select(
+        "_metadata.file_path", order.alias("line_order"), F.col("value").alias("line")
+    )
 
 
 def headers(lines: DataFrame) -> DataFrame:
@@ -245,5 +247,7 @@ def files_without_lines(folder: Location) -> DataFrame:
 def audit_folder(spark: SparkSession, path: str) -> DataFrame:
     """``audit`` for the files of a landing folder."""
     folder = existing(spark, path, "flight folder")
-    named = _lines_of_folder(folder).withColumn("file_path", relative_path(F.col("file_path"), folder))
+    named = _lines_of_folder(folder).withColumn(
+        "file_path", relative_path(F.col("file_path"), folder)
+    )
     return audit(listed_files(folder), named)

@@ -76,9 +76,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     column pruning and tells the optimizer its true size.
     """
     spark = rows.sparkSession
-    folder = Location(spark, scratch_path(spark, "table"))
-    rows.write.parquet(str(folder))
-    return spark.read.schema(rows.schema).parquet(folder.pattern)
+    return Location(spark, scratch_path(spark, "table")).write_table(rows)
 
 
 def ship_code(spark: SparkSession) -> None:

@@ -36,7 +36,9 @@ class Batch:
         if self._is_new_to(table):
             table.append(rows, stream_id=self.stream_id, batch=self.number)
 
-    def merge(self, table: Table, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
+    def merge(
+        self, table: Table, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]
+    ) -> None:
         if self._is_new_to(table):
             table.merge(rows, combine, stream_id=self.stream_id, batch=self.number)
 
@@ -47,7 +49,9 @@ class Batch:
         return notes.get("batch", -1) < self.number
 
 
-def start(stream: DataFrame, handle: Callable[[Batch], None], out_dir: str, pace: Pace) -> StreamingQuery:
+def start(
+    stream: DataFrame, handle: Callable[[Batch], None], out_dir: str, pace: Pace
+) -> StreamingQuery:
     """Hand each micro-batch to ``handle``. Progress is kept in ``checkpoint`` below ``out_dir``."""
 
     def run(rows: DataFrame, number: int) -> None:

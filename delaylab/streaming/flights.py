@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from delaylab.operators.cleaning import KEPT, clean_flights, outcome, parse_flights, rejected_flights
+from delaylab.operators.cleaning import (
+    KEPT,
+    clean_flights,
+    outcome,
+    parse_flights,
+    rejected_flights,
+)
 from delaylab.operators.rates import delay_rates
 from delaylab.plans.build import Geography, flight_table, processed_path
 from delaylab.session import in_parallel
@@ -99,4 +105,5 @@ def track_daily_rates(
 def _fullest_totals(totals: DataFrame) -> DataFrame:
     """A day's totals only ever grow, so the version with the most flights is the newest."""
     fullest = F.max(F.struct("n_flights", "n_delayed", "delay_rate", "max_arr_delay"))
-    return totals.groupBy("origin", "fl_date").agg(fullest.alias("day")).select("origin", "fl_date", "day.*")
+    days = totals.groupBy("origin", "fl_date").agg(fullest.alias("day"))
+    return days.select("origin", "fl_date", "day.*")

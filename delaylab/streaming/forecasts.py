@@ -24,4 +24,5 @@ def track_latest_forecasts(
         batch.append(quarantine, unusable_forecasts(batch.rows))
         batch.merge(latest, parse_forecasts(batch.rows), latest_forecasts)
 
-    return start(FORECASTS.stream(spark, forecasts_path, pace.files_per_batch), upsert, out_dir, pace)
+    answers = FORECASTS.stream(spark, forecasts_path, pace.files_per_batch)
+    return start(answers, upsert, out_dir, pace)

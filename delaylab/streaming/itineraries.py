@@ -45,7 +45,8 @@ def answer_requests(
         verdicts = requests.select("request_id", "requested_at", "errors")
         batch.append(answers, verdicts.join(scored, "request_id", "left"))
 
-    return start(ITINERARIES.stream(spark, sources.requests, pace.files_per_batch), answer, out_dir, pace)
+    arriving = ITINERARIES.stream(spark, sources.requests, pace.files_per_batch)
+    return start(arriving, answer, out_dir, pace)
 
 
 def count_request_outcomes(
@@ -69,7 +70,8 @@ def count_request_outcomes(
         batch.merge(outcomes, hits, _added_up)
         batch.append(counted, requests.drop("errors"))
 
-    return start(ITINERARIES.stream(spark, sources.requests, pace.files_per_batch), count, out_dir, pace)
+    arriving = ITINERARIES.stream(spark, sources.requests, pace.files_per_batch)
+    return start(arriving, count, out_dir, pace)
 
 
 def _added_up(counts: DataFrame) -> DataFrame:

@@ -35,9 +35,12 @@ def monitor_models(
         batch.merge(weekly, counts, _added_up)
         batch.append(counted, predictions.select("prediction_id", "scored_at"))
 
-    return start(PREDICTIONS.stream(spark, predictions_path, pace.files_per_batch), count, out_dir, pace)
+    arriving = PREDICTIONS.stream(spark, predictions_path, pace.files_per_batch)
+    return start(arriving, count, out_dir, pace)
 
 
 def _added_up(counts: DataFrame) -> DataFrame:
-    totals = counts.groupBy("bundle_id", "week_start").agg(*(F.sum(name).alias(name) for name in COUNTS))
+    totals = counts.groupBy("bundle_id", "week_start").agg(
+        *(F.sum(name).alias(name) for name in COUNTS)
+    )
     return totals.select("*", *figures("precision", "recall", "f1"))

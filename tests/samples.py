@@ -33,7 +33,9 @@ class Stopped(Exception):
 
 def rows_of(spark: SparkSession, table: Input, *rows: dict) -> DataFrame:
     """Rows of an input table; columns that are not given are null."""
-    return local_table(spark, [[row.get(name) for name in table.types] for row in rows], table.schema)
+    return local_table(
+        spark, [[row.get(name) for name in table.types] for row in rows], table.schema
+    )
 
 
 def raw_flights(spark: SparkSession, *changes: dict) -> DataFrame:

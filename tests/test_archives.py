@@ -43,7 +43,9 @@ def test_readable_archives_are_unpacked_and_the_others_listed(spark, tmp_path):
 
 def test_no_member_lands_outside_its_folder(spark, tmp_path):
     names = ["../../up.csv", f"{tmp_path}/absolute.csv", "both", "both/file", "x" * 300]
-    landing = write_files(tmp_path / "landing", {"a.zip": zipped(*((name, name) for name in names))})
+    landing = write_files(
+        tmp_path / "landing", {"a.zip": zipped(*((name, name) for name in names))}
+    )
     result = extract_archives(spark, landing, str(tmp_path / "raw"))
     assert {row.member_path for row in result.members.collect()} == set(names)
     assert sorted(contents(tmp_path / "raw" / "a.zip").values()) == sorted(names)
@@ -55,7 +57,9 @@ def test_a_rerun_skips_finished_archives_and_completes_the_others(spark, tmp_pat
     extract_archives(spark, write_files(tmp_path / "landing", {"first.zip": archive}), str(raw))
     written_at = (raw / "first.zip" / "a.csv").stat().st_mtime_ns
     write_files(raw, {"second.zip/a.csv": "wh"})
-    result = extract_archives(spark, write_files(tmp_path / "landing", {"second.zip": archive}), str(raw))
+    result = extract_archives(
+        spark, write_files(tmp_path / "landing", {"second.zip": archive}), str(raw)
+    )
     assert result.members.count() == 4
     assert (raw / "first.zip" / "a.csv").stat().st_mtime_ns == written_at
     assert contents(raw / "second.zip") == contents(raw / "first.zip")

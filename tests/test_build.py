@@ -29,7 +29,9 @@ def world(spark, tmp_path_factory) -> str:
     day = {"station_id": "west", "obs_date": date(2024, 1, 15)}
     tables = {
         "airports": local_table(spark, airports, AIRPORTS.schema),
-        "stations": local_table(spark, [("west", 41.0, -101.0), ("east", 30.0, -81.0)], STATIONS.schema),
+        "stations": local_table(
+            spark, [("west", 41.0, -101.0), ("east", 30.0, -81.0)], STATIONS.schema
+        ),
         "station_daily": rows_of(
             spark,
             STATION_DAILY,
@@ -57,7 +59,9 @@ def built(spark, world, tmp_path):
     def run(geography=None, **options):
         geography = geography or build.Geography.in_folder(world)
         flights = f"{world}/flights.parquet"
-        return build.build_from_table(spark, flights, geography, str(tmp_path), build.BuildOptions(**options))
+        return build.build_from_table(
+            spark, flights, geography, str(tmp_path), build.BuildOptions(**options)
+        )
 
     return run
 
@@ -99,7 +103,14 @@ def test_time_order_falls_back_to_the_clock_times(spark):
 
 
 def test_a_chain_skips_dropped_flights_and_ends_at_an_on_time_leg(spark):
-    day = [("600", "99"), ("600", "20"), ("800", None), ("1000", "30"), ("1200", "0"), ("1400", "40")]
+    day = [
+        ("600", "99"),
+        ("600", "20"),
+        ("800", None),
+        ("1000", "30"),
+        ("1200", "0"),
+        ("1400", "40"),
+    ]
     legs = [{"crs_dep_time": time, "arr_delay": delay} for time, delay in day]
     raw = raw_flights(spark, *legs, {"tail_num": " ", "arr_delay": "50"})
     chains = rotations.delay_chains(rotations.aircraft_legs(raw))
@@ -110,14 +121,18 @@ def test_a_chain_skips_dropped_flights_and_ends_at_an_on_time_leg(spark):
 def test_enrichment_neither_drops_nor_doubles_a_flight(spark, built, tmp_path):
     result = built()
     assert (result.n_rows, result.n_columns) == (4, 25)
-    assert tuples(result.rows, "row_id", "origin_lat", "origin_lon", "w_tmax", "w_prcp", "dw_tmax") == [
+    columns = ("row_id", "origin_lat", "origin_lon", "w_tmax", "w_prcp", "dw_tmax")
+    assert tuples(result.rows, *columns) == [
         (1, 40.0, -100.0, 5.0, None, 20.0),
         (2, 30.0, -80.0, 20.0, None, 5.0),
         (3, None, -90.0, None, None, None),
         (4, 40.0, -100.0, None, None, None),
     ]
     cache = Table(spark, f"{tmp_path}/weather_dest").read()
-    assert tuples(cache, "leg", "airport", "station_id") == [("dest", "AAA", "west"), ("dest", "BBB", "east")]
+    assert tuples(cache, "leg", "airport", "station_id") == [
+        ("dest", "AAA", "west"),
+        ("dest", "BBB", "east"),
+    ]
 
 
 def test_caps_limit_rows_and_weather_keys(spark, built, tmp_path):
@@ -147,7 +162,9 @@ def test_files_that_lack_columns_still_build(spark, world, tmp_path):
     }
     landing, geography = write_files(tmp_path / "landing", files), build.Geography.in_folder(world)
     rows = build.build_from_files(spark, landing, geography, f"{tmp_path}/out").rows
-    assert tuples(rows, "file_path", "dest", "distance", "w_tmax") == [("bare.csv", "nan", None, 5.0)]
+    assert tuples(rows, "file_path", "dest", "distance", "w_tmax") == [
+        ("bare.csv", "nan", None, 5.0)
+    ]
 
 
 def test_the_report_works_without_weather(spark, built, tmp_path):

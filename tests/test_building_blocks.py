@@ -37,7 +37,9 @@ def test_positions_run_across_partitions(table, chance):
     rows = list(zip(skewed_keys(chance, 500), range(500), strict=True))
     numbered = with_position(table("key STRING, id INT", rows), [F.asc_nulls_last("key"), "id"])
     in_order = sorted(rows, key=lambda row: (row[0] is None, row))
-    assert tuples(numbered, "position", "key", "id") == [(i, *row) for i, row in enumerate(in_order, 1)]
+    assert tuples(numbered, "position", "key", "id") == [
+        (i, *row) for i, row in enumerate(in_order, 1)
+    ]
 
 
 def test_no_rows_have_no_positions(table):
@@ -47,12 +49,16 @@ def test_no_rows_have_no_positions(table):
 def test_a_running_sum_spreads_one_group_over_tasks(spark):
     rows = spark.range(1000).withColumn("key", F.lit("hub"))
     summed = with_running(rows, ["key"], ["id"], F.sum, "id").cache()
-    assert tuples(summed, "id", "running", "total") == [(i, i * (i + 1) // 2, 499500) for i in range(1000)]
+    assert tuples(summed, "id", "running", "total") == [
+        (i, i * (i + 1) // 2, 499500) for i in range(1000)
+    ]
     assert largest_task_share(summed) < 0.6
 
 
 def test_quantiles_equal_numpy(table, chance):
-    rows = [(key, chance.choice([0.0, None, chance.gauss(0, 9)])) for key in skewed_keys(chance, 900)]
+    rows = [
+        (key, chance.choice([0.0, None, chance.gauss(0, 9)])) for key in skewed_keys(chance, 900)
+    ]
     rows.append(("single", 4.0))
     shares = [0, 0.25, 0.5, 0.9, 1]
     ranked = ranked_values(table("key STRING, value DOUBLE", rows), ["key"])
@@ -89,7 +95,9 @@ def test_a_lookup_is_broadcast_only_below_the_threshold(spark, table, configure,
     found = with_lookup(spark.range(1000), names, {"code": code}, "airport", F.col("id"))
     found.explain()
     assert ("Broadcast" in capsys.readouterr().out) == (threshold != "-1")
-    assert tuples(found, "id", "airport.name") == [(i, "Hub" if i > 1 else None) for i in range(1000)]
+    assert tuples(found, "id", "airport.name") == [
+        (i, "Hub" if i > 1 else None) for i in range(1000)
+    ]
     assert largest_task_share(found) < 0.4
 
 
@@ -131,14 +139,21 @@ def test_nearest_site_equals_brute_force(table, chance, sites_per_cell):
     points = [*anywhere(150), *in_town(40), (10.0, 179.9), (90.0, 0.0), (5.0, 5.0), (0.0, 180.0)]
     unplaced = [(None, 1.0), (math.nan, 1.0), (-999.0, -999.0)]
     found = nearest_site(
-        table("point INT, lat DOUBLE, lon DOUBLE", [(i, *at) for i, at in enumerate(points + unplaced)]),
-        table("site INT, lat DOUBLE, lon DOUBLE", [(i, *at) for i, at in enumerate(sites + unplaced)]),
+        table(
+            "point INT, lat DOUBLE, lon DOUBLE",
+            [(i, *at) for i, at in enumerate(points + unplaced)],
+        ),
+        table(
+            "site INT, lat DOUBLE, lon DOUBLE", [(i, *at) for i, at in enumerate(sites + unplaced)]
+        ),
         "point",
         "site",
         sites_per_cell,
     )
     closest = [min((miles_between(at, site), i) for i, site in enumerate(sites)) for at in points]
-    assert tuples(found) == [(i, site, pytest.approx(miles)) for i, (miles, site) in enumerate(closest)]
+    assert tuples(found) == [
+        (i, site, pytest.approx(miles)) for i, (miles, site) in enumerate(closest)
+    ]
 
 
 def test_without_sites_nothing_is_nearest(table):

@@ -11,7 +11,9 @@ from delaylab.sources.outputs import Output, Table
 from tests.samples import Stopped, tuples
 
 
-def test_a_stopped_run_resumes_and_its_models_answer_requests(spark, data_dir, tmp_path, stop_before_publishing):
+def test_a_stopped_run_resumes_and_its_models_answer_requests(
+    spark, data_dir, tmp_path, stop_before_publishing
+):
     run = ["run", "--data", data_dir, "--out", str(tmp_path)]
     stop_before_publishing("logistic")
     with pytest.raises(Stopped):
@@ -54,7 +56,9 @@ def test_a_query_can_be_run_by_name(spark, data_dir, tmp_path, capsys):
 
 
 @pytest.mark.usefixtures("spark")
-@pytest.mark.parametrize(("extra", "message"), [([], "No processed table"), (["--set", "n_trees=5"], "n_trees")])
+@pytest.mark.parametrize(
+    ("extra", "message"), [([], "No processed table"), (["--set", "n_trees=5"], "n_trees")]
+)
 def test_mistakes_end_with_a_message(tmp_path, extra, message):
     with pytest.raises(SystemExit, match=message):
         main(["train", "--processed", f"{tmp_path}/absent", "--out", str(tmp_path), *extra])

@@ -51,15 +51,25 @@ def test_the_class_report_has_a_line_for_a_class_that_never_occurs(table):
 
 def bundles(spark, *rows):
     ordinary = {"run_id": 1, "model_id": "rf", "has_model": True, "features_json": "{}"}
-    return rows_of(spark, MODEL_BUNDLES, *(ordinary | {"bundle_id": i} | row for i, row in enumerate(rows)))
+    return rows_of(
+        spark, MODEL_BUNDLES, *(ordinary | {"bundle_id": i} | row for i, row in enumerate(rows))
+    )
 
 
 def test_the_default_is_the_first_ready_bundle(spark):
     saved = bundles(
         spark,
-        {"model_id": "logistic", "features_json": '{"numeric": [', "threshold_json": '{"threshold": 0.3}'},
+        {
+            "model_id": "logistic",
+            "features_json": '{"numeric": [',
+            "threshold_json": '{"threshold": 0.3}',
+        },
         {"model_id": "legacy", "threshold_json": '{"threshold": "0.3"}'},
-        {"model_id": "hgb", "features_json": '{"numeric": ["dw_x"]}', "threshold_json": '{"threshold": 0.3}'},
+        {
+            "model_id": "hgb",
+            "features_json": '{"numeric": ["dw_x"]}',
+            "threshold_json": '{"threshold": 0.3}',
+        },
         {"run_id": 2, "features_json": "[]"},
     )
     columns = ("bundle_id", "is_ready", "threshold", "features", "needs_weather", "is_default")
@@ -72,11 +82,19 @@ def test_the_default_is_the_first_ready_bundle(spark):
 
 
 def test_importances_fold_to_the_longest_matching_column(spark):
-    shares = {"cat__dest_state_TX": 0.25, "cat__dest": 0.125, "cat__dest_A": 0.125, "cat__destiny": 0.5}
+    shares = {
+        "cat__dest_state_TX": 0.25,
+        "cat__dest": 0.125,
+        "cat__dest_A": 0.125,
+        "cat__destiny": 0.5,
+    }
     entries = [{"feature": name, "importance": share} for name, share in shares.items()]
     saved = {
         "features_json": json.dumps({"categorical": ["dest", "dest_state"]}),
         "importances_json": json.dumps([*entries, 7, None, {"feature": "num__month"}]),
     }
     folded = registry.column_importances(bundles(spark, saved))
-    assert tuples(folded, "importance_rank", "source_column", "n_inputs") == [(1, "dest_state", 1), (2, "dest", 2)]
+    assert tuples(folded, "importance_rank", "source_column", "n_inputs") == [
+        (1, "dest_state", 1),
+        (2, "dest", 2),
+    ]

@@ -16,17 +16,23 @@ CELLS = tuple(LINE.split(","))
 
 
 def test_cells_align_by_name_whatever_the_layout(spark, tmp_path):
-    aliases = ' distance,"Note",DIVERTED,Cancelled,ARR  DELAY,CRSDepTime,Dest,Origin,Reporting_Airline,FlightDate'
+    aliases = (
+        ' distance,"Note",DIVERTED,Cancelled,ARR  DELAY,CRSDepTime,Dest,Origin,'
+        "Reporting_Airline,FlightDate"
+    )
+    reordered = '500,"x, ""y""",0,0,20,930,BBB,AAA,"Q1",2024-01-15'
     files = {
         "plain.csv": f"{HEADER}\n{LINE}",
-        "a b+c/[1] 50%.csv": f'{BOM}\r\n{aliases}\r\n500,"x, ""y""",0,0,20,930,BBB,AAA,"Q1",2024-01-15\r\n',
+        "a b+c/[1] 50%.csv": f"{BOM}\r\n{aliases}\r\n{reordered}\r\n",
         "readme/kept.csv": f"{HEADER}\n\n{LINE},surplus\n",
         "ReadMe.csv": f"{HEADER}\n{LINE}\n",
         "upper.CSV": f"{HEADER}\n{LINE}\n",
         "empty.csv": "",
     }
     rows = flight_csv.read_flight_folder(spark, write_files(tmp_path / "land [ing]", files))
-    assert tuples(rows) == [(path, *CELLS) for path in ("a b+c/[1] 50%.csv", "plain.csv", "readme/kept.csv")]
+    assert tuples(rows) == [
+        (path, *CELLS) for path in ("a b+c/[1] 50%.csv", "plain.csv", "readme/kept.csv")
+    ]
 
 
 def test_odd_lines_stay_and_odd_cells_are_null(spark, tmp_path):
@@ -45,7 +51,9 @@ def test_odd_lines_stay_and_odd_cells_are_null(spark, tmp_path):
 def test_a_file_that_spans_many_tasks_has_one_header(spark, tmp_path, configure):
     configure("spark.sql.files.maxPartitionBytes", "2000")
     lines = [f"2024-01-15,Q1,AAA,BBB,930,20,0,0,{miles}" for miles in range(500)]
-    rows = flight_csv.read_flight_folder(spark, write_files(tmp_path, {"a.csv": "\n".join([HEADER, *lines])}))
+    rows = flight_csv.read_flight_folder(
+        spark, write_files(tmp_path, {"a.csv": "\n".join([HEADER, *lines])})
+    )
     assert sorted(int(row.distance) for row in rows.collect()) == list(range(500))
 
 
@@ -54,7 +62,10 @@ def test_a_file_that_spans_many_tasks_has_one_header(spark, tmp_path, configure)
     [
         (["Origin", "ORIGIN"], ["Origin", "ORIGIN"]),
         (["dest", "Dest", "fl_date", " FL DATE"], ["DEST", "Dest", "fl_date", "FL_DATE"]),
-        (["IATA Code Reporting Airline", "reporting_airline"], ["IATA_Code_Reporting_Airline", "OP_CARRIER"]),
+        (
+            ["IATA Code Reporting Airline", "reporting_airline"],
+            ["IATA_Code_Reporting_Airline", "OP_CARRIER"],
+        ),
     ],
 )
 def test_an_alias_yields_to_names_and_to_earlier_aliases(spark, given, renamed):
@@ -69,14 +80,22 @@ def test_a_folder_without_flight_files_is_refused(spark, tmp_path):
 
 
 def test_columns_that_no_file_has_are_named(spark, tmp_path):
-    files = {"a.csv": "FL_DATE,OP_CARRIER,ORIGIN,DEST\n", "b.csv": "CRS_DEP_TIME,CANCELLED,DIVERTED\n"}
+    files = {
+        "a.csv": "FL_DATE,OP_CARRIER,ORIGIN,DEST\n",
+        "b.csv": "CRS_DEP_TIME,CANCELLED,DIVERTED\n",
+    }
     with pytest.raises(MissingColumnsError) as refusal:
         flight_csv.read_flight_folder(spark, write_files(tmp_path, files))
     assert refusal.value.columns == ["ARR_DELAY", "DISTANCE"]
 
 
 def test_the_audit_covers_every_file(spark, tmp_path):
-    files = {"a b.csv": HEADER, "c.csv": HEADER.removesuffix(",DISTANCE"), "d.csv": "", "e.txt": HEADER}
+    files = {
+        "a b.csv": HEADER,
+        "c.csv": HEADER.removesuffix(",DISTANCE"),
+        "d.csv": "",
+        "e.txt": HEADER,
+    }
     assert tuples(flight_csv.audit_folder(spark, write_files(tmp_path, files))) == [
         ("a b.csv", "complete", []),
         ("c.csv", "incomplete", ["DISTANCE"]),
@@ -88,12 +107,19 @@ def test_the_audit_covers_every_file(spark, tmp_path):
 def test_the_watcher_logs_each_file_once_across_stops(spark, tmp_path, stop_before_publishing):
     def watch(files):
         landing = write_files(tmp_path / "landing", files)
-        watch_flight_files(spark, landing, f"{tmp_path}/out", Pace(files_per_batch=4)).awaitTermination()
+        stream = watch_flight_files(spark, landing, f"{tmp_path}/out", Pace(files_per_batch=4))
+        stream.awaitTermination()
 
     cancelled = LINE.replace("20,0", "20,1")
     stop_before_publishing("load_log")
     with pytest.raises(Exception, match="Stopped"):
-        watch({"x/a 1.csv": f"{HEADER}\n{LINE}\n{LINE}\n{cancelled}", "empty.csv": "", "readme.csv": ""})
+        watch(
+            {
+                "x/a 1.csv": f"{HEADER}\n{LINE}\n{LINE}\n{cancelled}",
+                "empty.csv": "",
+                "readme.csv": "",
+            }
+        )
     watch({"blank.csv": "\n\r\n", "header.csv": HEADER, "mark.csv": BOM, "other.csv": "a\nb"})
     watch({"last and empty.csv": ""})
     without_rows = ["blank.csv", "empty.csv", "header.csv", "last and empty.csv", "mark.csv"]

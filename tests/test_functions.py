@@ -24,7 +24,21 @@ def results(request, table, configure):
 
 def test_numbers(results):
     readable = {"+16": 16, "5.": 5, ".5": 0.5, "2.5e1": 25, f"\t-3{NO_BREAK_SPACE}": -3, "007": 7}
-    junk = ["", " ", None, "NA", "nan", "inf", "1,204", "20d", "0x1p3", "1e999", "1.2.3", "-", "1 2"]
+    junk = [
+        "",
+        " ",
+        None,
+        "NA",
+        "nan",
+        "inf",
+        "1,204",
+        "20d",
+        "0x1p3",
+        "1e999",
+        "1.2.3",
+        "-",
+        "1 2",
+    ]
     expected = readable | dict.fromkeys([*junk, "\N{ARABIC-INDIC DIGIT THREE}", "\x015"])
     assert results(cells.as_number, expected) == expected
 
@@ -35,7 +49,12 @@ def test_flags_are_zero_where_unreadable(results):
 
 
 def test_dates(results):
-    styles = ["2024-02-29", " 2024-02-29T10:00", "2/29/2024 12:00:00 AM", f"02/29/2024{NO_BREAK_SPACE}"]
+    styles = [
+        "2024-02-29",
+        " 2024-02-29T10:00",
+        "2/29/2024 12:00:00 AM",
+        f"02/29/2024{NO_BREAK_SPACE}",
+    ]
     junk = ["2023-02-29", "2024-13-01", "2024-2-9", "2024", "29/2/2024", "2/29/24", "0000-01-01"]
     expected = dict.fromkeys(styles, date(2024, 2, 29))
     expected |= dict.fromkeys([*junk, "2024-02-29x", "2024-02-29\t1", "pending", "", None])
@@ -62,8 +81,9 @@ def test_clock_times(results):
 
 def test_only_whole_documents_are_json(results):
     junk = ['{"a": 1} x', '{"a": 1}]', '{"a": 1},2', '{"a": 1', "{'a': 1}", '{"a": NaN}', "", None]
-    expected = {' {"a": 1.5e1}\n': 15, '{"a": "1"}': None, '{"a": true}': None} | dict.fromkeys(junk)
-    assert results(lambda x: json_text.number_at(json_text.document(x), "$.a"), expected) == expected
+    expected = {' {"a": 1.5e1}\n': 15} | dict.fromkeys(['{"a": "1"}', '{"a": true}', *junk])
+    found = results(lambda text: json_text.number_at(json_text.document(text), "$.a"), expected)
+    assert found == expected
 
 
 def test_great_circle_miles(results):

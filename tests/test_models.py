@@ -8,9 +8,10 @@ import pandas as pd
 import pytest
 
 from delaylab.errors import MissingColumnsError, TrainingDataError
-from delaylab.models import boosting, histogram_trees
+from delaylab.models import boosting, boosting_passes, histogram_trees
 from delaylab.models.boosting import Boosting
 from delaylab.models.bundles import bundle_output, load_bundle, registry_rows
+from delaylab.models.experiment import Experiment
 from delaylab.models.forest import Forest
 from delaylab.models.logistic import Logistic
 from delaylab.models.preparation import category_vocabulary, numeric_scaling
@@ -18,7 +19,7 @@ from delaylab.models.search import Search
 from delaylab.operators import registry
 from delaylab.operators.evaluation import roc_auc
 from delaylab.operators.sampling import with_folds
-from delaylab.plans.train import Experiment, train_and_compare, train_model, weather_ablation
+from delaylab.plans.train import train_and_compare, train_model, weather_ablation
 from delaylab.sources.outputs import Output
 from delaylab.sources.scratch import materialize
 from tests.samples import tuples
@@ -88,7 +89,9 @@ def test_codes_are_pooled_only_beyond_fifty(table, n_codes, pooled):
     train = table("origin STRING", [[f"{i:02d}"] for i in range(n_codes)])
     vocabulary = tuples(category_vocabulary(train, ["origin"]), "category", "is_infrequent", "slot")
     assert [code for code, is_infrequent, _ in vocabulary if is_infrequent] == pooled
-    assert [slot for *_, slot in vocabulary] == [49] * len(pooled) + list(range(n_codes - len(pooled)))
+    assert [slot for *_, slot in vocabulary] == [49] * len(pooled) + list(
+        range(n_codes - len(pooled))
+    )
 
 
 def test_redundant_and_empty_features_are_left_out(experiment):
@@ -127,8 +130,12 @@ def test_training_needs_both_classes_and_all_features(experiment, processed):
         Experiment.of(processed.drop("month", "dest"))
 
 
-@pytest.mark.parametrize("learner", [Logistic(), SMALL_FOREST, SMALL_BOOSTING], ids=lambda kind: kind.model_id)
-def test_a_bundle_finds_the_rule_and_scores_alike_when_reloaded(spark, experiment, processed, tmp_path, learner):
+@pytest.mark.parametrize(
+    "learner", [Logistic(), SMALL_FOREST, SMALL_BOOSTING], ids=lambda kind: kind.model_id
+)
+def test_a_bundle_finds_the_rule_and_scores_alike_when_reloaded(
+    spark, experiment, processed, tmp_path, learner
+):
     trained = train_model(experiment, learner, str(tmp_path))
     test = trained.decisions().where("holdout = 'test'")
     assert roc_auc(test, []).first().roc_auc > 0.75
@@ -140,7 +147,9 @@ def test_a_bundle_finds_the_rule_and_scores_alike_when_reloaded(spark, experimen
     if learner.tunes_threshold:
         validation = trained.scores.where("holdout = 'validation'").toPandas()
         thresholds = [pct / 100 for pct in range(20, 71)]
-        best = max(thresholds, key=lambda at: f1_of(validation.probability >= at, validation.is_delayed))
+        best = max(
+            thresholds, key=lambda at: f1_of(validation.probability >= at, validation.is_delayed)
+        )
         assert (len(validation), trained.threshold) == (360, best)
         assert metrics["tuned_f1"] == round(f1_of(frame.predicted, frame.is_delayed), 4)
 
@@ -172,7 +181,9 @@ def test_boosted_trees_keep_their_limits_and_take_exact_newton_steps(experiment)
     weights, margins = (len(y) / 2 / np.bincount(y))[y], np.zeros(len(y))
     assert len(model.trees) == settings.max_trees
     for tree, (fit_loss, _) in zip(model.trees, model.losses, strict=True):
-        leaves, depths = leaves_by_following_splits(tree, bins, np.arange(len(bins)) < len(model.edges))
+        leaves, depths = leaves_by_following_splits(
+            tree, bins, np.arange(len(bins)) < len(model.edges)
+        )
         assert len(depths) <= settings.max_leaves and depths.max() <= settings.max_depth
         assert np.bincount(leaves).min() >= settings.min_leaf_rows
         p = 1 / (1 + np.exp(-margins))
@@ -180,13 +191,15 @@ def test_boosted_trees_keep_their_limits_and_take_exact_newton_steps(experiment)
         steps = settings.learning_rate * gradients / (hessians + settings.l2)
         assert tree["value"][: len(steps)] == pytest.approx(steps, abs=1e-5)
         margins += tree["value"][leaves]
-        assert fit_loss == pytest.approx(np.average(np.logaddexp(0, (1 - 2 * y) * margins), weights=weights))
+        assert fit_loss == pytest.approx(
+            np.average(np.logaddexp(0, (1 - 2 * y) * margins), weights=weights)
+        )
 
 
 def test_boosting_does_not_depend_on_how_rows_are_divided(experiment, monkeypatch, configure):
     in_one_task = experiment.fit(SMALL_BOOSTING)
     monkeypatch.setattr(boosting, "_MIN_ROWS_PER_TASK", 100)
-    monkeypatch.setattr(boosting, "_HISTOGRAMS_PER_MERGE", 2)
+    monkeypatch.setattr(boosting_passes, "_HISTOGRAMS_PER_MERGE", 2)
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
     assert np.array_equal(experiment.fit(SMALL_BOOSTING).trees, in_one_task.trees)
 
@@ -216,7 +229,9 @@ def test_a_fold_is_scored_by_a_model_that_learned_nothing_from_it(experiment):
     assert found.fold_f1[0][1] == pytest.approx(f1_of(scored.probability >= 0.5, scored.is_delayed))
 
 
-@pytest.mark.parametrize("learner", [replace(SMALL_FOREST, n_trees=10), SMALL_BOOSTING], ids=["rf", "hgb"])
+@pytest.mark.parametrize(
+    "learner", [replace(SMALL_FOREST, n_trees=10), SMALL_BOOSTING], ids=["rf", "hgb"]
+)
 def test_a_search_refits_its_best_setting(spark, experiment, tmp_path, learner):
     search = Search(space={"min_leaf_rows": [10, 5000]})
     trained = train_model(experiment, learner, str(tmp_path), search)
@@ -230,7 +245,7 @@ def test_a_search_refits_its_best_setting(spark, experiment, tmp_path, learner):
     assert not (output.folder / "best_params.json").exists()
 
 
-def test_two_models_are_compared_and_the_forest_selects_the_true_causes(spark, experiment, tmp_path):
+def test_models_are_compared_and_the_forest_finds_the_causes(spark, experiment, tmp_path):
     models = str(tmp_path)
     train_and_compare(experiment, [SMALL_BOOSTING], models)
     assert not Output(spark, f"{models}/comparison").exists()
@@ -238,7 +253,9 @@ def test_two_models_are_compared_and_the_forest_selects_the_true_causes(spark, e
     compared = train_and_compare(experiment, [SMALL_FOREST, SMALL_BOOSTING], models, top_k=4)
     written = (Output(spark, f"{models}/comparison").folder / "comparison.json").read_json()
     for row in compared.collect():
-        assert (row.f1, round(row.tuned_f1, 4)) == tuple(map(written[row.model_id].get, ["f1", "tuned_f1"]))
+        assert (row.f1, round(row.tuned_f1, 4)) == tuple(
+            map(written[row.model_id].get, ["f1", "tuned_f1"])
+        )
     selection = (bundle_output(spark, models, "rf").folder / "selection.json").read_json()
     assert {"dep_hour", "w_prcp", "op_carrier"} <= set(selection["selected"])
     assert sum(entry["importance"] for entry in selection["importances"]) == pytest.approx(1)
@@ -250,6 +267,10 @@ def test_two_models_are_compared_and_the_forest_selects_the_true_causes(spark, e
 
 def test_weather_that_causes_delays_lowers_the_loss(experiment, tmp_path):
     builds = {row.build: row for row in weather_ablation(experiment, str(tmp_path)).collect()}
-    assert builds["origin"].numeric_features == [*builds["none"].numeric_features, "w_tmax", "w_prcp"]
+    assert builds["origin"].numeric_features == [
+        *builds["none"].numeric_features,
+        "w_tmax",
+        "w_prcp",
+    ]
     assert builds["origin"].log_loss < builds["none"].log_loss
     assert builds["both"].log_loss == pytest.approx(builds["origin"].log_loss)

@@ -101,7 +101,9 @@ def test_the_holdout_filter_reaches_the_scan(spark, data_dir, capsys):
 
 def test_estimated_quantiles_are_within_their_rank_error(spark, data_dir, database):
     processed = database.sql(statement("build_processed_flights")).df()
-    periods = {"all": processed} | dict(list(processed.groupby(processed.fl_date.dt.strftime("%Y-%m"))))
+    periods = {"all": processed} | dict(
+        list(processed.groupby(processed.fl_date.dt.strftime("%Y-%m")))
+    )
     estimates = reports.approx_feature_quantiles(spark, data_dir).collect()
     assert len(estimates) == len(periods) * 15 * 5
     for period, feature, pct, n_values, estimate in estimates:

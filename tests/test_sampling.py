@@ -67,8 +67,11 @@ def test_an_impossible_share_is_refused(spark):
 
 @pytest.mark.usefixtures("like_a_cluster")
 def test_folds_of_a_class_differ_by_at_most_one_row(spark):
-    sizes = Counter((row.is_delayed, row.fold) for row in sampling.with_folds(labelled(spark, 700)).collect())
-    assert [sizes[label, fold] for label in (0, 1) for fold in range(3)] == [167, 167, 166, 67, 67, 66]
+    sizes = Counter(
+        (row.is_delayed, row.fold) for row in sampling.with_folds(labelled(spark, 700)).collect()
+    )
+    assert [sizes[0, fold] for fold in range(3)] == [167, 167, 166]
+    assert [sizes[1, fold] for fold in range(3)] == [67, 67, 66]
 
 
 def test_a_busy_airport_day_is_no_likelier_than_a_quiet_one(spark):

@@ -18,8 +18,11 @@ NOON = datetime(2024, 11, 1, 12)
 
 
 def requests(spark, *changes):
-    ordinary = {"requested_at": NOON, "origin": " aaa", "dest": "BBB", "dep_time": "09:30"} | lead(1)
-    return rows_of(spark, ITINERARIES, *(ordinary | {"request_id": i} | row for i, row in enumerate(changes)))
+    ordinary = {"requested_at": NOON, "origin": " aaa", "dest": "BBB", "dep_time": "09:30"}
+    ordinary |= lead(1)
+    return rows_of(
+        spark, ITINERARIES, *(ordinary | {"request_id": i} | row for i, row in enumerate(changes))
+    )
 
 
 def lead(days):
@@ -28,11 +31,17 @@ def lead(days):
 
 def answers(spark, *changes):
     ordinary = {"iata_code": "aaa ", "forecast_date": date(2024, 11, 2), "fetched_at": NOON}
-    return rows_of(spark, FORECASTS, *(ordinary | {"forecast_id": i} | row for i, row in enumerate(changes)))
+    return rows_of(
+        spark, FORECASTS, *(ordinary | {"forecast_id": i} | row for i, row in enumerate(changes))
+    )
 
 
 def payload(**arrays):
-    return {"payload": json.dumps({"daily": {forecasts.PAYLOAD_ARRAYS[k]: v for k, v in arrays.items()}})}
+    return {
+        "payload": json.dumps(
+            {"daily": {forecasts.PAYLOAD_ARRAYS[k]: v for k, v in arrays.items()}}
+        )
+    }
 
 
 def test_a_request_gets_all_its_errors(spark, table):
@@ -47,8 +56,11 @@ def test_a_request_gets_all_its_errors(spark, table):
         lead(-1) | chosen,
         {"origin": None, "dest": " ", "flight_date": None, "dep_time": None},
     )
-    everything = "date_out_of_range airport_missing same_airport no_distance scenario_missing bad_time"
-    assert tuples(itineraries.validate(asked.union(asked), lookup), "request_id", "weather_mode", "errors") == [
+    everything = (
+        "date_out_of_range airport_missing same_airport no_distance scenario_missing bad_time"
+    )
+    validated = itineraries.validate(asked.union(asked), lookup)
+    assert tuples(validated, "request_id", "weather_mode", "errors") == [
         (0, "forecast", []),
         (1, "forecast", []),
         (2, "scenario", ["scenario_missing"]),
@@ -67,7 +79,9 @@ def test_absent_forecast_fields_get_defaults_but_zero_is_a_value(spark):
         payload(tmax=9),
         {"payload": payload(tmax=[9])["payload"][:-1]},
     )
-    parsed = tuples(forecasts.parse_forecasts(landed), "forecast_id", "tmax", "tmin", "prcp", "wspd")
+    parsed = tuples(
+        forecasts.parse_forecasts(landed), "forecast_id", "tmax", "tmin", "prcp", "wspd"
+    )
     assert parsed == [(0, 0, -8, 0, 15), (1, 7.5, 0, 1e-9, 0)]
     assert tuples(forecasts.unusable_forecasts(landed)) == tuples(landed)[2:]
 
@@ -103,7 +117,9 @@ def two_trips(table):
 
 
 def test_reasons_are_topped_up_with_the_last_terms_that_are_off(small_model, two_trips):
-    first, second = tuples(scoring.linear_answers(two_trips, small_model), "request_id", "probability", "reasons")
+    first, second = tuples(
+        scoring.linear_answers(two_trips, small_model), "request_id", "probability", "reasons"
+    )
     assert first[1] == pytest.approx(1 / (1 + math.exp(-0.75)))
     assert first[2] == ["Q1", "unknown input", "any Q", "weightless", "no codes"]
     assert second[1] == pytest.approx(1 / (1 + math.exp(1.5)))
@@ -119,10 +135,14 @@ def test_every_request_is_scored_or_rejected(spark, data_dir, tmp_path):
     sources = RequestSources.in_folder(data_dir)
     result = score_with_terms(spark, sources, MODEL_TERMS.path_in(data_dir), str(tmp_path))
     answered = result.scored.select("request_id").union(result.rejected.select("request_id"))
-    assert tuples(answered) == tuples(ITINERARIES.load(spark, data_dir).select("request_id").distinct())
+    assert tuples(answered) == tuples(
+        ITINERARIES.load(spark, data_dir).select("request_id").distinct()
+    )
     assert all(row.errors for row in result.rejected.collect())
 
 
 def test_scoring_needs_a_model(spark, data_dir, tmp_path):
     with pytest.raises(MissingInputError, match="model_terms"):
-        score_with_terms(spark, RequestSources.in_folder(data_dir), f"{tmp_path}/absent", str(tmp_path))
+        score_with_terms(
+            spark, RequestSources.in_folder(data_dir), f"{tmp_path}/absent", str(tmp_path)
+        )

@@ -104,7 +104,8 @@ def test_an_absent_export_is_reported(spark, tmp_path):
 
 
 def test_an_airport_list_in_csv_is_numbered_by_its_lines(spark, tmp_path):
-    text = 'name,latitude_deg,longitude_deg,iso_country,iata_code\n"Z, ""Old""",1.5,x,US,AAA\nA,2,3,NA,\n'
+    text = "name,latitude_deg,longitude_deg,iso_country,iata_code\n"
+    text += '"Z, ""Old""",1.5,x,US,AAA\nA,2,3,NA,\n'
     folder = write_files(tmp_path, {"list.csv": text, "short.csv": "iso_country,iata_code\n"})
     assert tuples(read_airports(spark, f"{folder}/list.csv")) == [
         (1, 'Z, "Old"', 1.5, None, "US", "AAA"),

@@ -22,7 +22,16 @@ from tests.comparing import assert_same_table, duckdb_over
 from tests.samples import Stopped, raw_flights, rows_of, tuples
 
 RESENT = {"source_file": "march.csv", "landed_at": datetime(2024, 4, 12)}
-INPUTS = ("flights", "airports", "stations", "station_daily", "itineraries", "forecasts", "model_terms", "predictions")
+INPUTS = (
+    "flights",
+    "airports",
+    "stations",
+    "station_daily",
+    "itineraries",
+    "forecasts",
+    "model_terms",
+    "predictions",
+)
 
 # Per stream: the table it follows, the table it keeps, that table's SQL, and how it starts.
 STREAMS = [
@@ -30,7 +39,9 @@ STREAMS = [
         "flights",
         "processed",
         "build_processed_flights",
-        lambda spark, data, *to: process_flights(spark, FLIGHTS.path_in(data), Geography.in_folder(data), *to),
+        lambda spark, data, *to: process_flights(
+            spark, FLIGHTS.path_in(data), Geography.in_folder(data), *to
+        ),
     ),
     (
         "flights",
@@ -48,7 +59,9 @@ STREAMS = [
         "itineraries",
         "answers",
         "request_answers",
-        lambda spark, data, *to: answer_requests(spark, RequestSources.in_folder(data), MODEL_TERMS.path_in(data), *to),
+        lambda spark, data, *to: answer_requests(
+            spark, RequestSources.in_folder(data), MODEL_TERMS.path_in(data), *to
+        ),
     ),
     (
         "itineraries",
@@ -60,14 +73,20 @@ STREAMS = [
         "predictions",
         "weekly",
         "weekly_model_quality",
-        lambda spark, data, *to: monitor_models(spark, PREDICTIONS.path_in(data), FLIGHTS.path_in(data), *to),
+        lambda spark, data, *to: monitor_models(
+            spark, PREDICTIONS.path_in(data), FLIGHTS.path_in(data), *to
+        ),
     ),
 ]
 
 
-def test_a_delivery_loads_once_and_leaves_other_months_alone(spark, tmp_path, stop_before_publishing):
+def test_a_delivery_loads_once_and_leaves_other_months_alone(
+    spark, tmp_path, stop_before_publishing
+):
     path = f"{tmp_path}/clean"
-    raw = raw_flights(spark, {}, {"fl_date": "2024-02-01"}, RESENT, RESENT | {"fl_date": "2024-03-01"})
+    raw = raw_flights(
+        spark, {}, {"fl_date": "2024-02-01"}, RESENT, RESENT | {"fl_date": "2024-03-01"}
+    )
     incremental.load_deliveries(raw.where("source_file = 'january.csv'"), path)
     february = flight_table(spark, path).read(["2024-02"]).inputFiles()
     stop_before_publishing("clean")
@@ -81,7 +100,9 @@ def test_a_delivery_loads_once_and_leaves_other_months_alone(spark, tmp_path, st
 
 def test_a_correction_wins_even_if_it_is_merged_first(spark, tmp_path, stop_before_publishing):
     correction = {"fl_date": "1/15/2024", "origin": " AAA", "arr_delay": "40", "cancelled": "1"}
-    raw = raw_flights(spark, RESENT | correction, {}, {}, {"origin": "aaa"}, {"flight_number": "NA"})
+    raw = raw_flights(
+        spark, RESENT | correction, {}, {}, {"origin": "aaa"}, {"flight_number": "NA"}
+    )
     incremental.merge_corrections(raw.where("source_file = 'march.csv'"), str(tmp_path))
     stop_before_publishing("current")
     with pytest.raises(Stopped):
@@ -89,7 +110,10 @@ def test_a_correction_wins_even_if_it_is_merged_first(spark, tmp_path, stop_befo
     assert Table(spark, f"{tmp_path}/current").read().count() == 1
     incremental.merge_corrections(raw, str(tmp_path))
     current = incremental.merge_corrections(raw, str(tmp_path))
-    assert tuples(current, "row_id", "arr_delay", "is_delayed", "n_versions") == [(1, 40, None, 3), (4, 0, 0, 1)]
+    assert tuples(current, "row_id", "arr_delay", "is_delayed", "n_versions") == [
+        (1, 40, None, 3),
+        (4, 0, 0, 1),
+    ]
     assert tuples(Table(spark, f"{tmp_path}/quarantine").read()) == tuples(raw)[-1:]
 
 
@@ -104,7 +128,9 @@ def test_an_older_reading_never_replaces_a_newer_one(spark, tmp_path):
     assert seen == [(1, None, False), (1, None, False), (1, None, True), (1, None, True)]
 
 
-@pytest.mark.parametrize(("followed", "kept", "sql", "start"), STREAMS, ids=[entry[1] for entry in STREAMS])
+@pytest.mark.parametrize(
+    ("followed", "kept", "sql", "start"), STREAMS, ids=[entry[1] for entry in STREAMS]
+)
 def test_a_stream_survives_disorder_copies_and_a_stop(
     spark, data_dir, tmp_path, stop_before_publishing, followed, kept, sql, start
 ):
