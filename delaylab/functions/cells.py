@@ -39,20 +39,22 @@ def finite(value: Column) -> Column:
     return F.nanvl(value - value + value, F.lit(None))
 
 
-def as_number(cell: Column) -> Column:
-    """A plain decimal number with optional sign and exponent, as a finite double.
+def _decimal(cell: Column) -> Column:
+    # A bare cast would also accept nan, inf, 20d and hexadecimal notation. With e0 appended it
+    # accepts plain decimals only, so just the few other cells need the slower pattern.
+    plain = F.when(cell >= "+", F.concat(cell, F.lit("e0")))
+    matched = F.regexp_extract(cell, rf"^{_PADDING}({_NUMBER}){_PADDING}\z", 1)
+    return F.coalesce(plain.try_cast("double"), matched.try_cast("double"))
 
-    A bare cast would also accept ``nan``, ``inf``, ``20d`` and hexadecimal notation.
-    """
-    digits = F.when(cell.rlike(r"^[-.\d]++\z"), cell).otherwise(
-        F.regexp_extract(cell, rf"^{_PADDING}({_NUMBER}){_PADDING}\z", 1)
-    )
-    return finite(digits.try_cast("double"))
+
+def as_number(cell: Column) -> Column:
+    """A decimal number with optional sign and exponent, as a finite double."""
+    return finite(_decimal(cell))
 
 
 def as_flag(cell: Column) -> Column:
     """A number that is 0 where missing. The usual spellings of 0 skip the parser."""
-    number = F.when(~cell.isin("0.00", "0.0", "0"), as_number(cell))
+    number = finite(F.when(~cell.isin("0.00", "0.0", "0"), _decimal(cell)))
     return F.coalesce(number, F.lit(0.0))
 
 

@@ -1,6 +1,10 @@
 """Column functions on hand-picked values. The broken texts are made up for the tests."""
 
-from datetime import date
+import math
+import random
+import re
+from contextlib import suppress
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -61,6 +65,42 @@ def test_dates(results):
     assert results(cells.as_date, expected) == expected
 
 
+def mutations(texts, n):
+    """Texts with up to three characters added, changed or removed at random."""
+    chance, found = random.Random(5), set()
+    characters = ["", *"0123456789+-./ \t\x01eEdfxXpT:", NO_BREAK_SPACE]
+    while len(found) < n:
+        text = chance.choice(texts)
+        for _ in range(chance.randint(1, 3)):
+            at = chance.randint(0, len(text))
+            text = text[:at] + chance.choice(characters) + text[at + chance.randint(0, 1) :]
+        found.add(text)
+    return found
+
+
+def test_numbers_equal_a_plain_reading_of_the_rule(results):
+    def read(text):
+        text = text.strip(cells.WHITE_SPACE)
+        is_number = re.fullmatch(r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?", text)
+        return float(text) if is_number and math.isfinite(float(text)) else None
+
+    expected = {text: read(text) for text in mutations(["-12.5", "3e10", "0x1p3", "7"], 8000)}
+    assert results(cells.as_number, expected) == expected
+
+
+def test_dates_equal_a_plain_reading_of_the_rule(results):
+    def read(text):
+        day = re.split("[ T]", text.strip(cells.WHITE_SPACE))[0]
+        for shape, style in ((r"\d{4}-\d\d-\d\d", "%Y-%m-%d"), (r"\d\d?/\d\d?/\d{4}", "%m/%d/%Y")):
+            with suppress(ValueError):
+                if re.fullmatch(shape, day):
+                    return datetime.strptime(day, style).date()
+        return None
+
+    expected = {text: read(text) for text in mutations(["2024-02-29", "1/15/2000 9:00"], 20_000)}
+    assert results(cells.as_date, expected) == expected
+
+
 def test_codes(results):
     expected = {" ab\t": "ab", f"AB{NO_BREAK_SPACE}": "AB", "  ": "", " NA": "NA", "9E": "9E"}
     expected |= dict.fromkeys([None, "", "NA", "N/A", "NULL", "null", "NaN", "nan"], "nan")

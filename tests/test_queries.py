@@ -1,9 +1,11 @@
 """The ready-made queries against their brute-force SQL, and the plans they run with."""
 
+import re
+
 import numpy as np
 import pytest
 
-from delaylab.queries import evaluation, features, flights, places, reports, scoring, upkeep
+from delaylab.queries import evaluation, features, flights, places, reports, scoring, tables, upkeep
 from delaylab.queries.sql import statement
 from tests.comparing import assert_same_table
 
@@ -95,6 +97,15 @@ def test_a_report_reads_only_its_columns_and_parses_each_cell_once(spark, data_d
     assert plan.count("regexp_replace(fl_date") == 1
 
 
+def test_the_build_runs_as_code_that_the_jvm_compiles(spark, data_dir, configure, capsys):
+    configure("spark.sql.adaptive.enabled", "false")
+    processed = tables.processed(spark, data_dir)
+    assert "hashpartitioning" not in plan_of(processed, capsys)
+    processed.explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) < 8000
+
+
 def test_the_holdout_filter_reaches_the_scan(spark, data_dir, capsys):
     assert "EqualTo(holdout,test)" in plan_of(evaluation.class_report(spark, data_dir), capsys)
 
