@@ -88,7 +88,7 @@ def ship_code(spark: SparkSession) -> None:
         content = io.BytesIO()
         with zipfile.ZipFile(content, "w") as archive:
             _add_modules(archive, files("delaylab"), "delaylab")
-        target = Location(spark, _application_folder(spark)) / "delaylab-tasks.zip"
+        target = Location(spark, _application_folder(spark)) / f"code-{uuid.uuid4().hex}.zip"
         target.write_bytes(content.getvalue())
         spark.sparkContext.addPyFile(str(target))
         _applications_with_code.add(application)

@@ -15,13 +15,15 @@ from delaylab.operators.cleaning import (
 )
 from delaylab.operators.rates import delay_rates
 from delaylab.plans.build import Geography, flight_table, processed_path
-from delaylab.session import in_parallel
+from delaylab.session import in_parallel, local_table
 from delaylab.sources import flight_csv
 from delaylab.sources.inputs import FLIGHTS, existing
 from delaylab.sources.outputs import Table
 from delaylab.sources.scratch import materialize
 from delaylab.streaming.batches import Batch, Pace, start
 
+_LOAD_LOG = "file_path STRING, n_rows BIGINT, n_clean BIGINT, n_delayed BIGINT"
+
 
 def watch_flight_files(
     spark: SparkSession, landing_dir: str, out_dir: str, pace: Pace = Pace()
@@ -29,6 +31,8 @@ def watch_flight_files(
     """Append the clean rows of each new CSV file to ``clean``, and its counts to ``load_log``."""
     folder = existing(spark, landing_dir, "flight folder")
     clean, load_log = Table(spark, f"{out_dir}/clean"), Table(spark, f"{out_dir}/load_log")
+    if not load_log.exists():
+        load_log.replace(local_table(spark, [], _LOAD_LOG))
 
     def load(batch: Batch) -> None:
         text = materialize(flight_csv.numbered_text(batch.rows))
@@ -40,9 +44,8 @@ def watch_flight_files(
             .withColumn("file_path", flight_csv.relative_path(F.col("file_path"), folder))
             .union(flight_csv.files_without_lines(folder))
             .where(flight_csv.is_flight_file(F.col("file_path")))
+            .join(load_log.read(), "file_path", "left_anti")
         )
-        if load_log.exists():
-            files = files.join(load_log.read(), "file_path", "left_anti")
         batch.append(clean, clean_flights(raw, keep=["file_path"]))
         batch.append(load_log, files.join(_line_counts(raw), "file_path", "left").fillna(0))
 

@@ -177,6 +177,14 @@ def test_the_report_works_without_weather(spark, built, tmp_path):
     assert ("peak", "09", "delay_rate", 0.25) in tuples(figures)
 
 
+def test_a_profile_of_no_flights_keeps_its_null_figures(spark, built, tmp_path):
+    nothing = built(weather_legs=[], max_rows=0)
+    figures = tuples(write_profile(spark, nothing.path, f"{tmp_path}/report"))
+    assert ("target", "all", "delay_rate", None) in figures
+    assert ("summary", "distance", "n_values", 0) in figures
+    assert ("correlation", "month", "distance", None) in figures
+
+
 def test_a_profile_needs_the_processed_table(spark, tmp_path):
     with pytest.raises(MissingInputError, match="processed table"):
         write_profile(spark, f"{tmp_path}/absent", f"{tmp_path}/report")

@@ -111,6 +111,8 @@ def test_the_watcher_logs_each_file_once_across_stops(spark, tmp_path, stop_befo
         stream.awaitTermination()
 
     cancelled = LINE.replace("20,0", "20,1")
+    watch({})
+    assert Table(spark, f"{tmp_path}/out/load_log").read().count() == 0
     stop_before_publishing("load_log")
     with pytest.raises(Exception, match="Stopped"):
         watch(
