@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from delaylab.operators.ordering import with_running
 from delaylab.session import estimated_bytes
 
-SALTS = 32
+# Keys are measured in this many hash buckets, which bounds the histogram that is collected.
+_KEY_BUCKETS = 1 << 14
+_MOST_SALTS = 1 << 10
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -23,23 +27,40 @@ def with_lookup(
     """Add the matching row of ``table`` as the struct ``name``; null where there is none.
 
     ``on`` maps the table's key columns, which must be unique together, to values of ``rows``.
-    A table of a checked small size is broadcast, so that ``rows`` do not move. A larger one is
-    joined on a salted key: rows with one key scatter by ``spread_by``, any value that varies
-    among them, and adaptive execution splits whatever partition is still too large.
+    A table of a checked small size is broadcast, so that ``rows`` do not move. For a larger one
+    the keys of ``rows`` are counted first. Rows with a hot key scatter by ``spread_by``, any
+    value that varies among them, and only the table's rows for those keys are repeated.
     """
     keys = [f"_{name}_{key}" for key in on]
     found = F.struct(*(column for column in table.columns if column not in on))
     left = rows.withColumns(dict(zip(keys, on.values(), strict=True)))
     right = table.select(*on, found).toDF(*keys, name)
     if fits_broadcast(table):
-        right = F.broadcast(right)
-    else:
+        return left.join(F.broadcast(right), keys, "left").drop(*keys)
+    typed = (F.col(key).try_cast(right.schema[key].dataType) for key in keys)
+    bucket = F.pmod(F.xxhash64(*typed), F.lit(_KEY_BUCKETS))
+    if hot := _salts_of_hot_buckets(left, bucket):
+        by_bucket = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
+        salts = F.coalesce(F.try_element_at(by_bucket, bucket.cast("int")), F.lit(1))
         keys.append("_salt")
-        left = left.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(SALTS)))
-        right = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+        left = left.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
+        right = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return left.join(right, keys, "left").drop(*keys)
 
 
+def _salts_of_hot_buckets(rows: DataFrame, bucket: Column) -> dict[int, int]:
+    """Over how many tasks to spread each bucket that holds more than one task's share.
+
+    A stream cannot be counted ahead; the size of its batches bounds its tasks instead.
+    """
+    if rows.isStreaming:
+        return {}
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    tasks = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MOST_SALTS)
+    share = max(sum(sizes.values()) / tasks, 1)
+    return {key: math.ceil(size / share) for key, size in sizes.items() if size > share}
+
+
 def as_of(
     questions: DataFrame, facts: DataFrame, keys: list[str], time: str, fact: str
 ) -> DataFrame:

@@ -78,9 +78,9 @@ class Location:
     def write_json(self, value: Any, indent: int | None = 2) -> None:
         self.write_text(json.dumps(value, indent=indent, ensure_ascii=False) + "\n")
 
-    def write_table(self, rows: DataFrame) -> DataFrame:
+    def write_table(self, rows: DataFrame, compression: str | None = None) -> DataFrame:
         """Create this folder from ``rows`` as Parquet, and return them as read from it."""
-        rows.write.parquet(str(self))
+        rows.write.parquet(str(self), compression=compression)
         return self.spark.read.schema(rows.schema).parquet(self.pattern)
 
 

@@ -69,14 +69,14 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a scratch table and read that from here on.
 
     Unlike a cache the table survives the loss of executors. Unlike ``checkpoint()`` it keeps
     column pruning and tells the optimizer its true size.
     """
     spark = rows.sparkSession
-    return Location(spark, scratch_path(spark, "table")).write_table(rows)
+    return Location(spark, scratch_path(spark, "table")).write_table(rows, compression)
 
 
 def ship_code(spark: SparkSession) -> None:
