@@ -75,19 +75,20 @@ def outcome() -> Column:
 
 def clean_flights(raw: DataFrame, keep: Sequence[str] = ("row_id",)) -> DataFrame:
     """The flights that were flown as planned and can be read, with label and time features."""
+    return kept_flights(parse_flights(raw, keep), keep)
+
+
+def kept_flights(parsed: DataFrame, keep: Sequence[str] = ("row_id",)) -> DataFrame:
+    """``clean_flights`` for rows that are parsed already."""
     features = hour_features(F.col("dep_hour")) | calendar_features(F.col("fl_date"))
-    return (
-        parse_flights(raw, keep)
-        .where(outcome() == KEPT)
-        .select(
-            *keep,
-            "fl_date",
-            *CODE_COLUMNS,
-            "arr_delay",
-            "distance",
-            "is_delayed",
-            *(value.alias(name) for name, value in features.items()),
-        )
+    return parsed.where(outcome() == KEPT).select(
+        *keep,
+        "fl_date",
+        *CODE_COLUMNS,
+        "arr_delay",
+        "distance",
+        "is_delayed",
+        *(value.alias(name) for name, value in features.items()),
     )
 
 

@@ -41,6 +41,16 @@ def with_position(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     )
 
 
+def with_row_ids(rows: DataFrame) -> DataFrame:
+    """Give a table that has no ``row_id`` one that depends on the rows' values alone."""
+    if "row_id" in rows.columns:
+        return rows
+    # Equal rows may swap their ids. The second key only lets many of them spread over tasks.
+    keyed = rows.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("tie"))
+    numbered = with_position(materialize(keyed), ["row", "tie"])
+    return numbered.select(F.col("position").alias("row_id"), "row.*")
+
+
 def with_running(
     rows: DataFrame,
     keys: Sequence[str],

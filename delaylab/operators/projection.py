@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import chain, count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,7 +37,7 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """
     others = [name for name in rows.columns if name.lower() not in columns]
     parsed = rows.withColumns(columns)
-    return parsed.select(*map(_quoted, others), F.inline(F.array(F.struct(*columns))))
+    return parsed.select(*map(quoted, others), F.inline(F.array(F.struct(*columns))))
 
 
 def feature_values(rows: DataFrame, features: Sequence[str], *keep: Column | str) -> DataFrame:
@@ -47,5 +48,15 @@ def feature_values(rows: DataFrame, features: Sequence[str], *keep: Column | str
     return wide.unpivot(wide.columns[: len(keep)], list(features), "feature", "value")
 
 
-def _quoted(name: str) -> str:
+def distinct_names(names: Sequence[str]) -> list[str]:
+    """The names, each with a number appended if an earlier one is the same in any case."""
+    taken = {}
+    for name in names:
+        numbered = chain([name], (f"{name}_{number}" for number in count(2)))
+        free = next(option for option in numbered if option.lower() not in taken)
+        taken[free.lower()] = free
+    return list(taken.values())
+
+
+def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"

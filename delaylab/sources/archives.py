@@ -26,12 +26,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from delaylab.sources.files import Location, task_file_system
-from delaylab.sources.flight_csv import listed_files
 from delaylab.sources.inputs import existing
+from delaylab.sources.landed import listed_files
 from delaylab.sources.outputs import Table
-from delaylab.sources.scratch import ship_code
+from delaylab.sources.scratch import materialize
 
-# Spark's readers pass over names with a leading underscore, so these never read as flight data.
+# The job's own records in the raw folder. They hold no CSV file, so never read as flight data.
 RECEIPTS = "_receipts"
 CONTENTS = "_contents"
 UNREADABLE = "_unreadable"
@@ -57,9 +57,8 @@ class Extraction:
 def extract_archives(spark: SparkSession, landing_dir: str, raw_dir: str) -> Extraction:
     """Unpack every archive below ``landing_dir`` into a folder of its name below ``raw_dir``."""
     landing, raw = existing(spark, landing_dir, "archive folder"), Location(spark, raw_dir)
-    names = listed_files(landing).select("file_path")
+    names = materialize(listed_files(landing).select("file_path"))
     tasks = max(spark.sparkContext.defaultParallelism, names.count() // _ARCHIVES_PER_TASK)
-    ship_code(spark)
     reports = names.repartition(tasks, "file_path").mapInArrow(
         partial(_unpack_all, str(landing), str(raw)), from_arrow_schema(_REPORT)
     )
@@ -88,9 +87,11 @@ def _unpack_all(
                 members = _checked_members(archive)
             except _DAMAGE as error:
                 return {"problem": f"{type(error).__name__}: {error}"}
+            is_taken = name.partition("/")[0] in (RECEIPTS, CONTENTS, UNREADABLE)
+            folder = f"{raw_path}/{_stand_in(name) if is_taken else name}"
             for member, place in _places([entry["member_path"] for entry in members]).items():
                 with archive.open(member) as content:
-                    _store(target, f"{raw_path}/{name}/{place}", content)
+                    _store(target, f"{folder}/{place}", content)
         _store(target, receipt, pa.BufferReader(json.dumps(members).encode()))
         return {"members": members}
 
@@ -128,14 +129,18 @@ def _places(members: list[str]) -> dict[str, str]:
         )
         if is_plain and name not in folders and not re.search(r"[\\:]", name):
             return name
-        ending = re.sub(r"[^\w.-]", "_", name[-40:])
-        return f"renamed-{hashlib.sha256(name.encode()).hexdigest()[:16]}-{ending}"
+        return _stand_in(name)
 
     return {name: place(name) for name in members}
 
 
+def _stand_in(name: str) -> str:
+    ending = re.sub(r"[^\w.-]", "_", name[-40:])
+    return f"renamed-{hashlib.sha256(name.encode()).hexdigest()[:16]}-{ending}"
+
+
 def _store(system: FileSystem, path: str, content) -> None:
-    """Write under a hidden name first, so that a watcher never sees part of a file."""
+    """Write under another name first, so that a watcher never sees part of a file."""
     folder = posixpath.dirname(path)
     draft = f"{folder}/_draft-{hashlib.sha256(path.encode()).hexdigest()[:16]}"
     system.create_dir(folder)

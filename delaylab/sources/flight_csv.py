@@ -3,27 +3,22 @@
 Spark's CSV reader lines cells up by position, which misplaces them when a folder mixes layouts.
 Here files are read as plain lines, which still splits a large file over many tasks. Each file's
 header is worked out once, and every line then picks its cells by the places that header gives.
-
-The functions share a table of *lines*: the non-empty ``line`` texts of the flight files, with
-their ``file_path`` and a ``line_order`` that rises within a file. Like all of Spark's readers
-they pass over files and folders whose names start with an underscore or a dot.
 """
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from delaylab.errors import MissingInputError, require_columns
 from delaylab.functions.cells import trimmed, unless_null_token
 from delaylab.operators.cleaning import RAW_COLUMNS
-from delaylab.operators.joins import with_lookup
-from delaylab.operators.projection import on_all_cores
+from delaylab.operators.ordering import with_running
+from delaylab.operators.projection import distinct_names, on_all_cores
 from delaylab.session import local_table
 from delaylab.sources.files import Location
 from delaylab.sources.inputs import existing
+from delaylab.sources.landed import BLOCK_BYTES, body_lines, listed_files, with_first_line
 from delaylab.sources.scratch import materialize
 
 REQUIRED_HEADERS = [name.upper() for name in RAW_COLUMNS]
@@ -41,11 +36,9 @@ HEADER_ALIASES = {
     "diverted": "DIVERTED",
     "distance": "DISTANCE",
 }
-TEXT_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*.csv", "lineSep": "\n"}
 
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 _CELL_AND_COMMA = r'("(?:[^"]++|"")*+"[^,]*+|[^,]*+),'
-_SCHEME_AND_HOST = r"^[^:/]+:(?://[^/]*)?"
 
 
 def is_flight_file(path: Column) -> Column:
@@ -93,108 +86,97 @@ def normalize_columns(rows: DataFrame) -> DataFrame:
     return rows.toDF(*header.select(canonical_names(F.col("names"))).first()[0])
 
 
-def non_empty_lines(split_on_line_feeds: DataFrame) -> DataFrame:
-    line = F.col("line")
-    bare = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-    return split_on_line_feeds.where(~line.isin("", "\r")).withColumn("line", bare)
+def with_feed_names(rows: DataFrame) -> DataFrame:
+    """``normalize_columns``, with the id and the required columns in lower case, and no name twice.
 
+    A table's required columns are found in any case, but the canonical spelling goes first.
+    """
+    names, own = normalize_columns(rows).columns, ("row_id", *RAW_COLUMNS)
+    ranked = sorted(range(len(names)), key=lambda place: names[place] not in REQUIRED_HEADERS)
+    wanted = [names[at].lower() if names[at].lower() in own else names[at] for at in ranked]
+    given = dict(zip(ranked, distinct_names(wanted), strict=True))
+    return rows.toDF(*(given[place] for place in range(len(names))))
 
-def lines_of_table(files: DataFrame) -> DataFrame:
-    """The lines of files that are held as rows of ``file_path`` and ``content``."""
-    text = F.regexp_replace("content", f"^{_BYTE_ORDER_MARK}", "")
-    pieces = F.posexplode(F.split(text, "\n")).alias("line_order", "line")
-    taken = files.where(is_flight_file(F.col("file_path")))
-    return non_empty_lines(on_all_cores(taken).select("file_path", pieces))
 
+def _non_empty(split_on_line_feeds: DataFrame) -> DataFrame:
+    line = F.col("line")
+    bare = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    return split_on_line_feeds.where(~line.isin("", "\r")).withColumn("line", bare)
 
-def relative_path(uri: Column, folder: Location) -> Column:
-    """A file's URI, as Spark reports it, as a plain path below ``folder``."""
-    escaped = F.replace(F.regexp_replace(uri, _SCHEME_AND_HOST, ""), F.lit("+"), F.lit("%2B"))
-    root = re.sub(_SCHEME_AND_HOST, "", str(folder)).rstrip("/")
-    return F.substr(F.url_decode(escaped), F.lit(len(root) + 2))
 
+def headers_of_table(files: DataFrame) -> DataFrame:
+    """``file_path`` and ``header`` of files that are held as rows with their ``content``."""
+    first_line = rf"\A{_BYTE_ORDER_MARK}?+(?:\r?\n)*+([^\n]*?)\r?(?:\n|\z)"
+    header = F.nullif(F.regexp_extract("content", first_line, 1), F.lit(""))
+    return on_all_cores(files).select("file_path", header.alias("header"))
 
-def numbered_text(text: DataFrame) -> DataFrame:
-    """All lines of the flight files in ``text``, empty ones too; ``file_path`` is the file's URI.
 
-    ``text`` was read with ``TEXT_OPTIONS``. The numbers depend on how Spark split the files, so
-    the result must be stored before it is used twice.
-    """
-    rows = text.where(is_flight_file(F.col("_metadata.file_path")))
-    order = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("row"))
-    return rows.select(
-        "_metadata.file_path", order.alias("line_order"), F.col("value").alias("line")
-    )
+def header_cells(header: Column) -> Column:
+    return F.transform(_cells(header), _unquoted)
 
 
-def headers(lines: DataFrame) -> DataFrame:
-    """Per file, its first line with the ``raw_names`` and ``column_names`` in it."""
-    return (
-        lines.groupBy("file_path")
-        .agg(
-            F.min("line_order").alias("header_order"),
-            F.min_by("line", "line_order").alias("header"),
-        )
-        .withColumn("raw_names", F.transform(_cells(F.col("header")), _unquoted))
-        .withColumn("column_names", canonical_names(F.col("raw_names")))
-    )
+def _column_names() -> Column:
+    return canonical_names(header_cells(F.col("header")))
 
 
-def header_mapping(lines: DataFrame) -> DataFrame:
-    """Every header cell of every file beside the column name it gets."""
-    pairs = F.posexplode(F.arrays_zip("raw_names", "column_names")).alias("place", "pair")
+def header_mapping(headers: DataFrame) -> DataFrame:
+    """Every header cell of every flight file beside the column name it gets."""
+    names = F.arrays_zip(header_cells(F.col("header")).alias("raw"), _column_names().alias("given"))
     return (
-        headers(lines)
-        .select("file_path", pairs)
+        headers.where(is_flight_file(F.col("file_path")))
+        .select("file_path", F.posexplode(names).alias("place", "pair"))
         .select(
             "file_path",
             (F.col("place") + 1).alias("position"),
-            F.col("pair.raw_names").alias("raw_name"),
-            F.col("pair.column_names").alias("column_name"),
+            F.col("pair.raw").alias("raw_name"),
+            F.col("pair.given").alias("column_name"),
         )
     )
 
 
-def audit(files: DataFrame, lines: DataFrame) -> DataFrame:
-    """Whether each of the ``files`` is skipped, empty, complete or short of required columns."""
-    taken, names = is_flight_file(F.col("file_path")), F.col("column_names")
-    required = F.lit(REQUIRED_HEADERS)
-    missing = F.when(taken, F.coalesce(F.array_except(required, names), required))
+def audit(headers: DataFrame) -> DataFrame:
+    """Whether each file is skipped, empty, complete or short of required columns."""
+    taken, required = is_flight_file(F.col("file_path")), F.lit(REQUIRED_HEADERS)
+    missing = F.when(taken, F.coalesce(F.array_except(required, _column_names()), required))
     status = (
         F.when(~taken, "skipped")
-        .when(names.isNull(), "empty")
-        .when(F.size(missing) == 0, "complete")
+        .when(F.col("header").isNull(), "empty")
+        .when(F.size("missing_columns") == 0, "complete")
         .otherwise("incomplete")
     )
-    joined = files.join(headers(lines), "file_path", "left")
-    return joined.select("file_path", status.alias("status"), missing.alias("missing_columns"))
+    checked = headers.withColumn("missing_columns", missing)
+    return checked.select("file_path", status.alias("status"), "missing_columns")
 
 
-def layouts(lines: DataFrame, folder: Location) -> DataFrame:
-    """Per file, where its header is and the ``places`` of the required columns that it has."""
-    places = [
-        F.nullif(F.array_position("column_names", name), F.lit(0)) for name in REQUIRED_HEADERS
-    ]
-    return materialize(
-        headers(lines).select(
-            "file_path",
-            "header_order",
-            relative_path(F.col("file_path"), folder).alias("relative_path"),
-            F.array(*places).cast("array<int>").alias("places"),
-        )
-    )
+def audit_folder(spark: SparkSession, path: str) -> DataFrame:
+    """``audit`` for the files of a landing folder. Skipped files are not opened."""
+    folder, taken = existing(spark, path, "flight folder"), is_flight_file(F.col("file_path"))
+    files = materialize(listed_files(folder))
+    opened = with_first_line(files.where(taken), folder)
+    return audit(opened.unionByName(files.where(~taken), allowMissingColumns=True))
 
 
-def raw_rows(lines: DataFrame, file_layouts: DataFrame) -> DataFrame:
-    """One row of untrimmed cells per line after the header, aligned by column name."""
-    key, order = {"file_path": F.col("file_path")}, F.col("line_order")
-    split = (
-        with_lookup(lines, file_layouts, key, "layout", order)
-        .where(order > F.col("layout.header_order"))
-        .select("layout.*", _cells(F.col("line")).alias("cells"))
-    )
+def flight_files(folder: Location) -> DataFrame:
+    return listed_files(folder).where(is_flight_file(F.col("file_path")))
+
+
+def layouts(files: DataFrame, folder: Location) -> DataFrame:
+    """Per file, where its body starts and the ``places`` of the required columns that it has."""
+
+    def places_in(names: Column) -> Column:
+        place = F.transform(F.lit(REQUIRED_HEADERS), lambda name: F.array_position(names, name))
+        return F.transform(place, lambda found: F.when(found > 0, found.cast("int")))
+
+    places = F.transform(F.array(_column_names()), places_in)[0]
+    return materialize(with_first_line(files, folder).withColumn("places", places))
+
+
+def raw_rows(lines: DataFrame, *keep: Column) -> DataFrame:
+    """One row of untrimmed cells per non-empty line, aligned by the ``places`` of its file."""
+    split = _non_empty(lines).withColumn("cells", _cells(F.col("line")))
     picked = split.select(
-        F.col("relative_path").alias("file_path"),
+        *keep,
+        "file_path",
         *(
             _unquoted(F.try_element_at("cells", F.col("places")[i])).alias(name)
             for i, name in enumerate(RAW_COLUMNS)
@@ -203,51 +185,21 @@ def raw_rows(lines: DataFrame, file_layouts: DataFrame) -> DataFrame:
     return picked.withColumns({name: unless_null_token(F.col(name)) for name in RAW_COLUMNS})
 
 
-def _lines_of_folder(folder: Location) -> DataFrame:
-    text = folder.spark.read.options(**TEXT_OPTIONS).text(folder.pattern)
-    return non_empty_lines(numbered_text(text))
-
-
-def read_flight_folder(spark: SparkSession, path: str) -> DataFrame:
-    """The raw rows of all flight files in a folder and its subfolders.
+def read_flight_folder(spark: SparkSession, path: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """The raw rows of all flight files in a folder and its subfolders, from one pass over them.
 
+    A line's ``row_id`` is where it would start if the files lay end to end in order of their
+    paths. It is unique, rises in reading order and depends on nothing but the files.
     Fails if there is no flight file, or if some required column is in none of them.
     """
     folder = existing(spark, path, "flight folder")
-    lines = materialize(_lines_of_folder(folder))
-    file_layouts = layouts(lines, folder)
+    files = layouts(flight_files(folder), folder)
     found = [F.count(F.col("places")[i]) for i in range(len(REQUIRED_HEADERS))]
-    n_files, *n_found = file_layouts.agg(F.count("*"), *found).first()
+    n_files, *n_found = files.agg(F.count("header"), *found).first()
     if not n_files:
         raise MissingInputError(f"No flight CSV file with a header under {path}")
     present = [name for name, count in zip(REQUIRED_HEADERS, n_found, strict=True) if count]
     require_columns(present, REQUIRED_HEADERS, f"Every flight file under {path}")
-    return raw_rows(lines, file_layouts)
-
-
-def listed_files(folder: Location) -> DataFrame:
-    """The ``uri`` and relative ``file_path`` of all files below a folder, empty ones included."""
-    spark = folder.spark
-    index = spark.read.option("recursiveFileLookup", "true").text(folder.pattern)
-    uris = local_table(spark, ([uri] for uri in index.inputFiles()), "uri STRING")
-    return uris.withColumn("file_path", relative_path(F.col("uri"), folder))
-
-
-def files_without_lines(folder: Location) -> DataFrame:
-    """The files that hold nothing or a byte order mark alone, of which no reader yields a row."""
-    reader = folder.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-    path = relative_path(F.col("_metadata.file_path"), folder)
-    filled = reader.load(folder.pattern).withColumn("file_path", path)
-    mark = _BYTE_ORDER_MARK.encode()
-    only_marked = filled.where((F.col("length") == len(mark)) & (F.col("content") == mark))
-    empty = listed_files(folder).join(filled, "file_path", "left_anti")
-    return empty.select("file_path").union(only_marked.select("file_path"))
-
-
-def audit_folder(spark: SparkSession, path: str) -> DataFrame:
-    """``audit`` for the files of a landing folder."""
-    folder = existing(spark, path, "flight folder")
-    named = _lines_of_folder(folder).withColumn(
-        "file_path", relative_path(F.col("file_path"), folder)
-    )
-    return audit(listed_files(folder), named)
+    placed = with_running(files.drop("header"), [], ["file_path"], F.sum, "n_bytes")
+    lines = body_lines(materialize(placed.drop("total")), folder, block_bytes)
+    return raw_rows(lines, (F.col("running") - F.col("n_bytes") + F.col("offset")).alias("row_id"))

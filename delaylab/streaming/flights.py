@@ -1,4 +1,4 @@
-"""Streams of flights: landed CSV files, the processed table, and daily delay rates."""
+"""Streams of flights: the processed table and daily delay rates."""
 
 from __future__ import annotations
 
@@ -6,67 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from delaylab.operators.cleaning import (
-    KEPT,
-    clean_flights,
-    outcome,
-    parse_flights,
-    rejected_flights,
-)
+from delaylab.operators.cleaning import clean_flights, rejected_flights
 from delaylab.operators.rates import delay_rates
 from delaylab.plans.build import Geography, flight_table, processed_path
-from delaylab.session import in_parallel, local_table
-from delaylab.sources import flight_csv
-from delaylab.sources.inputs import FLIGHTS, existing
+from delaylab.session import in_parallel
+from delaylab.sources.inputs import FLIGHTS
 from delaylab.sources.outputs import Table
 from delaylab.sources.scratch import materialize
 from delaylab.streaming.batches import Batch, Pace, start
 
-_LOAD_LOG = "file_path STRING, n_rows BIGINT, n_clean BIGINT, n_delayed BIGINT"
-
-
-def watch_flight_files(
-    spark: SparkSession, landing_dir: str, out_dir: str, pace: Pace = Pace()
-) -> StreamingQuery:
-    """Append the clean rows of each new CSV file to ``clean``, and its counts to ``load_log``."""
-    folder = existing(spark, landing_dir, "flight folder")
-    clean, load_log = Table(spark, f"{out_dir}/clean"), Table(spark, f"{out_dir}/load_log")
-    if not load_log.exists():
-        load_log.replace(local_table(spark, [], _LOAD_LOG))
-
-    def load(batch: Batch) -> None:
-        text = materialize(flight_csv.numbered_text(batch.rows))
-        lines = flight_csv.non_empty_lines(text)
-        raw = materialize(flight_csv.raw_rows(lines, flight_csv.layouts(lines, folder)))
-        files = (
-            text.select("file_path")
-            .distinct()
-            .withColumn("file_path", flight_csv.relative_path(F.col("file_path"), folder))
-            .union(flight_csv.files_without_lines(folder))
-            .where(flight_csv.is_flight_file(F.col("file_path")))
-            .join(load_log.read(), "file_path", "left_anti")
-        )
-        batch.append(clean, clean_flights(raw, keep=["file_path"]))
-        batch.append(load_log, files.join(_line_counts(raw), "file_path", "left").fillna(0))
-
-    reader = spark.readStream.options(**flight_csv.TEXT_OPTIONS)
-    if pace.files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
-    return start(reader.text(folder.pattern).select("value", "_metadata"), load, out_dir, pace)
-
-
-def _line_counts(raw: DataFrame) -> DataFrame:
-    is_kept = outcome() == KEPT
-    return (
-        parse_flights(raw, keep=["file_path"])
-        .groupBy("file_path")
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.count_if(is_kept).alias("n_clean"),
-            F.count_if(is_kept & (F.col("is_delayed") == 1)).alias("n_delayed"),
-        )
-    )
-
 
 def process_flights(
     spark: SparkSession, flights_path: str, geography: Geography, out_dir: str, pace: Pace = Pace()
@@ -76,7 +24,8 @@ def process_flights(
     Airports and weather are read when the stream starts. A flight does not wait for a reading.
     """
     weather = geography.weather(spark)
-    processed, rejected = Table(spark, processed_path(out_dir)), Table(spark, f"{out_dir}/rejected")
+    processed = flight_table(spark, processed_path(out_dir))
+    rejected = Table(spark, f"{out_dir}/rejected")
 
     def process(batch: Batch) -> None:
         in_parallel(

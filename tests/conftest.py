@@ -4,7 +4,7 @@ import os
 from collections.abc import Callable, Iterator
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from delaylab.session import build_session, local_table
 from delaylab.sources.outputs import Output
@@ -58,6 +58,23 @@ def like_a_cluster(configure) -> None:
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
 
 
+@pytest.fixture
+def written_plans(monkeypatch, capsys, configure) -> Callable[[], str]:
+    """Gives the plans of all tables written, and of anything explained, since it was last asked."""
+    configure("spark.sql.maxMetadataStringLength", "2000")
+
+    def explaining(write: Callable) -> Callable:
+        def explain_and_write(writer: DataFrameWriter, *arguments, **options) -> None:
+            writer._df.explain("formatted")
+            write(writer, *arguments, **options)
+
+        return explain_and_write
+
+    for name in ("save", "parquet", "csv"):
+        monkeypatch.setattr(DataFrameWriter, name, explaining(getattr(DataFrameWriter, name)))
+    return lambda: capsys.readouterr().out
+
+
 @pytest.fixture
 def stop_before_publishing(monkeypatch) -> Callable[[str], None]:
     """Stop a job once, after it has written the files of the named output."""

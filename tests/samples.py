@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from delaylab.session import local_table
 from delaylab.sources.inputs import FLIGHTS, Input
 
+# Names that Spark's own readers pass over or fail on, and an ordinary one.
+ODD_FILE_NAMES = [".x.csv", "2024-01-12T06:00.csv", "_dir/deep/x.csv", "_x.csv", "ok.csv"]
+
 _FLIGHT = {
     "fl_date": "2024-01-15",
     "op_carrier": "Q1",

@@ -6,6 +6,7 @@ import zipfile
 import pytest
 
 from delaylab.sources.archives import extract_archives
+from delaylab.sources.flight_csv import audit_folder
 from tests.samples import tuples, write_files
 
 
@@ -63,3 +64,12 @@ def test_a_rerun_skips_finished_archives_and_completes_the_others(spark, tmp_pat
     assert result.members.count() == 4
     assert (raw / "first.zip" / "a.csv").stat().st_mtime_ns == written_at
     assert contents(raw / "second.zip") == contents(raw / "first.zip")
+
+
+def test_no_name_hides_an_archive_or_its_members(spark, tmp_path):
+    names = [".h.zip", "06:00.zip", "_contents", "_dir/x.zip", "_x.zip"]
+    archive, raw = zipped(("_a.csv", "FL_DATE\n")), str(tmp_path / "raw")
+    landing = write_files(tmp_path / "landing", dict.fromkeys(names, archive))
+    members = extract_archives(spark, landing, raw).members
+    assert tuples(members) == [(name, "_a.csv", 8, 1) for name in names]
+    assert audit_folder(spark, raw).where("status != 'skipped'").count() == len(names)

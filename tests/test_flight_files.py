@@ -6,8 +6,8 @@ from delaylab.errors import MissingColumnsError, MissingInputError
 from delaylab.sources import flight_csv
 from delaylab.sources.outputs import Table
 from delaylab.streaming.batches import Pace
-from delaylab.streaming.flights import watch_flight_files
-from tests.samples import tuples, write_files
+from delaylab.streaming.files import watch_flight_files
+from tests.samples import ODD_FILE_NAMES, tuples, write_files
 
 BOM = "\N{ZERO WIDTH NO-BREAK SPACE}"
 HEADER = "FL_DATE,OP_CARRIER,ORIGIN,DEST,CRS_DEP_TIME,ARR_DELAY,CANCELLED,DIVERTED,DISTANCE"
@@ -30,7 +30,7 @@ def test_cells_align_by_name_whatever_the_layout(spark, tmp_path):
         "empty.csv": "",
     }
     rows = flight_csv.read_flight_folder(spark, write_files(tmp_path / "land [ing]", files))
-    assert tuples(rows) == [
+    assert tuples(rows.drop("row_id")) == [
         (path, *CELLS) for path in ("a b+c/[1] 50%.csv", "plain.csv", "readme/kept.csv")
     ]
 
@@ -48,13 +48,26 @@ def test_odd_lines_stay_and_odd_cells_are_null(spark, tmp_path):
 
 
 @pytest.mark.usefixtures("like_a_cluster")
-def test_a_file_that_spans_many_tasks_has_one_header(spark, tmp_path, configure):
-    configure("spark.sql.files.maxPartitionBytes", "2000")
-    lines = [f"2024-01-15,Q1,AAA,BBB,930,20,0,0,{miles}" for miles in range(500)]
-    rows = flight_csv.read_flight_folder(
-        spark, write_files(tmp_path, {"a.csv": "\n".join([HEADER, *lines])})
-    )
-    assert sorted(int(row.distance) for row in rows.collect()) == list(range(500))
+@pytest.mark.parametrize("block_bytes", [7, 2000, 1 << 20])
+def test_lines_and_ids_do_not_depend_on_how_files_are_split(spark, tmp_path, block_bytes):
+    lines = [f"2024-01-15,Q1,AAA,BBB,930,20,0,0,{miles}\r\n" for miles in range(500)]
+    first, second = (f"{HEADER}\n{''.join(some)}" for some in (lines[:400], lines[400:]))
+    folder = write_files(tmp_path, {"a/z.csv": first, "b.csv": second.rstrip()})
+    rows = flight_csv.read_flight_folder(spark, folder, block_bytes)
+    assert tuples(rows, "row_id", "distance") == [
+        ((first + second).index(line), str(miles)) for miles, line in enumerate(lines)
+    ]
+
+
+def test_no_name_hides_a_file_or_stops_the_job(spark, tmp_path):
+    folder = write_files(tmp_path / "_in", dict.fromkeys(ODD_FILE_NAMES, f"{HEADER}\n{LINE}"))
+    rows = flight_csv.read_flight_folder(spark, folder)
+    assert tuples(rows.drop("row_id")) == [(name, *CELLS) for name in ODD_FILE_NAMES]
+    audited = flight_csv.audit_folder(spark, folder)
+    assert tuples(audited) == [(name, "complete", []) for name in ODD_FILE_NAMES]
+    watch_flight_files(spark, folder, f"{tmp_path}/out", Pace(files_per_batch=3)).awaitTermination()
+    log = Table(spark, f"{tmp_path}/out/load_log").read()
+    assert tuples(log) == [(name, 1, 1, 1) for name in ODD_FILE_NAMES]
 
 
 @pytest.mark.parametrize(
@@ -104,7 +117,10 @@ def test_the_audit_covers_every_file(spark, tmp_path):
     ]
 
 
-def test_the_watcher_logs_each_file_once_across_stops(spark, tmp_path, stop_before_publishing):
+@pytest.mark.parametrize("stopped", ["clean", "load_log"])
+def test_the_watcher_logs_each_file_once_across_stops(
+    spark, tmp_path, stop_before_publishing, stopped
+):
     def watch(files):
         landing = write_files(tmp_path / "landing", files)
         stream = watch_flight_files(spark, landing, f"{tmp_path}/out", Pace(files_per_batch=4))
@@ -113,7 +129,7 @@ def test_the_watcher_logs_each_file_once_across_stops(spark, tmp_path, stop_befo
     cancelled = LINE.replace("20,0", "20,1")
     watch({})
     assert Table(spark, f"{tmp_path}/out/load_log").read().count() == 0
-    stop_before_publishing("load_log")
+    stop_before_publishing(stopped)
     with pytest.raises(Exception, match="Stopped"):
         watch(
             {
