@@ -14,7 +14,7 @@ from delaylab.operators import distributions as stats
 from delaylab.operators import rates
 from delaylab.operators.correlation import correlation_matrix
 from delaylab.session import in_parallel, local_table
-from delaylab.sources.inputs import read_table
+from delaylab.sources.csv_tables import read_processed
 from delaylab.sources.outputs import Output
 from delaylab.sources.scratch import materialize
 
@@ -109,7 +109,7 @@ class Findings:
 
 def write_profile(spark: SparkSession, processed_path: str, out_dir: str) -> DataFrame:
     """Publish the report and one CSV file per chart; return the figures unrounded."""
-    findings = Findings.of(read_table(spark, processed_path, "processed table"))
+    findings = Findings.of(read_processed(spark, processed_path))
     with Output(spark, out_dir).new_version() as folder:
         (folder / REPORT_FILE).write_text(markdown_report(findings))
         for chart in CHARTS:

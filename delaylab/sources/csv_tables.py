@@ -1,20 +1,36 @@
-"""Tables exchanged with other tools as CSV: the airport list in, processed flights out."""
+"""Tables exchanged with other tools as CSV: the airport list, and processed flights."""
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from delaylab.errors import require_columns
+from delaylab.errors import MissingInputError, require_columns
 from delaylab.functions.cells import as_number
-from delaylab.operators.ordering import with_position
-from delaylab.sources.inputs import AIRPORTS, existing
-from delaylab.sources.outputs import Output
+from delaylab.functions.weather import weather_columns
+from delaylab.operators.ordering import with_position, with_row_ids
+from delaylab.sources.files import Location
+from delaylab.sources.flight_csv import header_cells
+from delaylab.sources.inputs import AIRPORTS, existing, read_table
+from delaylab.sources.outputs import Output, Table
+from delaylab.sources.scratch import materialize
 
+# The processed columns that are not text.
+PROCESSED_TYPES = {
+    "row_id": "long",
+    "fl_date": "date",
+    **dict.fromkeys(["is_delayed", "month", "day_of_week"], "integer"),
+    **dict.fromkeys(["arr_delay", "distance", "dep_hour", "dep_hour_sin", "dep_hour_cos"], "double"),
+    **dict.fromkeys(["origin_lat", "origin_lon", "dest_lat", "dest_lon"], "double"),
+    **dict.fromkeys(weather_columns(), "double"),
+}
+
+_CSV_FILES = "*.{csv,csv.gz}"
 _DIALECT = {"header": "true", "escape": '"'}
 _SCHEMA_FILE = "_schema.json"
 
@@ -35,16 +51,64 @@ def read_export(spark: SparkSession, path: str, wanted: Sequence[str] | None = N
     """Read an export back with its types. A ``wanted`` column that it lacks is left out."""
     folder = Output(spark, path).folder
     schema = StructType.fromJson((folder / _SCHEMA_FILE).read_json())
+    rows = _typed_csv(folder, schema)
+    return rows.select(*(name for name in wanted or schema.names if name in schema.names))
+
+
+def read_processed(spark: SparkSession, path: str) -> DataFrame:
+    """Processed flights from a published table or export, plain Parquet, or plain CSV files."""
+    location, published = existing(spark, path, "processed table"), Table(spark, path)
+    if location.is_folder() and published.exists() and not published.holds_rows():
+        location = published.folder
+    if location.name.endswith((".csv", ".csv.gz")) or location.holds(_CSV_FILES):
+        return _processed_from_csv(location)
+    return read_table(spark, path, "processed table")
+
+
+def _processed_from_csv(location: Location) -> DataFrame:
+    """Type the columns by their names alone, and store the rows, as gzip is slow to read again.
+
+    Files may order their columns differently; each distinct header takes one pass.
+    """
+    lines = location.spark.read.text(location.pattern, pathGlobFilter=_CSV_FILES)
+    names = header_cells(F.lower("value"))
+    is_header = F.lower("value").contains("is_delayed") & F.array_contains(names, "is_delayed")
+    layouts = materialize(
+        lines.where(is_header)
+        .select("_metadata.file_path", names.alias("names"), F.monotonically_increasing_id())
+        .toDF("_file", "names", "place")
+        .groupBy("_file")
+        .agg(F.min_by("names", "place").alias("names"))
+    )
+
+    def with_header(header: list[str]) -> DataFrame:
+        schema = StructType()
+        for name in header:
+            schema.add(name, PROCESSED_TYPES.get(name, "string"))
+        if len(headers) == 1:
+            return _typed_csv(location, schema)
+        rows = _typed_csv(location, schema, "PERMISSIVE")
+        own = layouts.where(F.col("names") == F.lit(header))
+        return rows.join(own, rows.metadataColumn("_metadata").file_path == own["_file"], "semi")
+
+    headers = sorted(header for (header,) in layouts.select("names").distinct().collect())
+    if not headers:
+        raise MissingInputError(f"No CSV file with the column is_delayed at {location}")
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), map(with_header, headers))
+    return materialize(with_row_ids(rows))
+
+
+def _typed_csv(location: Location, schema: StructType, mode: str = "FAILFAST") -> DataFrame:
     # The reader takes "" for null as well, unless its null marker is a text that never occurs.
-    rows = spark.read.options(**_DIALECT).csv(
-        folder.pattern,
+    return location.spark.read.options(**_DIALECT).csv(
+        location.pattern,
         schema,
+        pathGlobFilter=_CSV_FILES,
         multiLine=True,
         lineSep="\n",
         nullValue=uuid.uuid4().hex,
-        mode="FAILFAST",
+        mode=mode,
     )
-    return rows.select(*(name for name in wanted or schema.names if name in schema.names))
 
 
 def read_airports(spark: SparkSession, path: str) -> DataFrame:

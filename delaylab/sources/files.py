@@ -48,6 +48,15 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
 
+    def holds(self, names: str) -> int:
+        """How many entries of this folder match the glob pattern ``names``."""
+        pattern = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.pattern}/{names}")
+        return len(self._system.globStatus(pattern) or ())
+
+    def data_files(self) -> tuple[int, int]:
+        """How many files Spark has written into this folder, and their bytes."""
+        return self.holds("part-*"), self._system.getContentSummary(self._path).getLength()
+
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)
 

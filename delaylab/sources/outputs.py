@@ -4,21 +4,30 @@ A job writes into a new folder below the output's path, then publishes a numbere
 ``_versions`` that names the folders which now make up the output. Readers follow the newest
 record. So a stopped job leaves the earlier content readable, a half-written folder is never
 seen, and nothing is ever overwritten. An output has one writer at a time.
+
+The folders lie below ``_data``, a name that Spark, Hive and PyArrow pass over, so that a plain read
+of the output's path never mixes old and new rows. Other tools read ``Table.location`` instead.
 """
 
 from __future__ import annotations
 
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
+from itertools import accumulate
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from delaylab.errors import MissingInputError
 from delaylab.sources.files import Location, escape_glob
 
+TARGET_FILE_BYTES = 128 << 20
+
+_DATA = "_data"
 _VERSIONS = "_versions"
 _PARTITION = "part"
 _WHOLE = "all"
@@ -30,15 +39,22 @@ class Output:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.root = Location(spark, path)
+        self._data = self.root / _DATA
 
     @property
     def version(self) -> int:
-        """The number of the newest published version; 0 before the first."""
-        names = [name.removesuffix(".json") for name in (self.root / _VERSIONS).children()]
-        return max((int(name) for name in names if name.isdigit()), default=0)
+        """The number of the newest published version; 0 before the first.
+
+        Versions have no gaps, so a few probes find it however many there are.
+        """
+        absent = 1
+        while self._record_file(absent).exists():
+            absent *= 2
+        unknown = range(absent // 2 + 1, absent)
+        return absent // 2 + bisect_left(unknown, True, key=lambda n: not self._record_file(n).exists())
 
     def exists(self) -> bool:
-        return self.version > 0
+        return self._record_file(1).exists()
 
     @property
     def notes(self) -> dict[str, Any]:
@@ -48,7 +64,7 @@ class Output:
     @property
     def folder(self) -> Location:
         """The folder that holds the newest version."""
-        return self.root / self._published_record()["folders"][_WHOLE][-1]
+        return self._data / self._published_record()["folders"][_WHOLE][-1]
 
     @contextmanager
     def new_version(self) -> Iterator[Location]:
@@ -59,13 +75,15 @@ class Output:
 
     def superseded_folders(self) -> list[str]:
         """Folders that the newest version does not use, for a retention policy to expire."""
-        parts = self._record()["folders"].values()
-        used = {folder.partition("/")[0] for folders in parts for folder in folders}
-        names = [name for name in self.root.children() if name.startswith("data-")]
-        return [f"{self.root}/{name}" for name in names if name not in used]
+        used = {folder for folders in self._record()["folders"].values() for folder in folders}
+        partly_used = {folder.partition("/")[0] for folder in used} - used
+        names = [name for name in self._data.children() if name not in partly_used]
+        for name in sorted(partly_used):
+            names += _partition_folders(self._data / name).values()
+        return [f"{self._data}/{name}" for name in names if name not in used]
 
-    def _new_folder(self) -> Location:
-        return self.root / f"data-{uuid.uuid4().hex}"
+    def _new_folder(self, suffix: str = "") -> Location:
+        return self._data / f"{uuid.uuid4().hex}{suffix}"
 
     def _record_file(self, version: int) -> Location:
         return self.root / f"{_VERSIONS}/{version:08d}.json"
@@ -105,16 +123,33 @@ class Table(Output):
         self.partition = partition
         self.file_format = file_format
 
+    def holds_rows(self) -> bool:
+        """Whether a table has been published here, and not some other output."""
+        return "schema" in self._record()
+
     def read(self, labels: Iterable[str] | None = None) -> DataFrame:
         record = self._published_record()
-        stored, root = record["folders"], str(self.root)
-        schema = StructType.fromJson(record["schema"])
-        paths = [
-            escape_glob(f"{root}/{folder}")
-            for label in (stored if labels is None else labels)
-            for folder in stored.get(label, [])
-        ]
-        return self.spark.read.schema(schema).format(record["format"]).load(paths)
+        return self._read(record, _folders_of(record, labels))
+
+    def stamps(self) -> dict[str, str]:
+        """For each partition, a text that changes whenever the partition is written to."""
+        return {label: names[-1] for label, names in self._record()["folders"].items()}
+
+    def current_folders(self, labels: Iterable[str] | None = None) -> list[str]:
+        """The folders whose files hold each current row once."""
+        return [f"{self._data}/{name}" for name in _folders_of(self._published_record(), labels)]
+
+    def location(self, labels: Iterable[str] | None = None) -> str:
+        """``current_folders`` as one glob pattern, which any Hadoop reader takes for a path."""
+        names = _folders_of(self._published_record(), labels)
+        return f"{self._data.pattern}/{{{','.join(names)}}}"
+
+    def file_counts(self) -> dict[str, int]:
+        """The number of current files in each partition."""
+        return {
+            label: sum((self._data / name).data_files()[0] for name in names)
+            for label, names in self._published_record()["folders"].items()
+        }
 
     def labels_of(self, rows: DataFrame) -> list[str]:
         """The partitions that ``rows`` belong to."""
@@ -150,12 +185,47 @@ class Table(Output):
             changes = self.read(labels).select(*changes.columns).unionByName(changes)
         self.replace_partitions(labels, combine(changes), **notes)
 
+    def compact(self, target_bytes: int = TARGET_FILE_BYTES) -> None:
+        """Rewrite each partition's small files into as few of about ``target_bytes`` as will do.
+
+        Folders of large files and the result of an earlier compaction are left untouched, so the
+        cost follows what has been appended since. No row changes.
+        """
+        earlier, mark = self._published_record(), f"-compacted-{target_bytes}"
+        if self.partition is None and set(earlier["folders"]) - {_WHOLE}:
+            raise ValueError(f"Compacting {self.root} needs its partition column")
+        kept, loose, wanted = dict(earlier["folders"]), [], {}
+        for label, names in earlier["folders"].items():
+            sizes = {name: (self._data / name).data_files() for name in names}
+            small = [name for name, (n, size) in sizes.items() if 2 * size < n * target_bytes]
+            n_files, n_bytes = (sum(sizes[name][i] for name in small) for i in (0, 1))
+            enough = max(round(n_bytes / target_bytes), 1)
+            if n_files > enough and (len(small) > 1 or mark not in small[0]):
+                kept[label] = [name for name in names if name not in small]
+                loose, wanted[label] = loose + small, enough
+        if not loose:
+            return
+        rows = self._read(earlier, loose)
+        # Each file to be written gets a task of its own.
+        label = F.lit(_WHOLE) if self.partition is None else self.partition
+        place = F.array_position(F.lit(list(wanted)), label).cast("int") - 1
+        *firsts, tasks = accumulate(wanted.values(), initial=0)
+        spread = F.hash(*(rows[column] for column in range(len(rows.columns))))
+        task = F.lit(firsts)[place] + F.pmod(spread, F.lit(list(wanted.values()))[place])
+        self._commit(earlier, kept, rows.repartitionById(tasks, task), earlier["notes"], mark)
+
+    def _read(self, record: dict[str, Any], folders: list[str]) -> DataFrame:
+        data = str(self._data)
+        reader = self.spark.read.schema(StructType.fromJson(record["schema"]))
+        return reader.load([escape_glob(f"{data}/{name}") for name in folders], record["format"])
+
     def _commit(
         self,
         earlier: dict[str, Any],
         kept: dict[str, list[str]],
         rows: DataFrame,
         notes: dict[str, Any],
+        suffix: str = "",
         rebalance: bool = False,
     ) -> None:
         if kept:
@@ -165,7 +235,7 @@ class Table(Output):
                     f"{self.root} holds {stored.simpleString()}, not {given.simpleString()}"
                 )
         folders = dict(kept)
-        for label, folder in self._write(rows, rebalance).items():
+        for label, folder in self._write(rows, self._new_folder(suffix), rebalance).items():
             folders[label] = [*kept.get(label, []), folder]
         self._publish(
             earlier,
@@ -175,8 +245,7 @@ class Table(Output):
             schema=rows.schema.jsonValue(),
         )
 
-    def _write(self, rows: DataFrame, rebalance: bool) -> dict[str, str]:
-        folder = self._new_folder()
+    def _write(self, rows: DataFrame, folder: Location, rebalance: bool) -> dict[str, str]:
         if self.partition is None:
             rows.write.format(self.file_format).save(str(folder))
             return {_WHOLE: folder.name}
@@ -185,6 +254,15 @@ class Table(Output):
             # Packs small partitions into few files and splits large ones over many tasks.
             labelled = labelled.hint("rebalance", _PARTITION)
         labelled.write.partitionBy(_PARTITION).format(self.file_format).save(str(folder))
-        prefix = f"{_PARTITION}="
-        names = [name for name in folder.children() if name.startswith(prefix)]
-        return {name.removeprefix(prefix): f"{folder.name}/{name}" for name in names}
+        return _partition_folders(folder)
+
+
+def _partition_folders(written: Location) -> dict[str, str]:
+    prefix, parent = f"{_PARTITION}=", written.name
+    names = [name for name in written.children() if name.startswith(prefix)]
+    return {name.removeprefix(prefix): f"{parent}/{name}" for name in names}
+
+
+def _folders_of(record: dict[str, Any], labels: Iterable[str] | None) -> list[str]:
+    stored = record["folders"]
+    return [name for label in (stored if labels is None else labels) for name in stored.get(label, [])]

@@ -35,13 +35,6 @@ def shared_folder(spark: SparkSession) -> Location:
     return Location(spark, context.getCheckpointDir())
 
 
-def enable_checkpoints(spark: SparkSession) -> None:
-    """Let ``checkpoint()`` write to the shared folder, unless it has a place already."""
-    folder = shared_folder(spark)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(str(folder))
-
-
 def _application_folder(spark: SparkSession) -> str:
     application = spark.sparkContext.applicationId
     with _lock:

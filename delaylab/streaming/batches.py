@@ -15,6 +15,8 @@ from pyspark.sql.streaming import StreamingQuery
 from delaylab.sources.outputs import Table
 from delaylab.sources.scratch import materialize, scratch_scope
 
+_APPENDS_PER_COMPACTION = 32
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -35,6 +37,7 @@ class Batch:
     def append(self, table: Table, rows: DataFrame) -> None:
         if self._is_new_to(table):
             table.append(rows, stream_id=self.stream_id, batch=self.number)
+            tidy_up(table)
 
     def merge(
         self, table: Table, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]
@@ -71,6 +74,12 @@ def start(
     )
 
 
+def tidy_up(table: Table) -> None:
+    """Compact now and then, so that a table's folders grow with its rows and not its batches."""
+    if table.version % _APPENDS_PER_COMPACTION == 0:
+        table.compact()
+
+
 def unseen(rows: DataFrame, seen: Table, key: str) -> DataFrame:
     """The rows whose ``key`` is not in ``seen`` yet. Copies of a row must share its partition."""
     if seen.exists():

@@ -1,15 +1,17 @@
 """Published outputs, scratch space and CSV exchange."""
 
+import gzip
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
+import pyarrow.dataset
 import pytest
 from pyspark.sql import functions as F
 
 from delaylab.errors import MissingColumnsError, MissingInputError
 from delaylab.sources import scratch
-from delaylab.sources.csv_tables import export_csv, read_airports, read_export
+from delaylab.sources.csv_tables import export_csv, read_airports, read_export, read_processed
 from delaylab.sources.inputs import read_table
 from delaylab.sources.outputs import Output, Table
 from tests.samples import Stopped, tuples, write_files
@@ -38,6 +40,45 @@ def test_a_merge_rewrites_only_its_partitions(spark, table, tmp_path):
     assert stored.read(["jan"]).inputFiles() == january
 
 
+def test_a_plain_read_never_returns_stale_rows(spark, table, tmp_path):
+    stored = Table(spark, f"{tmp_path}/a [b]", F.col("month"))
+    stored.merge(table(SCHEMA, [("jan", 1), ("feb", 1)]), added_up)
+    stored.merge(table(SCHEMA, [("feb", 5)]), added_up)
+    assert pyarrow.dataset.dataset(f"{tmp_path}/a [b]").files == []
+    assert spark.read.schema(SCHEMA).parquet(stored.root.pattern).count() == 0
+    assert tuples(spark.read.parquet(stored.location())) == [("feb", 6), ("jan", 1)]
+    assert tuples(spark.read.parquet(stored.location(["jan"]))) == [("jan", 1)]
+    (superseded,) = stored.superseded_folders()
+    assert superseded.endswith("feb") and superseded not in stored.current_folders()
+
+
+def test_compaction_merges_small_files_once(spark, table, tmp_path, stop_before_publishing):
+    stored = Table(spark, f"{tmp_path}/counts", F.col("month"))
+    stored.append(table(SCHEMA, [("jan", 1)]), load=1)
+    for n in range(6):
+        stored.append(table(SCHEMA, [("feb", n), ("feb", n)]).coalesce(1))
+        assert stored.version == n + 2
+    rows, january = tuples(stored.read()), stored.current_folders(["jan"])
+    stop_before_publishing("counts")
+    with pytest.raises(Stopped):
+        stored.compact()
+    assert (stored.file_counts(), tuples(stored.read())) == ({"jan": 1, "feb": 6}, rows)
+    stored.compact()
+    stored.compact()
+    assert (stored.file_counts(), tuples(stored.read())) == ({"jan": 1, "feb": 1}, rows)
+    assert (stored.version, stored.notes) == (8, {"load": 1})
+    assert stored.current_folders(["jan"]) == january
+    stored.append(table(SCHEMA, [("mar", 1)]))
+    assert tuples(stored.read()) == [*rows, ("mar", 1)]
+
+
+def test_compaction_aims_at_the_target_size(spark, tmp_path):
+    stored = Table(spark, str(tmp_path))
+    stored.append(spark.range(0, 40_000, numPartitions=20).select(F.xxhash64("id").alias("n")))
+    stored.compact(target_bytes=80_000)
+    assert (stored.file_counts(), stored.read().distinct().count()) == ({"all": 4}, 40_000)
+
+
 def test_an_empty_table_keeps_its_columns(spark, table, tmp_path):
     empty = Table(spark, str(tmp_path), F.col("month")).replace(table(SCHEMA, []))
     assert (empty.dtypes, empty.count()) == ([("month", "string"), ("n", "bigint")], 0)
@@ -98,6 +139,18 @@ def test_an_export_reads_back_exactly(spark, table, tmp_path):
     assert list(tmp_path.rglob("*.csv.gz"))
 
 
+def test_plain_csv_files_are_typed_by_their_column_names(spark, tmp_path):
+    files = {
+        "a.csv.gz": gzip.compress(b'row_id,op_carrier,distance,is_delayed\n1,"",,1\n2,09,5.5,0\n'),
+        "b.csv": "IS_DELAYED,DISTANCE,OP_CARRIER,row_id\n1,7,nan,3\n",
+        "notes.txt": "is_delayed",
+    }
+    columns = ("row_id", "op_carrier", "distance", "is_delayed")
+    expected = [(1, "", None, 1), (2, "09", 5.5, 0), (3, "nan", 7.0, 1)]
+    assert tuples(read_processed(spark, write_files(tmp_path, files)), *columns) == expected
+    assert tuples(read_processed(spark, f"{tmp_path}/a.csv.gz")) == expected[:2]
+
+
 def test_an_absent_export_is_reported(spark, tmp_path):
     with pytest.raises(MissingInputError):
         read_export(spark, str(tmp_path))
