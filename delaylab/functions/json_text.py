@@ -2,20 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+import uuid
+
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from delaylab.functions.cells import as_number
 
-_END_MARK = "end of the document"
+# Drawn anew by every process, so that no stored text can hold it.
+_END_MARK = uuid.uuid4().hex
 
 
-def document(text: Column) -> Column:
+def document(text: Column, spark: SparkSession) -> Column:
     """``text`` as a variant; null unless all of it is exactly one valid JSON value.
 
     Spark's parser stops after the first value and ignores what follows. Parsing the text as the
     first of two array elements shows whether anything did.
+
+    Of repeated keys the last one counts. Spark offers that only as a setting of the session that
+    runs the query, so it is switched on in ``spark``, and stays on.
     """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
     def first_if_alone(pair: Column) -> Column:
         is_alone = F.try_variant_get(pair, "$[1]", "string") == _END_MARK

@@ -31,7 +31,8 @@ def _with_fields(answers: DataFrame) -> DataFrame:
         field: text_at(F.col("_document"), f"$.daily.{array}[0]")
         for field, array in PAYLOAD_ARRAYS.items()
     }
-    read = on_all_cores(answers).withColumn("_document", document(F.col("payload")))
+    payload = document(F.col("payload"), answers.sparkSession)
+    read = on_all_cores(answers).withColumn("_document", payload)
     numbers = {field: as_number(F.col(field)) for field in FIELDS}
     return computed_once(read.withColumns(texts).drop("_document"), **numbers)
 

@@ -25,7 +25,8 @@ CATEGORY_INPUT = "cat__"
 
 
 def _with_files(bundles: DataFrame, *names: str) -> DataFrame:
-    return computed_once(bundles, **{name: document(F.col(f"{name}_json")) for name in names})
+    files = {name: document(F.col(f"{name}_json"), bundles.sparkSession) for name in names}
+    return computed_once(bundles, **files)
 
 
 def resolve(bundles: DataFrame) -> DataFrame:

@@ -119,11 +119,16 @@ def test_clock_times(results):
     assert results(times.hour_of_clock_time, expected) == expected
 
 
-def test_only_whole_documents_are_json(results):
+def test_only_whole_documents_are_json(spark, results, configure):
+    configure("spark.sql.variant.allowDuplicateKeys", "false")
     junk = ['{"a": 1} x', '{"a": 1}]', '{"a": 1},2', '{"a": 1', "{'a': 1}", '{"a": NaN}', "", None]
-    expected = {' {"a": 1.5e1}\n': 15} | dict.fromkeys(['{"a": "1"}', '{"a": true}', *junk])
-    found = results(lambda text: json_text.number_at(json_text.document(text), "$.a"), expected)
-    assert found == expected
+    junk += ['{"a": 1},"end of the document"', '{"a": "1"}', '{"a": true}']
+    expected = {' {"a": 1.5e1}\n': 15, '{"a": 1, "b": 0, "a": 2}': 2} | dict.fromkeys(junk)
+
+    def number(text):
+        return json_text.number_at(json_text.document(text, spark), "$.a")
+
+    assert results(number, expected) == expected
 
 
 def test_great_circle_miles(results):
