@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import math
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from fractions import Fraction
 from typing import Any, ClassVar, NamedTuple
 
 from pyspark.sql import DataFrame
@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from delaylab.errors import TrainingDataError
 from delaylab.models.preparation import Preparation
-from delaylab.operators.sampling import class_weights
+from delaylab.operators.sampling import class_weights, stratified_draws
 from delaylab.sources.files import Location
+from delaylab.sources.scratch import materialize
 
 MAX_ROWS_PER_TASK = 1_000_000
 
@@ -31,24 +32,21 @@ class TrainingSet:
         self.size = sum(row.n_rows for row in classes)
         self.class_weights = [row.weight for row in classes]
 
-    def task_count(self, min_rows_per_task: int) -> int:
-        """How many tasks should share the rows.
-
-        A fit makes hundreds of passes and merges one result per task in each, so tasks must not
-        be tiny. Beyond that the rows use all cores, and as many more tasks as memory asks for.
-        """
-        cores = self.rows.sparkSession.sparkContext.defaultParallelism
-        worth_a_task = min(cores, self.size // min_rows_per_task)
-        return max(worth_a_task, math.ceil(self.size / MAX_ROWS_PER_TASK))
+    def at_most(self, max_rows: int, seed: int) -> TrainingSet:
+        """A seeded draw of ``max_rows`` rows with the same share of delays, if there are more."""
+        if self.size <= max_rows:
+            return self
+        (is_drawn,) = stratified_draws(self.rows, [Fraction(max_rows, self.size)], f"fit-{seed}")
+        return TrainingSet(materialize(self.rows.where(is_drawn)), self.preparation)
 
     def spread_over(self, tasks: int) -> DataFrame:
         """The rows in a fixed place and order, which a lost partition regains when recomputed."""
         return self.rows.repartition(tasks, "row_id").sortWithinPartitions("row_id")
 
     @contextmanager
-    def cached_vectors(self, tasks: int) -> Iterator[DataFrame]:
+    def cached_vectors(self, rows: DataFrame) -> Iterator[DataFrame]:
         """``features``, ``label`` and ``weight`` for Spark ML, cached while the block runs."""
-        vectors = self.preparation.with_vector(self.spread_over(tasks)).select(
+        vectors = self.preparation.with_vector(rows).select(
             "features",
             F.col("is_delayed").alias("label", metadata={"ml_attr": {"type": "binary"}}),
             F.lit(self.class_weights)[F.col("is_delayed")].alias("weight"),

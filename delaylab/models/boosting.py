@@ -1,41 +1,44 @@
 """Gradient-boosted trees on histograms, with a leaf limit, an L2 penalty and early stopping.
 
-Spark ML's boosted trees offer none of those three, and take one job per level of every tree.
-Here the rows stay on the executors, which sum them up into gradient histograms pass by pass.
+Spark ML's boosted trees offer none of those three. Each round here grows one tree to its end, on
+the gradients of all trees before it.
 
-Trees overlap in time: a pass deepens every unfinished tree by one level and starts a new one, so
-a fit takes about one pass per tree. A tree is finished only after all earlier ones, and its leaf
-values then come from exact gradients. The models of a search share their passes.
+Rows beyond one task's worth stay on the executors, which sum them up once per level of a tree.
+Fewer rows are not worth thousands of jobs: their bins are broadcast, and each model is fitted in a
+task of its own. Sums are exact, so both ways give the same trees.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
-from contextlib import closing
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, closing
 from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import RDD
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from delaylab.functions.metrics import sigmoid
 from delaylab.models import histogram_trees as kernel
 from delaylab.models.base import MAX_ROWS_PER_TASK, Learner, Model, TrainingSet, Trial
-from delaylab.models.boosting_passes import BinnedRows, Passes
+from delaylab.models.boosting_passes import ManyBlocks, OneBlock, binned_blocks
 from delaylab.models.preparation import Preparation
 from delaylab.operators.quantiles import ranked_values
 from delaylab.operators.sampling import SEED, stratified_draws
 from delaylab.session import in_parallel, local_table
 from delaylab.sources.files import Location
-from delaylab.sources.scratch import enable_checkpoints, ship_code
+from delaylab.sources.scratch import ship_code
 
 MIN_IMPROVEMENT = 1e-7
 
-_MIN_ROWS_PER_TASK = 50_000
-_PASSES_PER_CHECKPOINT = 12
+_MODELS_AT_ONCE = 4
+
+# The trees that are kept, and the losses after each tree that was grown.
+Fitted = tuple[np.ndarray, list[list[float | None]]]
 
 
 @dataclass(frozen=True)
@@ -48,13 +51,14 @@ class BoostedModel(Model):
 
     def score_encoded(self, encoded: DataFrame) -> DataFrame:
         ship_code(encoded.sparkSession)
-        trees, edges = self.trees, self.edges
-        masks = kernel.leaf_masks(trees, _is_numeric(self.preparation))
+        trees, edges, is_numeric = self.trees, self.edges, _is_numeric(self.preparation)
 
         @F.arrow_udf("double")
-        def margin(numeric_values: pa.Array, slots: pa.Array) -> pa.Array:
-            leaves = kernel.find_leaves(masks, kernel.binned(numeric_values, slots, edges))
-            return pa.array(kernel.with_trees(np.zeros(len(slots)), trees, leaves))
+        def margin(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+            masks = kernel.leaf_masks(trees, is_numeric)
+            for numeric_values, slots in batches:
+                leaves = kernel.find_leaves(masks, kernel.binned(numeric_values, slots, edges))
+                yield pa.array(kernel.with_trees(np.zeros(len(slots)), trees, leaves))
 
         return encoded.withColumn("probability", sigmoid(margin("numeric_values", "slots")))
 
@@ -86,6 +90,7 @@ class Boosting(Learner):
     max_leaves: int = 48
     l2: float = 0.1
     min_leaf_rows: int = 20
+    max_bins: int = 255
     # The share of rows set aside to decide when to stop; 0 switches early stopping off.
     stop_share: float = 0.12
     patience: int = 20
@@ -108,6 +113,8 @@ class Boosting(Learner):
     def __post_init__(self) -> None:
         if not 2 <= self.max_leaves <= kernel.MAX_LEAVES:
             raise ValueError(f"max_leaves must be from 2 to {kernel.MAX_LEAVES}")
+        if not 2 <= self.max_bins < kernel.BINS:
+            raise ValueError(f"max_bins must be from 2 to {kernel.BINS - 1}")
         if min(self.max_trees, self.max_depth, self.min_leaf_rows, self.patience) < 1:
             raise ValueError("max_trees, max_depth, min_leaf_rows and patience must be positive")
 
@@ -117,20 +124,41 @@ class Boosting(Learner):
 
     @classmethod
     def fit_together(cls, trials: Sequence[Trial]) -> list[BoostedModel]:
+        """Trials on the same rows share one copy of the bins."""
         spark = trials[0].data.rows.sparkSession
         ship_code(spark)
-        enable_checkpoints(spark)
-        sources = [(data, learner.stop_share, learner.seed) for learner, data in trials]
+        sources = [(data, own.stop_share, own.seed, own.max_bins) for own, data in trials]
         distinct = list(dict.fromkeys(sources))
         prepared = in_parallel(spark, [partial(_binned, *source) for source in distinct])
-        edges, rows = zip(*(prepared[distinct.index(source)] for source in sources), strict=True)
-
-        for_memory = math.ceil(sum(trial.data.size for trial in trials) / MAX_ROWS_PER_TASK)
-        tasks = max(spark.sparkContext.defaultParallelism, for_memory)
-        fits = [_Fit(*trial) for trial in trials]
-        with closing(Passes(rows, tasks)) as passes:
-            _run(fits, passes)
-        return list(map(_Fit.model, fits, edges))
+        edges, blocks = zip(*(prepared[distinct.index(source)] for source in sources), strict=True)
+        with ExitStack() as caches:
+            for _, cached in prepared:
+                caches.callback(cached.unpersist)
+            if all(own.getNumPartitions() == 1 for own in blocks):
+                fitted = _fit_in_tasks(trials, blocks)
+            else:
+                fits = [partial(_fit_in_passes, *pair) for pair in zip(trials, blocks, strict=True)]
+                fitted = in_parallel(spark, fits, _MODELS_AT_ONCE)
+        return [
+            BoostedModel(trial.data.preparation, own_edges, *own)
+            for trial, own_edges, own in zip(trials, edges, fitted, strict=True)
+        ]
+
+    def boost(self, rows: OneBlock | ManyBlocks, is_numeric: np.ndarray) -> Fitted:
+        """Add a tree per round until the patience or the rounds are used up."""
+        limits = (self.max_depth, self.max_leaves, self.min_leaf_rows)
+        grower = kernel.Grower(is_numeric, self.learning_rate, *limits, self.l2)
+        trees, losses, lowest, n_kept, n_without_gain = [], [], math.inf, 0, 0
+        while len(trees) < self.max_trees and n_without_gain < self.patience:
+            trees.append(grower.grow(rows.histograms))
+            sums = rows.add(trees[-1]).tolist()
+            losses.append([loss / weight if weight else None for loss, weight in sums])
+            stop_loss = losses[-1][1]
+            improves = stop_loss is None or stop_loss < lowest - MIN_IMPROVEMENT
+            n_without_gain = 0 if improves else n_without_gain + 1
+            if stop_loss is None or stop_loss < lowest:
+                lowest, n_kept = stop_loss, len(trees)
+        return np.concatenate(trees[:n_kept]), losses
 
 
 def _is_numeric(preparation: Preparation) -> np.ndarray:
@@ -138,86 +166,48 @@ def _is_numeric(preparation: Preparation) -> np.ndarray:
 
 
 def _binned(
-    data: TrainingSet, stop_share: float, seed: int
-) -> tuple[list[list[float]], BinnedRows]:
+    data: TrainingSet, stop_share: float, seed: int, max_bins: int
+) -> tuple[list[list[float]], RDD]:
+    """The bin edges, which the rows set aside have no part in, and the blocks of all rows."""
     (set_aside,) = stratified_draws(data.rows, [stop_share], f"stop-{seed}")
-    edges, rows = _bin_edges(data), data.spread_over(data.task_count(_MIN_ROWS_PER_TASK))
-    return edges, BinnedRows.of(rows.withColumn("set_aside", set_aside), edges)
+    edges = _bin_edges(data.rows.where(~set_aside), len(data.preparation.scales), max_bins)
+    rows = data.spread_over(math.ceil(data.size / MAX_ROWS_PER_TASK))
+    return edges, binned_blocks(rows.withColumn("set_aside", set_aside), edges, data.class_weights)
 
 
-def _bin_edges(data: TrainingSet) -> list[list[float]]:
-    """For each numeric input, the values at which another 64th of the rows is complete."""
-    values = data.rows.select(F.posexplode("numeric_values").alias("input", "value"))
+def _bin_edges(rows: DataFrame, n_inputs: int, max_bins: int) -> list[list[float]]:
+    """For each numeric input, the values at which another bin's share of the rows is complete."""
+    values = rows.select(F.posexplode("numeric_values").alias("input", "value"))
     start, end, total = F.col("below"), F.col("below") + F.col("n"), F.col("total")
-    first_bin, next_bin = (F.floor(place * kernel.BINS / total) for place in (start, end))
+    first_bin, next_bin = (F.floor(place * max_bins / total) for place in (start, end))
     last_in_bin = ranked_values(values, ["input"]).where((first_bin < next_bin) & (end < total))
-    edges = [[] for _ in data.preparation.scales]
+    edges = [[] for _ in range(n_inputs)]
     for number, value in sorted(last_in_bin.select("input", "value").collect()):
         edges[number].append(value)
     return edges
 
 
-class _Fit:
-    """The progress of one model."""
-
-    def __init__(self, settings: Boosting, data: TrainingSet):
-        self.settings, self.data = settings, data
-        self.finished = np.zeros(0, kernel.TREE)
-        self.growing = kernel.seedling(settings.max_depth)
-        # This many finished trees are part of the cached margins already.
-        self.n_absorbed = 0
-        self.losses: list[list[float | None]] = []
-        self.n_without_gain = 0
-
-    @property
-    def is_done(self) -> bool:
-        settings = self.settings
-        return len(self.losses) == settings.max_trees or self.n_without_gain == settings.patience
-
-    def step(self) -> kernel.Step:
-        return kernel.Step(
-            finished=self.finished[self.n_absorbed :],
-            growing=self.growing,
-            is_numeric=_is_numeric(self.data.preparation),
-            class_weights=self.data.class_weights,
-            learning_rate=self.settings.learning_rate,
-            max_leaves=self.settings.max_leaves,
-            min_leaf_rows=self.settings.min_leaf_rows,
-            l2=self.settings.l2,
-        )
+def _fit_in_tasks(trials: Sequence[Trial], blocks: Sequence[RDD]) -> list[Fitted]:
+    """A block has at most ``MAX_ROWS_PER_TASK`` rows of a byte per feature, so it may be sent."""
+    context = blocks[0].context
+    shared = {own: context.broadcast(own.values().first()) for own in set(blocks)}
+    work = [
+        (learner, shared[own], _is_numeric(data.preparation))
+        for (learner, data), own in zip(trials, blocks, strict=True)
+    ]
 
-    def advance(self, loss_sums: np.ndarray, growing: np.ndarray) -> None:
-        """Take in a pass: note the losses, finish the oldest tree if it is full, start another."""
-        if len(self.losses) < len(self.finished):
-            means = [loss / weight if weight else None for loss, weight in loss_sums.tolist()]
-            self._record(*means)
-        if len(growing) and not growing[0]["levels_left"]:
-            self.finished, growing = np.append(self.finished, growing[:1]), growing[1:]
-        if len(self.finished) + len(growing) < self.settings.max_trees:
-            growing = np.append(growing, kernel.seedling(self.settings.max_depth))
-        self.growing = growing
-
-    def _record(self, fit_loss: float, stop_loss: float | None) -> None:
-        improves = stop_loss is None or all(
-            stop_loss < earlier - MIN_IMPROVEMENT for _, earlier in self.losses
-        )
-        self.n_without_gain = 0 if improves else self.n_without_gain + 1
-        self.losses.append([fit_loss, stop_loss])
-
-    def model(self, edges: list[list[float]]) -> BoostedModel:
-        stop_losses = [stop_loss for _, stop_loss in self.losses]
-        n_kept = len(stop_losses) if None in stop_losses else np.argmin(stop_losses) + 1
-        return BoostedModel(self.data.preparation, edges, self.finished[:n_kept], self.losses)
-
-
-def _run(fits: list[_Fit], passes: Passes) -> None:
-    """Make passes until every model is done."""
-    n_passes = 0
-    while steps := {number: fit.step() for number, fit in enumerate(fits) if not fit.is_done}:
-        for number, loss_sums, growing in passes.grow(steps):
-            fits[number].advance(loss_sums, growing)
-        n_passes += 1
-        if n_passes % _PASSES_PER_CHECKPOINT == 0:
-            passes.absorb(steps)
-            for number, step in steps.items():
-                fits[number].n_absorbed += len(step.finished)
+    def fit(number: int) -> Fitted:
+        learner, block, is_numeric = work[number]
+        return learner.boost(OneBlock(block.value, is_numeric), is_numeric)
+
+    try:
+        return context.parallelize(range(len(work)), len(work)).map(fit).collect()
+    finally:
+        for block in shared.values():
+            block.destroy()
+
+
+def _fit_in_passes(trial: Trial, blocks: RDD) -> Fitted:
+    is_numeric = _is_numeric(trial.data.preparation)
+    with closing(ManyBlocks(blocks, is_numeric)) as rows:
+        return trial.learner.boost(rows, is_numeric)

@@ -1,18 +1,17 @@
-"""The Spark side of boosting: cached blocks of binned rows, and passes over them.
+"""The rows of a boosting fit: binned once, shared by all its models, and summed up pass by pass.
 
-In a pass, tasks sum the gradients of their blocks into histograms, a shuffle adds those up per
-model, and the task that holds the totals grows that model's trees. Only trees and losses come
-back. The blocks are an RDD because they are NumPy arrays that hundreds of passes reuse as they are.
+A model's margins follow from the bins and its trees alone. So nothing is checkpointed: margins
+are cached, and every so often derived from the bins anew, which keeps their lineage short. The
+blocks are an RDD because they are NumPy arrays that thousands of passes reuse as they are.
 """
 
 from __future__ import annotations
 
 import math
+import operator
 import pickle
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import accumulate, batched
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,117 +20,111 @@ from pyspark.sql import DataFrame
 
 from delaylab.models import histogram_trees as kernel
 
-_BATCHES_PER_BLOCK = 4
-_HISTOGRAMS_PER_MERGE = 64
-
-# The number of a model, and the number of a shard of its rows.
-Key = tuple[int, int]
-Steps = dict[int, kernel.Step]
-
-
-class BinnedRows(NamedTuple):
-    """A training set as blocks, each paired with the number of its shard."""
-
-    blocks: RDD[tuple[int, kernel.Block]]
-    shards: int
-
-    @classmethod
-    def of(cls, rows: DataFrame, edges: list[list[float]]) -> BinnedRows:
-        """Each partition of ``rows`` becomes a shard. ``set_aside`` marks rows not to fit on."""
-        packed = rows.mapInArrow(partial(_pack, edges), "block BINARY").rdd
-        return cls(packed.mapPartitionsWithIndex(_unpack), packed.getNumPartitions())
-
-
-class Passes:
-    """The blocks of several models, each with its own margins, dealt evenly to ``tasks``."""
-
-    def __init__(self, per_model: Sequence[BinnedRows], tasks: int):
-        users: dict[RDD, list[int]] = {}
-        for model, rows in enumerate(per_model):
-            users.setdefault(rows.blocks, []).append(model)
-        copies = [blocks.flatMap(partial(_copy_for, models)) for blocks, models in users.items()]
-        *starts, n_shards = accumulate((rows.shards for rows in per_model), initial=0)
-        everything = copies[0].context.union(copies)
-        dealt = everything.partitionBy(min(tasks, n_shards), lambda key: starts[key[0]] + key[1])
-        self._shards = max(rows.shards for rows in per_model)
-        self._cached = [_durable(dealt)]
-
-    def grow(self, steps: Steps) -> list[tuple[int, np.ndarray, np.ndarray]]:
-        """Make one pass; return each model's number, loss sums and deepened trees."""
-        blocks, shards = self._cached[-1], self._shards
-        sums = blocks.mapPartitions(partial(_sum_blocks, steps))
-        # Merging in levels spares any one task from taking in the histograms of all shards.
-        while shards > 1:
-            shards = math.ceil(shards / _HISTOGRAMS_PER_MERGE)
-            tasks = min(len(steps) * shards, blocks.getNumPartitions())
-            sums = sums.map(partial(_regroup, shards)).reduceByKey(kernel.Sums.plus, tasks)
-        outcomes = sums.map(partial(_grow, steps)).collect()
-        while len(self._cached) > 1:
-            self._cached.pop(0).unpersist()
-        return outcomes
-
-    def absorb(self, steps: Steps) -> None:
-        """Add the steps' finished trees to the cached margins, and drop all other models."""
-        self._cached.append(_durable(self._cached[-1].mapPartitions(partial(_absorb, steps))))
+_SUMS_PER_MERGE = 32
+_TREES_PER_LINEAGE = 25
 
-    def close(self) -> None:
-        while self._cached:
-            self._cached.pop().unpersist()
 
+def binned_blocks(rows: DataFrame, edges: list[list[float]], class_weights: list[float]) -> RDD:
+    """Each partition of ``rows`` as one cached block under its number, in a partition of its own.
 
-def _durable(blocks: RDD) -> RDD:
-    """Cache for speed, and checkpoint so that a lost executor costs a read and not a replay."""
-    blocks.persist(StorageLevel.MEMORY_AND_DISK).checkpoint()
-    return blocks
+    ``set_aside`` marks the rows not to fit on.
+    """
+    packed = rows.mapInArrow(partial(_pack, edges, class_weights), "block BINARY").rdd
+    blocks = packed.mapPartitionsWithIndex(
+        lambda number, found: ((number, pickle.loads(row.block)) for row in found)
+    )
+    dealt = blocks.partitionBy(packed.getNumPartitions()).mapValues(lambda block: block)
+    return dealt.persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def _pack(edges: list[list[float]], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for some in batched(batches, _BATCHES_PER_BLOCK):
-        rows = pa.concat_batches(some).sort_by("set_aside")
-        block = kernel.Block(
-            bins=kernel.binned(rows["numeric_values"], rows["slots"], edges),
-            labels=rows["is_delayed"].to_numpy().astype(np.uint8),
-            margins=np.zeros(len(rows)),
-            n_fit=rows["set_aside"].false_count,
-        )
-        yield pa.record_batch({"block": [pickle.dumps(block)]})
+class OneBlock:
+    """A model's view of rows that are a single block, from within the task that holds it."""
+
+    def __init__(self, block: kernel.Block, is_numeric: np.ndarray):
+        self._block, self._is_numeric = block, is_numeric
+        self._progress = kernel.Progress.at(block, np.zeros(len(block.labels)))
+
+    def histograms(self, admitted: np.ndarray) -> np.ndarray:
+        return kernel.histograms(self._block, self._progress, admitted)
 
+    def add(self, tree: np.ndarray) -> np.ndarray:
+        """Take in a finished tree, and return the loss sums after it."""
+        self._progress = _advanced(tree, self._is_numeric, self._block, self._progress)
+        return self._progress.losses
 
-def _unpack(shard: int, rows: Iterable) -> Iterator[tuple[int, kernel.Block]]:
-    return ((shard, pickle.loads(row.block)) for row in rows)
 
+class ManyBlocks:
+    """The same view of blocks that lie on the executors. Each call is one pass over them."""
 
-def _copy_for(models: list[int], entry: tuple[int, kernel.Block]) -> list[tuple[Key, kernel.Block]]:
-    shard, block = entry
-    return [((model, shard), block) for model in models]
+    def __init__(self, blocks: RDD, is_numeric: np.ndarray):
+        self._blocks, self._is_numeric = blocks, is_numeric
+        self._trees = np.zeros(0, kernel.TREE)
+        self._progress = self._from_bins().persist(StorageLevel.MEMORY_AND_DISK)
 
+    def histograms(self, admitted: np.ndarray) -> np.ndarray:
+        return _total(self._with_progress(partial(kernel.histograms, admitted=admitted)).values())
 
-def _sum_blocks(
-    steps: Steps, blocks: Iterable[tuple[Key, kernel.Block]]
-) -> Iterable[tuple[Key, kernel.Sums]]:
-    totals: dict[Key, kernel.Sums] = {}
-    for key, block in blocks:
-        if step := steps.get(key[0]):
-            sums = kernel.sum_block(block, step)
-            totals[key] = totals[key].plus(sums) if key in totals else sums
-    return totals.items()
+    def add(self, tree: np.ndarray) -> np.ndarray:
+        self._trees, earlier = np.append(self._trees, tree), self._progress
+        if len(self._trees) % _TREES_PER_LINEAGE:
+            self._progress = self._with_progress(partial(_advanced, tree, self._is_numeric))
+        else:
+            self._progress = self._from_bins()
+        self._progress.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            return _total(self._progress.map(lambda entry: entry[1].losses))
+        finally:
+            earlier.unpersist()
+
+    def close(self) -> None:
+        self._progress.unpersist()
+
+    def _from_bins(self) -> RDD:
+        return self._blocks.mapValues(partial(_advanced, self._trees, self._is_numeric))
+
+    def _with_progress(self, compute: Callable) -> RDD:
+        """``compute`` of each block and its progress, which a union of equal partitions pairs."""
+        together = self._blocks.union(self._progress)
+        together.partitioner = self._blocks.partitioner
+        return together.mapPartitions(partial(_of_pair, compute), preservesPartitioning=True)
+
+
+def _pack(
+    edges: list[list[float]], class_weights: list[float], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    bins, labels, set_aside = [], [], []
+    for rows in batches:
+        bins.append(kernel.binned(rows["numeric_values"], rows["slots"], edges))
+        labels.append(rows["is_delayed"].to_numpy().astype(np.uint8))
+        set_aside.append(rows["set_aside"].to_numpy(zero_copy_only=False))
+    if bins:
+        bins, labels, set_aside = map(np.hstack, (bins, labels, set_aside))
+        order, n_fit = np.argsort(set_aside, kind="stable"), int(np.sum(~set_aside))
+        block = kernel.Block(bins.take(order, axis=1), labels[order], class_weights, n_fit)
+        yield pa.record_batch({"block": [pickle.dumps(block)]})
 
 
-def _regroup(shards: int, entry: tuple[Key, kernel.Sums]) -> tuple[Key, kernel.Sums]:
-    (model, shard), sums = entry
-    return (model, shard % shards), sums
+def _advanced(
+    trees: np.ndarray,
+    is_numeric: np.ndarray,
+    block: kernel.Block,
+    earlier: kernel.Progress | None = None,
+) -> kernel.Progress:
+    margins = np.zeros(len(block.labels)) if earlier is None else earlier.margins
+    for first in range(0, len(trees), _TREES_PER_LINEAGE):
+        some = trees[first : first + _TREES_PER_LINEAGE]
+        leaves = kernel.find_leaves(kernel.leaf_masks(some, is_numeric), block.bins)
+        margins = kernel.with_trees(margins, some, leaves)
+    return kernel.Progress.at(block, margins)
 
 
-def _grow(steps: Steps, entry: tuple[Key, kernel.Sums]) -> tuple[int, np.ndarray, np.ndarray]:
-    (model, _), sums = entry
-    return model, sums.losses, kernel.grown(steps[model], sums.histograms)
+def _of_pair(compute: Callable, entries: Iterator[tuple]) -> Iterator[tuple]:
+    for number, block in entries:
+        _, progress = next(entries)
+        yield number, compute(block, progress)
 
 
-def _absorb(
-    steps: Steps, blocks: Iterable[tuple[Key, kernel.Block]]
-) -> Iterator[tuple[Key, kernel.Block]]:
-    for key, block in blocks:
-        if step := steps.get(key[0]):
-            leaves = kernel.find_leaves(step.masks, block.bins)[: len(step.finished)]
-            margins = kernel.with_trees(block.margins, step.finished, leaves)
-            yield key, block._replace(margins=margins)
+def _total(sums: RDD) -> np.ndarray:
+    """Add up one array per block: a few directly, and many in levels on the executors."""
+    levels = math.ceil(math.log(sums.getNumPartitions(), _SUMS_PER_MERGE))
+    return sums.treeReduce(operator.add, levels) if levels > 1 else sums.reduce(operator.add)

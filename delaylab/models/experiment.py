@@ -12,15 +12,15 @@ from delaylab.errors import require_columns
 from delaylab.models.base import Learner, Model, TrainingSet
 from delaylab.models.preparation import (
     CATEGORICAL_FEATURES,
+    NUMERIC_FEATURES,
     SCHEDULE_FEATURES,
     Preparation,
-    available_numeric_features,
     correlated_features,
 )
 from delaylab.models.search import Search, SearchResult
 from delaylab.operators.sampling import SEED, TEST_SHARE, stratified_split, with_folds
 from delaylab.session import in_parallel
-from delaylab.sources.inputs import read_table
+from delaylab.sources.csv_tables import read_processed
 from delaylab.sources.scratch import materialize
 
 _MARKS = ("row_id", "is_delayed", "split", "is_validation")
@@ -40,8 +40,8 @@ class Experiment:
     def load(
         cls, spark: SparkSession, path: str, test_share: float = TEST_SHARE, seed: int = SEED
     ) -> Experiment:
-        """Split and prepare the processed table at ``path``."""
-        return cls.of(read_table(spark, path, "processed table"), test_share, seed)
+        """Split and prepare the processed table, or its CSV export, at ``path``."""
+        return cls.of(read_processed(spark, path), test_share, seed)
 
     @classmethod
     def of(
@@ -50,17 +50,16 @@ class Experiment:
         """Split and prepare ``processed``, which is read several times and should be stored."""
         needed = ["row_id", "is_delayed", *SCHEDULE_FEATURES, *CATEGORICAL_FEATURES]
         require_columns(processed.columns, needed, "The processed table")
-        rows, numeric = in_parallel(
-            processed.sparkSession,
-            [
-                lambda: stratified_split(processed, test_share, seed),
-                lambda: available_numeric_features(processed),
-            ],
-        )
+        return cls.of_split(stratified_split(processed, test_share, seed), seed)
+
+    @classmethod
+    def of_split(cls, rows: DataFrame, seed: int = SEED) -> Experiment:
+        """Prepare rows that have ``split`` and ``is_validation``. Empty features are left out."""
+        numeric = [name for name in NUMERIC_FEATURES if name in rows.columns]
         train = rows.where(F.col("split") == "train")
         # A feature's scale does not depend on the others, so scaling need not wait for pruning.
         redundant, preparation = in_parallel(
-            processed.sparkSession,
+            rows.sparkSession,
             [
                 lambda: correlated_features(train, numeric).where("dropped").collect(),
                 lambda: Preparation.fit(train, [*numeric, *CATEGORICAL_FEATURES]),

@@ -1,25 +1,25 @@
-"""The arithmetic that one task of a boosting pass does on its block of binned rows.
+"""Regression trees on binned rows: summing up histograms, growing a tree, and applying it.
 
-A block has one column of bins per feature: quantile bins for a number, and the one-hot slot for
-a code. A tree is the list of its splits, where split i moves some rows of an earlier leaf into
-the new leaf i: those above a numeric bin, or those whose slot is on.
+Rows have one column of bins per feature: quantile bins for a number, and the one-hot slot for a
+code. A tree is the list of its splits, where split i moves some rows of an earlier leaf into the
+new leaf i: those above a numeric bin, or those whose slot is on.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-BINS = 64
+# The last bin is kept for codes that training never saw.
+BINS = 256
 MAX_LEAVES = 64
 TREE = np.dtype(
     [
         ("n_leaves", np.int64),
-        ("levels_left", np.int64),
         ("parent", np.uint8, MAX_LEAVES),
         ("column", np.uint8, MAX_LEAVES),
         ("cut", np.uint8, MAX_LEAVES),
@@ -38,44 +38,32 @@ class Block(NamedTuple):
 
     bins: np.ndarray
     labels: np.ndarray
-    margins: np.ndarray
-    n_fit: int
-
-
-@dataclass(frozen=True)
-class Step:
-    """One model in one pass. ``finished`` are the trees that the margins do not include yet."""
-
-    finished: np.ndarray
-    growing: np.ndarray
-    is_numeric: np.ndarray
     class_weights: list[float]
-    learning_rate: float
-    max_leaves: int
-    min_leaf_rows: int
-    l2: float
-
-    @cached_property
-    def masks(self) -> np.ndarray:
-        return leaf_masks(np.append(self.finished, self.growing), self.is_numeric)
+    n_fit: int
 
 
-class Sums(NamedTuple):
-    """What a pass learns from some blocks."""
+class Progress(NamedTuple):
+    """Where one model stands on one block. It is all that a model adds to the shared bins."""
 
-    # Loss and weight of the fitted rows, then of the others, after the finished trees.
+    margins: np.ndarray
+    gradients: np.ndarray
+    hessians: np.ndarray
+    # Loss and weight of the fitted rows, then of the others.
     losses: np.ndarray
-    # Gradient, hessian and row count per leaf of the growing trees, column and bin.
-    histograms: np.ndarray
-
-    def plus(self, other: Sums) -> Sums:
-        return Sums(self.losses + other.losses, self.histograms + other.histograms)
 
-
-def seedling(max_depth: int) -> np.ndarray:
-    tree = np.zeros(1, TREE)
-    tree["n_leaves"], tree["levels_left"] = 1, max_depth
-    return tree
+    @classmethod
+    def at(cls, block: Block, margins: np.ndarray) -> Progress:
+        weights = np.take(block.class_weights, block.labels)
+        wrong_way = np.where(block.labels, -margins, margins)
+        losses = weights * (np.log1p(np.exp(-np.abs(margins))) + np.maximum(wrong_way, 0))
+        fit, set_aside = slice(block.n_fit), slice(block.n_fit, None)
+        chances, grains = 1 / (1 + np.exp(-margins[fit])), weights[fit] / _GRAIN
+        return cls(
+            margins,
+            np.rint(grains * (block.labels[fit] - chances)) * _GRAIN,
+            np.rint(grains * chances * (1 - chances)) * _GRAIN,
+            np.array([[losses[part].sum(), weights[part].sum()] for part in (fit, set_aside)]),
+        )
 
 
 def binned(numeric_values: pa.Array, slots: pa.Array, edges: list[list[float]]) -> np.ndarray:
@@ -117,72 +105,126 @@ def with_trees(margins: np.ndarray, trees: np.ndarray, leaves: np.ndarray) -> np
     return margins
 
 
-def sum_block(block: Block, step: Step) -> Sums:
-    """Sum up a block. Each growing tree sees what all trees before it predict so far."""
-    of_finished, of_growing = np.split(find_leaves(step.masks, block.bins), [len(step.finished)])
-    margins = with_trees(block.margins, step.finished, of_finished)
-    weights = np.take(step.class_weights, block.labels)
-    losses = weights * np.logaddexp(0, np.where(block.labels, -margins, margins))
-    fit, set_aside = slice(block.n_fit), slice(block.n_fit, None)
-    loss_sums = np.array([[losses[part].sum(), weights[part].sum()] for part in (fit, set_aside)])
-
-    labels, weights, margins = block.labels[fit], weights[fit] / _GRAIN, margins[fit]
-    histograms = np.empty((3, step.growing["n_leaves"].sum(), len(block.bins), BINS))
-    per_tree = _per_tree(step.growing, histograms)
-    for tree, leaf, of_tree in zip(step.growing, of_growing[:, fit], per_tree, strict=False):
-        chance = 1 / (1 + np.exp(-margins))
-        gradient = np.rint(weights * (labels - chance)) * _GRAIN
-        hessian = np.rint(weights * chance * (1 - chance)) * _GRAIN
-        first_cell = leaf.astype(np.intp) * BINS
-        for column, bins in enumerate(block.bins[:, fit]):
-            cells = first_cell + bins
-            for sums, amounts in zip(of_tree, (gradient, hessian, None), strict=True):
-                sums[:, column] = np.bincount(cells, amounts, len(sums) * BINS).reshape(-1, BINS)
-        margins = margins + tree["value"].take(leaf)
-    return Sums(loss_sums, histograms)
-
-
-def grown(step: Step, histograms: np.ndarray) -> np.ndarray:
-    """The growing trees one level deeper, with a fresh Newton step as the value of every leaf."""
-    trees = step.growing.copy()
-    for tree, of_tree in zip(trees, _per_tree(step.growing, histograms), strict=False):
-        totals = of_tree[:, :, 0].sum(axis=-1)
-        if tree["levels_left"]:
-            totals = _split_leaves(tree, of_tree, totals, step)
-        tree["value"][: tree["n_leaves"]] = step.learning_rate * _newton_step(totals, step.l2)
-    return trees
-
-
-def _per_tree(trees: np.ndarray, histograms: np.ndarray) -> list[np.ndarray]:
-    return np.split(histograms, trees["n_leaves"].cumsum()[:-1], axis=1)
-
-
-def _newton_step(sums: np.ndarray, l2: float) -> np.ndarray:
-    return sums[0] / np.maximum(sums[1] + l2, _MIN_HESSIAN)
-
-
-def _split_leaves(
-    tree: np.void, histograms: np.ndarray, totals: np.ndarray, step: Step
-) -> np.ndarray:
-    """Split the leaves that gain most, as far as the leaf limit allows; return all leaves' sums."""
-    whole = totals[:, :, None, None]
-    moved = np.where(step.is_numeric[:, None], whole - histograms.cumsum(axis=-1), histograms)
-    stayed = whole - moved
-    gains = moved[0] * _newton_step(moved, step.l2) + stayed[0] * _newton_step(stayed, step.l2)
-    gains -= whole[0] * _newton_step(whole, step.l2)
-    gains[np.minimum(moved[2], stayed[2]) < step.min_leaf_rows] = 0
-    gains = gains.reshape(len(gains), -1)
-
-    best = gains.max(axis=1)
-    parents = np.argsort(-best, kind="stable")[: step.max_leaves - len(best)]
-    parents = parents[best[parents] > 0]
-    columns, cuts = np.divmod(gains[parents].argmax(axis=1), BINS)
-    added = slice(len(best), len(best) + len(parents))
-    tree["parent"][added], tree["column"][added], tree["cut"][added] = parents, columns, cuts
-    tree["n_leaves"] = added.stop
-    can_go_on = len(parents) > 0 and added.stop < step.max_leaves
-    tree["levels_left"] = tree["levels_left"] - 1 if can_go_on else 0
-
-    totals = np.concatenate([totals, moved[:, parents, columns, cuts]], axis=1)
-    totals[:, parents] = stayed[:, parents, columns, cuts]
-    return totals
+def histograms(block: Block, progress: Progress, admitted: np.ndarray) -> np.ndarray:
+    """Gradient, hessian and row count per node, column and bin.
+
+    ``admitted`` tells for each of some disjoint nodes which bins of each column lead to it.
+    """
+    nodes, bins = len(admitted), block.bins[:, : block.n_fit]
+    masks = np.bitwise_or.reduce(admitted << np.arange(nodes, dtype=np.uint64)[:, None, None])
+    reached = masks[0].take(bins[0])
+    for of_column, column in zip(masks[1:], bins[1:], strict=True):
+        reached &= of_column.take(column)
+    rows = np.flatnonzero(reached != 0)
+    first_cells = np.bitwise_count(reached[rows] - np.uint64(1)).astype(np.intp) * BINS
+    amounts = (progress.gradients[rows], progress.hessians[rows], None)
+    sums = np.empty((nodes, 3, len(bins), BINS))
+    for column, own in enumerate(bins):
+        cells = first_cells + own.take(rows)
+        for kind, amount in enumerate(amounts):
+            sums[:, kind, column] = np.bincount(cells, amount, nodes * BINS).reshape(nodes, BINS)
+    return sums
+
+
+@dataclass(eq=False)
+class _Node:
+    depth: int
+    admitted: np.ndarray
+    totals: np.ndarray
+    histogram: np.ndarray | None = None
+    gain: float = 0.0
+    column: int = 0
+    cut: int = 0
+    # The rows that stay and those that move, once the node has been chosen for a split.
+    children: tuple[_Node, _Node] | None = None
+
+
+@dataclass(frozen=True)
+class Grower:
+    """Grows a tree leaf by leaf, always making the split that gains most."""
+
+    is_numeric: np.ndarray
+    learning_rate: float
+    max_depth: int
+    max_leaves: int
+    min_leaf_rows: int
+    l2: float
+
+    def grow(self, summed: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+        """One finished tree. ``summed`` gives ``histograms`` over all rows, once per level.
+
+        Each pass replays the choice of splits among the nodes measured so far, and measures the
+        children that this choice reaches. Only the smaller of two siblings is summed up.
+        """
+        everything = np.ones((len(self.is_numeric), BINS), bool)
+        (histogram,) = summed(everything[None])
+        root = _Node(0, everything, histogram[:, 0].sum(axis=-1))
+        self._measure(root, histogram)
+        while True:
+            leaves, splits = self._best_first(root)
+            due = [node for _, node in splits if any(map(self._is_unmeasured, node.children))]
+            if not due:
+                return self._tree(leaves, splits)
+            pairs = [sorted(node.children, key=lambda child: child.totals[2]) for node in due]
+            sums = summed(np.array([smaller.admitted for smaller, _ in pairs]))
+            for node, (smaller, larger), histogram in zip(due, pairs, sums, strict=True):
+                self._measure(smaller, histogram)
+                self._measure(larger, node.histogram - histogram)
+
+    def _best_first(self, root: _Node) -> tuple[list[_Node], list[tuple[int, _Node]]]:
+        leaves, gains, splits = [root], [root.gain], []
+        while len(leaves) < self.max_leaves and max(gains) > 0:
+            parent = gains.index(max(gains))
+            node = leaves[parent]
+            node.children = stayed, moved = node.children or self._children(node)
+            leaves[parent], gains[parent] = stayed, stayed.gain
+            leaves.append(moved)
+            gains.append(moved.gain)
+            splits.append((parent, node))
+        return leaves, splits
+
+    def _children(self, node: _Node) -> tuple[_Node, _Node]:
+        def child(takes: np.ndarray) -> _Node:
+            admitted = node.admitted.copy()
+            admitted[node.column] &= takes
+            return _Node(node.depth + 1, admitted, node.histogram[:, node.column] @ takes)
+
+        bins = np.arange(BINS)
+        moves = bins > node.cut if self.is_numeric[node.column] else bins == node.cut
+        return child(~moves), child(moves)
+
+    def _is_unmeasured(self, node: _Node) -> bool:
+        may_split = node.depth < self.max_depth and node.totals[2] >= 2 * self.min_leaf_rows
+        return may_split and node.histogram is None
+
+    def _measure(self, node: _Node, histogram: np.ndarray) -> None:
+        """Find the node's best split; on ties the first column and the lowest bin."""
+        if not self._is_unmeasured(node):
+            return
+        side = histogram.copy()
+        side[:, self.is_numeric] = histogram[:, self.is_numeric].cumsum(axis=-1)
+        least, most = self.min_leaf_rows, node.totals[2] - self.min_leaf_rows
+        tried = np.flatnonzero((histogram[2] > 0) & (side[2] >= least) & (side[2] <= most))
+        side = side[:2].reshape(2, -1).take(tried, axis=1)
+        gains = self._score(side) + self._score(node.totals[:2, None] - side)
+        node.histogram = histogram
+        if len(tried):
+            node.gain = float(gains.max() - self._score(node.totals))
+            node.column, node.cut = divmod(int(tried[gains.argmax()]), BINS)
+
+    def _newton_step(self, sums: np.ndarray) -> np.ndarray:
+        return sums[0] / np.maximum(sums[1] + self.l2, _MIN_HESSIAN)
+
+    def _score(self, sums: np.ndarray) -> np.ndarray:
+        return sums[0] * self._newton_step(sums)
+
+    def _tree(self, leaves: list[_Node], splits: list[tuple[int, _Node]]) -> np.ndarray:
+        trees = np.zeros(1, TREE)
+        (tree,) = trees
+        tree["n_leaves"] = len(leaves)
+        for leaf, (parent, node) in enumerate(splits, start=1):
+            tree["parent"][leaf], tree["column"][leaf] = parent, node.column
+            tree["cut"][leaf] = node.cut
+        totals = np.array([leaf.totals for leaf in leaves]).T
+        tree["value"][: len(leaves)] = self.learning_rate * self._newton_step(totals)
+        return trees

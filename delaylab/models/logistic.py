@@ -28,7 +28,6 @@ from delaylab.sources.files import Location
 
 log = logging.getLogger(__name__)
 
-_MIN_ROWS_PER_TASK = 25_000
 _PENALTY_INPUT = 1e-3
 _UNSCALED = Scale(fill_value=0.0, center=0.0, spread=1.0)
 
@@ -109,7 +108,7 @@ class Logistic(Learner):
     def fit_together(cls, trials: Sequence[Trial]) -> list[LogisticModel]:
         with ExitStack() as caches:
             vectors = {
-                data: caches.enter_context(data.cached_vectors(data.task_count(_MIN_ROWS_PER_TASK)))
+                data: caches.enter_context(data.cached_vectors(data.rows))
                 for data in {trial.data for trial in trials}
             }
             fits = [partial(learner._fit, data, vectors[data]) for learner, data in trials]
