@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from datetime import datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -53,3 +54,10 @@ def year_month(day: Column) -> Column:
 def week_start(moment: Column) -> Column:
     """The Monday on or before a date or timestamp."""
     return F.trunc(moment.cast("date"), "week")
+
+
+def is_before(column: str, cutoff: datetime | None) -> Column:
+    """Whether a timestamp without zone lies before ``cutoff``. Without one, every row does."""
+    if cutoff is None:
+        return F.lit(True)
+    return F.col(column) < F.lit(cutoff.isoformat()).cast("timestamp_ntz")

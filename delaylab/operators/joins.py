@@ -12,13 +12,17 @@ from delaylab.session import estimated_bytes
 
 # Keys are measured in this many hash buckets, which bounds the histogram that is collected.
 _KEY_BUCKETS = 1 << 14
-_MOST_SALTS = 1 << 10
+_MOST_TASKS = 1 << 10
+# Salts are hashed to tasks, and only even out if there are several for each.
+_SALTS_PER_TASK = 4
+# Sizes are those of compressed files, which take several times as much once they are rows.
+_EXPANSION = 4
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table's size is within the session's broadcast threshold."""
+    """Whether the table's size is within the session's broadcast threshold, with a margin."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(table) <= limit
+    return _EXPANSION * estimated_bytes(table) <= limit
 
 
 def with_lookup(
@@ -49,16 +53,28 @@ def with_lookup(
 
 
 def _salts_of_hot_buckets(rows: DataFrame, bucket: Column) -> dict[int, int]:
-    """Over how many tasks to spread each bucket that holds more than one task's share.
+    """How many salts to give each bucket that holds more than one task's share.
 
     A stream cannot be counted ahead; the size of its batches bounds its tasks instead.
     """
     if rows.isStreaming:
         return {}
     sizes = dict(rows.groupBy(bucket).count().collect())
-    tasks = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MOST_SALTS)
+    tasks = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MOST_TASKS)
     share = max(sum(sizes.values()) / tasks, 1)
-    return {key: math.ceil(size / share) for key, size in sizes.items() if size > share}
+    hot = {key: size for key, size in sizes.items() if size > share}
+    return {key: math.ceil(_SALTS_PER_TASK * size / share) for key, size in hot.items()}
+
+
+def within_range_of(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Limit ``rows`` to the span of each column of ``keys``, by filters that reach the scan."""
+    spans = keys.agg(
+        *(F.array(F.min(name), F.max(name)).cast("array<string>") for name in keys.columns)
+    )
+    for field, span in zip(keys.schema, spans.first(), strict=True):
+        low, high = (F.lit(end).cast(field.dataType) for end in span)
+        rows = rows.where(F.col(field.name).between(low, high))
+    return rows
 
 
 def as_of(

@@ -12,7 +12,7 @@ from delaylab.functions.cells import finite
 from delaylab.functions.times import year_month
 from delaylab.functions.weather import FIELDS, LEGS, leg_weather
 from delaylab.operators.airports import flight_spread, with_coordinates
-from delaylab.operators.joins import fits_broadcast, with_lookup
+from delaylab.operators.joins import fits_broadcast, with_lookup, within_range_of
 from delaylab.operators.nearest import nearest_site
 from delaylab.operators.sampling import SEED, Draw, digest
 from delaylab.sources.scratch import materialize
@@ -35,17 +35,20 @@ class AirportWeather:
     readings: DataFrame
 
     @classmethod
-    def prepare(
-        cls, by_code: DataFrame, stations: DataFrame, station_daily: DataFrame
-    ) -> AirportWeather:
-        """Find the stations of the airports ``by_code``, and their first reading of each day."""
-        nearest = nearest_site(by_code, stations, "code", "station_id").drop("miles")
-        airports = materialize(by_code.select("code", "lat", "lon").join(nearest, "code", "left"))
-        return cls(airports, _first_readings(station_daily, airports))
+    def prepare(cls, airports: DataFrame, station_daily: DataFrame) -> AirportWeather:
+        """Find the first reading of each day for ``airports`` from ``airport_stations``."""
+        return cls(airports, _first_readings(at_stations(station_daily, airports)))
 
-    def refreshed(self, station_daily: DataFrame) -> AirportWeather:
-        """The same stations with the readings as they are now."""
-        return AirportWeather(self.airports, _first_readings(station_daily, self.airports))
+    @classmethod
+    def for_keys(
+        cls, airports: DataFrame, station_daily: DataFrame, keys: DataFrame
+    ) -> AirportWeather:
+        """As ``prepare``, but reading only the stations and days of some stored ``keys``."""
+        stations = airports.select(F.col("code").alias("airport"), "station_id").dropna()
+        days = keys.join(stations, "airport").select("station_id", "fl_date")
+        days = materialize(days.toDF("station_id", "obs_date").distinct())
+        wanted = within_range_of(station_daily, days).join(days, days.columns, "left_semi")
+        return cls(airports, _first_readings(wanted))
 
     def observed(
         self, rows: DataFrame, airport: Column, day: Column, spread_by: Column
@@ -109,11 +112,21 @@ class AirportWeather:
         return self.observed(keys, F.col("airport"), F.col("fl_date"), F.struct(*KEY))
 
 
-def _first_readings(station_daily: DataFrame, airports: DataFrame) -> DataFrame:
+def airport_stations(by_code: DataFrame, stations: DataFrame) -> DataFrame:
+    """Each airport's ``code``, place and nearest ``station_id``, stored."""
+    nearest = nearest_site(by_code, stations, "code", "station_id").drop("miles")
+    return materialize(by_code.select("code", "lat", "lon").join(nearest, "code", "left"))
+
+
+def at_stations(station_daily: DataFrame, airports: DataFrame) -> DataFrame:
+    """Leave out readings of stations that serve no airport, if that takes no shuffle."""
     used = airports.select("station_id")
-    # Leaving out other stations only saves work, so it is not worth a shuffle of its own.
     if fits_broadcast(used):
-        station_daily = station_daily.join(F.broadcast(used), "station_id", "left_semi")
+        return station_daily.join(F.broadcast(used), "station_id", "left_semi")
+    return station_daily
+
+
+def _first_readings(station_daily: DataFrame) -> DataFrame:
     values = [F.min_by(finite(F.col(field)), "reading_id").alias(field) for field in FIELDS]
     return materialize(station_daily.groupBy("station_id", "obs_date").agg(*values))
 

@@ -19,18 +19,27 @@ from delaylab.operators.airports import (
     feed_airports,
     with_coordinates,
 )
-from delaylab.operators.cleaning import clean_flights, cleaning_funnel, rejected_flights
-from delaylab.operators.sampling import SEED, exact_sample
-from delaylab.operators.weather import AirportWeather, KeySample, needed_keys
+from delaylab.operators.cleaning import (
+    RAW_COLUMNS,
+    clean_flights,
+    cleaning_funnel,
+    rejected_flights,
+)
+from delaylab.operators.ordering import with_row_ids
+from delaylab.operators.projection import distinct_names, quoted
+from delaylab.operators.sampling import SEED, exact_sample, is_sampled
+from delaylab.operators.weather import AirportWeather, KeySample, airport_stations, needed_keys
 from delaylab.session import in_parallel
 from delaylab.sources.csv_tables import read_airports
-from delaylab.sources.flight_csv import read_flight_folder
+from delaylab.sources.flight_csv import read_flight_folder, with_feed_names
 from delaylab.sources.inputs import AIRPORTS, STATION_DAILY, STATIONS, read_table
 from delaylab.sources.outputs import Table
 from delaylab.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
+_OTHERS = "_other_columns"
+
 
 @dataclass(frozen=True)
 class Geography:
@@ -48,15 +57,17 @@ class Geography:
     def by_feed_code(self, spark: SparkSession) -> DataFrame:
         return feed_airports(read_airports(spark, self.airports), self.country)
 
-    def weather(self, spark: SparkSession, by_code: DataFrame | None = None) -> AirportWeather:
-        """The weather lookups for the airports ``by_code``, by default as the feed names them."""
+    def airport_stations(self, spark: SparkSession, by_code: DataFrame | None = None) -> DataFrame:
+        """The station of each airport ``by_code``, by default as the feed names them."""
         if not (self.stations and self.readings):
             raise MissingInputError("Weather needs the locations of stations and their readings")
-        return AirportWeather.prepare(
-            self.by_feed_code(spark) if by_code is None else by_code,
-            STATIONS.read(spark, self.stations),
-            STATION_DAILY.read(spark, self.readings),
-        )
+        by_code = self.by_feed_code(spark) if by_code is None else by_code
+        return airport_stations(by_code, STATIONS.read(spark, self.stations))
+
+    def weather(self, spark: SparkSession, by_code: DataFrame | None = None) -> AirportWeather:
+        """The weather lookups for the airports of ``airport_stations``."""
+        airports = self.airport_stations(spark, by_code)
+        return AirportWeather.prepare(airports, STATION_DAILY.read(spark, self.readings))
 
 
 @dataclass(frozen=True)
@@ -67,6 +78,8 @@ class BuildOptions:
     max_rows: int | None = None
     max_weather_keys: int | None = None
     seed: int = SEED
+    # Whether a table's columns beyond the required ones are passed through unchanged.
+    keep_other_columns: bool = False
 
 
 @dataclass(frozen=True)
@@ -97,10 +110,8 @@ def publish_airport_lookup(
 
 
 def ingest_files(spark: SparkSession, landing_dir: str, raw_path: str) -> DataFrame:
-    """Replace the raw table by the lines of a folder of CSV files, each with a new ``row_id``."""
-    rows = read_flight_folder(spark, landing_dir)
-    numbered = rows.select(F.monotonically_increasing_id().alias("row_id"), "*")
-    return Table(spark, raw_path).replace(numbered)
+    """Replace the raw table by the lines of a folder of CSV files, each with a ``row_id``."""
+    return Table(spark, raw_path).replace(read_flight_folder(spark, landing_dir))
 
 
 def account_for_rows(raw: DataFrame, quarantine_path: str) -> DataFrame:
@@ -117,8 +128,20 @@ def build_from_table(
     options: BuildOptions = BuildOptions(),
 ) -> Build:
     """Write ``processed`` and one ``weather_LEG`` cache per leg below ``out_dir``."""
-    flights = clean_flights(read_table(spark, flights_path, "flight table"))
-    return _build(flights, geography, out_dir, options)
+    raw = read_table(spark, flights_path, "flight table")
+    return build_from_rows(raw, geography, out_dir, options)
+
+
+def build_from_rows(
+    raw: DataFrame, geography: Geography, out_dir: str, options: BuildOptions = BuildOptions()
+) -> Build:
+    """As ``build_from_table``. Columns may go by any of the names that the feeds use."""
+    raw = with_row_ids(with_feed_names(raw))
+    others = [name for name in raw.columns if name not in ("row_id", *RAW_COLUMNS)]
+    keep = ["row_id"]
+    if options.keep_other_columns and others:
+        raw, keep = raw.withColumn(_OTHERS, F.struct(*map(quoted, others))), [*keep, _OTHERS]
+    return _build(clean_flights(raw, keep), geography, out_dir, options)
 
 
 def build_from_files(
@@ -147,21 +170,63 @@ def write_weather_caches(
     return reduce(DataFrame.union, in_parallel(spark, writes))
 
 
+def build_marked_sample(
+    spark: SparkSession, flights_path: str, geography: Geography, out_dir: str, options: BuildOptions
+) -> DataFrame:
+    """Write the build that the caps of ``options`` allow, and return the build without caps.
+
+    ``in_sample`` marks the written rows, and ``LEG_key_drawn`` those that were given weather.
+    """
+    raw = with_row_ids(with_feed_names(read_table(spark, flights_path, "flight table")))
+    weather, legs = geography.weather(spark), options.weather_legs
+    flights = materialize(clean_flights(raw))
+    in_sample = is_sampled(flights, options.max_rows, options.seed)
+    keys = _key_sample(flights.where(in_sample), options)
+    _write_with_weather(flights.where(in_sample), weather, out_dir, legs, keys)
+    marks = {"in_sample": in_sample}
+    for leg in legs:
+        is_drawn = keys.has(leg, F.col(leg), F.col("fl_date")) if keys else True
+        marks[f"{leg}_key_drawn"] = in_sample & is_drawn
+    return weather.enrich(flights, legs).withColumns(marks)
+
+
 def _build(flights: DataFrame, geography: Geography, out_dir: str, options: BuildOptions) -> Build:
-    spark, path, legs = flights.sparkSession, processed_path(out_dir), options.weather_legs
-    table = Table(spark, path)
+    spark, legs = flights.sparkSession, options.weather_legs
     if options.max_rows is not None:
         flights = materialize(exact_sample(flights, options.max_rows, options.seed))
-    if legs:
-        weather, sample = geography.weather(spark), None
-        if options.max_weather_keys is not None:
-            sample = KeySample(flights, options.max_weather_keys, options.seed, legs)
-        processed = table.replace(weather.enrich(flights, legs, sample))
-        # The keys come from the stored columns, so the raw text is parsed only once.
-        keys = sample.keys if sample else needed_keys(processed, legs)
-        write_weather_caches(keys, weather, out_dir, legs)
-    else:
-        processed = table.replace(with_coordinates(flights, geography.by_feed_code(spark)))
-    built = Build(path, processed, processed.count(), len(processed.columns))
-    log.info("Wrote %s: %d rows, %d columns", path, built.n_rows, built.n_columns)
+    if not legs:
+        return _write(with_coordinates(flights, geography.by_feed_code(spark)), out_dir)
+    weather = geography.weather(spark)
+    return _write_with_weather(flights, weather, out_dir, legs, _key_sample(flights, options))
+
+
+def _key_sample(flights: DataFrame, options: BuildOptions) -> KeySample | None:
+    if options.max_weather_keys is None:
+        return None
+    return KeySample(flights, options.max_weather_keys, options.seed, options.weather_legs)
+
+
+def _write_with_weather(
+    flights: DataFrame,
+    weather: AirportWeather,
+    out_dir: str,
+    legs: Sequence[str],
+    sample: KeySample | None,
+) -> Build:
+    built = _write(weather.enrich(flights, legs, sample), out_dir)
+    # The keys come from the stored columns, so the raw text is parsed only once.
+    keys = sample.keys if sample else needed_keys(built.rows, legs)
+    write_weather_caches(keys, weather, out_dir, legs)
+    return built
+
+
+def _write(processed: DataFrame, out_dir: str) -> Build:
+    if _OTHERS in processed.columns:
+        own = processed.drop(_OTHERS).columns
+        spread = processed.select(*own, f"{_OTHERS}.*")
+        processed = spread.toDF(*distinct_names(spread.columns))
+    table = flight_table(processed.sparkSession, processed_path(out_dir))
+    rows = table.replace(processed)
+    built = Build(processed_path(out_dir), rows, rows.count(), len(rows.columns))
+    log.info("Wrote %d rows and %d columns to %s", built.n_rows, built.n_columns, table.location())
     return built

@@ -5,57 +5,94 @@ A run reads and writes only the months that its rows belong to, and takes effect
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import logging
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from delaylab.functions.cells import MISSING_CODE, as_code, finite
+from delaylab.functions.cells import finite
 from delaylab.functions.times import year_month
 from delaylab.functions.weather import FIELDS
-from delaylab.operators.cleaning import KEPT, clean_flights, outcome, parse_flights
-from delaylab.operators.joins import with_lookup
+from delaylab.operators.cleaning import KEPT, clean_flights, outcome
+from delaylab.operators.joins import with_lookup, within_range_of
 from delaylab.operators.projection import on_all_cores
+from delaylab.operators.versions import FLIGHT_KEY, flight_versions, latest_versions
 from delaylab.operators.weather import KEY, AirportWeather, needed_keys
 from delaylab.plans.build import flight_table
-from delaylab.session import in_parallel
-from delaylab.sources.outputs import Table
+from delaylab.session import local_table
+from delaylab.sources.outputs import TARGET_FILE_BYTES, Table
 from delaylab.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 DELIVERY = ("source_file", "landed_at")
-FLIGHT_KEY = ("fl_date", "op_carrier", "flight_number", "origin")
 
 
 def delivery_log(table: Table) -> Table:
-    """The deliveries of a table. An entry counts once the table has reached its ``version``."""
+    """The deliveries of a table. An entry counts once the table notes its ``load`` or a later."""
     return Table(table.spark, f"{table.root}/_deliveries")
 
 
-def _unseen_rows(raw: DataFrame, table: Table) -> DataFrame | None:
+def last_load(table: Table) -> int:
+    return table.notes.get("load", 0)
+
+
+def unseen_rows(raw: DataFrame, table: Table) -> DataFrame | None:
     """The rows of deliveries that are new to ``table``; None if it is up to date.
 
-    The deliveries are logged for the table's next version, which the caller then publishes. If
-    that never happens, the entries stay void and the next run replaces them.
+    The deliveries are logged for the table's next load, which the caller then publishes. If that
+    never happens, the entries stay void and the next run replaces them. Of older deliveries only
+    the two naming columns are read.
     """
-    log, current = delivery_log(table), table.version
-    entries = raw.select(*DELIVERY, F.lit(current + 1).alias("version"))
-    if log.exists():
-        entries = entries.union(log.read().where(F.col("version") <= current))
-    logged = log.replace(entries.groupBy(*DELIVERY).agg(F.min("version").alias("version")))
-    new = logged.where(F.col("version") > current)
-    if current and new.isEmpty():
+    deliveries, loaded = delivery_log(table), last_load(table)
+    entries = raw.select(*DELIVERY, F.lit(loaded + 1).alias("load"))
+    if deliveries.exists():
+        entries = entries.union(deliveries.read().where(F.col("load") <= loaded))
+    logged = deliveries.replace(entries.groupBy(*DELIVERY).agg(F.min("load").alias("load")))
+    new = logged.where(F.col("load") > loaded)
+    if loaded and new.isEmpty():
         return None
+    recent = on_all_cores(within_range_of(raw, new.select(*DELIVERY)))
     key = {name: F.col(name) for name in DELIVERY}
-    marked = with_lookup(on_all_cores(raw), new, key, "delivery", F.col("row_id"))
+    marked = with_lookup(recent, new, key, "delivery", F.col("row_id"))
     return marked.where(F.col("delivery").isNotNull()).drop("delivery")
 
 
 def load_deliveries(raw: DataFrame, path: str) -> DataFrame:
     """Append the clean rows of the deliveries in ``raw`` that the table at ``path`` lacks."""
     table = flight_table(raw.sparkSession, path)
-    if (rows := _unseen_rows(raw, table)) is not None:
-        table.append(clean_flights(rows, keep=["row_id", *DELIVERY]))
+    if (rows := unseen_rows(raw, table)) is not None:
+        table.append(clean_flights(rows, keep=["row_id", *DELIVERY]), load=last_load(table) + 1)
     return table.read()
 
 
+def append_processed(raw: DataFrame, weather: AirportWeather, path: str) -> None:
+    """As ``load_deliveries``, for a table of processed flights."""
+    table = flight_table(raw.sparkSession, path)
+    if (rows := unseen_rows(raw, table)) is not None:
+        table.append(weather.enrich(clean_flights(rows)), load=last_load(table) + 1)
+
+
+def compact_flights(
+    spark: SparkSession, path: str, target_bytes: int = TARGET_FILE_BYTES
+) -> DataFrame:
+    """Compact a table of flights; return each month's rows, as a plain reader sees them, and files."""
+    table = flight_table(spark, path)
+    before = table.file_counts()
+    table.compact(target_bytes)
+    log.info("Compacted %s; its current rows are at %s", path, table.location())
+    files = local_table(
+        spark,
+        [(label, before[label], after) for label, after in table.file_counts().items()],
+        "label STRING, n_files_before BIGINT, n_files_after BIGINT",
+    )
+    flights, day = spark.read.parquet(table.location()) if before else table.read(), F.col("fl_date")
+    months = flights.groupBy(year_month(day).alias("label"), F.year(day).alias("year"), "month").agg(
+        F.count("*").alias("n_flights"), F.sum("is_delayed").alias("n_delayed")
+    )
+    return months.join(files, "label").drop("label")
+
+
 def months_loaded(flights: DataFrame) -> DataFrame:
     """What a table of loaded deliveries holds for each month of flights."""
     return flights.groupBy(F.year("fl_date").alias("year"), "month").agg(
@@ -67,43 +104,30 @@ def months_loaded(flights: DataFrame) -> DataFrame:
 
 
 def merge_corrections(raw: DataFrame, out_dir: str) -> DataFrame:
+    """``merge_versions``; returns each flight's winning row with its delay, label and count."""
+    label = F.when(outcome() == KEPT, F.col("is_delayed")).alias("is_delayed")
+    current = merge_versions(raw, out_dir).read()
+    return current.select(*FLIGHT_KEY, "row_id", "arr_delay", label, "n_versions")
+
+
+def merge_versions(raw: DataFrame, out_dir: str) -> Table:
     """Merge new deliveries into ``current``, which holds the last-landed version of each flight.
 
-    Rows that do not name a flight in full go to ``quarantine`` unchanged.
+    Rows that do not name a flight in full go to ``quarantine`` unchanged. The new rows are parsed
+    once. The quarantine is written first, so it never lacks a delivery that ``current`` has.
     """
     spark = raw.sparkSession
     current = flight_table(spark, f"{out_dir}/current")
     quarantine = Table(spark, f"{out_dir}/quarantine")
-
-    def set_aside() -> None:
-        if (rows := _unseen_rows(raw, quarantine)) is not None:
-            quarantine.append(_keyed(rows).where(~F.col("has_key")).select("raw.*"))
-
-    def merge() -> None:
-        if (rows := _unseen_rows(raw, current)) is not None:
-            label = F.when(outcome() == KEPT, F.col("is_delayed")).alias("is_delayed")
-            columns = ("landed_at", "row_id", "arr_delay", label, F.lit(1).alias("n_versions"))
-            versions = _keyed(rows).where("has_key").select(*FLIGHT_KEY, *columns)
-            current.merge(versions, _latest_versions)
-
-    in_parallel(spark, [set_aside, merge])
-    return current.read()
-
-
-def _keyed(raw: DataFrame) -> DataFrame:
-    has_key = F.col("fl_date").isNotNull()
-    for code in FLIGHT_KEY[1:]:
-        has_key &= ~F.col(code).isin(MISSING_CODE, "")
-    keep = ["raw", "row_id", "landed_at", "flight_number"]
-    parsed = parse_flights(raw.withColumn("raw", F.struct("*")), keep)
-    coded = parsed.withColumn("flight_number", as_code(F.col("flight_number")))
-    return coded.withColumn("has_key", has_key)
-
-
-def _latest_versions(versions: DataFrame) -> DataFrame:
-    latest = F.max(F.struct("landed_at", "row_id", "arr_delay", "is_delayed")).alias("latest")
-    merged = versions.groupBy(*FLIGHT_KEY).agg(latest, F.sum("n_versions").alias("n_versions"))
-    return merged.select(*FLIGHT_KEY, "latest.*", "n_versions")
+    if (rows := unseen_rows(raw, current)) is not None:
+        parsed = flight_versions(rows.withColumn("raw", F.struct("*")), "raw")
+        parsed = materialize(parsed.withColumn("raw", F.when(~F.col("has_key"), F.col("raw"))))
+        keyless = unseen_rows(parsed.where(~F.col("has_key")).select("raw.*"), quarantine)
+        if keyless is not None:
+            quarantine.append(keyless, load=last_load(quarantine) + 1)
+        changes = parsed.where("has_key").drop("raw", "has_key")
+        current.merge(changes, latest_versions, load=last_load(current) + 1)
+    return current
 
 
 def merge_readings(readings: DataFrame, path: str) -> DataFrame:
@@ -124,15 +148,18 @@ def _latest_readings(readings: DataFrame) -> DataFrame:
     return merged.select("station_id", "obs_date", *winner, "is_revised")
 
 
-def top_up_weather_cache(flights: DataFrame, weather: AirportWeather, path: str) -> DataFrame:
+def top_up_weather_cache(
+    flights: DataFrame, airports: DataFrame, station_daily: DataFrame, path: str
+) -> DataFrame:
     """Add the airport days of ``flights`` that the cache lacks and that have a reading by now.
 
-    Cached rows never change. ``filled_in_run`` numbers the run that added a row.
+    ``airports`` come from ``airport_stations``. The lacking keys are found first, and only their
+    readings are looked at. Cached rows never change. ``filled_in_run`` numbers the adding run.
     """
     cache = flight_table(flights.sparkSession, path)
-    keys = needed_keys(flights)
+    keys, run = materialize(needed_keys(flights)), cache.notes.get("run", 0) + 1
     if cache.exists():
-        keys = materialize(keys)
-        keys = keys.join(cache.read(cache.labels_of(keys)), list(KEY), "left_anti")
-    cache.append(weather.cache_rows(keys).withColumn("filled_in_run", F.lit(cache.version + 1)))
+        keys = materialize(keys.join(cache.read(cache.labels_of(keys)), list(KEY), "left_anti"))
+    found = AirportWeather.for_keys(airports, station_daily, keys).cache_rows(keys)
+    cache.append(found.withColumn("filled_in_run", F.lit(run)), run=run)
     return cache.read()

@@ -7,10 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from delaylab.operators import cleaning
 from delaylab.plans import build
 from delaylab.queries import tables
+from delaylab.queries.features import FLIGHT_SAMPLE
+from delaylab.queries.places import WEATHER_KEY_SAMPLE
 from delaylab.sources import flight_csv
 from delaylab.sources.csv_tables import export_csv, read_export
 from delaylab.sources.inputs import FLIGHT_FILES, FLIGHTS, read_table
 
+WORKING_SAMPLE = build.BuildOptions(max_rows=FLIGHT_SAMPLE, max_weather_keys=WEATHER_KEY_SAMPLE)
 HANDED_OVER = (
     "row_id",
     "dep_hour",
@@ -27,13 +30,14 @@ HANDED_OVER = (
 
 def normalize_file_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """How every header cell of every landed flight file maps to a column name."""
-    return flight_csv.header_mapping(flight_csv.lines_of_table(FLIGHT_FILES.load(spark, data_dir)))
+    files = FLIGHT_FILES.load(spark, data_dir)
+    return flight_csv.header_mapping(flight_csv.headers_of_table(files))
 
 
 def check_required_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which landed files are skipped, empty, complete or short of required columns."""
     files = FLIGHT_FILES.load(spark, data_dir)
-    return flight_csv.audit(files, flight_csv.lines_of_table(files))
+    return flight_csv.audit(flight_csv.headers_of_table(files))
 
 
 def parse_flight_fields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,6 +68,18 @@ def build_processed_flights(
     return tables.built(spark, data_dir, tables.output_dir(spark, out_dir)).rows
 
 
+def build_sampled_flights(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    options: build.BuildOptions = WORKING_SAMPLE,
+) -> DataFrame:
+    """Write a small, seeded build for experiments; return all flights with marks for that draw."""
+    flights, geography = FLIGHTS.path_in(data_dir), build.Geography.in_folder(data_dir)
+    out_dir = tables.output_dir(spark, out_dir)
+    return build.build_marked_sample(spark, flights, geography, out_dir, options)
+
+
 def export_processed_csv(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

@@ -1,43 +1,35 @@
 """Tables that are kept current run by run or by a stream, brought up to date from a data folder.
 
-The batch jobs catch up in two runs: first on what had landed before ``cutoff``, then on the rest.
+The batch jobs catch up in several runs: first on what had landed before a cutoff, then on the rest.
 The streams work off what has landed and stop. Given the same ``out_dir`` again, all of them pick
 up where they left off.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from delaylab.functions.times import is_before
 from delaylab.operators.cleaning import clean_flights
-from delaylab.operators.weather import AirportWeather
 from delaylab.plans import incremental
 from delaylab.plans.build import Geography, processed_path
+from delaylab.plans.refresh import refresh_processed
 from delaylab.plans.score import RequestSources
 from delaylab.queries import tables
-from delaylab.sources.inputs import (
-    FLIGHTS,
-    FORECASTS,
-    MODEL_TERMS,
-    PREDICTIONS,
-    STATION_DAILY,
-    STATIONS,
-)
-from delaylab.sources.outputs import Table
+from delaylab.sources.inputs import FLIGHTS, FORECASTS, MODEL_TERMS, PREDICTIONS, STATION_DAILY
+from delaylab.sources.outputs import TARGET_FILE_BYTES, Table
 from delaylab.streaming.flights import process_flights, track_daily_rates
 from delaylab.streaming.forecasts import track_latest_forecasts
 from delaylab.streaming.itineraries import answer_requests, count_request_outcomes
 from delaylab.streaming.monitor import monitor_models
 
 CUTOFF = datetime(2024, 6, 13)
-
-
-def _before(column: str, cutoff: datetime) -> Column:
-    return F.col(column) < F.lit(cutoff.isoformat()).cast("timestamp_ntz")
+# For the jobs that take three runs; the last one sees everything.
+CUTOFFS = (CUTOFF, datetime(2024, 7, 13), None)
 
 
 def _when_caught_up(spark: SparkSession, stream: StreamingQuery, table_path: str) -> DataFrame:
@@ -50,7 +42,7 @@ def load_monthly_deliveries(
 ) -> DataFrame:
     """Load each delivery once into the clean table; return what that holds per flight month."""
     raw, path = FLIGHTS.load(spark, data_dir), f"{tables.output_dir(spark, out_dir)}/clean"
-    incremental.load_deliveries(raw.where(_before("landed_at", cutoff)), path)
+    incremental.load_deliveries(raw.where(is_before("landed_at", cutoff)), path)
     return incremental.months_loaded(incremental.load_deliveries(raw, path))
 
 
@@ -59,8 +51,8 @@ def upsert_flight_corrections(
 ) -> DataFrame:
     """The current version of each flight after all re-sent and corrected rows."""
     raw, out_dir = FLIGHTS.load(spark, data_dir), tables.output_dir(spark, out_dir)
-    incremental.merge_corrections(raw.where(_before("landed_at", cutoff)), out_dir)
-    return incremental.merge_corrections(raw, out_dir).drop("landed_at")
+    incremental.merge_corrections(raw.where(is_before("landed_at", cutoff)), out_dir)
+    return incremental.merge_corrections(raw, out_dir)
 
 
 def upsert_weather_revisions(
@@ -69,7 +61,7 @@ def upsert_weather_revisions(
     """The current reading of each station and day after all late and revised ones."""
     readings = STATION_DAILY.load(spark, data_dir)
     path = f"{tables.output_dir(spark, out_dir)}/readings"
-    is_early = _before("received_at", cutoff)
+    is_early = is_before("received_at", cutoff)
     incremental.merge_readings(readings.where(is_early), path)
     return incremental.merge_readings(readings.where(~is_early), path)
 
@@ -80,13 +72,40 @@ def top_up_weather_cache(
     """The weather cache as filled at ``cutoff`` and then extended by the keys that it lacked."""
     raw, readings = FLIGHTS.load(spark, data_dir), STATION_DAILY.load(spark, data_dir)
     path = f"{tables.output_dir(spark, out_dir)}/weather_cache"
-    by_code = Geography.in_folder(data_dir).by_feed_code(spark)
-    early_readings = readings.where(_before("received_at", cutoff))
-    weather = AirportWeather.prepare(by_code, STATIONS.load(spark, data_dir), early_readings)
-    incremental.top_up_weather_cache(
-        clean_flights(raw.where(_before("landed_at", cutoff))), weather, path
-    )
-    return incremental.top_up_weather_cache(clean_flights(raw), weather.refreshed(readings), path)
+    airports = Geography.in_folder(data_dir).airport_stations(spark)
+    early_flights = clean_flights(raw.where(is_before("landed_at", cutoff)))
+    early_readings = readings.where(is_before("received_at", cutoff))
+    incremental.top_up_weather_cache(early_flights, airports, early_readings, path)
+    return incremental.top_up_weather_cache(clean_flights(raw), airports, readings, path)
+
+
+def refresh_current_flights(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    cutoffs: Sequence[datetime | None] = CUTOFFS,
+) -> DataFrame:
+    """The newest version of each flight with the newest weather, and the run that last changed it."""
+    flights, geography = FLIGHTS.path_in(data_dir), Geography.in_folder(data_dir)
+    out_dir = tables.output_dir(spark, out_dir)
+    for cutoff in cutoffs:
+        refresh_processed(spark, flights, geography, out_dir, cutoff)
+    return Table(spark, processed_path(out_dir)).read()
+
+
+def compact_processed_table(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    cutoffs: Sequence[datetime | None] = CUTOFFS,
+    target_bytes: int = TARGET_FILE_BYTES,
+) -> DataFrame:
+    """Append deliveries to the processed table and compact it; return its months and their files."""
+    raw, weather = FLIGHTS.load(spark, data_dir), tables.weather(spark, data_dir)
+    path = processed_path(tables.output_dir(spark, out_dir))
+    for cutoff in cutoffs:
+        incremental.append_processed(raw.where(is_before("landed_at", cutoff)), weather, path)
+    return incremental.compact_flights(spark, path, target_bytes)
 
 
 def stream_processed_flights(

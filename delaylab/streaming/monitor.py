@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import operator
+from functools import reduce
+from itertools import batched
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,23 +16,50 @@ from delaylab.operators.cleaning import clean_flights
 from delaylab.operators.evaluation import confusion, usable_predictions
 from delaylab.sources.inputs import PREDICTIONS, read_table
 from delaylab.sources.outputs import Table
-from delaylab.sources.scratch import materialize
+from delaylab.sources.scratch import materialize, scratch_path
 from delaylab.streaming.batches import Batch, Pace, start, unseen
 
+_RANGES_PER_SCAN = 64
+
+
+class Outcomes:
+    """The labels of clean flights, parsed once per range of ``2**range_bits`` ids when needed.
+
+    Flights are numbered as they land, so a batch touches few ranges. A late or unknown id costs
+    one more range, not all those in between.
+    """
+
+    def __init__(self, raw: DataFrame, range_bits: int = 26):
+        self._raw, self._bits, self._parsed = raw, range_bits, set()
+        label = F.shiftright("row_id", range_bits).cast("string")
+        self._table = Table(raw.sparkSession, scratch_path(raw.sparkSession, "outcomes"), label)
+        self._store(F.lit(False))
+
+    def around(self, predictions: DataFrame) -> DataFrame:
+        """``row_id`` and ``is_delayed`` in the ranges that the predictions' flights lie in."""
+        labels, size = self._table.labels_of(predictions), 1 << self._bits
+        for lacking in batched(set(labels) - self._parsed, _RANGES_PER_SCAN):
+            starts = (int(label) * size for label in lacking)
+            ranges = (F.col("row_id").between(start, start + size - 1) for start in starts)
+            self._store(reduce(operator.or_, ranges))
+            self._parsed.update(lacking)
+        return self._table.read(labels)
+
+    def _store(self, is_wanted: Column) -> None:
+        self._table.append(clean_flights(self._raw.where(is_wanted)).select("row_id", "is_delayed"))
+
 
 def monitor_models(
     spark: SparkSession, predictions_path: str, flights_path: str, out_dir: str, pace: Pace = Pace()
 ) -> StreamingQuery:
     """Keep ``weekly`` current: each model's confusion counts and ratios per week of scoring."""
-    raw = read_table(spark, flights_path, "flight table")
+    outcomes = Outcomes(read_table(spark, flights_path, "flight table"))
     counted = Table(spark, f"{out_dir}/counted", year_month(F.col("scored_at")))
     weekly = Table(spark, f"{out_dir}/weekly", F.year("week_start").cast("string"))
 
     def count(batch: Batch) -> None:
         predictions = unseen(usable_predictions(batch.rows), counted, "prediction_id")
-        # Flights are numbered as they land, so this range lets the scan skip most of their files.
-        first, last = predictions.agg(F.min("row_id"), F.max("row_id")).first()
-        flights = clean_flights(raw.where(F.col("row_id").between(first, last)))
+        flights = outcomes.around(predictions)
         weeks = ["bundle_id", week_start(F.col("scored_at")).alias("week_start")]
         counts = materialize(confusion(predictions.join(flights, "row_id"), weeks))
         # The ids go last: a replay must find the same predictions unseen until they are counted.

@@ -5,15 +5,19 @@ from dataclasses import replace
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from delaylab.errors import MissingColumnsError, MissingInputError
+from delaylab.functions.weather import LEGS, weather_columns
 from delaylab.operators import cleaning, rotations
 from delaylab.plans import build
 from delaylab.plans.profile import CHARTS, REPORT_FILE, write_profile
+from delaylab.queries.sql import statement
 from delaylab.session import local_table
 from delaylab.sources.inputs import AIRPORTS, STATION_DAILY, STATIONS
 from delaylab.sources.outputs import Output, Table
-from tests.samples import raw_flights, rows_of, tuples, write_files
+from tests.comparing import assert_same_table
+from tests.samples import ODD_FILE_NAMES, raw_flights, rows_of, tuples, write_files
 
 
 @pytest.fixture(scope="module")
@@ -143,6 +147,56 @@ def test_caps_limit_rows_and_weather_keys(spark, built, tmp_path):
     assert (cache.count(), dict(cache.dtypes)["tmax"]) == (0, "double")
 
 
+def test_a_working_sample_has_weather_for_its_drawn_keys_only(spark, data_dir, database, tmp_path):
+    def run():
+        flights, geography = f"{data_dir}/flights.parquet", build.Geography.in_folder(data_dir)
+        options = build.BuildOptions(max_rows=500, max_weather_keys=120)
+        return build.build_marked_sample(spark, flights, geography, str(tmp_path), options)
+
+    marked, full = run(), database.sql(statement("build_processed_flights")).to_arrow_table()
+    assert_same_table(marked.select(full.column_names).toArrow(), full)
+    expected = marked.where("in_sample")
+    for leg in LEGS:
+        drawn = set(tuples(marked.where(f"{leg}_key_drawn"), leg, "fl_date"))
+        cached = tuples(Table(spark, f"{tmp_path}/weather_{leg}").read(), "airport", "fl_date")
+        assert len(drawn) == 120 and set() < set(cached) <= drawn
+        expected = expected.withColumns(
+            {name: F.when(F.col(f"{leg}_key_drawn"), F.col(name)) for name in weather_columns([leg])}
+        )
+    written = tuples(Table(spark, f"{tmp_path}/processed").read())
+    assert len(written) == 500 and written == tuples(expected, *full.column_names)
+    assert tuples(run()) == tuples(marked)
+
+
+def test_a_table_builds_under_the_feeds_other_names_and_by_month(spark, world, tmp_path):
+    cells = {
+        "fl_date": "not this one",
+        "FlightDate": "2024-02-01",
+        "IATA Code Reporting Airline": " NA",
+        "Reporting_Airline": "Q1",
+        " Origin": "AAA",
+        "dest": "BBB",
+        "CRSDepTime": "930",
+        "ArrDelay": "16",
+        "Cancelled": "0",
+        "Diverted": "0",
+        "Distance": "5",
+        "Month": "Feb.",
+    }
+    raw = spark.range(2).select(*(F.lit(cell).alias(name) for name, cell in cells.items()))
+    options = build.BuildOptions(weather_legs=[], keep_other_columns=True)
+    rows = build.build_from_rows(raw, build.Geography.in_folder(world), str(tmp_path), options).rows
+    others = ["fl_date_2", "IATA_Code_Reporting_Airline", "Month_2"]
+    assert rows.columns[-3:] == others
+    assert tuples(rows, "row_id", "op_carrier", "month", "origin_lat", *others) == [
+        (row_id, "Q1", 2, 40.0, "not this one", " NA", "Feb.") for row_id in (1, 2)
+    ]
+    stored = Table(spark, f"{tmp_path}/processed")
+    assert (stored.read(["2024-02"]).count(), stored.read(["2024-01"]).inputFiles()) == (2, [])
+    with pytest.raises(MissingColumnsError, match="arr_delay"):
+        build.build_from_rows(raw.drop("ArrDelay"), build.Geography.in_folder(world), str(tmp_path))
+
+
 def test_a_rerun_replaces_the_table_and_needs_no_stations_without_weather(built, world):
     airports_only = build.Geography(f"{world}/airports.parquet")
     built(airports_only, weather_legs=[], max_rows=1)
@@ -155,15 +209,14 @@ def test_a_missing_airport_list_stops_the_build(built, world):
         built(replace(build.Geography.in_folder(world), airports=f"{world}/absent"))
 
 
-def test_files_that_lack_columns_still_build(spark, world, tmp_path):
-    files = {
-        "bare.csv": "FlightDate,CRSDepTime,ArrDelay,Origin\n2024-01-15,930,16,AAA\n",
-        "undated.csv": "OP_CARRIER,DEST,CANCELLED,DIVERTED,DISTANCE\nQ1,BBB,0,0,5\n",
-    }
+def test_files_with_odd_names_and_absent_columns_still_build(spark, world, tmp_path):
+    bare = "FlightDate,CRSDepTime,ArrDelay,Origin\n2024-01-15,930,16,AAA\n"
+    files = dict.fromkeys(ODD_FILE_NAMES, bare)
+    files["undated.csv"] = "OP_CARRIER,DEST,CANCELLED,DIVERTED,DISTANCE\nQ1,BBB,0,0,5\n"
     landing, geography = write_files(tmp_path / "landing", files), build.Geography.in_folder(world)
     rows = build.build_from_files(spark, landing, geography, f"{tmp_path}/out").rows
     assert tuples(rows, "file_path", "dest", "distance", "w_tmax") == [
-        ("bare.csv", "nan", None, 5.0)
+        (name, "nan", None, 5.0) for name in ODD_FILE_NAMES
     ]
 
 

@@ -101,6 +101,15 @@ def test_a_lookup_is_broadcast_only_below_the_threshold(spark, table, configure,
     assert largest_task_share(found) < 0.4
 
 
+@pytest.mark.usefixtures("like_a_cluster")
+def test_a_lookup_without_hot_keys_is_not_repeated(spark, capsys):
+    squares = spark.range(1000).select(F.col("id").cast("int").alias("n"), F.expr("id * id AS n2"))
+    found = with_lookup(spark.range(1000), squares, {"n": F.col("id")}, "square", F.col("id"))
+    found.explain()
+    assert "explode" not in capsys.readouterr().out
+    assert tuples(found, "square.n2") == [(i * i,) for i in range(1000)]
+
+
 def test_correlations_equal_pandas(table, chance):
     def row():
         x = chance.gauss(0, 1)

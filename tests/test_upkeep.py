@@ -1,23 +1,38 @@
 """Stored tables end up alike however their input is ordered, batched, repeated or interrupted."""
 
 import random
+import re
 from datetime import date, datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
+from delaylab.operators.cleaning import clean_flights
 from delaylab.plans import incremental
 from delaylab.plans.build import Geography, flight_table
+from delaylab.plans.refresh import refresh_processed
 from delaylab.plans.score import RequestSources
+from delaylab.queries import upkeep
 from delaylab.queries.sql import statement
-from delaylab.sources.inputs import FLIGHTS, FORECASTS, MODEL_TERMS, PREDICTIONS, STATION_DAILY
+from delaylab.session import local_table
+from delaylab.sources.inputs import (
+    AIRPORTS,
+    FLIGHTS,
+    FORECASTS,
+    MODEL_TERMS,
+    PREDICTIONS,
+    STATION_DAILY,
+    STATIONS,
+)
 from delaylab.sources.outputs import Table
+from delaylab.sources.scratch import materialize
+from delaylab.streaming import batches
 from delaylab.streaming.batches import Batch, Pace
 from delaylab.streaming.flights import process_flights, track_daily_rates
 from delaylab.streaming.forecasts import track_latest_forecasts
 from delaylab.streaming.itineraries import answer_requests, count_request_outcomes
-from delaylab.streaming.monitor import monitor_models
+from delaylab.streaming.monitor import Outcomes, monitor_models
 from tests.comparing import assert_same_table, duckdb_over
 from tests.samples import Stopped, raw_flights, rows_of, tuples
 
@@ -117,6 +132,91 @@ def test_a_correction_wins_even_if_it_is_merged_first(spark, tmp_path, stop_befo
     assert tuples(Table(spark, f"{tmp_path}/quarantine").read()) == tuples(raw)[-1:]
 
 
+@pytest.mark.parametrize("job", [incremental.load_deliveries, incremental.merge_corrections])
+def test_only_new_deliveries_are_scanned_and_only_once(spark, tmp_path, written_plans, job):
+    raw = materialize(raw_flights(spark, {}, RESENT))
+    job(raw.where("source_file = 'january.csv'"), str(tmp_path))
+    written_plans()
+    job(raw, str(tmp_path))
+    (filters,) = re.findall(r"PushedFilters: (.*)\nReadSchema: struct<row_id.*crs_dep", written_plans())
+    assert "GreaterThanOrEqual(landed_at,2024-04-12" in filters
+
+
+def test_a_top_up_adds_each_key_once(spark, table, tmp_path, stop_before_publishing, written_plans):
+    airports = table("code STRING, station_id STRING", [("AAA", "west")])
+    flights = clean_flights(raw_flights(spark, {}, {"fl_date": "2024-01-16"}))
+
+    def top_up(*readings):
+        rows = (
+            {"station_id": "west", "obs_date": date(2024, 1, day), "tmax": tmax, "reading_id": day}
+            for day, tmax in readings
+        )
+        stored, path = materialize(rows_of(spark, STATION_DAILY, *rows)), f"{tmp_path}/cache"
+        cache = incremental.top_up_weather_cache(flights, airports, stored, path)
+        return tuples(cache, "filled_in_run", "tmax")
+
+    assert top_up((15, None)) == [(1, None)]
+    stop_before_publishing("cache")
+    with pytest.raises(Stopped):
+        top_up((15, 5.0), (16, 6.0))
+    written_plans()
+    assert top_up((15, 5.0), (16, 6.0)) == [(1, None), (2, 6)]
+    assert "GreaterThanOrEqual(obs_date,2024-01-16)" in written_plans()
+    assert top_up((15, 5.0), (16, 7.0)) == [(1, None), (2, 6)]
+
+
+def test_a_refresh_rewrites_only_the_months_that_change(spark, tmp_path, stop_before_publishing):
+    first, second = datetime(2024, 5, 1), datetime(2024, 6, 1)
+    days = [{"fl_date": f"2024-0{month}-15", "landed_at": first} for month in (1, 2, 3, 4)]
+    corrected = [days[0] | {"arr_delay": "50"}, days[1] | {"cancelled": "1"}, {"origin": ""}]
+    readings = [(1, 3, 5.0, first), (2, 3, 9.0, second), (3, 4, 5.0, first), (4, 4, 5.0, second)]
+    inputs = {
+        "flights": raw_flights(spark, *days, *(row | {"landed_at": second} for row in corrected)),
+        "airports": local_table(spark, [(1, "Alpha", 40.0, -100.0, "US", "AAA")], AIRPORTS.schema),
+        "stations": local_table(spark, [("west", 41.0, -101.0)], STATIONS.schema),
+        "station_daily": local_table(
+            spark,
+            [(i, "west", date(2024, m, 15), t, None, None, None, at) for i, m, t, at in readings * 2],
+            STATION_DAILY.schema,
+        ),
+    }
+    for name, rows in inputs.items():
+        rows.write.parquet(f"{tmp_path}/{name}.parquet")
+    stored, geography = Table(spark, f"{tmp_path}/out/processed"), Geography.in_folder(tmp_path)
+
+    def refresh(cutoff):
+        rows = refresh_processed(spark, FLIGHTS.path_in(tmp_path), geography, f"{tmp_path}/out", cutoff)
+        return tuples(rows, "month", "row_id", "w_tmax", "changed_in_run")
+
+    assert refresh(second) == [(1, 1, None, 1), (2, 2, None, 1), (3, 3, 5, 1), (4, 4, 5, 1)]
+    april = stored.current_folders(["2024-04"])
+    stop_before_publishing("processed")
+    with pytest.raises(Stopped):
+        refresh(None)
+    assert stored.read().count() == 4
+    assert refresh(None) == refresh(None) == [(1, 5, None, 2), (3, 3, 9, 2), (4, 4, 5, 1)]
+    assert (stored.version, stored.current_folders(["2024-04"])) == (2, april)
+    assert tuples(Table(spark, f"{tmp_path}/out/quarantine").read(), "row_id") == [(7,)]
+
+
+def test_a_compacted_table_has_every_flight_in_one_file_per_month(spark, data_dir, database, tmp_path):
+    months = upkeep.compact_processed_table(spark, data_dir, str(tmp_path)).toPandas()
+    expected = database.sql(statement("build_processed_flights")).to_arrow_table()
+    location = Table(spark, f"{tmp_path}/processed").location()
+    assert_same_table(spark.read.parquet(location).toArrow(), expected)
+    assert (months.n_flights.sum(), set(months.n_files_after)) == (len(expected), {1})
+    assert months.n_files_before.max() > 1
+
+
+def test_outcomes_are_parsed_once_and_only_where_predictions_point(spark, written_plans):
+    outcomes = Outcomes(materialize(raw_flights(spark, *[{}] * 40)), range_bits=3)
+    predictions = local_table(spark, [[9], [33], [-5], [2**63 - 1]], "row_id BIGINT")
+    assert tuples(outcomes.around(predictions)) == [(i, 0) for i in [*range(8, 16), *range(32, 40)]]
+    assert "GreaterThanOrEqual(row_id,32)" in written_plans()
+    assert outcomes.around(predictions.where("row_id = 9")).count() == 8
+    assert written_plans() == ""
+
+
 def test_an_older_reading_never_replaces_a_newer_one(spark, tmp_path):
     day = {"station_id": "west", "obs_date": date(2024, 1, 15)}
     newer = day | {"reading_id": 1, "received_at": datetime(2024, 3, 1)}
@@ -165,3 +265,11 @@ def test_a_stream_that_lost_its_checkpoint_does_not_write(spark, tmp_path):
     Batch(rows, "first stream", 0).append(stored, rows)
     with pytest.raises(RuntimeError, match="checkpoint"):
         Batch(rows, "second stream", 0).append(stored, rows)
+
+
+def test_a_long_lived_stream_does_not_pile_up_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batches, "_APPENDS_PER_COMPACTION", 4)
+    stored, rows = Table(spark, str(tmp_path)), spark.range(0, 1, numPartitions=1)
+    for number in [*range(10), 9]:
+        Batch(rows, "stream", number).append(stored, rows)
+    assert stored.read().count() == 10 and len(stored.current_folders()) <= 4
