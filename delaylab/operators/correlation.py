@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from delaylab.functions.cells import finite
@@ -17,51 +17,39 @@ def correlations(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Correlate each ``feature_a`` with itself and with every earlier ``feature_b``.
 
     A pair uses all ``n_pairs`` rows that have both values; ``r`` is null if either is constant
-    over them. Rows are summed up per pattern of missing values, so one product per pair serves
-    every subset. Reads ``rows`` twice: centring first keeps the sums accurate.
+    over them. One pass takes means and co-moments per pattern of missing values, and each pair
+    then merges the patterns that have both its features.
     """
     if len(features) > MAX_FEATURES:
         raise ValueError(f"At most {MAX_FEATURES} features can be correlated at once")
-    values = rows.select(*(finite(F.col(name).cast("double")).alias(name) for name in features))
-    means = values.agg(*(F.avg(name).alias(name) for name in features)).first()
-    # One row without any value gives every pair its row even if the table is empty.
-    blank = rows.sparkSession.range(1, numPartitions=1).select()
-    values = values.unionByName(blank, allowMissingColumns=True)
-    columns = [F.col(name) for name in features]
-    gaps = sum(column.isNull().cast("bigint") * (1 << i) for i, column in enumerate(columns))
-    centred = values.select(
-        gaps.alias("gaps"),
-        *(F.coalesce(F.col(name) - means[name], F.lit(0.0)).alias(name) for name in features),
-    )
-    products = [[F.sum(a * b) for b in columns[: i + 1]] for i, a in enumerate(columns)]
-    patterns = centred.groupBy("gaps").agg(
-        F.count("*").alias("n"),
-        F.array(*map(F.sum, columns)).alias("sums"),
-        F.array(*map(F.min, columns)).alias("lows"),
-        F.array(*map(F.max, columns)).alias("highs"),
-        F.array(*map(F.array, products)).alias("products"),
-    )
-    cells = patterns.select("*", F.posexplode("products").alias("a", "products_of_a")).select(
-        "*", F.posexplode("products_of_a").alias("b", "product")
+    cells = (
+        _moments_per_pattern(rows, features)
+        .select("*", F.posexplode("covariances").alias("a", "of_a"))
+        .withColumn("b", F.explode(F.sequence(F.lit(0), "a")))
     )
     a, b, names = F.col("a"), F.col("b"), F.lit(list(features))
-    has_both = (F.getbit("gaps", a) == 0) & (F.getbit("gaps", b) == 0)
-
-    def paired(value: Column) -> Column:
-        return F.when(has_both, value)
+    n = F.when((F.getbit("gaps", a) == 0) & (F.getbit("gaps", b) == 0), F.col("n"))
+    per_pair = Window.partitionBy(a, b)
 
-    n_pairs = F.coalesce(F.sum(paired(F.col("n"))), F.lit(0))
+    def from_centre(i: Column) -> Column:
+        mean = F.col("means")[i]
+        return mean - F.sum(n * mean).over(per_pair) / F.sum(n).over(per_pair)
 
-    def scatter(i: Column, j: Column) -> Column:
-        sum_i, sum_j = (F.sum(paired(F.col("sums")[k])) for k in (i, j))
-        return F.sum(paired(F.col("products")[i][j])) - F.try_divide(sum_i * sum_j, n_pairs)
+    def scatter(i: str, j: str) -> Column:
+        within = F.col("covariances")[F.col(i)][F.col(j)]
+        return F.sum(n * (within + F.col(f"{i}_shift") * F.col(f"{j}_shift")))
 
     def varies(i: Column) -> Column:
-        return F.min(paired(F.col("lows")[i])) < F.max(paired(F.col("highs")[i]))
+        return F.min(F.when(n > 0, F.col("lows")[i])) < F.max(F.when(n > 0, F.col("highs")[i]))
 
-    r = F.try_divide(scatter(a, b), F.sqrt(scatter(a, a)) * F.sqrt(scatter(b, b)))
-    pairs = cells.groupBy("a", "b").agg(
-        n_pairs.alias("n_pairs"), F.when(varies(a) & varies(b), r).alias("r")
+    r = F.try_divide(scatter("a", "b"), F.sqrt(scatter("a", "a")) * F.sqrt(scatter("b", "b")))
+    pairs = (
+        cells.withColumns({"a_shift": from_centre(a), "b_shift": from_centre(b)})
+        .groupBy(a, b)
+        .agg(
+            F.coalesce(F.sum(n), F.lit(0)).alias("n_pairs"),
+            F.when(varies(a) & varies(b), r).alias("r"),
+        )
     )
     is_perfect = (a == b) | (F.abs("r") > 1)
     return pairs.select(
@@ -72,6 +60,27 @@ def correlations(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     )
 
 
+def _moments_per_pattern(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Per pattern of ``gaps``, the rows' count, means, extremes and triangle of covariances."""
+    values = rows.select(*(finite(F.col(name).cast("double")).alias(name) for name in features))
+    # One row without any value gives every pair its row even if the table is empty.
+    blank = rows.sparkSession.range(1, numPartitions=1).select()
+    columns = [F.col(name) for name in features]
+    gaps = sum(column.isNull().cast("bigint") * (1 << i) for i, column in enumerate(columns))
+    covariances = [[F.covar_pop(a, b) for b in columns[: i + 1]] for i, a in enumerate(columns)]
+    return (
+        values.unionByName(blank, allowMissingColumns=True)
+        .groupBy(gaps.alias("gaps"))
+        .agg(
+            F.count("*").alias("n"),
+            F.array(*map(F.avg, columns)).alias("means"),
+            F.array(*map(F.min, columns)).alias("lows"),
+            F.array(*map(F.max, columns)).alias("highs"),
+            F.array(*map(F.array, covariances)).alias("covariances"),
+        )
+    )
+
+
 def correlation_matrix(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """``correlations`` mirrored into one row per ordered pair of features."""
     a, b = F.col("feature_a"), F.col("feature_b")

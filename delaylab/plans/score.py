@@ -39,6 +39,14 @@ class RequestSources:
     def parsed_forecasts(self, spark: SparkSession) -> DataFrame:
         return parse_forecasts(FORECASTS.read(spark, self.forecasts))
 
+    def with_weather(self, requests: DataFrame) -> DataFrame:
+        """Add weather to stored requests. Only the forecasts for their days are read and parsed."""
+        near = requests.where(F.col("weather_mode") == "forecast")
+        first, last = near.agg(F.min("flight_date"), F.max("flight_date")).first()
+        answers = FORECASTS.read(requests.sparkSession, self.forecasts)
+        wanted = answers.where(F.col("forecast_date").between(first, last))
+        return with_weather(requests, parse_forecasts(wanted))
+
     def validated(self, spark: SparkSession) -> DataFrame:
         return validate(ITINERARIES.read(spark, self.requests), self.lookup(spark))
 
@@ -84,7 +92,7 @@ def _inputs_and_rejects(
     return in_parallel(
         spark,
         [
-            lambda: with_weather(trips(validated), sources.parsed_forecasts(spark)),
+            lambda: sources.with_weather(trips(validated)),
             lambda: Table(spark, f"{out_dir}/rejected").replace(invalid),
         ],
     )

@@ -11,7 +11,6 @@ from delaylab.operators.airports import feed_airports
 from delaylab.plans.profile import write_profile
 from delaylab.queries import tables
 from delaylab.sources.inputs import AIRPORTS, FLIGHTS
-from delaylab.sources.scratch import materialize
 
 
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,8 +82,8 @@ def boxplot_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairwise correlations of the key numeric features and the delay label."""
-    values = materialize(tables.processed(spark, data_dir, ["origin"]).select(*stats.CORRELATED))
-    return correlation.correlation_matrix(values, stats.CORRELATED)
+    processed = tables.processed(spark, data_dir, ["origin"])
+    return correlation.correlation_matrix(processed, stats.CORRELATED)
 
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
