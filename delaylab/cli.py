@@ -7,6 +7,7 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,7 +20,8 @@ from delaylab.models.search import Search
 from delaylab.operators import registry
 from delaylab.operators.airports import HOME_COUNTRY
 from delaylab.operators.sampling import SEED, TEST_SHARE
-from delaylab.plans import build, incremental, profile, score, train
+from delaylab.operators.thresholds import ThresholdRange
+from delaylab.plans import build, diagnose, incremental, profile, refresh, score, train
 from delaylab.plans.workflow import Workflow
 from delaylab.queries import (
     evaluation,
@@ -35,11 +37,12 @@ from delaylab.queries import (
 from delaylab.session import build_session
 from delaylab.sources import inputs
 from delaylab.sources.archives import extract_archives
-from delaylab.sources.csv_tables import export_csv
+from delaylab.sources.csv_tables import export_csv, read_processed
 from delaylab.sources.flight_csv import audit_folder
-from delaylab.sources.outputs import Table
+from delaylab.sources.outputs import TARGET_FILE_BYTES, Table
 from delaylab.streaming.batches import Pace
-from delaylab.streaming.flights import process_flights, track_daily_rates, watch_flight_files
+from delaylab.streaming.files import watch_flight_files
+from delaylab.streaming.flights import process_flights, track_daily_rates
 from delaylab.streaming.forecasts import track_latest_forecasts
 from delaylab.streaming.itineraries import answer_requests, count_request_outcomes
 from delaylab.streaming.monitor import monitor_models
@@ -86,26 +89,40 @@ def _build(spark: SparkSession, options: Namespace) -> None:
     )
     caps = (options.max_rows, options.max_weather_keys)
     job = build.build_from_files if options.files else build.build_from_table
-    choices = build.BuildOptions(options.weather, *caps, options.seed)
+    choices = build.BuildOptions(options.weather, *caps, options.seed, options.keep_columns)
     job(spark, options.files or options.flights, geography, options.out, choices)
 
 
 def _export(spark: SparkSession, options: Namespace) -> None:
     """Hand the processed table over as gzip CSV."""
-    export_csv(inputs.read_table(spark, options.processed, "processed table"), options.out)
+    export_csv(read_processed(spark, options.processed), options.out)
 
 
 def _profile(spark: SparkSession, options: Namespace) -> None:
-    """Write the findings report on the processed table."""
+    """Write the findings report on the processed table or its CSV export."""
     profile.write_profile(spark, options.processed, options.out)
 
 
 def _train(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Train models on one split of the processed table and publish their bundles."""
+    """Train models on one split of the processed table or its export, and publish their bundles."""
     learners = _learners(options.model, dict(options.set), options.seed)
     experiment = Experiment.load(spark, options.processed, options.test_share, options.seed)
     search = Search(options.candidates, seed=options.seed) if options.tune else None
-    return train.train_and_compare(experiment, learners, options.out, search, options.top_k)
+    choices = (search, options.top_k, options.thresholds)
+    return train.train_and_compare(experiment, learners, options.out, *choices)
+
+
+def _validate(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Test the baseline on each quarter after training it on all earlier flights."""
+    return diagnose.walk_forward(read_processed(spark, options.processed))
+
+
+def _explain(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Rank a published model's features by the test quality lost when each is shuffled."""
+    experiment = Experiment.load(spark, options.processed, options.test_share, options.seed)
+    return diagnose.permutation_importances(
+        experiment, options.models, options.model, options.repeats, options.seed
+    )
 
 
 def _compare(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -138,8 +155,24 @@ def _update(spark: SparkSession, options: Namespace) -> None:
         case "readings":
             incremental.merge_readings(inputs.STATION_DAILY.load(spark, data), out)
         case "weather":
-            weather = tables.weather(spark, data)
-            incremental.top_up_weather_cache(tables.clean(spark, data), weather, out)
+            airports = build.Geography.in_folder(data).airport_stations(spark)
+            readings = inputs.STATION_DAILY.load(spark, data)
+            incremental.top_up_weather_cache(tables.clean(spark, data), airports, readings, out)
+        case "processed":
+            raw, geography = inputs.FLIGHTS.path_in(data), build.Geography.in_folder(data)
+            refresh.refresh_processed(spark, raw, geography, out, options.before)
+
+
+def _compact(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Merge the small files of a table of flights, month by month."""
+    return incremental.compact_flights(spark, options.table, options.target_mb << 20)
+
+
+def _locate(spark: SparkSession, options: Namespace) -> None:
+    """Print the folders that hold an output now, or those that it no longer uses."""
+    output = Table(spark, options.output)
+    for folder in output.superseded_folders() if options.superseded else output.current_folders():
+        print(folder)
 
 
 def _stream(spark: SparkSession, options: Namespace) -> None:
@@ -196,6 +229,11 @@ def _setting(text: str) -> tuple[str, str]:
     return name, value
 
 
+def _threshold_range(text: str) -> ThresholdRange:
+    lowest, highest, count = text.split(":")
+    return ThresholdRange(float(lowest), float(highest), int(count))
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="delaylab", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -226,6 +264,7 @@ def _parser() -> ArgumentParser:
     add("--weather", nargs="*", choices=LEGS, default=LEGS, help="legs with weather; may be none")
     add("--max-rows", type=int, help="build a sample of this many flights")
     add("--max-weather-keys", type=int, help="look up only this many airport days per leg")
+    add("--keep-columns", action="store_true", help="pass a table's other columns through")
     add("--seed", type=int, default=SEED)
 
     command(_export, "processed", "out")
@@ -237,15 +276,27 @@ def _parser() -> ArgumentParser:
     add("--tune", action="store_true", help="search settings by cross-validated F1")
     add("--candidates", type=int, help="settings to try when tuning")
     add("--top-k", type=int, default=registry.TOP_COLUMNS, help="columns of the reduced forest")
+    add("--thresholds", type=_threshold_range, default=ThresholdRange(), metavar="LOW:HIGH:COUNT")
     add("--test-share", type=float, default=TEST_SHARE)
     add("--seed", type=int, default=SEED)
 
+    command(_validate, "processed")
+    add = command(_explain, "processed", "models").add_argument
+    add("--model", choices=LEARNERS, default="hgb")
+    add("--repeats", type=int, default=diagnose.REPEATS)
+    add("--test-share", type=float, default=TEST_SHARE, help="as in training")
+    add("--seed", type=int, default=SEED, help="as in training")
+
     command(_compare).add_argument("models", nargs="+", metavar="MODELS")
     command(_score, "requests", "airports", "forecasts", "out", either=["models", "terms"])
     command(_run, "data", "out").add_argument("--run-id", default="first")
 
     add = command(_update, "data", "out").add_argument
-    add("table", choices=["deliveries", "corrections", "readings", "weather"])
+    add("table", choices=["deliveries", "corrections", "readings", "weather", "processed"])
+    add("--before", type=datetime.fromisoformat, help="for 'processed': ignore what came later")
+
+    command(_compact, "table").add_argument("--target-mb", type=int, default=TARGET_FILE_BYTES >> 20)
+    command(_locate, "output").add_argument("--superseded", action="store_true")
 
     add = command(_stream, "data", "out").add_argument
     add(

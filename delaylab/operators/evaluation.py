@@ -18,10 +18,6 @@ from delaylab.functions.times import whole_hour
 from delaylab.functions.weather import regime
 from delaylab.operators.ordering import with_running
 
-LOWEST_THRESHOLD_PCT = 20
-HIGHEST_THRESHOLD_PCT = 70
-_DEFAULT_PCT = round(100 * DEFAULT_THRESHOLD)
-
 
 def usable_predictions(predictions: DataFrame) -> DataFrame:
     """Each prediction that has a probability, once however often it was delivered."""
@@ -85,57 +81,6 @@ def class_report(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     return classes.select(*by, F.inline(lines), "accuracy")
 
 
-def threshold_sweep(scored: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Counts and ratios at every whole percentage from 20 to 70, from one pass over the rows.
-
-    Rows are first counted by the highest threshold that they reach.
-    """
-    low, high = F.lit(LOWEST_THRESHOLD_PCT), F.lit(HIGHEST_THRESHOLD_PCT)
-    probability = F.col("probability")
-    # 0.29 * 100 is just below 29, so the nearest percentage is checked by division.
-    nearest = F.greatest(low, F.least(high, F.rint(probability * 100))).cast("int")
-    reached = nearest - (probability < nearest / 100).cast("int")
-    return (
-        scored.groupBy(*by, "is_delayed", reached.alias("reached"))
-        .count()
-        .withColumn("threshold_pct", F.explode(F.sequence(low, high)))
-        .groupBy(*by, "threshold_pct")
-        .agg(*confusion_counts(F.col("reached") >= F.col("threshold_pct"), F.col("count")))
-        .select("*", *figures(*RATIOS))
-    )
-
-
-def tuned_thresholds(scored: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The lowest threshold with the best F1 on the 'validation' ``holdout``, judged on 'test'.
-
-    Where no threshold has an F1 above 0, the default stays.
-    """
-    pct, f1 = F.col("threshold_pct"), F.col("f1")
-
-    def of(holdout: str, figure: Column) -> Column:
-        return F.coalesce(F.max(F.when(F.col("holdout") == holdout, figure)), F.lit(0))
-
-    candidates = (
-        threshold_sweep(scored, [*by, "holdout"])
-        .groupBy(*by, "threshold_pct")
-        .agg(
-            of("validation", f1).alias("validation_f1"),
-            of("test", *figures("n")).alias("n_test"),
-            *(of("test", F.col(name)).alias(name) for name in RATIOS),
-        )
-    )
-    is_fallback = (F.col("validation_f1") == 0) & (pct == _DEFAULT_PCT)
-    candidate = F.struct((pct / 100).alias("threshold"), "validation_f1", "n_test", *RATIOS)
-    return (
-        candidates.groupBy(*by)
-        .agg(
-            F.max_by(candidate, F.struct("validation_f1", is_fallback, -pct)).alias("best"),
-            F.max(F.when(pct == _DEFAULT_PCT, f1)).alias("default_f1"),
-        )
-        .select(*by, "best.*", "default_f1")
-    )
-
-
 def errors_by_segment(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     """Confusion per carrier, departure hour and origin weather; needs the processed columns."""
     segments = {

@@ -107,14 +107,21 @@ class Draw:
 
 def exact_sample(rows: DataFrame, size: int | None, seed: int = SEED) -> DataFrame:
     """``size`` rows drawn uniformly without replacement; all if there are no more, or for None."""
+    return rows.where(is_sampled(rows, size, seed))
+
+
+def is_sampled(rows: DataFrame, size: int | None, seed: int = SEED) -> Column:
+    """The test on ``row_id`` that holds for the rows of ``exact_sample``."""
     if size is None:
-        return rows
+        return F.lit(True)
     order = digest(f"sample-{seed}", F.col("row_id"))
     (cutoff,) = Draw(rows, order, F.lit(0)).cutoffs([(0, size)])
-    return rows.where(order < cutoff)
+    return order < cutoff
 
 
-def stratified_draws(rows: DataFrame, shares: Sequence[float], seed: int | str) -> list[Column]:
+def stratified_draws(
+    rows: DataFrame, shares: Sequence[float | Fraction], seed: int | str
+) -> list[Column]:
     """Draw parts with equal delay rates, one after the other.
 
     Part i takes ``shares[i]``, rounded up, of the rows that earlier parts left. Test i of the

@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from delaylab.operators import evaluation, registry
+from delaylab.operators import evaluation, registry, thresholds
+from delaylab.operators.thresholds import ThresholdRange
 from delaylab.plans.score import backtest
 from delaylab.queries import tables
 from delaylab.sources.inputs import MODEL_BUNDLES, MODEL_TERMS, PREDICTIONS
 from delaylab.sources.outputs import Table
 
+AUDITED_RANGES = {"default": ThresholdRange(), "wide": ThresholdRange(0.005, 0.995, 199)}
+
 _PER_MODEL = ["bundle_id"]
 _PER_HOLDOUT = ["bundle_id", "holdout"]
 
@@ -46,7 +51,9 @@ def class_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's validation figures at the 51 thresholds from 0.20 to 0.70."""
-    return evaluation.threshold_sweep(_scored(spark, data_dir, "validation"), _PER_MODEL)
+    sweep = thresholds.threshold_sweep(_scored(spark, data_dir, "validation"), _PER_MODEL)
+    in_percent = sweep.withColumn("threshold", F.rint(100 * F.col("threshold")).cast("int"))
+    return in_percent.withColumnRenamed("threshold", "threshold_pct")
 
 
 def tune_decision_threshold(
@@ -54,10 +61,17 @@ def tune_decision_threshold(
 ) -> DataFrame:
     """Each model's best threshold by validation F1 and its effect on test, also written as JSON."""
     return _as_json(
-        evaluation.tuned_thresholds(_scored(spark, data_dir), _PER_MODEL), out_dir, "thresholds"
+        thresholds.tuned_thresholds(_scored(spark, data_dir), _PER_MODEL), out_dir, "thresholds"
     )
 
 
+def audit_threshold_range(
+    spark: SparkSession, data_dir: str, ranges: Mapping[str, ThresholdRange] = AUDITED_RANGES
+) -> DataFrame:
+    """What each model loses by choosing its threshold from a range, and not from all its scores."""
+    return thresholds.range_audit(_scored(spark, data_dir), "bundle_id", ranges)
+
+
 def model_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact ROC AUC per model and holdout, which compares models whatever their thresholds."""
     return evaluation.roc_auc(_scored(spark, data_dir), _PER_HOLDOUT)

@@ -3,16 +3,21 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from delaylab.models import scoring
 from delaylab.models.linear import LinearModel
-from delaylab.models.preparation import FEATURES
-from delaylab.operators import forecasts, itineraries
+from delaylab.models.preparation import CATEGORICAL_FEATURES, FEATURES, NUMERIC_FEATURES
+from delaylab.operators import drift, forecasts, itineraries
+from delaylab.operators.joins import within_range_of
+from delaylab.operators.matching import request_outcomes
+from delaylab.operators.sampling import stratified_split
+from delaylab.operators.versions import current_flights
 from delaylab.plans.build import Geography
 from delaylab.plans.score import RequestSources, read_linear_model, score_with_terms
 from delaylab.queries import tables
 from delaylab.session import in_parallel
-from delaylab.sources.inputs import ITINERARIES, MODEL_TERMS
+from delaylab.sources.inputs import FLIGHTS, ITINERARIES, MODEL_TERMS
 from delaylab.sources.scratch import materialize
 
 
@@ -24,6 +29,10 @@ def _trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return itineraries.trips(RequestSources.in_folder(data_dir).validated(spark))
 
 
+def _inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return RequestSources.in_folder(data_dir).with_weather(materialize(_trips(spark, data_dir)))
+
+
 def _model(spark: SparkSession, data_dir: str) -> LinearModel:
     return read_linear_model(spark, MODEL_TERMS.path_in(data_dir))
 
@@ -66,9 +75,7 @@ def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def itinerary_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model inputs of every valid request, named as in training."""
-    trips = materialize(_trips(spark, data_dir))
-    inputs = itineraries.with_weather(trips, parse_forecasts(spark, data_dir))
-    return inputs.select("request_id", *FEATURES)
+    return _inputs(spark, data_dir).select("request_id", *FEATURES)
 
 
 def score_itineraries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -95,3 +102,27 @@ def scenario_what_if(spark: SparkSession, data_dir: str) -> DataFrame:
 def best_departure_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's risk beside that of the best and the worst hour for the same trip."""
     return scoring.best_departure_hours(*_features_and_model(spark, data_dir))
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model input and weather mode, how far the requests differ from the train flights."""
+    columns = ("row_id", "is_delayed", *FEATURES)
+    processed, requests = in_parallel(
+        spark,
+        [
+            lambda: materialize(tables.processed(spark, data_dir).select(*columns)),
+            lambda: materialize(_inputs(spark, data_dir).select("weather_mode", *FEATURES)),
+        ],
+    )
+    train = stratified_split(processed).where(F.col("split") == "train")
+    return drift.feature_drift(train, requests, NUMERIC_FEATURES, CATEGORICAL_FEATURES)
+
+
+def match_request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The risk that each request was told, beside what became of the flight that fits it best."""
+    trips = materialize(_inputs(spark, data_dir))
+    answers = scoring.linear_answers(trips, _model(spark, data_dir))
+    days = trips.select(F.col("flight_date").alias("fl_date"))
+    flights = within_range_of(current_flights(FLIGHTS.load(spark, data_dir)), days)
+    told = answers.select("request_id", "probability", "risk_band")
+    return told.join(request_outcomes(trips, flights), "request_id")

@@ -11,10 +11,14 @@ from delaylab.models.forest import Forest
 from delaylab.models.logistic import Logistic
 from delaylab.models.search import Search
 from delaylab.operators.registry import TOP_COLUMNS
-from delaylab.plans import train
+from delaylab.operators.sampling import SEED
+from delaylab.plans import diagnose, train
+from delaylab.plans.profile import write_profile
 from delaylab.plans.score import RequestSources, score_with_bundles
 from delaylab.plans.workflow import Workflow
 from delaylab.queries import tables
+from delaylab.session import in_parallel
+from delaylab.sources.csv_tables import export_csv
 
 
 def _experiment(
@@ -52,6 +56,29 @@ def train_logistic_baseline(
     return _trained(spark, data_dir, out_dir, Logistic()).decisions().drop("holdout", "threshold")
 
 
+def train_from_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Export the flights with origin weather, then profile and train from the CSV files alone."""
+    out_dir = tables.output_dir(spark, out_dir)
+    export, models_dir = f"{out_dir}/export", f"{out_dir}/models"
+    export_csv(tables.processed(spark, data_dir, ["origin"]), export)
+    _, trained = in_parallel(
+        spark,
+        [
+            lambda: write_profile(spark, export, f"{out_dir}/report"),
+            lambda: train.train_model(Experiment.load(spark, export), Logistic(), models_dir),
+        ],
+    )
+    return trained.decisions().drop("holdout", "threshold")
+
+
+def walk_forward_validation(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """The baseline's quality in each quarter when it is trained on all flights before it."""
+    built = tables.built(spark, data_dir, tables.output_dir(spark, out_dir))
+    return diagnose.walk_forward(built.rows)
+
+
 def train_random_forest(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -98,6 +125,19 @@ def select_top_features(
     return _trained(spark, data_dir, out_dir, Forest(), top_k=top_k).ranked_features()
 
 
+def permutation_importances(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    repeats: int = diagnose.REPEATS,
+    seed: int = SEED,
+) -> DataFrame:
+    """Publish the boosted trees, and rank their columns by the test quality lost in a shuffle."""
+    experiment, models_dir = _experiment(spark, data_dir, out_dir)
+    trained = train.train_model(experiment, Boosting(), models_dir)
+    return diagnose.permutation_importances(experiment, models_dir, trained.model_id, repeats, seed)
+
+
 def train_tree_models(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish forest and boosted trees from one split, and compare them on its test rows."""
     experiment, models_dir = _experiment(spark, data_dir, out_dir)

@@ -3,7 +3,10 @@
 import json
 import math
 
-from delaylab.operators import evaluation, registry
+import pytest
+
+from delaylab.operators import evaluation, registry, thresholds
+from delaylab.operators.thresholds import ThresholdRange
 from delaylab.sources.inputs import MODEL_BUNDLES
 from tests.samples import rows_of, tuples
 
@@ -14,13 +17,13 @@ def test_the_sweep_equals_counting_at_every_threshold(table):
     edges = [pct / 100 for pct in range(101)]
     probabilities = [*edges, *(math.nextafter(edge, 0) for edge in edges), -3.0, 1e300]
     rows = [("m", "validation", p, i % 3 % 2) for i, p in enumerate(probabilities)]
-    sweep = evaluation.threshold_sweep(table(SCORED, rows), ["model"])
+    sweep = thresholds.threshold_sweep(table(SCORED, rows), ["model"])
 
     def reaching(pct, label):
         return sum(p >= pct / 100 and truth == label for _, _, p, truth in rows)
 
-    expected = [(pct, reaching(pct, 1), reaching(pct, 0)) for pct in range(20, 71)]
-    assert tuples(sweep, "threshold_pct", "tp", "fp") == expected
+    expected = [(pct / 100, reaching(pct, 1), reaching(pct, 0)) for pct in range(20, 71)]
+    assert tuples(sweep, "threshold", "tp", "fp") == expected
 
 
 def test_ties_take_the_lowest_threshold_and_no_signal_keeps_the_default(table):
@@ -31,7 +34,7 @@ def test_ties_take_the_lowest_threshold_and_no_signal_keeps_the_default(table):
         ("timid", "validation", 0.1, 1),
         ("unvalidated", "test", 0.5, 1),
     ]
-    tuned = evaluation.tuned_thresholds(table(SCORED, rows), ["model"])
+    tuned = thresholds.tuned_thresholds(table(SCORED, rows), ["model"])
     assert tuples(tuned, "model", "threshold", "validation_f1", "n_test", "f1", "default_f1") == [
         ("tied", 0.31, 1.0, 1, 1.0, 0.0),
         ("timid", 0.5, 0.0, 0, 0.0, 0.0),
@@ -39,6 +42,50 @@ def test_ties_take_the_lowest_threshold_and_no_signal_keeps_the_default(table):
     ]
 
 
+def test_a_range_finds_what_lies_within_it_and_all_scores_find_the_best(table):
+    rows = [("timid", "validation", p, label) for p, label in [(0.02, 0), (0.061, 0), (0.062, 1)]]
+    rows += [("timid", "test", 0.05, 1), ("blind", "validation", 0.9, 0), ("untried", "test", 0.5, 1)]
+    ranges = {"high": ThresholdRange(0.6, 0.9, 4), "low": ThresholdRange(0.01, 0.1, 10)}
+    audit = thresholds.range_audit(table(SCORED, rows), "model", ranges)
+    assert tuples(audit, "model", "search", "n_tried", "threshold", "validation_f1", "test_f1") == [
+        ("blind", "all", 1, 0.5, 0, 0),
+        ("blind", "high", 4, 0.5, 0, 0),
+        ("blind", "low", 10, 0.5, 0, 0),
+        ("timid", "all", 3, 0.062, 1, 0),
+        ("timid", "high", 4, 0.5, 0, 0),
+        ("timid", "low", 10, 0.03, 2 / 3, 1),
+    ]
+
+
+def test_ties_count_half_in_the_roc_auc(table):
+    rows = [("m", "test", p, label) for p, label in [(0.1, 0), (0.4, 0), (0.4, 1), (0.8, 1)]]
+    found = evaluation.roc_auc(table(SCORED, [*rows, ("one class", "test", 0.3, 1)]), ["model"])
+    assert tuples(found) == [("m", 4, 2, 3.5 / 4), ("one class", 1, 1, None)]
+
+
+def test_calibration_bins_are_tenths_with_the_last_one_closed(table):
+    rows = [(0.0, 0, -5.0), (0.02, 1, 30.0), (0.9, 0, 3.0), (1.0, 1, 50.0)]
+    scored = table("probability DOUBLE, is_delayed INT, arr_delay DOUBLE", rows)
+    low, high = tuples(evaluation.calibration(scored, []))
+    assert (low, high) == ((0, 2, 0.01, 0.5, 30, None), pytest.approx((9, 2, 0.95, 0.5, 50, 110)))
+
+
+def test_errors_are_counted_by_carrier_hour_and_weather(table):
+    schema = """probability DOUBLE, is_delayed INT, op_carrier STRING, dep_hour DOUBLE,
+        w_prcp DOUBLE, w_tmax DOUBLE"""
+    rows = [(0.5, 1, "Q1", 7.9, 2.0, 0.0), (0.6, 0, "Q1", 8.0, 2.0, 0.1), (0.4, 1, "", 7.0, None, 5.0)]
+    errors = evaluation.errors_by_segment(table(schema, rows), [])
+    assert tuples(errors, "dimension", "segment", "tp", "fp", "fn") == [
+        ("carrier", "", 0, 0, 1),
+        ("carrier", "Q1", 1, 1, 0),
+        ("hour", "07", 1, 0, 1),
+        ("hour", "08", 0, 1, 0),
+        ("weather", "rain", 0, 1, 0),
+        ("weather", "snow", 1, 0, 0),
+        ("weather", "unknown", 0, 0, 1),
+    ]
+
+
 def test_the_class_report_has_a_line_for_a_class_that_never_occurs(table):
     rows = table(SCORED, [("m", "test", 0.1, 0), ("m", "test", 0.5, 0)])
     assert tuples(evaluation.class_report(rows, []), "label", "precision", "recall", "support") == [
@@ -98,3 +145,17 @@ def test_importances_fold_to_the_longest_matching_column(spark):
         (1, "dest_state", 1),
         (2, "dest", 2),
     ]
+
+
+def test_files_may_repeat_a_key_but_not_trail_text(spark):
+    files = {
+        "features_json": '{"numeric": ["old"], "numeric": ["month"]}',
+        "metrics_json": '{"f1": 0.1, "f1": 0.4}',
+        "importances_json": '[{"feature": "num__month", "importance": 0.5, "importance": 1}]',
+    }
+    trailing = {name: f'{text},"end of the document"' for name, text in files.items()}
+    saved = bundles(spark.newSession(), files, trailing)
+    assert tuples(registry.resolve(saved), "bundle_id", "features") == [(0, ["month"]), (1, None)]
+    assert tuples(registry.compare(saved), "bundle_id", "f1") == [(0, 0.4)]
+    assert tuples(registry.top_inputs(saved)) == [(0, 1, "num__month", 1)]
+    assert tuples(registry.column_importances(saved)) == [(0, "month", 1, 1, 1, True)]

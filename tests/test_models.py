@@ -2,13 +2,16 @@
 
 import math
 from dataclasses import replace
+from datetime import date
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from delaylab.errors import MissingColumnsError, TrainingDataError
 from delaylab.models import boosting, boosting_passes, histogram_trees
+from delaylab.models.base import TrainingSet, Trial
 from delaylab.models.boosting import Boosting
 from delaylab.models.bundles import bundle_output, load_bundle, registry_rows
 from delaylab.models.experiment import Experiment
@@ -19,7 +22,9 @@ from delaylab.models.search import Search
 from delaylab.operators import registry
 from delaylab.operators.evaluation import roc_auc
 from delaylab.operators.sampling import with_folds
+from delaylab.plans.diagnose import permutation_importances, walk_forward
 from delaylab.plans.train import train_and_compare, train_model, weather_ablation
+from delaylab.sources.csv_tables import export_csv
 from delaylab.sources.outputs import Output
 from delaylab.sources.scratch import materialize
 from tests.samples import tuples
@@ -196,12 +201,136 @@ def test_boosted_trees_keep_their_limits_and_take_exact_newton_steps(experiment)
         )
 
 
-def test_boosting_does_not_depend_on_how_rows_are_divided(experiment, monkeypatch, configure):
-    in_one_task = experiment.fit(SMALL_BOOSTING)
-    monkeypatch.setattr(boosting, "_MIN_ROWS_PER_TASK", 100)
-    monkeypatch.setattr(boosting_passes, "_HISTOGRAMS_PER_MERGE", 2)
+def best_split(bins, is_numeric, gradients, hessians, settings):
+    """The gain, column and cut of the best split of some rows, by trying each one."""
+
+    def score(rows):
+        return gradients[rows].sum() ** 2 / (hessians[rows].sum() + settings.l2)
+
+    options = [(0.0, 0, 0)]
+    for column, own in enumerate(bins):
+        for cut in np.unique(own):
+            moves = own > cut if is_numeric[column] else own == cut
+            if min(moves.sum(), (~moves).sum()) >= settings.min_leaf_rows:
+                options.append((score(moves) + score(~moves) - score(slice(None)), column, cut))
+    return max(options, key=lambda option: round(option[0], 9))
+
+
+def test_each_tree_is_the_one_that_a_plain_sequential_learner_grows(experiment):
+    settings = replace(SMALL_BOOSTING, max_trees=10, max_leaves=9, max_depth=4, stop_share=0.0)
+    model = experiment.fit(settings)
+    rows = experiment.encoded.where("split = 'train' AND NOT is_validation").toArrow()
+    numbers, slots = (rows[name].combine_chunks() for name in ("numeric_values", "slots"))
+    bins, y = histogram_trees.binned(numbers, slots, model.edges), rows["is_delayed"].to_numpy()
+    assert max(map(len, model.edges)) == settings.max_bins - 1
+    is_numeric = np.arange(len(bins)) < len(model.edges)
+    weights, margins = (len(y) / 2 / np.bincount(y))[y], np.zeros(len(y))
+    for tree in model.trees:
+        p = 1 / (1 + np.exp(-margins))
+        g, h = weights * (y - p), weights * p * (1 - p)
+        leaves, depths = np.zeros(len(y), int), [0]
+        for new in range(1, settings.max_leaves):
+            options = [
+                (*best_split(bins[:, own], is_numeric, g[own], h[own], settings), leaf)
+                for leaf, own in ((leaf, leaves == leaf) for leaf in range(new))
+                if depths[leaf] < settings.max_depth
+            ]
+            _, column, cut, parent = max(options)
+            assert [tree[name][new] for name in ("parent", "column", "cut")] == [parent, column, cut]
+            moves = bins[column] > cut if is_numeric[column] else bins[column] == cut
+            leaves[(leaves == parent) & moves] = new
+            depths[parent] += 1
+            depths.append(depths[parent])
+        steps = np.bincount(leaves, g) / (np.bincount(leaves, h) + settings.l2)
+        margins += settings.learning_rate * steps[leaves]
+
+
+def test_boosting_does_not_depend_on_how_rows_are_divided(spark, experiment, monkeypatch, configure):
+    learners = [replace(SMALL_BOOSTING, max_trees=8, l2=l2) for l2 in (0.1, 9.0)]
+    data = TrainingSet(experiment.encoded, experiment.preparation)
+    trials = [Trial(learner, data) for learner in learners]
+    in_one_task, binned, cached = Boosting.fit_together(trials), [], []
+
+    def cached_now():
+        return spark.sparkContext._jsc.getPersistentRDDs().size()
+
+    def noting_caches(rows, tree, add=boosting_passes.ManyBlocks.add):
+        cached.append(cached_now())
+        return add(rows, tree)
+
+    def noting_bins(*arguments):
+        binned.append(boosting_passes.binned_blocks(*arguments))
+        return binned[-1]
+
+    monkeypatch.setattr(boosting, "MAX_ROWS_PER_TASK", 600)
+    monkeypatch.setattr(boosting, "binned_blocks", noting_bins)
+    monkeypatch.setattr(boosting_passes.ManyBlocks, "add", noting_caches)
+    monkeypatch.setattr(boosting_passes, "_SUMS_PER_MERGE", 2)
+    monkeypatch.setattr(boosting_passes, "_TREES_PER_LINEAGE", 3)
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
-    assert np.array_equal(experiment.fit(SMALL_BOOSTING).trees, in_one_task.trees)
+    before = cached_now()
+    for spread, whole in zip(Boosting.fit_together(trials), in_one_task, strict=True):
+        assert np.array_equal(spread.trees, whole.trees)
+    # One copy of the bins, at most two of each model's margins, and nothing left over.
+    assert [blocks.getNumPartitions() for blocks in binned] == [5]
+    assert max(cached) <= before + 1 + 2 * len(trials) and cached_now() == before
+
+
+def test_the_forest_does_not_depend_on_cores_or_storage(spark, experiment, monkeypatch):
+    def probabilities(source, cores):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        return tuples(source.held_out_scores(SMALL_FOREST, source.fit(SMALL_FOREST)))
+
+    shuffled = replace(experiment, encoded=experiment.encoded.repartition(5))
+    assert probabilities(experiment, cores=1) == probabilities(shuffled, cores=16)
+
+
+def test_a_bounded_forest_keeps_the_delay_share_and_scores_all_rows(experiment):
+    data = TrainingSet(experiment.encoded, experiment.preparation)
+    drawn = data.at_most(700, seed=1)
+    assert (drawn.size, drawn.class_weights) == (700, pytest.approx(data.class_weights, rel=0.005))
+    bounded = replace(SMALL_FOREST, max_fit_rows=200)
+    small, full = experiment.fit(bounded), experiment.fit(SMALL_FOREST)
+    assert small.groves[0].totalNumNodes < full.groves[0].totalNumNodes / 1.5
+    assert experiment.held_out_scores(bounded, small).count() == 600 + 360
+
+
+@pytest.mark.usefixtures("like_a_cluster")
+def test_shuffling_a_cause_costs_most_and_a_constant_nothing(spark, experiment, tmp_path):
+    train_model(experiment, SMALL_BOOSTING, str(tmp_path))
+    ranking = permutation_importances(experiment, str(tmp_path), "hgb", repeats=3).collect()
+    assert [row.importance_rank for row in ranking] == list(range(1, 12))
+    assert {"w_prcp", "op_carrier"} < {row.feature for row in ranking[:3]}
+    assert len(set(ranking[0].shuffled_auc)) == 3
+    (constant,) = [row for row in ranking if row.feature == "dest"]
+    assert constant.shuffled_auc == pytest.approx([constant.base_auc] * 3)
+    saved = Output(spark, f"{tmp_path}/hgb/permutation_importances").folder / "importances.json"
+    assert saved.read_json() == [row.asDict() for row in ranking]
+
+    shuffled = replace(experiment, rows=experiment.rows.repartition(3))
+    assert permutation_importances(shuffled, str(tmp_path), "hgb", repeats=3).collect() == ranking
+    with pytest.raises(TrainingDataError):
+        on_time = replace(experiment, rows=experiment.rows.where("is_delayed = 0"))
+        permutation_importances(on_time, str(tmp_path), "hgb")
+
+
+def test_each_quarter_is_scored_by_a_model_of_its_past(processed):
+    day = F.expr("date_add(DATE '2023-07-15', int(row_id div 750) * 92)")
+    dated = processed.withColumn("fl_date", day).where("row_id >= 750 OR is_delayed = 0")
+    first, second = sorted(walk_forward(dated).collect())
+    assert (first.quarter_start, second.quarter_start) == (date(2024, 1, 1), date(2024, 4, 1))
+    past, quarter = dated.where("row_id < 1500"), dated.where("row_id BETWEEN 1500 AND 2249")
+    scored = Experiment.of(past, test_share=0).fit(Logistic()).score(quarter).toPandas()
+    assert first[1:4] == (past.count(), 750, scored.is_delayed.sum())
+    assert first.mean_probability == pytest.approx(scored.probability.mean())
+    assert first.f1 == pytest.approx(f1_of(scored.probability >= 0.5, scored.is_delayed))
+
+
+def test_an_export_trains_the_same_model(spark, experiment, processed, tmp_path):
+    export_csv(processed, str(tmp_path))
+    from_export = Experiment.load(spark, str(tmp_path)).fit(Logistic())
+    assert from_export.preparation.inputs == experiment.preparation.inputs
+    assert from_export.weights == pytest.approx(experiment.fit(Logistic()).weights, abs=1e-7)
 
 
 def test_boosting_stops_once_its_patience_is_used_up(experiment):

@@ -51,6 +51,7 @@ EXACT = [
     evaluation.class_report,
     evaluation.threshold_sweep,
     evaluation.tune_decision_threshold,
+    evaluation.audit_threshold_range,
     evaluation.model_roc_auc,
     evaluation.error_analysis,
     evaluation.calibration_table,
@@ -71,10 +72,13 @@ EXACT = [
     scoring.rule_factors,
     scoring.scenario_what_if,
     scoring.best_departure_hour,
+    scoring.feature_drift,
+    scoring.match_request_outcomes,
     upkeep.load_monthly_deliveries,
     upkeep.upsert_flight_corrections,
     upkeep.upsert_weather_revisions,
     upkeep.top_up_weather_cache,
+    upkeep.refresh_current_flights,
 ]
 
 
@@ -84,11 +88,13 @@ def plan_of(result, capsys) -> str:
 
 
 @pytest.mark.parametrize("query", EXACT, ids=lambda query: query.__name__)
-def test_a_query_equals_its_sql_without_pairing_all_rows(spark, data_dir, database, capsys, query):
+def test_a_query_equals_its_sql_without_pairing_all_rows(
+    spark, data_dir, database, written_plans, query
+):
     result = query(spark, data_dir)
     assert_same_table(result.toArrow(), database.sql(statement(query.__name__)).to_arrow_table())
-    plan = plan_of(result, capsys)
-    assert not any(step in plan for step in ("CartesianProduct", "NestedLoopJoin", "EvalPython"))
+    result.explain("formatted")
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", written_plans())
 
 
 def test_a_report_reads_only_its_columns_and_parses_each_cell_once(spark, data_dir, capsys):
