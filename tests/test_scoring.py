@@ -86,6 +86,48 @@ def test_absent_forecast_fields_get_defaults_but_zero_is_a_value(spark):
     assert tuples(forecasts.unusable_forecasts(landed)) == tuples(landed)[2:]
 
 
+def test_the_last_of_repeated_keys_counts_and_trailing_text_voids_a_payload(spark):
+    twice = '{"tz":"a","tz":"a","daily":{"temperature_2m_max":[1],"temperature_2m_max":[5]}}'
+    texts = [twice, f'{twice},"end of the document"', f"{twice}]"]
+    landed = answers(spark.newSession(), *({"payload": text} for text in texts))
+    assert tuples(forecasts.parse_forecasts(landed), "forecast_id", "tmax") == [(0, 5)]
+
+
+def test_only_the_forecasts_of_requested_days_are_read(spark, data_dir, tmp_path, written_plans):
+    sources = RequestSources.in_folder(data_dir)
+    score_with_terms(spark, sources, MODEL_TERMS.path_in(data_dir), str(tmp_path))
+    assert "GreaterThanOrEqual(forecast_date," in written_plans()
+
+
+def test_scenarios_stand_for_fixed_weather_and_give_reasons(spark, table):
+    places = [("AAA", 0.0, 0.0), ("BBB", 0.0, 1.0), ("FAR", 0.0, 30.0)]
+    stormy = {"departure_scenario": "Snow", "destination_scenario": "Rain", "carrier": " q1"}
+    asked = requests(
+        spark,
+        lead(8) | {"departure_scenario": "snow", "destination_scenario": "Fog"},
+        lead(40) | stormy | {"dest": "FAR", "dep_time": "17:00"},
+        lead(7) | stormy | {"dep_time": "06:00:01"},
+    )
+    weather = itineraries.scenario_weather(itineraries.distinct_requests(asked))
+    assert tuples(weather) == [(0, 26, 14, 0, 10, 14, 12, 0.2, 6), (1, -1, -7, 4, 25, 16, 11, 12, 22)]
+    valid = itineraries.validate(asked, table("code STRING, lat DOUBLE, lon DOUBLE", places))
+    reasons = itineraries.trips(valid).select("request_id", itineraries.rule_factors())
+    assert [" ".join(factors) for _, factors in tuples(reasons)] == [
+        "short_route fog route",
+        "peak_or_overnight long_route adverse_departure adverse_destination carrier route",
+        "short_route carrier route",
+    ]
+
+
+def test_a_scenario_changes_the_risk_by_its_weather_terms(table, two_trips):
+    rain = [(1, "rain", "numeric", "dw_prcp", None, 0.0, 0.0, 4.0, math.log(3))]
+    model = LinearModel.from_table(table(MODEL_TERMS.schema, rain))
+    variants = scoring.scenario_what_if(two_trips.limit(1), model).collect()
+    risks = {row.scenario: (row.probability, row.ratio_to_clear) for row in variants}
+    assert len(risks) == 7 and risks["Clear"] == risks["Windy"] == (0.5, 1)
+    assert [*risks["Snow"], *risks["Rain"]] == pytest.approx([3 / 4, 3 / 2, 27 / 28, 27 / 14])
+
+
 def test_a_request_sees_no_forecast_fetched_after_it(spark):
     later = {"fetched_at": NOON + timedelta(microseconds=1)}
     usable = payload(tmax=[1])
@@ -146,3 +188,21 @@ def test_scoring_needs_a_model(spark, data_dir, tmp_path):
         score_with_terms(
             spark, RequestSources.in_folder(data_dir), f"{tmp_path}/absent", str(tmp_path)
         )
+
+
+def test_a_backtest_upper_cases_codes_and_counts_unseen_ones(table):
+    unscaled = (0.0, 0.0, 1.0)
+    terms = [
+        (1, "intercept", "intercept", None, None, *unscaled, -math.log(3)),
+        (2, "Q1", "category", "op_carrier", ["Q1"], *unscaled, math.log(9)),
+        (3, "from", "category", "origin", ["AAA"], *unscaled, 0.0),
+        (4, "to", "category", "dest", ["AAA"], *unscaled, 0.0),
+    ]
+    flown = enumerate([("q1", 1), ("Q1", 0), ("ZZ", 1), ("ZZ", 1)])
+    flights = table(
+        "row_id BIGINT, op_carrier STRING, is_delayed INT, fl_date DATE, origin STRING, dest STRING",
+        [(i, *flight, date(2024, 3, 9), "AAA", "AAA") for i, flight in flown],
+    )
+    model = LinearModel.from_table(table(MODEL_TERMS.schema, terms))
+    (month,) = tuples(scoring.monthly_quality(scoring.score_flights(flights, model)))
+    assert month == pytest.approx((2024, 3, 4, 2, 0.5, 0.75, 0.25, 0.5, 1 / 3, 0.4))
