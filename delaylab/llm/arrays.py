@@ -22,6 +22,13 @@ def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - bounds[:-1], lengths) + np.arange(bounds[-1])
 
 
+def previous(values: np.ndarray, bounds: np.ndarray, at_start: np.ndarray | int) -> np.ndarray:
+    """The element before each one, or ``at_start`` for the first of a run. No run may be empty."""
+    shifted = np.roll(values, 1)
+    shifted[bounds[:-1]] = at_start
+    return shifted
+
+
 def distinct_codes(values: np.ndarray | pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The distinct values in order of appearance, and each value's place among them."""
     encoded = pa.array(values).dictionary_encode()

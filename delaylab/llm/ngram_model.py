@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from delaylab.llm.arrays import bounds_of, distinct_codes, mixed, packed, unpacked
+from delaylab.llm.arrays import bounds_of, distinct_codes, mixed, packed, previous, unpacked
 from delaylab.llm.bloom import LogFrequencyFilter, expected_counts, filled_cells, shard_of
 from delaylab.llm.tasks import Columns, arrow_schema, map_batches, map_chunks, single_rows, typed
 from delaylab.llm.words import Words
@@ -46,7 +46,7 @@ class Smoothing:
         probabilities = (shorter + 1) / (self.n_tokens + self.n_distinct + 1)
         texts = shorter[bounds[1:] - 1]
         for longer in counts[1:]:
-            histories = _previous(shorter, bounds, texts)
+            histories = previous(shorter, bounds, texts)
             # An n-gram is never more frequent than its parts, which undoes many false positives.
             shorter = np.minimum(longer, np.minimum(shorter, histories))
             weights = self.prior * np.sqrt(histories + 1)
@@ -198,18 +198,11 @@ def _keys(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
     tokens = (words.hashes() | 1)[words.codes]
     keys = [tokens]
     for length in range(2, order + 1):
-        histories = _previous(keys[-1], words.bounds, tokens[-1])
+        histories = previous(keys[-1], words.bounds, tokens[-1])
         keys.append(mixed(mixed(histories + np.uint64(length)) + tokens) >> 1 << 1)
     return np.concatenate(keys), words.bounds
 
 
-def _previous(values: np.ndarray, bounds: np.ndarray, at_start: np.ndarray) -> np.ndarray:
-    """The value of the token before each one, or ``at_start`` for the first of a text."""
-    shifted = np.roll(values, 1)
-    shifted[bounds[:-1]] = at_start
-    return shifted
-
-
 def _by_shard(sorted_keys: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
     """The shards that the keys fall into, and the bounds of their keys."""
     numbers = shard_of(sorted_keys, shards)

@@ -8,7 +8,7 @@ training therefore alternates between finding each text's worst window and learn
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from delaylab.llm import recurrent
-from delaylab.llm.arrays import bounds_of, distinct_codes, mixed, owners_of, ranges, sigmoid
+from delaylab.llm.arrays import bounds_of, distinct_codes, mixed, owners_of, previous, ranges, sigmoid
 from delaylab.llm.samples import labelled_sample
 from delaylab.llm.tasks import CHUNK_BYTES, Columns, chunks, map_chunks, with_text_columns
 from delaylab.llm.words import Words, byte_table
@@ -27,9 +27,14 @@ from delaylab.sources.scratch import materialize
 # Punctuation separates words, except for the signs that commonly stand in for letters.
 _WORD_BYTES = byte_table(bytes(b for b in range(128) if not chr(b).isalnum() and b not in b"@$*"))
 _GRAM_BYTES = (3, 4, 5, 6, 8)
+# A word has one embedding of its own but many n-grams, whose sum is scaled down to match.
+_SLOT_SCALES = np.array([1.0, 0.2])
+_MIN_USES = 3
+_SHINGLE_WORDS = 5
 _WINDOWS_AT_ONCE = 512
 _WINDOWS_PER_STEP = 64
 _WORD_DROPOUT = 0.1
+_SHORTENED_SHARE = 0.15
 
 
 @dataclass(frozen=True)
@@ -65,7 +70,7 @@ class ToxicityTrainer:
         if not toxic or not clean:
             return ToxicityModel(None, toxic / (toxic + clean + 1))
         random = np.random.default_rng(self.seed)
-        keys, evidence = self._features(sample, toxic, clean)
+        keys, evidence = self._chosen_features(sample)
         embeddings = random.normal(0, 0.01, (len(keys), self.embedding_size)).astype(np.float32)
         embeddings[:, 0] = evidence
         layers = recurrent.initial_weights(2 * self.embedding_size, self.units, random)
@@ -92,26 +97,27 @@ class ToxicityTrainer:
         )
         return materialize(sample.join(F.broadcast(kept.select("doc_id")), "doc_id"))
 
-    def _features(self, sample: DataFrame, toxic: int, clean: int) -> tuple[np.ndarray, np.ndarray]:
+    def _chosen_features(self, sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
         """The words and n-grams that get an embedding, and the evidence that each starts with.
 
-        Evidence is the log ratio of a feature's shares of toxic and clean texts, less three
+        Evidence is the log ratio of a feature's frequencies in toxic and clean texts, less three
         standard errors. Starting from it lets a few dozen examples train the network.
         """
-        counted = (
-            map_chunks(sample, _feature_counts, "key BIGINT, texts BIGINT, toxic DOUBLE", 1 << 19)
+        counted = materialize(
+            map_chunks(sample, _feature_counts, "key BIGINT, uses BIGINT, toxic DOUBLE", 1 << 19)
             .groupBy("key")
-            .agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
-            .where(F.col("texts") >= 3)
+            .agg(F.sum("uses").alias("uses"), F.sum("toxic").alias("toxic"))
+            .where(F.col("uses") >= _MIN_USES)
         )
-        share, texts = toxic / (toxic + clean), F.col("texts")
-        in_toxic, in_clean = F.col("toxic") + share, texts - F.col("toxic") + 1 - share
-        ratio = F.log(in_toxic / toxic) - F.log(in_clean / clean)
+        uses, toxic = F.col("uses"), F.col("toxic")
+        share = counted.agg((F.sum(toxic) + 1) / (F.sum(uses) + 2)).first()[0] or 0.5
+        in_toxic, in_clean = toxic + share, uses - toxic + 1 - share
+        ratio = F.log(in_toxic / share) - F.log(in_clean / (1 - share))
         error = F.sqrt(1 / (in_toxic + 1) + 1 / (in_clean + 1))
         evidence = F.signum(ratio) * F.greatest(F.abs(ratio) - 3 * error, F.lit(0.0))
         found = (
             counted.withColumn("evidence", evidence)
-            .orderBy(F.abs("evidence").desc(), texts.desc(), "key")
+            .orderBy(F.abs("evidence").desc(), uses.desc(), "key")
             .limit(self.max_features)
             .toArrow()
         )
@@ -143,8 +149,7 @@ class ToxicityTrainer:
             rate = self.learning_rate * (1 - done / self.rounds)
             for _ in range(self.steps_per_round):
                 drawn = random.choice(len(texts), _WINDOWS_PER_STEP, p=chances)
-                codes, is_real = windows.codes(worst[drawn])
-                codes[random.random(codes.shape) < _WORD_DROPOUT] = len(words.vocabulary)
+                codes, is_real = windows.thinned(worst[drawn], ~is_toxic[drawn], random)
                 inputs, learn_embeddings = network.trainable_inputs(codes, *spelling)
                 logits, backwards = recurrent.logits_with_gradients(network.layers, inputs, is_real)
                 errors = sigmoid(logits + offset) - is_toxic[drawn]
@@ -193,6 +198,21 @@ class Windows:
         is_real = steps < self.lengths[chosen]
         return self._codes[np.where(is_real, self.starts[chosen] + steps, -1)], is_real
 
+    def thinned(
+        self, chosen: np.ndarray, is_clean: np.ndarray, random: np.random.Generator
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """``codes`` for training, with some words made unknown and some clean windows cut short.
+
+        Any part of a clean window is clean. That teaches the network what to make of short, empty
+        and foreign texts even if no example is like them.
+        """
+        codes, is_real = self.codes(chosen)
+        is_cut, is_blank = is_clean & (random.random((2, len(chosen))) < _SHORTENED_SHARE)
+        lengths = np.floor(random.random(len(chosen)) ** 3 * self._size)
+        is_real &= ~is_cut | (np.arange(self._size)[:, None] < lengths)
+        codes[~is_real | is_blank | (random.random(codes.shape) < _WORD_DROPOUT)] = self._padding
+        return codes, is_real
+
     def sums(self, by_word: np.ndarray) -> np.ndarray:
         before = np.append(0, np.cumsum(by_word[self._codes], dtype=float))
         return before[self.starts + self.lengths] - before[self.starts]
@@ -239,7 +259,9 @@ class Network:
         halves = np.stack(sums, axis=1).reshape(n_words + 1, 2, -1) * _SLOT_SCALES[:, None]
         return halves.reshape(n_words + 1, -1).astype(np.float32)
 
-    def trainable_inputs(self, codes: np.ndarray, slots: np.ndarray, rows: np.ndarray):
+    def trainable_inputs(
+        self, codes: np.ndarray, slots: np.ndarray, rows: np.ndarray
+    ) -> tuple[np.ndarray, Callable[[np.ndarray], None]]:
         """The inputs for some windows, and a function that subtracts a step from their sources."""
         used, places = np.unique(codes, return_inverse=True)
         firsts, ends = np.searchsorted(slots, [2 * used, 2 * used + 2])
@@ -256,10 +278,6 @@ class Network:
         return vectors[places], subtract
 
 
-# A word has one embedding of its own but many n-grams, whose sum is scaled down to match.
-_SLOT_SCALES = np.array([1.0, 0.2])
-
-
 def _features(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Slots and keys of the vocabulary's words, then of their n-grams of UTF-8 bytes by length.
 
@@ -277,25 +295,25 @@ def _features(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 
 def _feature_counts(batch: pa.RecordBatch) -> Iterator[Columns]:
-    """In how many of a chunk's texts, and of its toxic texts, each feature occurs."""
+    """Each feature's uses in a chunk, and those in toxic texts. A word counts once per text."""
     words = Words.of(batch["text"], _WORD_BYTES)
     owners, codes, _ = words.bags()
+    texts, toxic = np.bincount(codes), np.bincount(codes, batch["label"].to_numpy()[owners])
     for slots, keys in _features(words):
         distinct, numbers = distinct_codes(keys)
-        counts = np.bincount(slots // 2, minlength=len(words.vocabulary))
-        features = numbers[ranges(bounds_of(counts)[codes], counts[codes])].astype(np.int64)
-        pairs = np.sort(features * len(batch) + np.repeat(owners, counts[codes]))
-        features, texts = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], len(batch))
-        toxic = np.bincount(features, batch["label"].to_numpy()[texts])
-        yield {"key": distinct, "texts": np.bincount(features), "toxic": toxic}
+        uses = np.bincount(numbers, texts[slots // 2]).astype(np.int64)
+        yield {"key": distinct, "uses": uses, "toxic": np.bincount(numbers, toxic[slots // 2])}
 
 
 def _least_shingles(texts: pa.Array) -> Columns:
-    """Each text's least hash of two neighbouring tokens, which near copies mostly share."""
+    """Each text's least hash of five neighbouring tokens, which near copies mostly share."""
     words = Words.of(texts, _WORD_BYTES).with_ends()
-    tokens = words.hashes()[words.codes]
-    pairs = mixed(mixed(np.roll(tokens, 1)) + tokens).view(np.int64)
-    return {"least": np.minimum.reduceat(pairs, words.bounds[:-1])}
+    shingles = tokens = words.hashes()[words.codes]
+    for _ in range(_SHINGLE_WORDS - 1):
+        shingles = mixed(previous(shingles, words.bounds, 0)) + tokens
+    first_whole = np.minimum(words.lengths, _SHINGLE_WORDS)[words.owners] - 1
+    shingles[ranges(0, words.lengths) < first_whole] = np.iinfo(np.uint64).max
+    return {"least": np.minimum.reduceat(shingles, words.bounds[:-1]).view(np.int64)}
 
 
 def _words_of_many(texts: pa.Array) -> Words:
