@@ -295,7 +295,8 @@ def _parser() -> ArgumentParser:
     add("table", choices=["deliveries", "corrections", "readings", "weather", "processed"])
     add("--before", type=datetime.fromisoformat, help="for 'processed': ignore what came later")
 
-    command(_compact, "table").add_argument("--target-mb", type=int, default=TARGET_FILE_BYTES >> 20)
+    add = command(_compact, "table").add_argument
+    add("--target-mb", type=int, default=TARGET_FILE_BYTES >> 20)
     command(_locate, "output").add_argument("--superseded", action="store_true")
 
     add = command(_stream, "data", "out").add_argument

@@ -26,11 +26,10 @@ def feature_drift(
     total variation distance for codes. ``n_unseen`` counts the requests outside the train rows'
     range or codes. Both leave out nulls, and are null if either side has no value.
     """
-    modes = F.explode(F.lit(list(WEATHER_MODES)))
-    sides = (
-        _value_counts(train.withColumn("weather_mode", F.lit("")), numeric, categorical, "trained")
-        .withColumn("weather_mode", modes)
-        .unionByName(_value_counts(requests, numeric, categorical, "asked"), allowMissingColumns=True)
+    baseline = _value_counts(train, [], numeric, categorical).withColumnRenamed("count", "trained")
+    by_mode = _value_counts(requests, ["weather_mode"], numeric, categorical)
+    sides = baseline.withColumn("weather_mode", F.explode(F.lit(list(WEATHER_MODES)))).unionByName(
+        by_mode.withColumnRenamed("count", "asked"), allowMissingColumns=True
     )
     counts = materialize(
         sides.groupBy(*_GROUP, F.round("value", _DECIMALS).alias("value"), "code")
@@ -57,21 +56,21 @@ def feature_drift(
         .where(is_present & (F.col("n_train") > 0) & (F.col("n_requests") > 0))
         .withColumn("gap", trained / F.col("n_train") - asked / F.col("n_requests"))
     )
-    is_outside = ~value.between(F.col("lowest"), F.col("highest"))
+    is_unseen = F.coalesce(~value.between(F.col("lowest"), F.col("highest")), trained == 0)
     drift = F.when(F.count(value) > 0, F.max(F.abs("running"))).otherwise(F.sum(F.abs("gap")) / 2)
     distances = (
         with_running(gaps, _GROUP, ["value", "code"], F.sum, "gap")
         .groupBy(*_GROUP)
-        .agg(drift.alias("drift"), among(F.coalesce(is_outside, trained == 0), asked).alias("n_unseen"))
+        .agg(drift.alias("drift"), among(is_unseen, asked).alias("n_unseen"))
     )
     requested = totals.where(F.col("request_missing_rate").isNotNull()).drop("lowest", "highest")
     return requested.join(distances, _GROUP, "left")
 
 
 def _value_counts(
-    rows: DataFrame, numeric: Sequence[str], categorical: Sequence[str], name: str
+    rows: DataFrame, by: list[str], numeric: Sequence[str], categorical: Sequence[str]
 ) -> DataFrame:
     """How often each feature has each ``value`` or ``code``, null included."""
-    codes = rows.unpivot("weather_mode", list(categorical), "feature", "code")
-    long = feature_values(rows, numeric, "weather_mode").unionByName(codes, allowMissingColumns=True)
-    return long.groupBy(*_GROUP, "value", "code").agg(F.count("*").alias(name))
+    codes = rows.unpivot(by, list(categorical), "feature", "code")
+    long = feature_values(rows, numeric, *by).unionByName(codes, allowMissingColumns=True)
+    return long.groupBy(*by, "feature", "value", "code").count()

@@ -60,13 +60,14 @@ def _sweep(scored: DataFrame, by: Sequence[str], thresholds: ThresholdRange) ->
     probability, step = F.col("probability"), F.col("step")
     reached = thresholds.last_step_reached(probability).alias("reached")
     by_default = (probability >= DEFAULT_THRESHOLD).alias("by_default")
+    steps = F.sequence(F.lit(_DEFAULT_STEP), F.lit(thresholds.count - 1))
     is_default = step == _DEFAULT_STEP
     threshold = F.when(is_default, DEFAULT_THRESHOLD).otherwise(thresholds.at(step))
     predicted = F.when(is_default, F.col("by_default")).otherwise(F.col("reached") >= step)
     return (
         scored.groupBy(*by, "is_delayed", reached, by_default)
         .count()
-        .withColumn("step", F.explode(F.sequence(F.lit(_DEFAULT_STEP), F.lit(thresholds.count - 1))))
+        .withColumn("step", F.explode(steps))
         .groupBy(*by, step, threshold.alias("threshold"))
         .agg(*confusion_counts(predicted, F.col("count")))
         .select("*", *figures(*RATIOS))

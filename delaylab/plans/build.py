@@ -171,7 +171,11 @@ def write_weather_caches(
 
 
 def build_marked_sample(
-    spark: SparkSession, flights_path: str, geography: Geography, out_dir: str, options: BuildOptions
+    spark: SparkSession,
+    flights_path: str,
+    geography: Geography,
+    out_dir: str,
+    options: BuildOptions,
 ) -> DataFrame:
     """Write the build that the caps of ``options`` allow, and return the build without caps.
 

@@ -76,7 +76,7 @@ def append_processed(raw: DataFrame, weather: AirportWeather, path: str) -> None
 def compact_flights(
     spark: SparkSession, path: str, target_bytes: int = TARGET_FILE_BYTES
 ) -> DataFrame:
-    """Compact a table of flights; return each month's rows, as a plain reader sees them, and files."""
+    """Compact a table of flights; count each month's files, and its rows as a plain reader."""
     table = flight_table(spark, path)
     before = table.file_counts()
     table.compact(target_bytes)
@@ -86,8 +86,9 @@ def compact_flights(
         [(label, before[label], after) for label, after in table.file_counts().items()],
         "label STRING, n_files_before BIGINT, n_files_after BIGINT",
     )
-    flights, day = spark.read.parquet(table.location()) if before else table.read(), F.col("fl_date")
-    months = flights.groupBy(year_month(day).alias("label"), F.year(day).alias("year"), "month").agg(
+    flights = spark.read.parquet(table.location()) if before else table.read()
+    keys = (table.partition.alias("label"), F.year("fl_date").alias("year"), "month")
+    months = flights.groupBy(*keys).agg(
         F.count("*").alias("n_flights"), F.sum("is_delayed").alias("n_delayed")
     )
     return months.join(files, "label").drop("label")

@@ -39,7 +39,8 @@ def refresh_processed(
     readings = STATION_DAILY.read(spark, geography.readings).where(is_before("received_at", cutoff))
     versions = merge_versions(raw, out_dir)
     seen = {"flights": versions.stamps(), "readings": _stamps(readings)}
-    months = {month for kind in seen for month, _ in seen[kind].items() ^ notes.get(kind, {}).items()}
+    differences = (seen[kind].items() ^ notes.get(kind, {}).items() for kind in seen)
+    months = {month for differing in differences for month, _ in differing}
     if not months and notes.get("cutoff") == str(cutoff):
         return table.read()
 
@@ -78,4 +79,5 @@ def _with_run(rows: DataFrame, stored: DataFrame | None, run: int) -> DataFrame:
     weather = F.array(*weather_columns())
     earlier = stored.select("row_id", weather.alias("as_stored"), "changed_in_run")
     number = F.when(weather == F.col("as_stored"), F.col("changed_in_run")).otherwise(run)
-    return rows.join(earlier, "row_id", "left").select(*rows.columns, number.alias("changed_in_run"))
+    compared = rows.join(earlier, "row_id", "left")
+    return compared.select(*rows.columns, number.alias("changed_in_run"))

@@ -12,18 +12,23 @@ from importlib.resources import files
 
 def statement(name: str) -> str:
     """The SQL in ``NAME.sql``, with the files that it selects from put in front."""
+    if not (files(__name__) / f"{name}.sql").is_file():
+        raise KeyError(f"There is no SQL for {name}")
+    return with_sources(f"SELECT * FROM {name}")
+
+
+def with_sources(query: str) -> str:
+    """A query on one or more of the files here, with all that it needs put in front."""
     texts: dict[str, str] = {}
 
-    def gather(needed: str) -> None:
-        source = files(__name__) / f"{needed}.sql"
-        if needed not in texts and source.is_file():
-            text = source.read_text(encoding="utf-8")
-            for table in re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", text):
-                gather(table)
-            texts[needed] = text
+    def gather(text: str) -> None:
+        for table in re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", text):
+            source = files(__name__) / f"{table}.sql"
+            if table not in texts and source.is_file():
+                needed = source.read_text(encoding="utf-8")
+                gather(needed)
+                texts[table] = needed
 
-    gather(name)
-    if name not in texts:
-        raise KeyError(f"There is no SQL for {name}")
+    gather(query)
     tables = ",\n".join(f"{table} AS MATERIALIZED (\n{text})" for table, text in texts.items())
-    return f"WITH {tables}\nSELECT * FROM {name}"
+    return f"WITH {tables}\nSELECT * FROM (\n{query})"

@@ -85,7 +85,7 @@ def refresh_current_flights(
     out_dir: str | None = None,
     cutoffs: Sequence[datetime | None] = CUTOFFS,
 ) -> DataFrame:
-    """The newest version of each flight with the newest weather, and the run that last changed it."""
+    """Each flight's newest version with the newest weather, and the run that last changed it."""
     flights, geography = FLIGHTS.path_in(data_dir), Geography.in_folder(data_dir)
     out_dir = tables.output_dir(spark, out_dir)
     for cutoff in cutoffs:
@@ -100,7 +100,7 @@ def compact_processed_table(
     cutoffs: Sequence[datetime | None] = CUTOFFS,
     target_bytes: int = TARGET_FILE_BYTES,
 ) -> DataFrame:
-    """Append deliveries to the processed table and compact it; return its months and their files."""
+    """Append deliveries to the processed table and compact it; return its months and files."""
     raw, weather = FLIGHTS.load(spark, data_dir), tables.weather(spark, data_dir)
     path = processed_path(tables.output_dir(spark, out_dir))
     for cutoff in cutoffs:

@@ -25,7 +25,8 @@ PROCESSED_TYPES = {
     "row_id": "long",
     "fl_date": "date",
     **dict.fromkeys(["is_delayed", "month", "day_of_week"], "integer"),
-    **dict.fromkeys(["arr_delay", "distance", "dep_hour", "dep_hour_sin", "dep_hour_cos"], "double"),
+    **dict.fromkeys(["arr_delay", "distance"], "double"),
+    **dict.fromkeys(["dep_hour", "dep_hour_sin", "dep_hour_cos"], "double"),
     **dict.fromkeys(["origin_lat", "origin_lon", "dest_lat", "dest_lon"], "double"),
     **dict.fromkeys(weather_columns(), "double"),
 }
@@ -94,7 +95,8 @@ def _processed_from_csv(location: Location) -> DataFrame:
     headers = sorted(header for (header,) in layouts.select("names").distinct().collect())
     if not headers:
         raise MissingInputError(f"No CSV file with the column is_delayed at {location}")
-    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), map(with_header, headers))
+    parts = map(with_header, headers)
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
     return materialize(with_row_ids(rows))
 
 

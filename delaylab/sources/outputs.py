@@ -51,7 +51,8 @@ class Output:
         while self._record_file(absent).exists():
             absent *= 2
         unknown = range(absent // 2 + 1, absent)
-        return absent // 2 + bisect_left(unknown, True, key=lambda n: not self._record_file(n).exists())
+        present = bisect_left(unknown, True, key=lambda n: not self._record_file(n).exists())
+        return absent // 2 + present
 
     def exists(self) -> bool:
         return self._record_file(1).exists()
@@ -265,4 +266,5 @@ def _partition_folders(written: Location) -> dict[str, str]:
 
 def _folders_of(record: dict[str, Any], labels: Iterable[str] | None) -> list[str]:
     stored = record["folders"]
-    return [name for label in (stored if labels is None else labels) for name in stored.get(label, [])]
+    wanted = stored if labels is None else labels
+    return [name for label in wanted for name in stored.get(label, [])]

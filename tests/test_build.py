@@ -160,9 +160,8 @@ def test_a_working_sample_has_weather_for_its_drawn_keys_only(spark, data_dir, d
         drawn = set(tuples(marked.where(f"{leg}_key_drawn"), leg, "fl_date"))
         cached = tuples(Table(spark, f"{tmp_path}/weather_{leg}").read(), "airport", "fl_date")
         assert len(drawn) == 120 and set() < set(cached) <= drawn
-        expected = expected.withColumns(
-            {name: F.when(F.col(f"{leg}_key_drawn"), F.col(name)) for name in weather_columns([leg])}
-        )
+        for name in weather_columns([leg]):
+            expected = expected.withColumn(name, F.when(F.col(f"{leg}_key_drawn"), F.col(name)))
     written = tuples(Table(spark, f"{tmp_path}/processed").read())
     assert len(written) == 500 and written == tuples(expected, *full.column_names)
     assert tuples(run()) == tuples(marked)

@@ -44,7 +44,7 @@ def test_ties_take_the_lowest_threshold_and_no_signal_keeps_the_default(table):
 
 def test_a_range_finds_what_lies_within_it_and_all_scores_find_the_best(table):
     rows = [("timid", "validation", p, label) for p, label in [(0.02, 0), (0.061, 0), (0.062, 1)]]
-    rows += [("timid", "test", 0.05, 1), ("blind", "validation", 0.9, 0), ("untried", "test", 0.5, 1)]
+    rows += [("timid", "test", 0.05, 1), ("blind", "validation", 0.9, 0), ("new", "test", 0.5, 1)]
     ranges = {"high": ThresholdRange(0.6, 0.9, 4), "low": ThresholdRange(0.01, 0.1, 10)}
     audit = thresholds.range_audit(table(SCORED, rows), "model", ranges)
     assert tuples(audit, "model", "search", "n_tried", "threshold", "validation_f1", "test_f1") == [
@@ -73,7 +73,11 @@ def test_calibration_bins_are_tenths_with_the_last_one_closed(table):
 def test_errors_are_counted_by_carrier_hour_and_weather(table):
     schema = """probability DOUBLE, is_delayed INT, op_carrier STRING, dep_hour DOUBLE,
         w_prcp DOUBLE, w_tmax DOUBLE"""
-    rows = [(0.5, 1, "Q1", 7.9, 2.0, 0.0), (0.6, 0, "Q1", 8.0, 2.0, 0.1), (0.4, 1, "", 7.0, None, 5.0)]
+    rows = [
+        (0.5, 1, "Q1", 7.9, 2.0, 0.0),
+        (0.6, 0, "Q1", 8.0, 2.0, 0.1),
+        (0.4, 1, "", 7.0, None, 5.0),
+    ]
     errors = evaluation.errors_by_segment(table(schema, rows), [])
     assert tuples(errors, "dimension", "segment", "tp", "fp", "fn") == [
         ("carrier", "", 0, 0, 1),

@@ -236,7 +236,8 @@ def test_each_tree_is_the_one_that_a_plain_sequential_learner_grows(experiment):
                 if depths[leaf] < settings.max_depth
             ]
             _, column, cut, parent = max(options)
-            assert [tree[name][new] for name in ("parent", "column", "cut")] == [parent, column, cut]
+            chosen = [tree[name][new] for name in ("parent", "column", "cut")]
+            assert chosen == [parent, column, cut]
             moves = bins[column] > cut if is_numeric[column] else bins[column] == cut
             leaves[(leaves == parent) & moves] = new
             depths[parent] += 1
@@ -245,7 +246,9 @@ def test_each_tree_is_the_one_that_a_plain_sequential_learner_grows(experiment):
         margins += settings.learning_rate * steps[leaves]
 
 
-def test_boosting_does_not_depend_on_how_rows_are_divided(spark, experiment, monkeypatch, configure):
+def test_boosting_does_not_depend_on_how_rows_are_divided(
+    spark, experiment, monkeypatch, configure
+):
     learners = [replace(SMALL_BOOSTING, max_trees=8, l2=l2) for l2 in (0.1, 9.0)]
     data = TrainingSet(experiment.encoded, experiment.preparation)
     trials = [Trial(learner, data) for learner in learners]

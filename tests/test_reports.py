@@ -58,7 +58,8 @@ def test_the_first_home_airport_owns_a_code(world):
 
 
 def test_only_two_different_known_places_have_a_distance(flights, world):
-    ends = [("EAS", "WES"), ("wes", "eas"), ("EAS", "eas"), ("EAS", "FOR"), ("LOS", "WES"), (" ", "WES")]
+    ends = [("EAS", "WES"), ("wes", "eas")]
+    ends += [("EAS", "eas"), ("EAS", "FOR"), ("LOS", "WES"), (" ", "WES")]
     flown = flights(*({"origin": a, "dest": b, "distance": "2500"} for a, b in ends * 2))
     found = airports.route_distances(flown, airports.airport_lookup(world))
     assert found.count() == 6
@@ -94,8 +95,12 @@ def test_a_tie_for_the_twelfth_carrier_goes_to_the_first_code(flights):
 
 
 def test_weekdays_start_on_monday_and_pool_into_their_month(flights):
-    days = flights(LATE, {"fl_date": "2023-01-16"}, {"fl_date": "2024-01-21"}, {"fl_date": "2/1/2024"})
-    assert tuples(rates.by_season(days)) == [(1, 0, 2, 0.5, 1 / 3), (1, 6, 1, 0, 1 / 3), (2, 3, 1, 0, 0)]
+    days = flights(LATE, *({"fl_date": day} for day in ("2023-01-16", "2024-01-21", "2/1/2024")))
+    assert tuples(rates.by_season(days)) == [
+        (1, 0, 2, 0.5, 1 / 3),
+        (1, 6, 1, 0, 1 / 3),
+        (2, 3, 1, 0, 0),
+    ]
 
 
 def test_route_quantiles_interpolate(flights):
@@ -107,7 +112,11 @@ def test_route_quantiles_interpolate(flights):
 
 def test_weather_regimes_part_at_zero(table):
     schema = "w_prcp DOUBLE, w_tmax DOUBLE, dw_prcp DOUBLE, dw_tmax DOUBLE"
-    rows = [(0.0, -5.0, 0.1, 0.0, 1, 30.0), (0.0, 9.0, 5.0, -1.0, 0, 2.0), (None, 1.0, 1.0, None, 0, 0.0)]
+    rows = [
+        (0.0, -5.0, 0.1, 0.0, 1, 30.0),
+        (0.0, 9.0, 5.0, -1.0, 0, 2.0),
+        (None, 1.0, 1.0, None, 0, 0.0),
+    ]
     assert tuples(rates.by_weather(table(f"{schema}, is_delayed INT, arr_delay DOUBLE", rows))) == [
         ("dry", "snow", 2, 0.5, 30),
         ("unknown", "rain", 1, 0, None),
@@ -125,7 +134,8 @@ def test_airports_with_equal_rates_share_a_rank(flights, world):
 
 
 def test_a_previous_leg_is_one_of_the_same_aircraft_and_day(spark):
-    day = [LATE, {"crs_dep_time": "1200"} | LATE, {"crs_dep_time": "1230"}, {"crs_dep_time": "1259"}]
+    day = [LATE, {"crs_dep_time": "1200"} | LATE]
+    day += [{"crs_dep_time": "1230"}, {"crs_dep_time": "1259"}]
     raw = raw_flights(spark, *day, day[2] | {"tail_num": "T2"}, day[2] | {"fl_date": "2024-01-16"})
     assert tuples(rotations.knock_on_rates(rotations.aircraft_legs(raw))) == [
         (9, "none", 1, 1),
@@ -137,7 +147,8 @@ def test_a_previous_leg_is_one_of_the_same_aircraft_and_day(spark):
 
 def test_a_value_on_a_fence_is_no_outlier_and_a_flat_box_has_none(table):
     spread = [-2.5, -2.0, 1.0, 2.0, 2.0, 2.0, 3.0, 6.0, 6.5, None]
-    rows = table("x DOUBLE, flat DOUBLE, empty DOUBLE", [(x, 1.0 if x else 99.0, None) for x in spread])
+    values = [(x, 1.0 if x else 99.0, None) for x in spread]
+    rows = table("x DOUBLE, flat DOUBLE, empty DOUBLE", values)
     figures = stats.distributions(rows, rows.columns)
     assert tuples(stats.outliers(figures, rows.columns)) == [("x", 9, 1, 3, -2, 6, 2, 2 / 9, 1)]
     assert tuples(stats.box_plots(figures, rows.columns)) == [("x", 1, 2, 3, -2, 6, 1, 1)]
@@ -156,7 +167,8 @@ def test_only_weather_without_any_value_is_unused(flights):
 
 
 def test_coverage_names_why_weather_is_lacking(flights, weather):
-    flown = flights({}, {}, {"fl_date": "2024-01-16", "dest": "CCC"}, {"origin": "X", "dest": "AAA"})
+    next_day = {"fl_date": "2024-01-16", "dest": "CCC"}
+    flown = flights({}, {}, next_day, {"origin": "X", "dest": "AAA"})
     columns = ("leg", "airport", "status", "n_days", "n_days_found", "n_flights_found")
     assert tuples(weather.coverage(flown), *columns) == [
         ("dest", "AAA", "complete", 1, 1, 1),
@@ -171,7 +183,10 @@ def test_forecasts_are_judged_by_lead_where_a_value_was_observed(table, weather)
     schema = """forecast_id BIGINT, airport STRING, forecast_date DATE, fetched_at TIMESTAMP_NTZ,
         tmax DOUBLE, tmin DOUBLE, prcp DOUBLE, wspd DOUBLE"""
     fetched = enumerate([(8, 7.0), (8, 11.0), (15, 10.0), (7, 0.0), (16, 0.0)])
-    rows = [(i, "AAA", DAY, datetime(2024, 1, day, 23), high, 0.0, 0.0, 0.0) for i, (day, high) in fetched]
+    rows = [
+        (i, "AAA", DAY, datetime(2024, 1, day, 23), high, 0.0, 0.0, 0.0)
+        for i, (day, high) in fetched
+    ]
     assert tuples(forecast_accuracy(table(schema, rows), weather)) == [
         (0, "tmax", 1, 10, 10, 0),
         (7, "tmax", 2, 9, 10, 2),
@@ -184,7 +199,8 @@ def test_drift_compares_shares_and_leaves_nulls_out(table):
     train = table(schema, [(0.3, 1.0, "A"), (2.0, 1.0, "A"), (3.0, 1.0, ""), (4.0, 1.0, "B")])
     asked = [(0.1 + 0.2, None, "A"), (0.2, None, "UNK"), (None, None, "UNK"), (None, None, "UNK")]
     requests = table(schema, asked).selectExpr("*", "'forecast' AS weather_mode")
-    assert [row[1:] for row in tuples(feature_drift(train, requests, ["x", "gone"], ["carrier"]))] == [
+    drift = feature_drift(train, requests, ["x", "gone"], ["carrier"])
+    assert tuples(drift.drop("weather_mode")) == [
         ("carrier", 4, 4, 0, 0, 0.75, 3),
         ("gone", 4, 0, 0, 1, None, None),
         ("x", 4, 2, 0, 0.5, 0.75, 1),
@@ -204,7 +220,8 @@ def test_a_request_is_matched_with_the_nearest_current_flight(spark, table):
     )
     wishes = [("Q1", 9.0), ("Q1", 8.5), ("Q1", 23.0), ("UNK", 23.0), ("Q2", 0.0), ("Q3", 9.0)]
     trips = table(
-        "request_id INT, op_carrier STRING, dep_hour DOUBLE, flight_date DATE, origin STRING, dest STRING",
+        """request_id INT, op_carrier STRING, dep_hour DOUBLE, flight_date DATE,
+        origin STRING, dest STRING""",
         [(i, *wish, DAY, "AAA", "BBB") for i, wish in enumerate(wishes)],
     )
     assert tuples(request_outcomes(trips, current_flights(raw))) == [

@@ -109,7 +109,10 @@ def test_scenarios_stand_for_fixed_weather_and_give_reasons(spark, table):
         lead(7) | stormy | {"dep_time": "06:00:01"},
     )
     weather = itineraries.scenario_weather(itineraries.distinct_requests(asked))
-    assert tuples(weather) == [(0, 26, 14, 0, 10, 14, 12, 0.2, 6), (1, -1, -7, 4, 25, 16, 11, 12, 22)]
+    assert tuples(weather) == [
+        (0, 26, 14, 0, 10, 14, 12, 0.2, 6),
+        (1, -1, -7, 4, 25, 16, 11, 12, 22),
+    ]
     valid = itineraries.validate(asked, table("code STRING, lat DOUBLE, lon DOUBLE", places))
     reasons = itineraries.trips(valid).select("request_id", itineraries.rule_factors())
     assert [" ".join(factors) for _, factors in tuples(reasons)] == [
@@ -200,7 +203,8 @@ def test_a_backtest_upper_cases_codes_and_counts_unseen_ones(table):
     ]
     flown = enumerate([("q1", 1), ("Q1", 0), ("ZZ", 1), ("ZZ", 1)])
     flights = table(
-        "row_id BIGINT, op_carrier STRING, is_delayed INT, fl_date DATE, origin STRING, dest STRING",
+        """row_id BIGINT, op_carrier STRING, is_delayed INT, fl_date DATE,
+        origin STRING, dest STRING""",
         [(i, *flight, date(2024, 3, 9), "AAA", "AAA") for i, flight in flown],
     )
     model = LinearModel.from_table(table(MODEL_TERMS.schema, terms))

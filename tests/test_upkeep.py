@@ -138,7 +138,8 @@ def test_only_new_deliveries_are_scanned_and_only_once(spark, tmp_path, written_
     job(raw.where("source_file = 'january.csv'"), str(tmp_path))
     written_plans()
     job(raw, str(tmp_path))
-    (filters,) = re.findall(r"PushedFilters: (.*)\nReadSchema: struct<row_id.*crs_dep", written_plans())
+    scan_of_cells = r"PushedFilters: (.*)\nReadSchema: struct<row_id.*crs_dep"
+    (filters,) = re.findall(scan_of_cells, written_plans())
     assert "GreaterThanOrEqual(landed_at,2024-04-12" in filters
 
 
@@ -176,7 +177,7 @@ def test_a_refresh_rewrites_only_the_months_that_change(spark, tmp_path, stop_be
         "stations": local_table(spark, [("west", 41.0, -101.0)], STATIONS.schema),
         "station_daily": local_table(
             spark,
-            [(i, "west", date(2024, m, 15), t, None, None, None, at) for i, m, t, at in readings * 2],
+            [(i, "west", date(2024, m, 15), t, *[None] * 3, at) for i, m, t, at in readings * 2],
             STATION_DAILY.schema,
         ),
     }
@@ -185,7 +186,8 @@ def test_a_refresh_rewrites_only_the_months_that_change(spark, tmp_path, stop_be
     stored, geography = Table(spark, f"{tmp_path}/out/processed"), Geography.in_folder(tmp_path)
 
     def refresh(cutoff):
-        rows = refresh_processed(spark, FLIGHTS.path_in(tmp_path), geography, f"{tmp_path}/out", cutoff)
+        raw, out_dir = FLIGHTS.path_in(tmp_path), f"{tmp_path}/out"
+        rows = refresh_processed(spark, raw, geography, out_dir, cutoff)
         return tuples(rows, "month", "row_id", "w_tmax", "changed_in_run")
 
     assert refresh(second) == [(1, 1, None, 1), (2, 2, None, 1), (3, 3, 5, 1), (4, 4, 5, 1)]
@@ -199,7 +201,7 @@ def test_a_refresh_rewrites_only_the_months_that_change(spark, tmp_path, stop_be
     assert tuples(Table(spark, f"{tmp_path}/out/quarantine").read(), "row_id") == [(7,)]
 
 
-def test_a_compacted_table_has_every_flight_in_one_file_per_month(spark, data_dir, database, tmp_path):
+def test_a_compacted_table_has_one_file_per_month(spark, data_dir, database, tmp_path):
     months = upkeep.compact_processed_table(spark, data_dir, str(tmp_path)).toPandas()
     expected = database.sql(statement("build_processed_flights")).to_arrow_table()
     location = Table(spark, f"{tmp_path}/processed").location()
