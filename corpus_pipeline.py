@@ -2,16 +2,21 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder, and works on all
 that the stage before it kept. All but the last return the columns that they were given.
+
+    python corpus_pipeline.py DATA OUT
 """
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from delaylab.llm import queries
 from delaylab.llm.language import LanguageProfiles
 from delaylab.llm.pii import Sanitiser
+from delaylab.session import build_session
 from delaylab.sources.scratch import materialize
 
 
@@ -58,3 +63,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description="Turn a folder's documents into training sequences.")
+    parser.add_argument("data", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("out", help="a new folder for the sequences")
+    options = parser.parse_args()
+    queries.word_packer().sequences(run(build_session(), options.data)).write.parquet(options.out)
+
+
+if __name__ == "__main__":
+    main()
