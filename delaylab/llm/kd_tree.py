@@ -27,7 +27,7 @@ def tree_order(points: np.ndarray) -> np.ndarray:
 
 
 class KdTree:
-    """The tree over points that are in ``tree_order``. Node ``i`` has the children 2i and 2i + 1."""
+    """The tree over points in ``tree_order``. Node ``i`` has the children 2i and 2i + 1."""
 
     def __init__(self, points: np.ndarray):
         self._points, self._bounds = points, _leaf_bounds(len(points))
@@ -52,7 +52,7 @@ class KdTree:
             nodes = np.concatenate([nodes[waiting], children])
             reaches = np.concatenate([reaches[waiting], squared_norms(gaps)])
             if len(leaves):
-                starts, ends = self._bounds[leaves - self._leaves], self._bounds[leaves - self._leaves + 1]
+                starts, ends = (self._bounds[leaves - self._leaves + side] for side in (0, 1))
                 new = ranges(starts, ends - starts)
                 rows = np.concatenate([rows, new])
                 distances = np.concatenate([distances, squared_norms(self._points[new] - query)])

@@ -145,7 +145,8 @@ def _trigrams(text: str | None) -> np.ndarray:
     symbols = _symbols().take(np.frombuffer(f" {text or ''} ".encode("utf-32-le"), "<u4"))
     is_letter = symbols != _SPACE
     symbols = symbols[np.append(True, is_letter[1:] | is_letter[:-1])].astype(np.int64)
-    return (symbols[:-2] << 2 * _CODE_POINT_BITS) | (symbols[1:-1] << _CODE_POINT_BITS) | symbols[2:]
+    pairs = (symbols[:-2] << _CODE_POINT_BITS) | symbols[1:-1]
+    return (pairs << _CODE_POINT_BITS) | symbols[2:]
 
 
 def _bound(grams: np.ndarray, dimensions: int) -> np.ndarray:
@@ -164,7 +165,8 @@ def _bundles(texts: pa.Array, groups: np.ndarray, dimensions: int) -> np.ndarray
     grams, codes = distinct_codes(np.concatenate(each))
     size = int(groups.max()) + 1
     pairs = codes.astype(np.int64) * size + np.repeat(groups, [len(found) for found in each])
-    pairs, counts = np.unique(pairs.astype(np.min_scalar_type(len(grams) * size)), return_counts=True)
+    narrowest = np.min_scalar_type(len(grams) * size)
+    pairs, counts = np.unique(pairs.astype(narrowest), return_counts=True)
     sums = np.zeros((size, dimensions))
     for first in range(0, len(grams), _GRAMS_AT_ONCE):
         some = grams[first : first + _GRAMS_AT_ONCE]

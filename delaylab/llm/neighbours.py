@@ -75,7 +75,8 @@ class ProjectionIndex:
         dealt = usable.withColumns(
             {"width": F.size("embedding"), "shard": F.pmod(F.xxhash64("vec_id"), F.lit(shards))}
         )
-        return cls(materialize(dealt.groupBy("width", "shard").applyInArrow(index, _SHARDS)), projection)
+        trees = dealt.groupBy("width", "shard").applyInArrow(index, _SHARDS)
+        return cls(materialize(trees), projection)
 
     def search(
         self, queries: DataFrame, k: int = 10, confidence: float = 0.95, block_bytes: int = 32 << 20

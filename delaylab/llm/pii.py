@@ -110,9 +110,9 @@ class Sanitiser:
         A document without an entity is left as it is and is never shuffled. A null text stays
         null and has no spans. Repeated rows count as documents and get equal results.
         """
-        spread = self._annotated(docs)
         kept = (name for name in docs.columns if name.lower() not in ("spans", "sanitised"))
-        return spread.select(*(F.col("row")[name].alias(name) for name in kept), "spans", "sanitised")
+        own = (F.col("row")[name].alias(name) for name in kept)
+        return self._annotated(docs).select(*own, "spans", "sanitised")
 
     def sanitise(self, docs: DataFrame) -> DataFrame:
         """The same rows and columns, with ``text`` rewritten as by ``annotate``."""

@@ -40,7 +40,8 @@ class QualityClassifier:
         measured = F.inline(F.array(text_statistics(F.col("text"))))
         examples = sample.select("doc_id", "label", "weight", measured).toArrow().sort_by("doc_id")
         features = {name: examples[name].to_numpy() for name in examples.column_names[3:]}
-        return cls(learner.fit(features, examples["label"].to_numpy(), examples["weight"].to_numpy()))
+        is_good, weights = examples["label"].to_numpy(), examples["weight"].to_numpy()
+        return cls(learner.fit(features, is_good, weights))
 
     def probability(self, text: Column) -> Column:
         return let(text_statistics(text), self.rules.probability)

@@ -137,7 +137,7 @@ def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def chat_report(turns: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Format conversations, read them back from the tokens, and digest what a trainer would see."""
     formatter = ChatFormatter(vocabulary_file("byte_bpe_50k.tiktoken", tokenizer_dir))
-    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
+    lines = F.transform("turns", lambda t: F.concat_ws("\n", t["role"], t["text"], F.lit("")))
     return formatter.read_back(formatter.sequences(turns)).select(
         "conv_id",
         F.size("turns").cast("long").alias("n_turns"),

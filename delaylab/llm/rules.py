@@ -94,7 +94,8 @@ class RuleLearner:
         alike: dict[bytes, list[Rule]] = {}
         for rule in sorted(set(self._proposals(features, labels, weights))):
             alike.setdefault(np.packbits(rule.holds(features)).tobytes(), []).append(rule)
-        columns = [np.ones(len(labels), bool), *(same[0].holds(features) for same in alike.values())]
+        columns = [np.ones(len(labels), bool)]
+        columns += [same[0].holds(features) for same in alike.values()]
         fitted = lasso_logistic(np.stack(columns, axis=1), labels, weights, self.penalty)
         kept = {}
         for same, weight in zip(alike.values(), fitted[1:].tolist(), strict=True):
@@ -164,7 +165,8 @@ def lasso_logistic(
 
     def loss(coefficients: np.ndarray) -> float:
         margins = design @ coefficients
-        return totals @ np.logaddexp(0, margins) - positives @ margins + penalties @ abs(coefficients)
+        misfit = totals @ np.logaddexp(0, margins) - positives @ margins
+        return misfit + penalties @ abs(coefficients)
 
     current = np.zeros(design.shape[1])
     for _ in range(_NEWTON_STEPS):

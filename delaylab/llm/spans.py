@@ -75,7 +75,8 @@ def with_excerpts(text: Column, body: Callable[[Cut], Column]) -> Column:
         def cut(start: Column, end: Column) -> Column:
             start = F.greatest(start, F.lit(0))
             length = F.greatest(end - start, F.lit(0))
-            around = F.slice(blocks, (start / size).cast("int") + 1, (length / size).cast("int") + 2)
+            first, spanned = (start / size).cast("int") + 1, (length / size).cast("int") + 2
+            around = F.slice(blocks, first, spanned)
             return F.substring(F.array_join(around, ""), start % size + 1, length)
 
         return cut

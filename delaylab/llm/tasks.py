@@ -52,7 +52,7 @@ def typed(rows: DataFrame, **types: str) -> DataFrame:
 def in_blocks(
     rows: DataFrame, size: Column, order: Sequence[Column | str], max_bytes: int
 ) -> Iterator[pa.Table]:
-    """Fetch rows for broadcasting in one or more blocks, each over ``max_bytes`` by a row at most."""
+    """Fetch rows to broadcast in one or more blocks, each at most a row over ``max_bytes``."""
     if (rows.agg(F.sum(size)).first()[0] or 0) <= max_bytes:
         yield rows.toArrow()
         return

@@ -18,7 +18,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from delaylab.llm import recurrent
-from delaylab.llm.arrays import bounds_of, distinct_codes, mixed, owners_of, previous, ranges, sigmoid
+from delaylab.llm.arrays import (
+    bounds_of,
+    distinct_codes,
+    mixed,
+    owners_of,
+    previous,
+    ranges,
+    sigmoid,
+)
 from delaylab.llm.samples import labelled_sample
 from delaylab.llm.tasks import CHUNK_BYTES, Columns, chunks, map_chunks, with_text_columns
 from delaylab.llm.words import Words, byte_table

@@ -36,7 +36,8 @@ class UnigramModel:
             words = Words.of(batch["text"]).with_ends()
             yield {"word": words.vocabulary, "count": np.bincount(words.codes)}
 
-        partial = map_chunks(typed(docs, text="string"), count, "word BINARY, count BIGINT", 4 << 20)
+        texts = typed(docs, text="string")
+        partial = map_chunks(texts, count, "word BINARY, count BIGINT", max_bytes=4 << 20)
         counts = materialize(partial.groupBy("word").agg(F.sum("count").alias("count")))
         n_tokens, n_distinct = counts.agg(F.sum("count"), F.count("*")).first()
         return cls(counts, n_tokens or 0, n_distinct)
@@ -66,6 +67,7 @@ class UnigramModel:
             .agg(F.sum(times).alias("known"), F.sum(times * F.log10(count + 1)).alias("logs"))
         )
         log_total = math.log10(self.n_tokens + self.n_distinct + 1)
+        score = F.col("log_counts") + F.col("logs") - F.col("n_tokens") * log_total
         return (
             settled.join(rest, "row", "left")
             .fillna(0, ["known", "logs"])
@@ -73,12 +75,12 @@ class UnigramModel:
                 "doc_id",
                 "n_tokens",
                 (F.col("n_known") + F.col("known")).alias("n_known"),
-                (F.col("log_counts") + F.col("logs") - F.col("n_tokens") * log_total).alias("score"),
+                score.alias("score"),
             )
         )
 
     def _frequent(self, most: int) -> dict[bytes, int]:
-        """The short words from the lowest power of two of counts that leaves at ``most`` so many."""
+        """At ``most`` so many short words: all whose count reaches some power of two."""
         short = self.counts.where(F.length("word") <= _LONGEST_BROADCAST_WORD)
         level = F.floor(F.log2("count"))
         lowest, words = math.inf, 0

@@ -35,7 +35,8 @@ CLASHING = """a b bytes cell class component_id count entities fingerprint ids k
 def prose(seed: int, words: int = 60, language: str = "north") -> str:
     chance = random.Random(seed)
     syllables = SYLLABLES[language]
-    return " ".join("".join(chance.choices(syllables, k=chance.randint(1, 4))) for _ in range(words))
+    drawn = (chance.choices(syllables, k=chance.randint(1, 4)) for _ in range(words))
+    return " ".join(map("".join, drawn))
 
 
 def documents(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:

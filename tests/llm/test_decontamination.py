@@ -75,7 +75,8 @@ def test_overlaps_are_exact_in_one_part_or_many(spark, table, part_bytes):
         "Nameless nameless",
     ]
     docs = with_clashing_columns(documents(spark, texts))
-    found = Decontaminator(part_bytes=part_bytes).overlaps(docs.union(docs), table(BENCHMARK, ITEMS))
+    search = Decontaminator(part_bytes=part_bytes)
+    found = search.overlaps(docs.union(docs), table(BENCHMARK, ITEMS))
     assert tuples(found.drop("passages")) == list(plain_overlaps(enumerate(texts), ITEMS))
 
 

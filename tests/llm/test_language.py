@@ -68,7 +68,7 @@ def test_a_tie_goes_to_the_first_language(spark, table):
 
 def test_without_examples_everything_is_undetermined(spark, table):
     nothing = LanguageProfiles.fit(table(LABELLED, []))
-    assert tuples(nothing.identify(documents(spark, ["text"])), "lang_pred", "score") == [("und", 0)]
+    assert tuples(nothing.identify(documents(spark, ["text"]))) == [(0, "text", "und", 0)]
     assert nothing.identify(documents(spark, [])).count() == 0
 
 

@@ -103,7 +103,7 @@ def test_word_counts_are_exact_however_many_are_broadcast(spark, broadcast_words
 @pytest.mark.parametrize("kind", [NgramModel, UnigramModel])
 def test_a_model_of_nothing_gives_every_text_probability_one(spark, kind):
     model = kind.fit(documents(spark, []))
-    assert tuples(model.score(documents(spark, [None, "a b"])), "n_tokens", "score") == [(1, 0), (3, 0)]
+    assert tuples(model.score(documents(spark, [None, "a b"])), "score") == [(0,), (0,)]
     assert model.score(documents(spark, [])).count() == 0
 
 

@@ -47,7 +47,8 @@ def test_the_search_stops_early_among_clusters():
     vectors = np.repeat(chance.normal(size=(200, 40)), 100, 0) + chance.normal(0, 0.1, (20_000, 40))
     vectors = vectors[tree_order(projection.apply(vectors))]
     stored = {"ids": np.arange(20_000), "vectors": vectors, "points": projection.apply(vectors)}
-    ids, _, measured = Shard(stored, projection).search(0, vectors[0], stored["points"][0], 10, 21.0)
+    shard = Shard(stored, projection)
+    ids, _, measured = shard.search(0, vectors[0], stored["points"][0], k=10, stretch=21.0)
     assert measured < 2000
     assert list(ids) == list(np.argsort(np.linalg.norm(vectors - vectors[0], axis=1))[1:11])
 

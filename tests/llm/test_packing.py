@@ -53,7 +53,8 @@ def test_forgetting_words_changes_no_id(encoders, monkeypatch):
     encoder, tokenizer = encoders
     monkeypatch.setattr(tokens, "_REMEMBERED_WORDS", 10)
     for seed in range(3):
-        assert encoder.encode(pa.array([prose(seed)]))[0].tolist() == tokenizer.encode(prose(seed)).ids
+        ids, _ = encoder.encode(pa.array([prose(seed)]))
+        assert ids.tolist() == tokenizer.encode(prose(seed)).ids
 
 
 @pytest.mark.usefixtures("like_a_cluster")
@@ -97,7 +98,7 @@ def test_an_empty_table_has_no_pieces(spark):
     assert word_packer().pieces(documents(spark, [])).count() == 0
 
 
-def test_the_report_has_the_checksums_of_the_sample_corpus(spark, data_dir, plain_ids):
+def test_the_report_digests_the_ids_of_the_sample_corpus(spark, data_dir, plain_ids):
     texts = tuples(load(spark, data_dir, "documents"), "doc_id", "text")
     ids = {doc_id: np.array(plain_ids(text), "<u4") for doc_id, text in texts}
     pieces = curve_packing(spark, data_dir).collect()

@@ -46,7 +46,8 @@ def entity_spans(row):
 
 
 def test_entities_equal_those_of_the_plain_patterns(spark):
-    parts = [*"ab@@..--+_ ()019é\n\N{GRINNING FACE}", "a@b.c", "1.2.3", "255", "256", CARD, "+1 555"]
+    parts = list("ab@@..--+_ ()019é\n\N{GRINNING FACE}")
+    parts += ["a@b.c", "1.2.3", "255", "256", CARD, "+1 555"]
     chance = random.Random(1)
     texts = ["".join(chance.choices(parts, k=chance.randint(1, 60))) for _ in range(600)]
     texts += ["a@b.c_d@e.f", "1.2.3.4.5.6.7.8", "0001.2.3.004", f"1 {CARD}", "+1 (555) 010-0199."]

@@ -64,7 +64,8 @@ def test_compiled_rules_equal_the_fitted_ones_and_find_a_conjunction(spark):
     labels = ((features["x"] > 0.5) & (features["y"] <= 0.3)).astype(int)
     seen = {name: values[:2000] for name, values in features.items()}
     rules = RuleLearner().fit(seen, labels[:2000], np.ones(2000))
-    expected = sigmoid(rules.intercept + sum(w * r.holds(features) for r, w in rules.weights.items()))
+    terms = (weight * rule.holds(features) for rule, weight in rules.weights.items())
+    expected = sigmoid(rules.intercept + sum(terms))
     rows = spark.createDataFrame(pd.DataFrame(features))
     compiled = rows.select(rules.probability(F.struct("*"))).toPandas().to_numpy().ravel()
     assert compiled == pytest.approx(expected)
@@ -74,7 +75,8 @@ def test_compiled_rules_equal_the_fitted_ones_and_find_a_conjunction(spark):
 
 def test_a_value_on_a_threshold_counts_as_below(spark):
     rules = RuleEnsemble(0.0, {Rule((Condition("id", True, 1.0),)): 50.0})
-    assert tuples(spark.range(3).select(rules.probability(F.struct("id")))) == [(0.5,), (0.5,), (1,)]
+    scores = spark.range(3).select(rules.probability(F.struct("id")))
+    assert tuples(scores) == [(0.5,), (0.5,), (1,)]
 
 
 def test_held_out_junk_is_found_without_python_or_a_shuffle(spark, examples, capsys):

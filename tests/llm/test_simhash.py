@@ -51,7 +51,9 @@ def test_groups_equal_those_of_all_pairs(spark):
     assert len({row[2] for row in expected}) < len({row[1] for row in expected}) - 10
 
 
-@pytest.mark.parametrize(("distance", "segments"), [(0, 32), (1, 32), (2, 32), (3, 16), (4, 8), (2, 2)])
+@pytest.mark.parametrize(
+    ("distance", "segments"), [(0, 32), (1, 32), (2, 32), (3, 16), (4, 8), (2, 2)]
+)
 def test_the_grid_join_finds_exactly_the_close_pairs(table, distance, segments):
     chance, values = random.Random(distance), set()
     for centre in (0, 2**64 - 1, 2**63, chance.getrandbits(64)):
