@@ -124,7 +124,7 @@ class CurvePacker:
             }
 
         schema = "doc_id BIGINT, curve_key BIGINT, doc_tokens BIGINT, ids BINARY"
-        return map_chunks(typed(docs, doc_id="long", text="string"), encode, schema)
+        return map_chunks(typed(docs, doc_id="long", text="string"), encode, schema, 4 << 20)
 
     def _curve_keys(self, ids: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Project damped counts of hashed tokens, and follow the curve to each point."""

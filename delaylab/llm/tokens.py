@@ -9,13 +9,15 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from delaylab.errors import MissingInputError
-from delaylab.llm.arrays import bounds_of, packed, ranges
+from delaylab.llm.arrays import bounds_of, packed
 from delaylab.llm.words import Words, byte_table
 
-_REMEMBERED_WORDS = 600_000
+# About 40 bytes each.
+_REMEMBERED_WORDS = 1_800_000
 _WORDS_PER_CALL = 512
 _KEEP_CASE = byte_table(lower_case=False)
 _PROBE = " It's  one\ttest,\n\nof 12 wörds\r\n\v\fin New York . "
@@ -42,7 +44,7 @@ class Encoder:
         self._tokenizer.no_padding()
         by_word = chain.from_iterable(map(self._ids, _PROBE.split()))
         self._drops_white_space = self._ids(_PROBE) == list(by_word)
-        self._known: dict[bytes, bytes] = {}
+        self._known = pa.schema({"word": pa.binary(), "ids": pa.binary()}).empty_table()
 
     @property
     def largest_id(self) -> int:
@@ -54,32 +56,35 @@ class Encoder:
             each = [np.array(self._ids(text or ""), np.uint32) for text in texts.to_pylist()]
             return np.concatenate(each), bounds_of([len(ids) for ids in each])
         words = Words.of(texts, _KEEP_CASE)
-        spelled = self._spellings(words.vocabulary)
-        sizes = np.fromiter(map(len, spelled), np.int64) // 4
-        lengths = sizes[words.codes]
-        places = ranges(bounds_of(sizes)[words.codes], lengths)
-        return np.frombuffer(b"".join(spelled), np.uint32)[places], bounds_of(lengths)[words.bounds]
+        spelled = self._spellings(words.vocabulary).cast(pa.large_binary()).take(words.codes)
+        _, offsets, ids = spelled.buffers()
+        bounds = np.frombuffer(offsets, np.int64)[words.bounds] // 4
+        return np.frombuffer(ids, np.uint32, bounds[-1]), bounds
 
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _spellings(self, words: np.ndarray) -> list[bytes]:
-        """The packed 32-bit ids of each word."""
-        known = self._known
-        if len(known) > _REMEMBERED_WORDS:
-            # Frequent words tend to have come first, so the newer half is forgotten.
-            for _ in range(len(known) - _REMEMBERED_WORDS // 2):
-                known.popitem()
-        new = [word for word in words if word not in known]
-        for start in range(0, len(new), _WORDS_PER_CALL):
-            some = new[start : start + _WORDS_PER_CALL]
-            encoded = self._tokenizer.encode(
-                [word.decode() for word in some], is_pretokenized=True, add_special_tokens=False
-            )
+    def _spellings(self, words: np.ndarray) -> pa.Array:
+        """The packed 32-bit ids of distinct words, of which only the new ones are tokenised."""
+        if len(self._known) > _REMEMBERED_WORDS:
+            # Frequent words tend to have come first, so the newer half makes room.
+            self._known = self._known[: _REMEMBERED_WORDS // 2].combine_chunks()
+        places = pc.index_in(self._known["word"], value_set=pa.array(words, pa.binary()))
+        old = places.drop_null().to_numpy()
+        new = np.delete(np.arange(len(words)), old)
+        learned = pa.table([words[new], self._tokenised(words[new])], schema=self._known.schema)
+        found = pa.concat_tables([self._known.filter(places.is_valid()), learned])
+        self._known = pa.concat_tables([self._known, learned])
+        return found["ids"].combine_chunks().take(np.argsort(np.append(old, new)))
+
+    def _tokenised(self, words: np.ndarray) -> pa.Array:
+        parts = [pa.array([], pa.binary())]
+        for start in range(0, len(words), _WORDS_PER_CALL):
+            some = b" ".join(words[start : start + _WORDS_PER_CALL]).decode().split(" ")
+            encoded = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
             bounds = np.searchsorted(encoded.word_ids, np.arange(len(some) + 1))
-            cells = packed(np.array(encoded.ids, np.uint32), bounds)
-            known.update(zip(some, cells.to_numpy(zero_copy_only=False), strict=True))
-        return [known[word] for word in words]
+            parts.append(packed(np.array(encoded.ids, np.uint32), bounds))
+        return pa.concat_arrays(parts)
 
 
 @lru_cache(maxsize=1)
