@@ -61,13 +61,13 @@ class LogFrequencyFilter:
     def levels(self, keys: np.ndarray) -> np.ndarray:
         shards = shard_of(keys, len(self.bounds) - 1)
         firsts, sizes = self.bounds[shards], np.diff(self.bounds).astype(np.uint64)[shards]
-        levels = np.zeros(len(keys), np.uint8)
-        present = np.arange(len(keys))
+        levels, present = np.zeros(len(keys), np.uint8), np.arange(len(keys))
         for level in range(1, MAX_LEVEL + 1):
-            places, masks = _probes(keys[present], level, sizes[present])
-            present = present[self.cells[firsts[present] + places] & masks == masks]
-            if not len(present):
+            places, masks = _probes(keys, level, sizes)
+            found = np.flatnonzero(self.cells.take(firsts + places) & masks == masks)
+            if not len(found):
                 break
+            present, keys, firsts, sizes = present[found], keys[found], firsts[found], sizes[found]
             levels[present] = level
         return levels
 

@@ -12,16 +12,20 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from delaylab.llm.arrays import bounds_of, distinct_codes, mixed, packed, previous, unpacked
 from delaylab.llm.bloom import LogFrequencyFilter, expected_counts, filled_cells, shard_of
-from delaylab.llm.tasks import Columns, arrow_schema, map_batches, map_chunks, single_rows, typed
+from delaylab.llm.tasks import Columns, map_batches, map_chunks, single_rows, typed
 from delaylab.llm.words import Words
 from delaylab.sources.scratch import materialize
 
 _MIN_SHARDS = 64
+_COUNTED_BYTES = 4 << 20
+_SCORED_BYTES = 512 << 10
+_QUESTIONS = "chunk BIGINT, shard INT, keys BINARY"
 _SCORES = "doc_id BIGINT, n_tokens BIGINT, score DOUBLE"
 
 
@@ -69,13 +73,14 @@ class NgramModel:
         order: int = 2,
         bits_per_entry: float = 10,
         prior: float = 100,
-        shard_text_bytes: int = 8 << 20,
+        shard_text_bytes: int = 16 << 20,
     ) -> NgramModel:
         """Count the n-grams up to ``order`` of every whole ``text``.
 
         Each chunk of texts sends its distinct keys with their counts to the shards, so a frequent
-        n-gram arrives once per chunk and no shard is hot. A null text is empty, and repeated rows
-        count each time. Without rows the model gives every text the probability 1.
+        n-gram arrives once per chunk. A shard is one task, which adds up its parts as they come.
+        A null text is empty, and repeated rows count each time. Without rows the model gives
+        every text the probability 1.
         """
         if order < 1 or bits_per_entry < 1 or prior <= 0:
             raise ValueError("order and bits_per_entry must be at least 1, and prior positive")
@@ -83,7 +88,6 @@ class NgramModel:
         text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
         shards = max(text_bytes // shard_text_bytes, _MIN_SHARDS)
         schema = "shard INT, cells BINARY, n_cells BIGINT, n_tokens BIGINT, n_distinct BIGINT"
-        fields = arrow_schema(schema)
 
         def count(batch: pa.RecordBatch) -> Iterator[Columns]:
             keys, counts = np.unique(_keys(batch["text"], order)[0], return_counts=True)
@@ -91,18 +95,20 @@ class NgramModel:
             counts = packed(counts.astype(np.uint32), cuts)
             yield {"shard": numbers, "keys": packed(keys, cuts), "counts": counts}
 
-        def fill(parts: pa.Table) -> pa.Table:
-            keys = unpacked(parts["keys"], np.uint64)
-            ranked = np.argsort(keys)
-            keys, counts = keys[ranked], unpacked(parts["counts"], np.uint32)[ranked]
-            firsts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-            keys, counts = keys[firsts], np.add.reduceat(counts, firsts, dtype=np.int64)
-            cells, of_words = filled_cells(keys, counts, bits_per_entry), counts[keys & 1 == 1]
-            row = (parts["shard"][0], cells.tobytes(), len(cells), of_words.sum(), len(of_words))
-            return pa.table([[value] for value in row], schema=fields)
-
-        parts = map_chunks(texts, count, "shard INT, keys BINARY, counts BINARY", 4 << 20)
-        table = materialize(parts.groupBy("shard").applyInArrow(fill, schema))
+        def fill(parts: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+            keys, counts = _added_up(parts)
+            if len(keys):
+                cells, of_words = filled_cells(keys, counts, bits_per_entry), counts[keys & 1 == 1]
+                yield {
+                    "shard": shard_of(keys[:1], shards),
+                    "cells": [cells.tobytes()],
+                    "n_cells": [len(cells)],
+                    "n_tokens": [of_words.sum()],
+                    "n_distinct": [len(of_words)],
+                }
+
+        parts = map_chunks(texts, count, "shard INT, keys BINARY, counts BINARY", _COUNTED_BYTES)
+        table = materialize(map_batches(parts.repartitionById(shards, "shard"), fill, schema))
         n_tokens, n_distinct = table.agg(F.sum("n_tokens"), F.sum("n_distinct")).first()
         return cls(table, shards, Smoothing(order, prior, n_tokens or 0, n_distinct or 0))
 
@@ -125,7 +131,7 @@ class NgramModel:
             scores = smoothing.log_probabilities(shared.value.levels(distinct)[codes], bounds)
             yield {"doc_id": batch["doc_id"], "n_tokens": np.diff(bounds), "score": scores}
 
-        return map_chunks(texts, score, _SCORES)
+        return map_chunks(texts, score, _SCORES, _SCORED_BYTES)
 
     def _whole_filter(self) -> LogFrequencyFilter:
         sizes = dict(self.table.select("shard", "n_cells").collect())
@@ -137,8 +143,6 @@ class NgramModel:
     def _score_at_shards(self, texts: DataFrame) -> DataFrame:
         """Send each chunk's distinct keys to their shards, and score it from the answers."""
         smoothing, shards = self.smoothing, self.shards
-        answer_schema = "chunk BIGINT, shard INT, levels BINARY"
-        answer_fields = arrow_schema(answer_schema)
 
         def prepare(batch: pa.RecordBatch) -> Iterator[Columns]:
             keys, bounds = _keys(batch["text"], smoothing.order)
@@ -157,13 +161,15 @@ class NgramModel:
                 chunk = [row["chunk"]] * len(numbers)
                 yield {"chunk": chunk, "shard": numbers, "keys": packed(keys, cuts)}
 
-        def answer(questions: pa.Table, stored: pa.Table) -> pa.Table:
-            cells = unpacked(stored["cells"], np.uint64)
-            shard = LogFrequencyFilter.empty([len(cells)])
-            shard.load(0, cells)
-            cuts = bounds_of([len(keys) // 8 for keys in questions["keys"].to_pylist()])
-            levels = packed(shard.levels(unpacked(questions["keys"], np.uint64)), cuts)
-            return pa.table([questions["chunk"], questions["shard"], levels], schema=answer_fields)
+        def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+            shard = LogFrequencyFilter.empty([0])
+            for batch in batches:
+                if batch["cells"][0].is_valid:
+                    cells, batch = unpacked(batch["cells"][:1], np.uint64), batch[1:]
+                    shard = LogFrequencyFilter(cells, bounds_of([len(cells)]))
+                cuts = bounds_of(pc.binary_length(batch["keys"]).to_numpy() // 8)
+                levels = packed(shard.levels(unpacked(batch["keys"], np.uint64)), cuts)
+                yield {"chunk": batch["chunk"], "shard": batch["shard"], "levels": levels}
 
         def score(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             for row in single_rows(batches):
@@ -173,18 +179,20 @@ class NgramModel:
                 yield {"doc_id": row["doc_ids"], "n_tokens": row["lengths"], "score": scores}
 
         schema = "doc_ids ARRAY<BIGINT>, lengths ARRAY<BIGINT>, keys BINARY, codes BINARY"
-        prepared = materialize(
-            map_chunks(texts, prepare, schema).withColumn("chunk", F.monotonically_increasing_id())
-        )
-        questions = map_batches(
-            prepared.select("chunk", "keys"), ask, "chunk BIGINT, shard INT, keys BINARY"
+        prepared = map_chunks(texts, prepare, schema, _SCORED_BYTES)
+        prepared = materialize(prepared.withColumn("chunk", F.monotonically_increasing_id()))
+        # Each task gets the cells of one shard, followed by the questions for it.
+        at_shards = (
+            map_batches(prepared.select("chunk", "keys"), ask, _QUESTIONS)
+            .unionByName(self.table.select("shard", "cells"), allowMissingColumns=True)
+            .repartitionById(shards, "shard")
+            .sortWithinPartitions(F.asc_nulls_first("chunk"))
         )
+        in_key_order = F.sort_array(F.collect_list(F.struct("shard", "levels")))["levels"]
         answers = (
-            questions.groupBy("shard")
-            .cogroup(self.table.select("shard", "cells").groupBy("shard"))
-            .applyInArrow(answer, answer_schema)
+            map_batches(at_shards, answer, "chunk BIGINT, shard INT, levels BINARY")
             .groupBy("chunk")
-            .agg(F.sort_array(F.collect_list(F.struct("shard", "levels")))["levels"].alias("levels"))
+            .agg(in_key_order.alias("levels"))
         )
         return map_batches(prepared.drop("keys").join(answers, "chunk"), score, _SCORES)
 
@@ -203,6 +211,19 @@ def _keys(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(keys), words.bounds
 
 
+def _added_up(parts: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys of all parts, and their total counts."""
+    keys, counts = np.empty(0, np.uint64), np.empty(0, np.int64)
+    for batch in parts:
+        keys = np.append(keys, unpacked(batch["keys"], np.uint64))
+        counts = np.append(counts, unpacked(batch["counts"], np.uint32))
+        ranked = np.argsort(keys)
+        keys = keys[ranked]
+        firsts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+        keys, counts = keys[firsts], np.add.reduceat(counts[ranked], firsts)
+    return keys, counts
+
+
 def _by_shard(sorted_keys: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
     """The shards that the keys fall into, and the bounds of their keys."""
     numbers = shard_of(sorted_keys, shards)

@@ -96,7 +96,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     exact = UnigramModel.fit(docs.where(~held_out))
     baseline = exact.score(docs).withColumnRenamed("score", "base_score")
     scores = NgramModel.fit(docs.where(~held_out)).score(docs)
-    return baseline.join(scores, ["doc_id", "n_tokens"]).select(
+    keys = ["doc_id", "n_tokens"]
+    return baseline.join(scores.dropDuplicates(keys), keys).select(
         "doc_id",
         held_out,
         "n_tokens",
