@@ -33,6 +33,8 @@ from delaylab.operators.ordering import with_running
 from delaylab.sources.scratch import materialize
 
 _ROWS_PER_BATCH = 64
+_ROW_BYTES = 100
+_ROW_SHARE = 1 / 64
 _SEQUENCES = """tree_id BIGINT, part BIGINT, input_ids ARRAY<INT>, position_ids ARRAY<INT>,
     loss_mask ARRAY<BOOLEAN>,
     turns ARRAY<STRUCT<
@@ -49,10 +51,10 @@ Turns = list[tuple[str, str]]
 class ChatFormatter:
     """Formats with the byte-level vocabulary in the ``tiktoken`` file ``ranks_file``.
 
-    A tree with more than ``part_bytes`` of distinct text is cut, in depth-first order, into parts
-    of about that size. Each is a sequence that repeats the turns which it shares with others, so
+    A tree whose distinct text and rows exceed ``part_bytes`` is cut, depth first, into parts of
+    about that size. Each is a sequence that repeats the turns which it shares with others, so
     a greeting that opens a third of all conversations is spread over as many tasks as it needs.
-    A conversation is never cut.
+    A conversation is never cut, so like a document it must fit in one task.
     """
 
     ranks_file: str | Path
@@ -116,15 +118,19 @@ class ChatFormatter:
         Hashes only bring conversations together. Sequences merge turns by comparing their texts.
         """
         size = F.octet_length("role") + F.octet_length("text") + 1
-        step = F.struct("turn", "role", F.xxhash64("role", "text").alias("hash"), size.alias("bytes"))
+        content = F.xxhash64("role", "text").alias("hash")
+        step = F.struct("turn", "role", content, size.alias("bytes"))
         paths = materialize(
             turns.groupBy("conv_id")
             .agg(F.sort_array(F.collect_list(step)).alias("steps"))
             .select("conv_id", F.col("steps.hash").alias("path"), "steps.bytes")
         )
         nodes = F.arrays_zip(_prefix_hashes(F.col("path")).alias("node"), "bytes")
-        # A shared turn is charged to one of its conversations. Each also pays one byte per turn,
-        # which bounds the members of a part even if they are all the same.
+        # A shared turn is charged in full to one of its conversations. Every row also pays a
+        # little for itself, which bounds what a task reads even if all its rows are copies.
+        for_rows = F.aggregate(
+            "bytes", F.lit(0.0), lambda total, size: total + _ROW_BYTES + _ROW_SHARE * size
+        )
         charges = (
             paths.select("conv_id", F.inline(nodes))
             .groupBy("node", "bytes")
@@ -136,7 +142,7 @@ class ChatFormatter:
             "conv_id",
             "path",
             F.col("path")[0].alias("tree_id"),
-            (F.coalesce("charge", F.lit(0)) + F.size("path")).alias("charge"),
+            (F.coalesce("charge", F.lit(0)) + F.ceil(for_rows)).alias("charge"),
         )
         placed = with_running(charged, ["tree_id"], ["path", "conv_id"], F.sum, "charge")
         part = F.floor((F.col("running") - F.col("charge")) / self.part_bytes)

@@ -75,9 +75,9 @@ def test_shared_turns_are_emitted_once_and_each_conversation_sees_only_itself(
 @pytest.mark.usefixtures("like_a_cluster")
 def test_a_large_tree_is_cut_into_bounded_parts_that_lose_nothing(table, formatter):
     conversations = [*branching(100), *branching(4)[-1:] * 300]
-    turns, small = table(TURNS, rows_of(conversations)), replace(formatter, part_bytes=200)
+    turns, small = table(TURNS, rows_of(conversations)), replace(formatter, part_bytes=5000)
     sequences = small.sequences(turns)
-    assert max(len(row.conversations) for row in sequences.collect()) <= 51
+    assert max(len(row.conversations) for row in sequences.collect()) <= 50
     back = by_id(small.read_back(sequences), "conv_id")
     assert [list(map(tuple, back[i].turns)) for i in range(400)] == conversations
     assert tuples(small.sequences(turns.repartition(5))) == tuples(sequences)
