@@ -1,7 +1,8 @@
 """Run NumPy code over texts in chunks of bounded size.
 
-Arrow batches are limited by rows, so their bytes vary with the corpus. Cutting them again keeps
-a task's memory in proportion to one chunk, or to one text if that is longer than a chunk.
+Spark's Arrow batches may hold tens of megabytes of text, and the work on a text takes many times
+its size. Batches are therefore kept small and cut again, which holds a task's memory in proportion
+to one chunk, or to one text if that is longer than a chunk.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -22,6 +23,9 @@ from delaylab.sources.scratch import materialize, ship_code
 CHUNK_BYTES = 2 << 20
 CHUNK_ROWS = 2048
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 7 << 20
+
 Columns = dict[str, Sequence | np.ndarray | pa.Array]
 
 
@@ -78,10 +82,11 @@ def with_text_columns(
 
     Only the texts travel to Python.
     """
-    ship_code(docs.sparkSession)
+    _prepare(docs.sparkSession)
     fields = arrow_schema(schema)
 
     def from_text(texts: pa.Array) -> pa.Array:
+        _release_freed_memory()
         parts = (compute(texts[rows]) for rows in chunks(texts, max_bytes, max_rows))
         return pa.concat_arrays([pa.record_batch(part, fields).to_struct_array() for part in parts])
 
@@ -99,10 +104,11 @@ def map_batches(
     schema: str,
 ) -> DataFrame:
     """Turn each task's batches into any number of new ones, given as columns by name."""
-    ship_code(rows.sparkSession)
+    _prepare(rows.sparkSession)
     fields = arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _release_freed_memory()
         for columns in compute(batches):
             yield pa.record_batch(columns, fields)
 
@@ -124,3 +130,16 @@ def map_chunks(
                 yield from compute(batch[rows])
 
     return map_batches(docs, run, schema)
+
+
+def _prepare(spark: SparkSession) -> None:
+    """Ship the code, and limit the bytes of a batch unless the session has a limit of its own."""
+    ship_code(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+
+
+def _release_freed_memory() -> None:
+    """Workers outlive tasks, and Arrow's and NumPy's allocators would each keep their peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
