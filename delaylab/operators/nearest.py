@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from delaylab.functions.geo import great_circle_miles, latitude, longitude, unit_vector
+from delaylab.sources.scratch import materialize
 
 SITES_PER_CELL = 256
 
@@ -36,7 +37,8 @@ def nearest_site(
     Both inputs have ``lat`` and ``lon``. Rows without valid coordinates take no part.
     """
     spots = _located(sites, site_id).groupBy("lat", "lon").agg(F.min("id").alias("site"))
-    spots = spots.select("site", _place().alias("spot")).withColumn("address", _address())
+    spots = spots.select("site", _place().alias("spot"))
+    spots = materialize(spots.withColumn("address", _address()))
     octants = [_packed(*corner) for corner in product((0, 1 << (_AXIS_BITS - 1)), repeat=3)]
     frontier = _located(points, point_id).select(
         "id",

@@ -65,7 +65,8 @@ def build_processed_flights(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """The written table of all clean flights with coordinates and weather at both ends."""
-    return tables.built(spark, data_dir, tables.output_dir(spark, out_dir)).rows
+    flights, geography = FLIGHTS.path_in(data_dir), build.Geography.in_folder(data_dir)
+    return build.build_from_table(spark, flights, geography, tables.output_dir(spark, out_dir)).rows
 
 
 def build_sampled_flights(

@@ -95,4 +95,4 @@ def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def profile_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build the processed table, write the findings report on it and return its figures."""
     out_dir = tables.output_dir(spark, out_dir)
-    return write_profile(spark, tables.built(spark, data_dir, out_dir).path, f"{out_dir}/report")
+    return write_profile(spark, tables.stored(spark, data_dir, out_dir), f"{out_dir}/report")

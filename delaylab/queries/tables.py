@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from delaylab.functions.weather import LEGS
 from delaylab.operators.cleaning import clean_flights
 from delaylab.operators.weather import AirportWeather
-from delaylab.plans.build import Build, Geography, build_from_table
+from delaylab.plans.build import Geography, flight_table, processed_path
 from delaylab.session import in_parallel
 from delaylab.sources.inputs import FLIGHTS
 from delaylab.sources.scratch import scratch_path
@@ -32,11 +32,10 @@ def processed(spark: SparkSession, data_dir: str, legs: Sequence[str] = LEGS) ->
     return lookups.enrich(flights, legs)
 
 
-def built(spark: SparkSession, data_dir: str, out_dir: str) -> Build:
-    """The processed flights, written below ``out_dir``."""
-    return build_from_table(
-        spark, FLIGHTS.path_in(data_dir), Geography.in_folder(data_dir), out_dir
-    )
+def stored(spark: SparkSession, data_dir: str, out_dir: str) -> str:
+    """Write the processed flights below ``out_dir``, without weather caches; return their path."""
+    flight_table(spark, processed_path(out_dir)).replace(processed(spark, data_dir))
+    return processed_path(out_dir)
 
 
 def output_dir(spark: SparkSession, out_dir: str | None) -> str:

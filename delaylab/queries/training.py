@@ -18,7 +18,7 @@ from delaylab.plans.score import RequestSources, score_with_bundles
 from delaylab.plans.workflow import Workflow
 from delaylab.queries import tables
 from delaylab.session import in_parallel
-from delaylab.sources.csv_tables import export_csv
+from delaylab.sources.csv_tables import export_csv, read_processed
 
 
 def _experiment(
@@ -26,8 +26,7 @@ def _experiment(
 ) -> tuple[Experiment, str]:
     """The experiment on a fresh build, and the folder for its models."""
     out_dir = tables.output_dir(spark, out_dir)
-    built = tables.built(spark, data_dir, out_dir)
-    return Experiment.load(spark, built.path), f"{out_dir}/models"
+    return Experiment.load(spark, tables.stored(spark, data_dir, out_dir)), f"{out_dir}/models"
 
 
 def _trained(
@@ -75,8 +74,8 @@ def walk_forward_validation(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """The baseline's quality in each quarter when it is trained on all flights before it."""
-    built = tables.built(spark, data_dir, tables.output_dir(spark, out_dir))
-    return diagnose.walk_forward(built.rows)
+    path = tables.stored(spark, data_dir, tables.output_dir(spark, out_dir))
+    return diagnose.walk_forward(read_processed(spark, path))
 
 
 def train_random_forest(

@@ -27,7 +27,7 @@ def test_a_stopped_run_resumes_and_its_models_answer_requests(
     assert score.n_in > score.n_out == trips.count()
 
     models = f"{tmp_path}/models"
-    settings = ["--model", "hgb", "--set", "max_trees=5", "l2=1"]
+    settings = ["--model", "hgb", "--set", "max_trees=5", "l2=1", "--thresholds", "0.11:0.12:2"]
     main(["train", "--processed", f"{tmp_path}/processed", "--out", models, *settings])
     sources = {"requests": "itineraries", "airports": "airports", "forecasts": "forecasts"}
     paths = [f"--{option}={data_dir}/{name}.parquet" for option, name in sources.items()]
@@ -41,7 +41,7 @@ def test_a_stopped_run_resumes_and_its_models_answer_requests(
         name: dict(tuples(bundle.model.score(trips), "request_id", "probability"))
         for name, bundle in bundles.items()
     }
-    assert len(answers) == score.n_out
+    assert len(answers) == score.n_out and bundles["hgb"].threshold == 0.11
     for answer in answers:
         name = "hgb" if asked[answer.request_id] == "hgb" else "logistic"
         assert (answer.model_id, answer.threshold) == (name, bundles[name].threshold)
@@ -49,6 +49,18 @@ def test_a_stopped_run_resumes_and_its_models_answer_requests(
         assert (answer.reasons == factors[answer.request_id]) == (name == "hgb")
 
 
+def test_a_table_is_refreshed_compacted_and_handed_over(spark, data_dir, tmp_path, capsys):
+    update = ["update", "processed", "--data", data_dir, "--out", str(tmp_path)]
+    for cutoff in ("2000-01-01", "2001-01-01", "2024-01-01"):
+        main([*update, "--before", cutoff])
+    main(["compact", "--table", f"{tmp_path}/processed"])
+    capsys.readouterr()
+    main(["locate", "--output", f"{tmp_path}/processed"])
+    rows = spark.read.parquet(*capsys.readouterr().out.split())
+    assert tuples(rows) == tuples(Table(spark, f"{tmp_path}/processed").read())
+    assert set(tuples(rows, "changed_in_run")) == {(3,)}
+
+
 def test_a_query_can_be_run_by_name(spark, data_dir, tmp_path, capsys):
     main(["query", "class_balance", "--data", data_dir, "--save", str(tmp_path)])
     assert "is_delayed" in capsys.readouterr().out
