@@ -45,7 +45,8 @@ class Decontaminator:
         A passage has word positions and code point positions, from 0 with exclusive ends.
         ``item_ids`` lists the quoted items once each, sorted as strings; an item without an id
         marks words but is not listed. A null text has no words. Rows that repeat both id and
-        text give one result, and other columns are ignored.
+        text give one result, and other columns are ignored. Long texts are searched whole, and
+        overlapping occurrences all count. An empty benchmark hits nothing; no rows give no result.
         """
         passages = F.array_sort(F.array_distinct(F.flatten(F.collect_set("passages"))))
         item_ids = F.array_sort(F.array_distinct(F.flatten(F.collect_set("item_ids"))))

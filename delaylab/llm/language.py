@@ -83,7 +83,8 @@ class LanguageProfiles:
 
         Each row is judged alone by its whole text, so repeated rows get equal results. A text
         that is null or has no letter is ``und`` with score 0, as is every text if no language
-        was learned. A tie goes to the language that sorts first.
+        was learned. A tie goes to the language that sorts first. An empty table stays empty, and
+        other columns stay unless they have these two names.
         """
         shared = docs.sparkSession.sparkContext.broadcast(self)
         return with_text_columns(

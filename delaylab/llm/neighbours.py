@@ -48,7 +48,7 @@ class ProjectionIndex:
     Tables of vectors have ``vec_id`` and ``embedding``. A vector takes no part if it or its id
     is null, if it is empty or zero, or if a component is null or not finite. Vectors are only
     compared with those of the same width. A repeated id counts once, with its least vector.
-    Other columns are ignored.
+    Other columns are ignored, and if either table is empty, so is the result.
     """
 
     shards: DataFrame
@@ -72,10 +72,14 @@ class ProjectionIndex:
             return pa.table([[value] for value in (vectors.shape[1], *cells)], schema=fields)
 
         ship_code(vectors.sparkSession)
-        dealt = usable.withColumns(
-            {"width": F.size("embedding"), "shard": F.pmod(F.xxhash64("vec_id"), F.lit(shards))}
+        shard = F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int")
+        # A shard is far more work to search than to read, so each gets a file of its own.
+        trees = (
+            usable.withColumns({"width": F.size("embedding"), "shard": shard})
+            .repartitionById(shards, "shard")
+            .groupBy("shard", "width")
+            .applyInArrow(index, _SHARDS)
         )
-        trees = dealt.groupBy("width", "shard").applyInArrow(index, _SHARDS)
         return cls(materialize(trees), projection)
 
     def search(

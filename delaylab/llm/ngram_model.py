@@ -117,7 +117,8 @@ class NgramModel:
 
         A filter within ``max_broadcast_bytes`` is broadcast and nothing is shuffled. A larger one
         stays in its shards and the probes go to them; the scores are the same. A null text is
-        the end token alone, repeated rows give repeated results, and other columns are ignored.
+        the end token alone, as is an empty one. Repeated rows give repeated results, an empty
+        table gives none, and other columns are ignored.
         """
         texts = typed(docs, doc_id="long", text="string")
         if 8 * (self.table.agg(F.sum("n_cells")).first()[0] or 0) > max_broadcast_bytes:

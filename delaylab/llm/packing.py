@@ -53,8 +53,8 @@ class CurvePacker:
 
         A null or empty text is its end id alone, and a long one runs over several sequences.
         Ties on the curve go to the smaller id, so copies spread over tasks like any other rows.
-        Repeated rows and rows without an id are all packed. Other columns are ignored. The
-        result does not depend on how the input is partitioned.
+        Repeated rows and rows without an id are all packed. Other columns are ignored. No rows
+        give no pieces. The result does not depend on how the input is partitioned.
         """
         definition = Path(self.tokenizer_file).read_text(encoding="utf-8")
         largest = max(shared_encoder(definition).largest_id, self.end_id)

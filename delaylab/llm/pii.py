@@ -108,7 +108,9 @@ class Sanitiser:
         Where spans nest, the outer one is replaced; where they tie, the earlier kind.
 
         A document without an entity is left as it is and is never shuffled. A null text stays
-        null and has no spans. Repeated rows count as documents and get equal results.
+        null and has no spans. A long one is searched whole. Repeated rows count as documents and
+        get equal results, and an empty table stays empty. Other columns stay, unless they are
+        called ``spans`` or ``sanitised``.
         """
         kept = (name for name in docs.columns if name.lower() not in ("spans", "sanitised"))
         own = (F.col("row")[name].alias(name) for name in kept)

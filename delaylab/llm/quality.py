@@ -50,7 +50,8 @@ class QualityClassifier:
         """Add ``score``, the probability from 0 to 1 that the whole text is of good quality.
 
         A null text is scored as an empty one. A statistic equal to a threshold counts as below
-        it. Each row is scored alone, so repeated rows get equal scores.
+        it. Each row is scored alone, so repeated rows get equal scores and an empty table stays
+        empty. Other columns stay, but for an earlier ``score``.
         """
         return docs.withColumn("score", self.probability(F.col("text")))
 

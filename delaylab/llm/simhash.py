@@ -81,7 +81,8 @@ class SimHash:
 
         Equal fingerprints enter the join as one point, so a group of copies costs no pairs
         however large it is. Null and blank texts form one group. Repeated rows give repeated
-        results, rows without an id link nothing, and other columns are ignored.
+        results, rows without an id link nothing, and other columns are ignored. A long text is
+        read whole, a bit set in exactly half of the hashes is 0, and no rows give no groups.
         """
         prints = materialize(self.with_fingerprint(docs.select("doc_id", "text")).drop("text"))
         points = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")))

@@ -177,7 +177,8 @@ class ToxicityModel:
         """Add ``score``, from 0 to 1: the highest probability of any window of the whole text.
 
         A null or empty text is one window without words. Each row is scored alone, so repeated
-        rows get equal scores. Only the model, bounded by its settings, is sent anywhere.
+        rows get equal scores and an empty table stays empty. Other columns stay, but for an earlier
+        ``score``. Only the model, bounded by its settings, is sent anywhere.
         """
         if self.network is None:
             return docs.withColumn("score", F.lit(self.constant))
