@@ -1,7 +1,9 @@
 """From raw documents to packed training sequences.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder, and works on all
-that the stage before it kept. All but the last return the columns that they were given.
+that the stage before it kept. All but the last return the columns that they were given,
+whatever they are called. Every stage reads whole texts, takes nulls in any column, and turns an
+empty table into an empty one.
 
     python corpus_pipeline.py DATA OUT
 """
@@ -21,22 +23,35 @@ from delaylab.sources.scratch import materialize
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter, or resemble none of the corpus's languages."""
+    """Drop texts that are null, have no letter, or resemble none of the corpus's languages.
+
+    Languages are learned from the rows that have a ``lang``; without any, every text goes.
+    Repeated rows all stay or all go.
+    """
     return LanguageProfiles.fit(docs.where(~queries.is_held_out())).keep_identified(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of copies and near copies."""
+    """Keep the document with the smallest id of each group of copies and near copies.
+
+    Null and blank texts are one group. Of repeated rows one stays, and rows without an id go.
+    """
     return queries.SIMHASH.deduplicate(docs)
 
 
 def drop_benchmark_quotes(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every document that quotes ten words, or the whole, of a benchmark item."""
+    """Drop every document that quotes ten words, or the whole, of a benchmark item.
+
+    Null and empty texts quote nothing and stay. Repeated rows all stay or all go.
+    """
     return queries.DECONTAMINATOR.keep_clean(docs, queries.load(spark, sf_dir, "benchmark"))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every document, with its personal data masked and ``n_chars`` counted anew."""
+    """Keep every document, with its personal data masked and ``n_chars`` counted anew.
+
+    A null text stays null and keeps its ``n_chars``. Repeated rows are masked alike.
+    """
     masked = Sanitiser().sanitise(docs)
     if "n_chars" not in docs.columns:
         return masked
@@ -44,7 +59,10 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the documents' tokens into pieces of sequences, each with its ``ids``."""
+    """Cut the documents' tokens into pieces of sequences, each with its ``ids``.
+
+    A null or empty text is its end id alone. Repeated rows are each packed; ties go by id.
+    """
     return queries.piece_report(queries.word_packer().pieces(docs), "ids")
 
 
