@@ -31,13 +31,18 @@ class TrainingSet:
             raise TrainingDataError("Training needs both delayed and on-time flights")
         self.size = sum(row.n_rows for row in classes)
         self.class_weights = [row.weight for row in classes]
+        # The trials of a search all ask for the same draw.
+        self._draws: dict[tuple[int, int], TrainingSet] = {}
 
     def at_most(self, max_rows: int, seed: int) -> TrainingSet:
         """A seeded draw of ``max_rows`` rows with the same share of delays, if there are more."""
         if self.size <= max_rows:
             return self
-        (is_drawn,) = stratified_draws(self.rows, [Fraction(max_rows, self.size)], f"fit-{seed}")
-        return TrainingSet(materialize(self.rows.where(is_drawn)), self.preparation)
+        if (max_rows, seed) not in self._draws:
+            share = Fraction(max_rows, self.size)
+            drawn = self.rows.where(*stratified_draws(self.rows, [share], f"fit-{seed}"))
+            self._draws[max_rows, seed] = TrainingSet(materialize(drawn), self.preparation)
+        return self._draws[max_rows, seed]
 
     def spread_over(self, tasks: int) -> DataFrame:
         """The rows in a fixed place and order, which a lost partition regains when recomputed."""

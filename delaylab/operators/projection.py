@@ -26,7 +26,7 @@ def on_all_cores(rows: DataFrame) -> DataFrame:
         return rows
     fills_half_the_cores = cores * _SMALLEST_SPLIT_BYTES // 2
     is_one_lump = _WORTH_SPREADING_BYTES < estimated_bytes(rows) < fills_half_the_cores
-    return rows.repartition(cores, rows.columns[0]) if is_one_lump else rows
+    return rows.repartition(cores, quoted(rows.columns[0])) if is_one_lump else rows
 
 
 def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:

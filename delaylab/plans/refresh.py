@@ -31,10 +31,14 @@ def refresh_processed(
     The table holds the newest version of each flight, with the newest reading of each day.
     ``changed_in_run`` numbers the last run that added a row or changed its weather. Only months
     with new flights or readings are worked out again, and only those that then differ are written.
-    A stopped run changes nothing that readers see, and a repeated one is no new run.
+    A stopped run changes nothing that readers see. A repeated one is no new run, and neither is
+    one whose cutoff would hide readings that the table already has.
     """
     table = flight_table(spark, processed_path(out_dir))
-    airports, notes = geography.airport_stations(spark), table.notes
+    notes = table.notes
+    if cutoff and str(cutoff) <= max(notes.get("readings", {}).values(), default=""):
+        return table.read()
+    airports = geography.airport_stations(spark)
     raw = FLIGHTS.read(spark, flights_path).where(is_before("landed_at", cutoff))
     readings = STATION_DAILY.read(spark, geography.readings).where(is_before("received_at", cutoff))
     versions = merge_versions(raw, out_dir)
@@ -59,8 +63,8 @@ def refresh_processed(
 
 
 def _stamps(readings: DataFrame) -> dict[str, str]:
-    """For each month of weather, a text that changes when a reading arrives, however late."""
-    stamp = F.concat_ws(" until ", F.count("*"), F.max("received_at"))
+    """For each month of weather, when its newest reading came and how many there are, as text."""
+    stamp = F.concat_ws(" of ", F.max("received_at"), F.count("*"))
     months = readings.groupBy(F.trunc("obs_date", "month").alias("month")).agg(stamp.alias("stamp"))
     return dict(months.select(year_month(F.col("month")), "stamp").collect())
 

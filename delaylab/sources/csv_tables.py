@@ -52,7 +52,7 @@ def read_export(spark: SparkSession, path: str, wanted: Sequence[str] | None = N
     """Read an export back with its types. A ``wanted`` column that it lacks is left out."""
     folder = Output(spark, path).folder
     schema = StructType.fromJson((folder / _SCHEMA_FILE).read_json())
-    rows = _typed_csv(folder, schema)
+    rows = _typed_csv(folder, schema, lineSep="\n")
     return rows.select(*(name for name in wanted or schema.names if name in schema.names))
 
 
@@ -100,16 +100,18 @@ def _processed_from_csv(location: Location) -> DataFrame:
     return materialize(with_row_ids(rows))
 
 
-def _typed_csv(location: Location, schema: StructType, mode: str = "FAILFAST") -> DataFrame:
+def _typed_csv(
+    location: Location, schema: StructType, mode: str = "FAILFAST", **options: str
+) -> DataFrame:
     # The reader takes "" for null as well, unless its null marker is a text that never occurs.
     return location.spark.read.options(**_DIALECT).csv(
         location.pattern,
         schema,
         pathGlobFilter=_CSV_FILES,
         multiLine=True,
-        lineSep="\n",
         nullValue=uuid.uuid4().hex,
         mode=mode,
+        **options,
     )
 
 

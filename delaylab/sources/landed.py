@@ -52,7 +52,7 @@ def listed_files(folder: Location) -> DataFrame:
 def with_first_line(files: DataFrame, folder: Location) -> DataFrame:
     """Add the first non-empty line as ``header``, null if there is none, and its ``body_start``.
 
-    A byte order mark and the line's end are dropped. Compressed files are read through.
+    A byte order mark and the line's end are dropped.
     """
     schema = StructType(list(files.schema)).add("header", "binary").add("body_start", "long")
     spread = files.repartition(folder.spark.sparkContext.defaultParallelism, "n_bytes", "file_path")
@@ -100,7 +100,7 @@ def _first_lines(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
 
     def first_line(path: str) -> tuple[bytes | None, int]:
         position = 0
-        with io.BufferedReader(system.open_input_stream(f"{root}/{path}")) as lines:
+        with io.BufferedReader(system.open_input_file(f"{root}/{path}")) as lines:
             for line in lines:
                 text = line.removeprefix(b"" if position else BOM_UTF8)
                 position += len(line)

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from delaylab.errors import MissingInputError
+from delaylab.operators.projection import quoted
 from delaylab.sources.files import Location, escape_glob
 
 TARGET_FILE_BYTES = 128 << 20
@@ -211,7 +212,7 @@ class Table(Output):
         label = F.lit(_WHOLE) if self.partition is None else self.partition
         place = F.array_position(F.lit(list(wanted)), label).cast("int") - 1
         *firsts, tasks = accumulate(wanted.values(), initial=0)
-        spread = F.hash(*(rows[column] for column in range(len(rows.columns))))
+        spread = F.hash(*map(quoted, rows.columns))
         task = F.lit(firsts)[place] + F.pmod(spread, F.lit(list(wanted.values()))[place])
         self._commit(earlier, kept, rows.repartitionById(tasks, task), earlier["notes"], mark)
 

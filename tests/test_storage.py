@@ -142,7 +142,7 @@ def test_an_export_reads_back_exactly(spark, table, tmp_path):
 def test_plain_csv_files_are_typed_by_their_column_names(spark, tmp_path):
     files = {
         "a.csv.gz": gzip.compress(b'row_id,op_carrier,distance,is_delayed\n1,"",,1\n2,09,5.5,0\n'),
-        "b.csv": "IS_DELAYED,DISTANCE,OP_CARRIER,row_id\n1,7,nan,3\n",
+        "b.csv": "IS_DELAYED,DISTANCE,row_id,OP_CARRIER\r\n1,7,3,nan\r\n",
         "notes.txt": "is_delayed",
     }
     columns = ("row_id", "op_carrier", "distance", "is_delayed")

@@ -196,7 +196,8 @@ def test_a_refresh_rewrites_only_the_months_that_change(spark, tmp_path, stop_be
     with pytest.raises(Stopped):
         refresh(None)
     assert stored.read().count() == 4
-    assert refresh(None) == refresh(None) == [(1, 5, None, 2), (3, 3, 9, 2), (4, 4, 5, 1)]
+    for cutoff in (None, second, None):
+        assert refresh(cutoff) == [(1, 5, None, 2), (3, 3, 9, 2), (4, 4, 5, 1)]
     assert (stored.version, stored.current_folders(["2024-04"])) == (2, april)
     assert tuples(Table(spark, f"{tmp_path}/out/quarantine").read(), "row_id") == [(7,)]
 
