@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from delaylab.operators.joins import with_lookup
 from delaylab.sources.scratch import materialize
 
+_EDGES_PER_TASK = 1_000_000
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Map each ``node`` to its ``component``, the smallest node that it can reach.
@@ -17,24 +19,29 @@ def connected_components(links: DataFrame) -> DataFrame:
     never grow in number and paths halve in each round, until only stars are left. Every round
     is a written table, so a lost executor costs part of one round.
     """
-    edges = _stored(links.toDF("a", "b").withColumn("moved", F.lit(True)))
-    while not edges.where("moved").isEmpty():
-        edges = _stored(_moved_to_parents(edges))
-    return edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
-
-
-def _stored(links: DataFrame) -> DataFrame:
-    return materialize(
+    edges = materialize(_distinct(links.toDF("a", "b").withColumn("moved", F.lit(True))))
+    while True:
+        n_edges, any_moved = edges.agg(F.count("*"), F.bool_or("moved")).first()
+        if not any_moved:
+            return edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
+        # The graph is usually far smaller than the corpus that the session is tuned for.
+        tasks = max(n_edges // _EDGES_PER_TASK, links.sparkSession.sparkContext.defaultParallelism)
+        parents = edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("parent"))
+        moved = _moved_to_parents(edges, materialize(parents.coalesce(tasks)))
+        edges = materialize(_distinct(moved).coalesce(tasks))
+
+
+def _distinct(links: DataFrame) -> DataFrame:
+    return (
         links.where(F.col("a") != F.col("b"))
         .groupBy(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
         .agg(F.max("moved").alias("moved"))
     )
 
 
-def _moved_to_parents(edges: DataFrame) -> DataFrame:
+def _moved_to_parents(edges: DataFrame, parents: DataFrame) -> DataFrame:
     """Link each node to its grandparent, and move all other edges to their ends' parents."""
     high, low = F.col("high"), F.col("low")
-    parents = materialize(edges.groupBy(high.alias("node")).agg(F.min(low).alias("parent")))
     edges = with_lookup(edges, parents, {"node": high}, "above_high", low)
     edges = with_lookup(edges, parents, {"node": low}, "above_low", high)
     a = F.when(F.col("above_high.parent") == low, high).otherwise(F.col("above_high.parent"))
