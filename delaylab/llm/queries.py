@@ -22,6 +22,7 @@ from delaylab.llm.simhash import SimHash
 from delaylab.llm.tokens import vocabulary_file
 from delaylab.llm.toxicity import ToxicityTrainer
 from delaylab.llm.unigram_model import UnigramModel
+from delaylab.operators.projection import on_all_cores
 from delaylab.sources.inputs import existing
 from delaylab.sources.scratch import materialize
 
@@ -32,7 +33,9 @@ GOOD_FROM = 0.7
 
 
 def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return spark.read.parquet(existing(spark, f"{data_dir}/{table}.parquet", table).pattern)
+    """A table of a data folder. Documents too few for Spark to split still use all cores."""
+    rows = spark.read.parquet(existing(spark, f"{data_dir}/{table}.parquet", table).pattern)
+    return on_all_cores(rows) if table == "documents" else rows
 
 
 def is_held_out(folds: int = 4) -> Column:
