@@ -8,7 +8,9 @@ besides its own earlier tokens.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+import json
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import batched, groupby
 from operator import itemgetter
@@ -16,8 +18,8 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+import zstandard
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from delaylab.llm.chat_template import (
@@ -28,7 +30,7 @@ from delaylab.llm.chat_template import (
     unescape,
 )
 from delaylab.llm.spans import let, running
-from delaylab.llm.tasks import Columns, map_batches, typed
+from delaylab.llm.tasks import Columns, arrow_schema, map_batches, map_chunks, typed
 from delaylab.operators.ordering import with_running
 from delaylab.sources.scratch import materialize
 
@@ -45,6 +47,7 @@ _CONVERSATIONS = """conv_id BIGINT, formatted STRING,
     turns ARRAY<STRUCT<role: STRING, text: STRING>>, loss_text STRING"""
 
 Turns = list[tuple[str, str]]
+Step = Callable[[Iterator[pa.RecordBatch], ChatTokenizer], Iterator[Columns]]
 
 
 @dataclass(frozen=True)
@@ -55,6 +58,9 @@ class ChatFormatter:
     about that size. Each is a sequence that repeats the turns which it shares with others, so
     a greeting that opens a third of all conversations is spread over as many tasks as it needs.
     A conversation is never cut, so like a document it must fit in one task.
+
+    Texts travel compressed. They are shuffled once to form conversations, and a second time only
+    if their conversation shares a sequence with others.
     """
 
     ranks_file: str | Path
@@ -71,27 +77,7 @@ class ChatFormatter:
         by role and text, and repeated rows are repeated turns. Rows without ``conv_id`` belong to
         no conversation and are left out. Other columns are ignored.
         """
-        turns = (
-            typed(turns, conv_id="long", turn="long", role="string", text="string")
-            .dropna(subset="conv_id")
-            .fillna({"turn": np.iinfo(np.int64).max, "role": "", "text": ""})
-        )
-        ranks = self._shared_ranks(turns)
-
-        def build(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-            tokenizer = shared_tokenizer(ranks.value)
-            rows = (row for batch in batches for row in batch.to_pylist())
-            yield from _as_columns(
-                {"tree_id": tree, "part": part} | _sequence(_conversations(own), tokenizer)
-                for (tree, part), own in groupby(rows, itemgetter("tree_id", "part"))
-            )
-
-        dealt = (
-            turns.join(self._parts(turns), "conv_id")
-            .repartition("tree_id", "part")
-            .sortWithinPartitions("tree_id", "part", "conv_id", "turn", "role", "text")
-        )
-        return map_batches(dealt, build, _SEQUENCES)
+        return self._map_parts(turns, _build, _SEQUENCES)
 
     def read_back(self, sequences: DataFrame) -> DataFrame:
         """Decode each conversation from the tokens that its last turn may attend to.
@@ -99,23 +85,55 @@ class ChatFormatter:
         Returns ``conv_id``, the ``formatted`` text, the ``turns`` parsed from that, and the
         unescaped ``loss_text`` under the mask.
         """
-        ranks = self._shared_ranks(sequences)
-
-        def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-            tokenizer = shared_tokenizer(ranks.value)
-            rows = (row for batch in batches for row in batch.to_struct_array())
-            yield from _as_columns(found for row in rows for found in _decoded(row, tokenizer))
-
         needed = sequences.select("input_ids", "loss_mask", "turns", "conversations")
+        decode = self._with_tokenizer(sequences.sparkSession, _decode)
         return map_batches(needed, decode, _CONVERSATIONS)
 
-    def _shared_ranks(self, rows: DataFrame) -> Broadcast:
-        return rows.sparkSession.sparkContext.broadcast(Path(self.ranks_file).read_bytes())
+    def round_trip(self, turns: DataFrame) -> DataFrame:
+        """``read_back`` of ``sequences``, for an audit that need not keep the sequences.
+
+        Each batch of sequences is decoded by the Python worker that built it. Chaining the two
+        methods gives the same rows, but holds two workers per core.
+        """
+        fields = arrow_schema(_SEQUENCES)
+
+        def both(batches: Iterator[pa.RecordBatch], tokenizer: ChatTokenizer) -> Iterator[Columns]:
+            built = (pa.record_batch(columns, fields) for columns in _build(batches, tokenizer))
+            return _decode(built, tokenizer)
+
+        return self._map_parts(turns, both, _CONVERSATIONS)
+
+    def _map_parts(self, turns: DataFrame, step: Step, schema: str) -> DataFrame:
+        """Run ``step`` over whole conversations, those of one sequence next to each other."""
+        turns = (
+            typed(turns, conv_id="long", turn="long", role="string", text="string")
+            .dropna(subset="conv_id")
+            .fillna({"turn": np.iinfo(np.int64).max, "role": "", "text": ""})
+        )
+        placed = (
+            map_chunks(turns, _bundles, "conv_id BIGINT, bundle BINARY")
+            .groupBy("conv_id")
+            .agg(F.collect_list("bundle").alias("bundles"))
+            .join(self._parts(turns), "conv_id")
+        )
+        alone = placed.where("is_alone")
+        together = (
+            placed.where(~F.col("is_alone"))
+            .repartition("tree_id", "part")
+            .sortWithinPartitions("tree_id", "part")
+        )
+        compute = self._with_tokenizer(turns.sparkSession, step)
+        return map_batches(alone, compute, schema).union(map_batches(together, compute, schema))
+
+    def _with_tokenizer(self, spark: SparkSession, step: Step) -> Callable:
+        ranks = spark.sparkContext.broadcast(Path(self.ranks_file).read_bytes())
+        return lambda batches: step(batches, shared_tokenizer(ranks.value))
 
     def _parts(self, turns: DataFrame) -> DataFrame:
-        """Each conversation's ``tree_id`` and ``part``, planned on hashes and sizes alone.
+        """Each conversation's ``tree_id`` and ``part``, and whether it ``is_alone`` there.
 
-        Hashes only bring conversations together. Sequences merge turns by comparing their texts.
+        The plan rests on sizes and hashes, which only bring conversations together. Sequences
+        merge turns by comparing their texts.
         """
         size = F.octet_length("role") + F.octet_length("text") + 1
         content = F.xxhash64("role", "text").alias("hash")
@@ -146,7 +164,9 @@ class ChatFormatter:
         )
         placed = with_running(charged, ["tree_id"], ["path", "conv_id"], F.sum, "charge")
         part = F.floor((F.col("running") - F.col("charge")) / self.part_bytes)
-        return materialize(placed.select("conv_id", "tree_id", part.alias("part")))
+        parts = placed.select("conv_id", "tree_id", part.alias("part"))
+        members = F.count("*").over(Window.partitionBy("tree_id", "part"))
+        return materialize(parts.withColumn("is_alone", members == 1))
 
 
 def _prefix_hashes(path: Column) -> Column:
@@ -158,13 +178,39 @@ def _prefix_hashes(path: Column) -> Column:
     )
 
 
+def _bundles(batch: pa.RecordBatch) -> Iterator[Columns]:
+    """The rows that each conversation has in this batch, as one compressed cell."""
+    rows = defaultdict(list)
+    columns = (batch[name].to_pylist() for name in ("conv_id", "turn", "role", "text"))
+    for conv_id, *row in zip(*columns, strict=True):
+        rows[conv_id].append(row)
+    compress = zstandard.ZstdCompressor().compress
+    spelled = (json.dumps(own, ensure_ascii=False).encode() for own in rows.values())
+    yield {"conv_id": list(rows), "bundle": list(map(compress, spelled))}
+
+
+def _build(batches: Iterator[pa.RecordBatch], tokenizer: ChatTokenizer) -> Iterator[Columns]:
+    rows = (row for batch in batches for row in batch.to_pylist())
+    return _as_columns(
+        {"tree_id": tree, "part": part} | _sequence(_conversations(own), tokenizer)
+        for (tree, part), own in groupby(rows, itemgetter("tree_id", "part"))
+    )
+
+
+def _decode(batches: Iterator[pa.RecordBatch], tokenizer: ChatTokenizer) -> Iterator[Columns]:
+    rows = (row for batch in batches for row in batch.to_struct_array())
+    return _as_columns(found for row in rows for found in _decoded(row, tokenizer))
+
+
 def _conversations(rows: Iterable[dict]) -> list[tuple[Turns, int]]:
     """Sorted conversations, which is their tree's depth-first order. Equal turns are held once."""
     seen: dict[tuple[str, str], tuple[str, str]] = {}
-    return sorted(
-        ([seen.setdefault(turn, turn) for turn in map(itemgetter("role", "text"), own)], conv_id)
-        for conv_id, own in groupby(rows, itemgetter("conv_id"))
-    )
+
+    def turns_in(bundles: list[bytes]) -> Turns:
+        own = sorted(row for bundle in bundles for row in json.loads(zstandard.decompress(bundle)))
+        return [seen.setdefault(turn, turn) for turn in map(itemgetter(1, 2), own)]
+
+    return sorted((turns_in(row["bundles"]), row["conv_id"]) for row in rows)
 
 
 def _sequence(conversations: list[tuple[Turns, int]], tokenizer: ChatTokenizer) -> dict:

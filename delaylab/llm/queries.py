@@ -24,7 +24,6 @@ from delaylab.llm.toxicity import ToxicityTrainer
 from delaylab.llm.unigram_model import UnigramModel
 from delaylab.operators.projection import on_all_cores
 from delaylab.sources.inputs import existing
-from delaylab.sources.scratch import materialize
 
 SIMHASH = SimHash(shingle_words=3, max_distance=2)
 DECONTAMINATOR = Decontaminator(window_words=10)
@@ -140,11 +139,10 @@ def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chat_report(turns: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Write conversations as sequences, read them back, and digest what a trainer would see."""
+    """Format conversations as sequences, read them back, and digest what a trainer would see."""
     formatter = ChatFormatter(vocabulary_file("byte_bpe_50k.tiktoken", tokenizer_dir))
     lines = F.transform("turns", lambda t: F.concat_ws("\n", t["role"], t["text"], F.lit("")))
-    written = materialize(formatter.sequences(turns), "zstd")
-    return formatter.read_back(written).select(
+    return formatter.round_trip(turns).select(
         "conv_id",
         F.size("turns").cast("long").alias("n_turns"),
         F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),

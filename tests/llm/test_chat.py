@@ -83,6 +83,20 @@ def test_a_large_tree_is_cut_into_bounded_parts_that_lose_nothing(table, formatt
     assert tuples(small.sequences(turns.repartition(5))) == tuples(sequences)
 
 
+@pytest.mark.usefixtures("like_a_cluster")
+def test_lone_and_shared_conversations_come_back_from_files(spark, table, formatter, tmp_path):
+    lone = [[("user", prose(seed)), ("assistant", f'"\\ \x00 é{seed}')] for seed in range(20)]
+    conversations = [*lone, *branching(20)]
+    rows = rows_of(conversations)
+    scattered = table(TURNS, random.Random(1).sample(rows, len(rows))).repartition(5)
+    formatter.sequences(scattered).write.parquet(f"{tmp_path}/sequences")
+    stored = spark.read.parquet(f"{tmp_path}/sequences")
+    assert sorted(len(row.conversations) for row in stored.collect()) == [*[1] * 20, 20]
+    back = by_id(formatter.read_back(stored), "conv_id")
+    assert [list(map(tuple, back[i].turns)) for i in range(40)] == conversations
+    assert by_id(formatter.round_trip(scattered), "conv_id") == back
+
+
 def test_odd_rows_have_a_defined_place(table, formatter):
     long = f"{prose(1, 20_000)}{' ' * 200_000}{'x' * 200_000}\\"
     rows = [
