@@ -26,7 +26,6 @@ _MIN_SHARDS = 64
 _COUNTED_BYTES = 4 << 20
 _SCORED_BYTES = 512 << 10
 _QUESTIONS = "chunk BIGINT, shard INT, keys BINARY"
-_SCORES = "doc_id BIGINT, n_tokens BIGINT, score DOUBLE"
 
 
 @dataclass(frozen=True)
@@ -118,11 +117,12 @@ class NgramModel:
         A filter within ``max_broadcast_bytes`` is broadcast and nothing is shuffled. A larger one
         stays in its shards and the probes go to them; the scores are the same. A null text is
         the end token alone, as is an empty one. Repeated rows give repeated results, an empty
-        table gives none, and other columns are ignored.
+        table gives none, and other columns are ignored. Ids may be null and of any type.
         """
-        texts = typed(docs, doc_id="long", text="string")
+        texts = docs.select("doc_id", F.col("text").cast("string"))
+        schema = f"doc_id {texts.dtypes[0][1]}, n_tokens BIGINT, score DOUBLE"
         if 8 * (self.table.agg(F.sum("n_cells")).first()[0] or 0) > max_broadcast_bytes:
-            return self._score_at_shards(texts)
+            return self._score_at_shards(texts, schema)
         shared = docs.sparkSession.sparkContext.broadcast(self._whole_filter())
         smoothing = self.smoothing
 
@@ -132,7 +132,7 @@ class NgramModel:
             scores = smoothing.log_probabilities(shared.value.levels(distinct)[codes], bounds)
             yield {"doc_id": batch["doc_id"], "n_tokens": np.diff(bounds), "score": scores}
 
-        return map_chunks(texts, score, _SCORES, _SCORED_BYTES)
+        return map_chunks(texts, score, schema, _SCORED_BYTES)
 
     def _whole_filter(self) -> LogFrequencyFilter:
         sizes = dict(self.table.select("shard", "n_cells").collect())
@@ -141,7 +141,7 @@ class NgramModel:
             whole.load(shard, np.frombuffer(cells, np.uint64))
         return whole
 
-    def _score_at_shards(self, texts: DataFrame) -> DataFrame:
+    def _score_at_shards(self, texts: DataFrame, schema: str) -> DataFrame:
         """Send each chunk's distinct keys to their shards, and score it from the answers."""
         smoothing, shards = self.smoothing, self.shards
 
@@ -179,8 +179,8 @@ class NgramModel:
                 scores = smoothing.log_probabilities(levels, bounds_of(row["lengths"]))
                 yield {"doc_id": row["doc_ids"], "n_tokens": row["lengths"], "score": scores}
 
-        schema = "doc_ids ARRAY<BIGINT>, lengths ARRAY<BIGINT>, keys BINARY, codes BINARY"
-        prepared = map_chunks(texts, prepare, schema, _SCORED_BYTES)
+        kept = f"doc_ids ARRAY<{texts.dtypes[0][1]}>, lengths ARRAY<BIGINT>"
+        prepared = map_chunks(texts, prepare, f"{kept}, keys BINARY, codes BINARY", _SCORED_BYTES)
         prepared = materialize(prepared.withColumn("chunk", F.monotonically_increasing_id()))
         # Each task gets the cells of one shard, followed by the questions for it.
         at_shards = (
@@ -195,7 +195,7 @@ class NgramModel:
             .groupBy("chunk")
             .agg(in_key_order.alias("levels"))
         )
-        return map_batches(prepared.drop("keys").join(answers, "chunk"), score, _SCORES)
+        return map_batches(prepared.drop("keys").join(answers, "chunk"), score, schema)
 
 
 def _keys(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:

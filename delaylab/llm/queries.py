@@ -94,13 +94,19 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's log10 probability by the Bloom filter model, beside an exact baseline."""
+    """Each document's log10 probability by the Bloom filter model, beside an exact baseline.
+
+    Every row is scored. One without an id is in no fold and teaches nothing.
+    """
     docs, held_out = load(spark, data_dir, "documents"), is_held_out(folds=7)
+    # An id may be null or shared by different texts, so it cannot pair the two scores alone.
+    key = F.struct(F.col("doc_id").alias("id"), F.xxhash64("text").alias("text_hash"))
+    keyed = docs.select(key.alias("doc_id"), "text")
     exact = UnigramModel.fit(docs.where(~held_out))
-    baseline = exact.score(docs).withColumnRenamed("score", "base_score")
-    scores = NgramModel.fit(docs.where(~held_out)).score(docs)
-    keys = ["doc_id", "n_tokens"]
-    return baseline.join(scores.dropDuplicates(keys), keys).select(
+    baseline = exact.score(keyed).withColumnRenamed("score", "base_score")
+    scores = NgramModel.fit(docs.where(~held_out)).score(keyed)
+    both = baseline.join(scores.groupBy("doc_id").agg(F.max("score").alias("score")), "doc_id")
+    return both.withColumn("doc_id", F.col("doc_id.id")).select(
         "doc_id",
         held_out,
         "n_tokens",

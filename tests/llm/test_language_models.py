@@ -107,6 +107,16 @@ def test_a_model_of_nothing_gives_every_text_probability_one(spark, kind):
     assert model.score(documents(spark, [])).count() == 0
 
 
+def test_the_report_scores_each_text_whose_id_is_null_or_shared(spark, table, tmp_path):
+    rows = [(0, "a b " * 50), (1, "a b a"), (1, "x y z"), (1, "x y z"), (None, "a b a"), (3, None)]
+    table("doc_id BIGINT, text STRING", rows).write.parquet(f"{tmp_path}/documents.parquet")
+    report = language_model_scores(spark, str(tmp_path)).collect()
+    assert Counter(row.doc_id for row in report) == {0: 1, 1: 3, None: 1, 3: 1}
+    unlikely, again, likely = sorted((r.base_score, r.score) for r in report if r.doc_id == 1)
+    assert unlikely == again and unlikely[1] < likely[1]
+    assert [(r.base_score, r.score) for r in report if r.doc_id is None] == [likely]
+
+
 def test_the_report_learns_nothing_from_its_held_out_documents(spark, data_dir):
     texts = dict(tuples(load(spark, data_dir, "documents"), "doc_id", "text"))
     training = {i: text for i, text in texts.items() if zlib.crc32(str(i).encode()) % 7 != 2}
