@@ -102,11 +102,26 @@ class SimHash:
     def deduplicate(self, docs: DataFrame) -> DataFrame:
         """Keep the document with the smallest id of each group, with all its columns.
 
-        Of repeated rows one stays. Rows without an id cannot stand for a group and go.
+        Of several rows with that id, the one with the least text in the group stays. Rows without
+        an id cannot stand for a group and go. Texts are shuffled only if their id repeats, or if
+        the ids to remove exceed Spark's broadcast threshold.
         """
-        kept = self.groups(docs).where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-        firsts = docs.dropDuplicates(["doc_id"])
-        return firsts.join(kept, firsts["doc_id"] == kept["doc_id"], "left_semi")
+        leading = F.when(F.col("doc_id") == F.col("component_id"), F.col("fingerprint"))
+        contested = materialize(
+            self.groups(docs)
+            .groupBy("doc_id")
+            .agg(F.min(leading).alias("leading"), F.count("*").alias("n_rows"))
+            .where(F.col("leading").isNull() | (F.col("n_rows") > 1))
+        )
+        rows = docs.select("doc_id", F.struct("*").alias("row")).dropna(subset="doc_id")
+        repeated = rows.join(materialize(contested.dropna(subset="leading")), "doc_id")
+        chosen = (
+            self.with_fingerprint(repeated.withColumn("text", F.coalesce("row.text", F.lit(""))))
+            .where(F.col("fingerprint") == F.col("leading"))
+            .groupBy("doc_id")
+            .agg(F.min_by("row", "text").alias("row"))
+        )
+        return rows.join(contested, "doc_id", "left_anti").union(chosen).select("row.*")
 
     def _fingerprint(self, text: bytes) -> int:
         words = text.lower().split()

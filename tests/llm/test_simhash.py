@@ -81,6 +81,13 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
     assert tuples(kept) == tuples(docs.where(F.col("doc_id").isin(0, 1, 4)))
 
 
+@pytest.mark.usefixtures("like_a_cluster")
+def test_of_rows_that_share_an_id_the_one_that_leads_a_group_stays(table):
+    rows = [(1, "a"), (2, "a"), (2, "b"), (2, "B"), (3, "b"), (4, None), (4, None), (None, "c")]
+    kept = SimHash().deduplicate(table("doc_id BIGINT, text STRING", rows))
+    assert tuples(kept) == [(1, "a"), (2, "B"), (4, None)]
+
+
 def test_repeated_rows_repeat_and_rows_without_an_id_link_nothing(table):
     docs = table("doc_id BIGINT, text STRING", [(5, "a"), (5, "a"), (None, "a"), (None, "b")])
     groups = tuples(SimHash().groups(docs), "doc_id", "component_id")
