@@ -31,7 +31,7 @@ class KdTree:
 
     def __init__(self, points: np.ndarray):
         self._points, self._bounds = points, _leaf_bounds(len(points))
-        self._leaves = len(self._bounds) - 1
+        self.n_leaves = len(self._bounds) - 1
         self._lows, self._highs = (self._corners(pick) for pick in (np.minimum, np.maximum))
 
     def nearest_first(self, query: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -46,13 +46,13 @@ class KdTree:
         while len(nodes):
             ranked = np.argsort(reaches)
             opened, waiting = nodes[ranked[:step]], ranked[step:]
-            inner, leaves = opened[opened < self._leaves], opened[opened >= self._leaves]
+            inner, leaves = opened[opened < self.n_leaves], opened[opened >= self.n_leaves]
             children = np.concatenate([2 * inner, 2 * inner + 1])
             gaps = query - query.clip(self._lows[children], self._highs[children])
             nodes = np.concatenate([nodes[waiting], children])
             reaches = np.concatenate([reaches[waiting], squared_norms(gaps)])
             if len(leaves):
-                starts, ends = (self._bounds[leaves - self._leaves + side] for side in (0, 1))
+                starts, ends = (self._bounds[leaves - self.n_leaves + side] for side in (0, 1))
                 new = ranges(starts, ends - starts)
                 rows = np.concatenate([rows, new])
                 distances = np.concatenate([distances, squared_norms(self._points[new] - query)])
@@ -63,6 +63,19 @@ class KdTree:
                 yield rows[due], distances[due]
                 rows, distances = rows[~is_due], distances[~is_due]
 
+    def leaves_of(self, points: np.ndarray) -> np.ndarray:
+        """The leaf, counted from the left, that each point reaches by following the splits."""
+        nodes, widest = np.ones(len(points), np.int64), (self._highs - self._lows).argmax(axis=1)
+        for _ in range(self.n_leaves.bit_length() - 1):
+            axes = widest[nodes]
+            along = points[np.arange(len(points)), axes]
+            nodes = 2 * nodes + (along >= self._lows[2 * nodes + 1, axes])
+        return nodes - self.n_leaves
+
+    def reaches(self, queries: np.ndarray) -> np.ndarray:
+        """Each query's squared distance to the box around all points."""
+        return squared_norms(queries - queries.clip(self._lows[1], self._highs[1]))
+
     def _corners(self, pick: np.ufunc) -> np.ndarray:
         """One corner of every node's bounding box, from the leaves up."""
         levels = [pick.reduceat(self._points, self._bounds[:-1])]

@@ -4,28 +4,36 @@ Vectors are projected onto a few Gaussian directions and indexed by kd-trees. A
 distance is the true squared distance times a chi-square variable. The search takes points in
 order of projected distance and measures them exactly, until a point nearer than the current last
 neighbour would almost surely have come up already.
+
+The top of the tree deals the vectors to shards by where they lie. A query searches its own shard
+first, and the distance that it finds there lets it pass over every shard that fails the same test.
 """
 
 from __future__ import annotations
 
 import math
-from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from delaylab.llm.arrays import bounds_of, mixed, packed, unpacked
 from delaylab.llm.kd_tree import KdTree, squared_norms, tree_order
 from delaylab.llm.tasks import Columns, arrow_schema, in_blocks, map_batches, single_rows, typed
-from delaylab.sources.scratch import materialize, ship_code
+from delaylab.sources.scratch import materialize
 
 _MIN_SHARDS = 8
 _MEASURED_AT_ONCE = 512
-_SHARDS = "width INT, ids BINARY, vectors BINARY, points BINARY"
+# Equal vectors may be projected a rounding error apart, and must all be seen for ties.
+_ROUNDING = 1e-20
+_DEALT = "shard INT, width INT, vec_id BIGINT, vector BINARY"
+_SHARDS = "shard INT, width INT, ids BINARY, vectors BINARY, points BINARY"
 _FOUND = "query_id BIGINT, vec_id BIGINT, distance DOUBLE"
 
 
@@ -41,9 +49,40 @@ class Projection:
         return vectors @ np.random.default_rng(self.seed).normal(size=shape)
 
 
+class Router:
+    """A kd-tree over a sample of points, whose leaves are shared out evenly among the shards.
+
+    Within a leaf the id decides, so a mass of equal vectors gets as many shards as it needs.
+    """
+
+    def __init__(self, points: np.ndarray, sizes: np.ndarray, shards: int):
+        self._tree = KdTree(points[tree_order(points)])
+        filled = np.bincount(self._tree.leaves_of(points), sizes, self._tree.n_leaves)
+        self._starts = bounds_of(filled) / filled.sum()
+        self.shards = shards
+
+    def shards_of(self, ids: np.ndarray, points: np.ndarray) -> np.ndarray:
+        leaves, within = self._tree.leaves_of(points), mixed(ids.view(np.uint64)) / 2.0**64
+        places = self._starts[leaves] + within * np.diff(self._starts)[leaves]
+        return np.minimum(places * self.shards, self.shards - 1).astype(np.int32)
+
+
+class Queries(NamedTuple):
+    """Queries of one width, their own shards, and the distances beyond which they need not look."""
+
+    ids: np.ndarray
+    vectors: np.ndarray
+    points: np.ndarray
+    homes: np.ndarray
+    limits: np.ndarray
+
+    def only(self, chosen: np.ndarray) -> Queries:
+        return Queries(*(values[chosen] for values in self))
+
+
 @dataclass(frozen=True, eq=False)
 class ProjectionIndex:
-    """``shards`` has one kd-tree per row, and can be stored and read back like any table.
+    """``shards`` has one kd-tree per row, and ``router`` tells in which of them a point belongs.
 
     Tables of vectors have ``vec_id`` and ``embedding``. A vector takes no part if it or its id
     is null, if it is empty or zero, or if a component is null or not finite. Vectors are only
@@ -52,35 +91,57 @@ class ProjectionIndex:
     """
 
     shards: DataFrame
+    router: Router
     projection: Projection = Projection()
 
     @classmethod
     def build(
-        cls, vectors: DataFrame, projection: Projection = Projection(), shard_bytes: int = 16 << 20
+        cls,
+        vectors: DataFrame,
+        projection: Projection = Projection(),
+        shard_bytes: int = 16 << 20,
+        sample_points: int = 1 << 18,
     ) -> ProjectionIndex:
-        """Index every vector. Shards are dealt by id, so equal vectors spread over all of them."""
+        """Index every vector. The router alone is fitted on at most ``sample_points`` of them."""
         usable = _usable(vectors)
-        components = usable.agg(F.sum(F.size("embedding"))).first()[0] or 0
-        shards = max(math.ceil(8 * components / shard_bytes), _MIN_SHARDS)
+        totals = usable.agg(F.count("*"), F.count_distinct("vec_id"), F.sum(F.size("embedding")))
+        n_rows, n_ids, components = totals.first()
+        if n_ids < n_rows:
+            usable = _one_per_id(usable)
+        shards = max(math.ceil(8 * (components or 0) / shard_bytes), _MIN_SHARDS)
+        # The draw aims at half of the bound, which leaves the limit next to nothing to cut.
+        is_drawn = F.pmod(F.xxhash64("vec_id"), F.lit(2 * n_ids // sample_points + 1)) == 0
+        router = _router(usable.where(is_drawn), projection, sample_points, shards)
+        shared = vectors.sparkSession.sparkContext.broadcast(router)
         fields = arrow_schema(_SHARDS)
 
-        def index(rows: pa.Table) -> pa.Table:
-            ids, vectors = _distinct_vectors(rows)
+        def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+            for batch in batches:
+                for width, ids, vectors in _by_width(batch):
+                    yield {
+                        "shard": shared.value.shards_of(ids, projection.apply(vectors)),
+                        "width": [width] * len(ids),
+                        "vec_id": ids,
+                        "vector": _as_cells(vectors),
+                    }
+
+        def index(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+            rows = rows.sort_by("vec_id")
+            ids = rows["vec_id"].to_numpy()
+            vectors = unpacked(rows["vector"], float).reshape(len(ids), -1)
             points = projection.apply(vectors)
             order = tree_order(points)
             cells = (values[order].tobytes() for values in (ids, vectors, points))
-            return pa.table([[value] for value in (vectors.shape[1], *cells)], schema=fields)
+            return pa.table([[value] for value in (*key, *cells)], schema=fields)
 
-        ship_code(vectors.sparkSession)
-        shard = F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int")
         # A shard is far more work to search than to read, so each gets a file of its own.
         trees = (
-            usable.withColumns({"width": F.size("embedding"), "shard": shard})
+            map_batches(usable, deal, _DEALT)
             .repartitionById(shards, "shard")
             .groupBy("shard", "width")
             .applyInArrow(index, _SHARDS)
         )
-        return cls(materialize(trees), projection)
+        return cls(materialize(trees), router, projection)
 
     def search(
         self, queries: DataFrame, k: int = 10, confidence: float = 0.95, block_bytes: int = 32 << 20
@@ -90,31 +151,46 @@ class ProjectionIndex:
         Every true neighbour is found with a probability of at least ``confidence``. Distances
         are exact, ranks start at 1, and ties go to the smaller id. The row with the query's own
         id is left out; a query with fewer candidates gets them all. Queries are broadcast in
-        blocks of about ``block_bytes``, and each block takes one pass over the index.
+        blocks of about ``block_bytes``, and each block takes two passes over the index.
         """
         if k < 1 or not 0 < confidence < 1:
             raise ValueError("k must be positive and confidence between 0 and 1")
-        projection = self.projection
-        stretch = chi_square_quantile(confidence, projection.dimensions)
-        nearest_first = Window.partitionBy("query_id").orderBy("distance", "vec_id")
+        stretch = chi_square_quantile(confidence, self.projection.dimensions)
 
         def answer(block: pa.Table) -> DataFrame:
-            shared = queries.sparkSession.sparkContext.broadcast(_by_width(block))
-
-            def search_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-                for row in single_rows(batches):
-                    if asking := shared.value.get(row["width"]):
-                        yield Shard(row, projection).search_all(*asking, k, stretch)
+            at_home = self._visit(self._asking(block, {}), k, stretch, at_home=True)
+            limits = at_home.where(F.col("rank") == k).select("query_id", "distance").collect()
+            elsewhere = self._visit(self._asking(block, dict(limits)), k, stretch, at_home=False)
+            return _nearest(at_home.union(elsewhere), k)
+
+        size = 8 * (F.size("embedding") + self.projection.dimensions + 3)
+        blocks = in_blocks(_one_per_id(_usable(queries)), size, ["vec_id"], block_bytes)
+        return reduce(DataFrame.union, map(answer, blocks))
+
+    def _asking(self, block: pa.Table, limits: dict[int, float]) -> dict[int, Queries]:
+        asking = {}
+        for width, ids, vectors in _by_width(block):
+            points = self.projection.apply(vectors)
+            own = np.array([limits.get(query, np.inf) for query in ids.tolist()])
+            asking[width] = Queries(ids, vectors, points, self.router.shards_of(ids, points), own)
+        return asking
+
+    def _visit(
+        self, asking: dict[int, Queries], k: int, stretch: float, at_home: bool
+    ) -> DataFrame:
+        """Each query's ``k`` nearest rows in its own shard, or in all others."""
+        shared = self.shards.sparkSession.sparkContext.broadcast(asking)
+        projection = self.projection
 
-            best = materialize(
-                map_batches(self.shards, search_shards, _FOUND)
-                .withColumn("rank", F.row_number().over(nearest_first))
-                .where(F.col("rank") <= k)
-            )
-            shared.destroy()
-            return best.select("query_id", "rank", "vec_id", "distance")
+        def search_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+            for row in single_rows(batches):
+                if queries := shared.value.get(row["width"]):
+                    visits = (queries.homes == row["shard"]) == at_home
+                    yield from Shard(row, projection).search_all(queries, visits, k, stretch)
 
-        return reduce(DataFrame.union, map(answer, _blocks(_usable(queries), block_bytes)))
+        best = materialize(_nearest(map_batches(self.shards, search_shards, _FOUND), k))
+        shared.destroy()
+        return best
 
 
 class Shard:
@@ -126,26 +202,40 @@ class Shard:
         self._vectors = np.frombuffer(row["vectors"]).reshape(len(self._ids), -1)
         self._tree = KdTree(np.frombuffer(row["points"]).reshape(len(self._ids), -1))
 
-    def search_all(self, ids: np.ndarray, vectors: np.ndarray, k: int, stretch: float) -> Columns:
-        found = defaultdict(list)
-        for own, vector, point in zip(ids, vectors, self._projection.apply(vectors), strict=True):
-            nearest, distances, _ = self.search(own, vector, point, k, stretch)
-            found["query_id"].append(np.full(len(nearest), own))
-            found["vec_id"].append(nearest)
-            found["distance"].append(distances)
-        return {name: np.concatenate(parts) for name, parts in found.items()}
+    def search_all(
+        self, queries: Queries, visits: np.ndarray, k: int, stretch: float
+    ) -> Iterator[Columns]:
+        """Search for the queries marked by ``visits``, unless the whole shard is too far away."""
+        radii = stretch * queries.limits**2 + _ROUNDING * squared_norms(queries.points)
+        near = queries.only(visits & (self._tree.reaches(queries.points) <= radii))
+        found = [
+            self.search(own, vector, point, k, stretch, limit)
+            for own, vector, point, _, limit in zip(*near, strict=True)
+        ]
+        if found:
+            ids, distances, _ = zip(*found, strict=True)
+            yield {
+                "query_id": np.repeat(near.ids, [len(own) for own in ids]),
+                "vec_id": np.concatenate(ids),
+                "distance": np.concatenate(distances),
+            }
 
     def search(
-        self, own_id: int, vector: np.ndarray, point: np.ndarray, k: int, stretch: float
+        self,
+        own_id: int,
+        vector: np.ndarray,
+        point: np.ndarray,
+        k: int,
+        stretch: float,
+        limit: float = np.inf,
     ) -> tuple[np.ndarray, np.ndarray, int]:
-        """The nearest ids, their distances, and how many vectors had to be measured.
+        """The nearest ids within ``limit``, their distances, and how many vectors were measured.
 
         The search stops at the first squared projected distance beyond ``stretch`` times the
-        squared distance of the ``k``-th neighbour.
+        squared distance of the ``k``-th neighbour, or of ``limit`` while there are fewer.
         """
-        ids, distances, measured, worst = self._ids[:0], np.empty(0), 0, np.inf
-        # Equal vectors may be projected a rounding error apart, and must all be seen for ties.
-        slack = 1e-20 * (point @ point)
+        ids, distances, measured, worst = self._ids[:0], np.empty(0), 0, limit
+        slack = _ROUNDING * (point @ point)
         for rows, projected in self._tree.nearest_first(point):
             for start in range(0, len(rows), _MEASURED_AT_ONCE):
                 if projected[start] > stretch * worst**2 + slack:
@@ -159,7 +249,7 @@ class Shard:
                     distances = np.append(distances, exact[is_near])
                     best = np.lexsort((ids, distances))[:k]
                     ids, distances = ids[best], distances[best]
-                    worst = distances[-1] if len(ids) == k else np.inf
+                    worst = distances[-1] if len(ids) == k else limit
         return ids, distances, measured
 
 
@@ -186,22 +276,39 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return vectors.dropna().where(is_finite & is_not_zero)
 
 
-def _distinct_vectors(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted ids of rows of one width, and each id's least vector."""
-    ids = rows["vec_id"].to_numpy()
-    vectors = rows["embedding"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
-    distinct, firsts = np.unique(ids, return_index=True)
-    if len(distinct) < len(ids):
-        order = np.lexsort((*vectors.T[::-1], ids))
-        firsts = order[np.searchsorted(ids[order], distinct)]
-    return distinct, vectors[firsts]
+def _one_per_id(vectors: DataFrame) -> DataFrame:
+    return materialize(vectors.groupBy("vec_id").agg(F.min("embedding").alias("embedding")))
+
+
+def _by_width(rows: pa.Table | pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Each width with its ids, and its vectors as a matrix."""
+    widths = pc.list_value_length(rows["embedding"]).to_numpy()
+    for width in np.unique(widths).tolist():
+        own = rows.filter(widths == width)
+        vectors = pc.list_flatten(own["embedding"]).to_numpy().reshape(-1, width)
+        yield width, own["vec_id"].to_numpy(), vectors
+
+
+def _as_cells(matrix: np.ndarray) -> pa.Array:
+    return packed(matrix, np.arange(len(matrix) + 1) * matrix.shape[1])
+
 
+def _router(drawn: DataFrame, projection: Projection, max_points: int, shards: int) -> Router:
+    def project(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            for width, ids, vectors in _by_width(batch):
+                points = _as_cells(projection.apply(vectors))
+                yield {"vec_id": ids, "width": [width] * len(ids), "point": points}
 
-def _by_width(block: pa.Table) -> dict[int, tuple[np.ndarray, np.ndarray]]:
-    widths = block["embedding"].combine_chunks().value_lengths().to_numpy()
-    return {int(width): _distinct_vectors(block.filter(widths == width)) for width in set(widths)}
+    projected = map_batches(drawn, project, "vec_id BIGINT, width INT, point BINARY")
+    sample = projected.limit(max_points).toArrow().sort_by("vec_id")
+    if not len(sample):
+        return Router(np.zeros((1, projection.dimensions)), np.ones(1), shards)
+    points = unpacked(sample["point"], float).reshape(len(sample), -1)
+    return Router(points, sample["width"].to_numpy(), shards)
 
 
-def _blocks(queries: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
-    distinct = materialize(queries.groupBy("vec_id").agg(F.min("embedding").alias("embedding")))
-    return in_blocks(distinct, 8 * F.size("embedding") + 8, ["vec_id"], block_bytes)
+def _nearest(found: DataFrame, k: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("distance", "vec_id"))
+    ranked = found.select("query_id", rank.alias("rank"), "vec_id", "distance")
+    return ranked.where(F.col("rank") <= k)

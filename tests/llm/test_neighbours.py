@@ -63,6 +63,27 @@ def test_recall_is_high_and_blocks_change_nothing(table):
     assert tuples(index.search(queries, block_bytes=1000)) == found
 
 
+def test_among_clusters_a_query_passes_over_most_shards(table):
+    chance = np.random.default_rng(3)
+    vectors = np.repeat(chance.normal(size=(400, 24)), 40, 0) + chance.normal(0, 0.01, (16_000, 24))
+    rows = table(VECTORS, enumerate(vectors.tolist()))
+    index = ProjectionIndex.build(rows, shard_bytes=vectors.nbytes // 32, sample_points=8000)
+    found = tuples(index.search(rows.where("vec_id % 400 = 0")))
+    assert recall(found, dict(enumerate(vectors.tolist())), range(0, 16_000, 400)) >= 0.95
+    stored = [np.frombuffer(row.points).reshape(-1, 12) for row in index.shards.collect()]
+    assert sum(map(len, stored)) == 16_000 and max(map(len, stored)) < 1000
+    points, last = index.projection.apply(vectors[::400]), np.array(found)[9::10, 3]
+    assert np.mean([KdTree(own).reaches(points) <= 21 * last**2 for own in stored]) < 0.25
+
+
+def test_copies_spread_over_shards_whatever_the_partitions(table):
+    others = np.random.default_rng(4).normal(size=(4000, 3)).tolist()
+    rows = table(VECTORS, enumerate([*others, *[[0.1, 0.7, -0.3]] * 4000]))
+    shards = tuples(ProjectionIndex.build(rows).shards, "shard", "ids")
+    assert [len(ids) // 8 for _, ids in shards] == pytest.approx([1000] * 8, rel=0.2)
+    assert tuples(ProjectionIndex.build(rows.repartition(3)).shards, "shard", "ids") == shards
+
+
 def test_ties_among_many_copies_go_to_the_smallest_ids(table):
     rows = table(VECTORS, [(i, [0.1, 0.7, -0.3]) for i in range(9000)])
     found = ProjectionIndex.build(rows).search(rows.where("vec_id = 1"), k=3)
