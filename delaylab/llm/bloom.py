@@ -3,6 +3,9 @@
 A count is quantised to the level ``1 + floor(log2(count))``, and its key is inserted once for
 every level up to that. Reading it back probes level after level until one is absent. A level can
 come out too high by a false positive, with a chance that falls geometrically, but never too low.
+
+The upper half of a 64-bit key picks its shard and the lower half its probes, so only four bytes
+of a key ever need to be sent to a shard.
 """
 
 from __future__ import annotations
@@ -74,7 +77,7 @@ class LogFrequencyFilter:
 
 def _probes(keys: np.ndarray, level: int, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The cell and the bits in it that stand for each key at a level."""
-    hashes = mixed(keys + np.uint64(level * 0x9E3779B97F4A7C15 % 2**64))
+    hashes = mixed(keys.astype(np.uint32) + np.uint64(level * 0x9E3779B97F4A7C15 % 2**64))
     masks = np.zeros(len(keys), np.uint64)
     for bit in range(_BITS_PER_PROBE):
         masks |= np.uint64(1) << ((hashes >> 6 * bit) & 63)

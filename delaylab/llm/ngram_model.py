@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -90,16 +91,14 @@ class NgramModel:
 
         def count(batch: pa.RecordBatch) -> Iterator[Columns]:
             keys, counts = np.unique(_keys(batch["text"], order)[0], return_counts=True)
-            numbers, cuts = _by_shard(keys, shards)
-            counts = packed(counts.astype(np.uint32), cuts)
-            yield {"shard": numbers, "keys": packed(keys, cuts), "counts": counts}
+            yield _by_shard(shards, keys=keys, counts=counts)
 
         def fill(parts: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-            keys, counts = _added_up(parts)
-            if len(keys):
+            if first := next(parts, None):
+                keys, counts = _added_up(chain([first], parts))
                 cells, of_words = filled_cells(keys, counts, bits_per_entry), counts[keys & 1 == 1]
                 yield {
-                    "shard": shard_of(keys[:1], shards),
+                    "shard": first["shard"][:1],
                     "cells": [cells.tobytes()],
                     "n_cells": [len(cells)],
                     "n_tokens": [of_words.sum()],
@@ -142,25 +141,18 @@ class NgramModel:
         return whole
 
     def _score_at_shards(self, texts: DataFrame, schema: str) -> DataFrame:
-        """Send each chunk's distinct keys to their shards, and score it from the answers."""
-        smoothing, shards = self.smoothing, self.shards
+        """Send each chunk's distinct keys to their shards, and score it from the answers.
 
-        def prepare(batch: pa.RecordBatch) -> Iterator[Columns]:
-            keys, bounds = _keys(batch["text"], smoothing.order)
-            distinct, codes = np.unique(keys, return_inverse=True)
-            yield {
-                "doc_ids": [batch["doc_id"].to_pylist()],
-                "lengths": [np.diff(bounds)],
-                "keys": [distinct.tobytes()],
-                "codes": [codes.astype(np.uint32).tobytes()],
-            }
+        Compressed texts are several times smaller than their keys, so it is the texts that wait
+        for the answers, and their keys are derived again.
+        """
+        smoothing, shards = self.smoothing, self.shards
 
         def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             for row in single_rows(batches):
-                keys = np.frombuffer(row["keys"], np.uint64)
-                numbers, cuts = _by_shard(keys, shards)
-                chunk = [row["chunk"]] * len(numbers)
-                yield {"chunk": chunk, "shard": numbers, "keys": packed(keys, cuts)}
+                keys, _ = _keys(_thawed(row["rows"])["text"], smoothing.order)
+                questions = _by_shard(shards, keys=np.sort(distinct_codes(keys)[0]))
+                yield {"chunk": [row["chunk"]] * len(questions["shard"])} | questions
 
         def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             shard = LogFrequencyFilter.empty([0])
@@ -168,23 +160,24 @@ class NgramModel:
                 if batch["cells"][0].is_valid:
                     cells, batch = unpacked(batch["cells"][:1], np.uint64), batch[1:]
                     shard = LogFrequencyFilter(cells, bounds_of([len(cells)]))
-                cuts = bounds_of(pc.binary_length(batch["keys"]).to_numpy() // 8)
-                levels = packed(shard.levels(unpacked(batch["keys"], np.uint64)), cuts)
+                cuts = bounds_of(pc.binary_length(batch["keys"]).to_numpy() // 4)
+                levels = packed(shard.levels(unpacked(batch["keys"], np.uint32)), cuts)
                 yield {"chunk": batch["chunk"], "shard": batch["shard"], "levels": levels}
 
         def score(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             for row in single_rows(batches):
+                batch = _thawed(row["rows"])
+                keys, bounds = _keys(batch["text"], smoothing.order)
+                _, codes = np.unique(keys, return_inverse=True)
                 levels = np.frombuffer(b"".join(row["levels"]), np.uint8)
-                levels = levels[np.frombuffer(row["codes"], np.uint32)]
-                scores = smoothing.log_probabilities(levels, bounds_of(row["lengths"]))
-                yield {"doc_id": row["doc_ids"], "n_tokens": row["lengths"], "score": scores}
+                scores = smoothing.log_probabilities(levels[codes], bounds)
+                yield {"doc_id": batch["doc_id"], "n_tokens": np.diff(bounds), "score": scores}
 
-        kept = f"doc_ids ARRAY<{texts.dtypes[0][1]}>, lengths ARRAY<BIGINT>"
-        prepared = map_chunks(texts, prepare, f"{kept}, keys BINARY, codes BINARY", _SCORED_BYTES)
+        prepared = map_chunks(texts, _frozen, "rows BINARY", _SCORED_BYTES)
         prepared = materialize(prepared.withColumn("chunk", F.monotonically_increasing_id()))
         # Each task gets the cells of one shard, followed by the questions for it.
         at_shards = (
-            map_batches(prepared.select("chunk", "keys"), ask, _QUESTIONS)
+            map_batches(prepared, ask, _QUESTIONS)
             .unionByName(self.table.select("shard", "cells"), allowMissingColumns=True)
             .repartitionById(shards, "shard")
             .sortWithinPartitions(F.asc_nulls_first("chunk"))
@@ -195,7 +188,7 @@ class NgramModel:
             .groupBy("chunk")
             .agg(in_key_order.alias("levels"))
         )
-        return map_batches(prepared.drop("keys").join(answers, "chunk"), score, schema)
+        return map_batches(prepared.join(answers, "chunk"), score, schema)
 
 
 def _keys(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
@@ -214,9 +207,9 @@ def _keys(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
 
 def _added_up(parts: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
     """The distinct keys of all parts, and their total counts."""
-    keys, counts = np.empty(0, np.uint64), np.empty(0, np.int64)
+    keys, counts = np.empty(0, np.uint32), np.empty(0, np.int64)
     for batch in parts:
-        keys = np.append(keys, unpacked(batch["keys"], np.uint64))
+        keys = np.append(keys, unpacked(batch["keys"], np.uint32))
         counts = np.append(counts, unpacked(batch["counts"], np.uint32))
         ranked = np.argsort(keys)
         keys = keys[ranked]
@@ -225,8 +218,22 @@ def _added_up(parts: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
     return keys, counts
 
 
-def _by_shard(sorted_keys: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
-    """The shards that the keys fall into, and the bounds of their keys."""
-    numbers = shard_of(sorted_keys, shards)
+def _by_shard(shards: int, **columns: np.ndarray) -> Columns:
+    """One row per ``shard`` of the sorted ``keys``, with the lower 32 bits of each value."""
+    numbers = shard_of(columns["keys"], shards)
     firsts = np.flatnonzero(np.diff(numbers, prepend=-1))
-    return numbers[firsts], np.append(firsts, len(numbers))
+    cuts = np.append(firsts, len(numbers))
+    cells = {name: packed(values.astype(np.uint32), cuts) for name, values in columns.items()}
+    return {"shard": numbers[firsts]} | cells
+
+
+def _frozen(batch: pa.RecordBatch) -> Iterator[Columns]:
+    """All ``rows`` of a chunk as one compressed cell."""
+    cell, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd")
+    with pa.ipc.new_stream(cell, batch.schema, options=options) as stream:
+        stream.write_batch(batch)
+    yield {"rows": [cell.getvalue().to_pybytes()]}
+
+
+def _thawed(rows: bytes) -> pa.RecordBatch:
+    return pa.ipc.open_stream(rows).read_next_batch()
