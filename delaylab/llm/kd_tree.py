@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 
@@ -26,12 +27,29 @@ def tree_order(points: np.ndarray) -> np.ndarray:
     return order
 
 
+class Splits(NamedTuple):
+    """A tree without its points: each inner node's axis, and where its right child begins.
+
+    There is no node 0, so both arrays are as long as the tree has leaves.
+    """
+
+    axes: np.ndarray
+    cuts: np.ndarray
+
+    def leaves_of(self, points: np.ndarray) -> np.ndarray:
+        """The leaf, counted from the left, that each point reaches from the root."""
+        rows, nodes = np.arange(len(points)), np.ones(len(points), np.int64)
+        for _ in range(len(self.axes).bit_length() - 1):
+            nodes = 2 * nodes + (points[rows, self.axes[nodes]] >= self.cuts[nodes])
+        return nodes - len(self.axes)
+
+
 class KdTree:
     """The tree over points in ``tree_order``. Node ``i`` has the children 2i and 2i + 1."""
 
     def __init__(self, points: np.ndarray):
         self._points, self._bounds = points, _leaf_bounds(len(points))
-        self.n_leaves = len(self._bounds) - 1
+        self._leaves = len(self._bounds) - 1
         self._lows, self._highs = (self._corners(pick) for pick in (np.minimum, np.maximum))
 
     def nearest_first(self, query: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -46,13 +64,13 @@ class KdTree:
         while len(nodes):
             ranked = np.argsort(reaches)
             opened, waiting = nodes[ranked[:step]], ranked[step:]
-            inner, leaves = opened[opened < self.n_leaves], opened[opened >= self.n_leaves]
+            inner, leaves = opened[opened < self._leaves], opened[opened >= self._leaves]
             children = np.concatenate([2 * inner, 2 * inner + 1])
             gaps = query - query.clip(self._lows[children], self._highs[children])
             nodes = np.concatenate([nodes[waiting], children])
             reaches = np.concatenate([reaches[waiting], squared_norms(gaps)])
             if len(leaves):
-                starts, ends = (self._bounds[leaves - self.n_leaves + side] for side in (0, 1))
+                starts, ends = (self._bounds[leaves - self._leaves + side] for side in (0, 1))
                 new = ranges(starts, ends - starts)
                 rows = np.concatenate([rows, new])
                 distances = np.concatenate([distances, squared_norms(self._points[new] - query)])
@@ -63,14 +81,10 @@ class KdTree:
                 yield rows[due], distances[due]
                 rows, distances = rows[~is_due], distances[~is_due]
 
-    def leaves_of(self, points: np.ndarray) -> np.ndarray:
-        """The leaf, counted from the left, that each point reaches by following the splits."""
-        nodes, widest = np.ones(len(points), np.int64), (self._highs - self._lows).argmax(axis=1)
-        for _ in range(self.n_leaves.bit_length() - 1):
-            axes = widest[nodes]
-            along = points[np.arange(len(points)), axes]
-            nodes = 2 * nodes + (along >= self._lows[2 * nodes + 1, axes])
-        return nodes - self.n_leaves
+    def splits(self) -> Splits:
+        inner = np.arange(self._leaves)
+        axes = (self._highs - self._lows)[inner].argmax(axis=1)
+        return Splits(axes, self._lows[2 * inner + 1, axes])
 
     def reaches(self, queries: np.ndarray) -> np.ndarray:
         """Each query's squared distance to the box around all points."""

@@ -56,15 +56,15 @@ class Router:
     """
 
     def __init__(self, points: np.ndarray, sizes: np.ndarray, shards: int):
-        self._tree = KdTree(points[tree_order(points)])
-        filled = np.bincount(self._tree.leaves_of(points), sizes, self._tree.n_leaves)
+        self._splits = KdTree(points[tree_order(points)]).splits()
+        filled = np.bincount(self._splits.leaves_of(points), sizes, len(self._splits.axes))
         self._starts = bounds_of(filled) / filled.sum()
-        self.shards = shards
+        self._shards = shards
 
     def shards_of(self, ids: np.ndarray, points: np.ndarray) -> np.ndarray:
-        leaves, within = self._tree.leaves_of(points), mixed(ids.view(np.uint64)) / 2.0**64
+        leaves, within = self._splits.leaves_of(points), mixed(ids.view(np.uint64)) / 2.0**64
         places = self._starts[leaves] + within * np.diff(self._starts)[leaves]
-        return np.minimum(places * self.shards, self.shards - 1).astype(np.int32)
+        return np.minimum(places * self._shards, self._shards - 1).astype(np.int32)
 
 
 class Queries(NamedTuple):
