@@ -183,7 +183,8 @@ class NgramModel:
             .sortWithinPartitions(F.asc_nulls_first("chunk"))
         )
         in_key_order = F.sort_array(F.collect_list(F.struct("shard", "levels")))["levels"]
-        answers = (
+        # Once the answers are stored, Spark can release the far larger shuffle of the questions.
+        answers = materialize(
             map_batches(at_shards, answer, "chunk BIGINT, shard INT, levels BINARY")
             .groupBy("chunk")
             .agg(in_key_order.alias("levels"))
