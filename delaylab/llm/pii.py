@@ -85,15 +85,14 @@ class Sanitiser:
     """Masks entities of the given ``kinds`` and the terms that disclose them.
 
     Probabilities are shares of all documents. A term and an entity occur together in a document
-    if the whole term lies within ``context_chars`` of a mention. Pairs in fewer than
-    ``min_documents`` documents are no evidence. A larger ``alpha`` removes more; at 1 only the
-    terms go that never occur without their entity.
+    if the whole term lies within ``context_chars`` of a mention. Every such pair is tested, also
+    one that a single document holds, as most entities are mentioned only once. A larger ``alpha``
+    removes more; at 1 only the terms go that never occur without their entity.
     """
 
     kinds: tuple[Kind, ...] = PERSONAL_DATA
     alpha: float = 1.25
     context_chars: int = 80
-    min_documents: int = 2
 
     def __post_init__(self) -> None:
         if not self.kinds or self.alpha < 1:
@@ -126,7 +125,7 @@ class Sanitiser:
 
         A term that ends in ``*`` stands for all words with its first letters.
         """
-        return self._disclosures(docs, self._neighbours(self._exposed(docs)))
+        return self._disclosures(docs, self._neighbours(self._exposed(docs))).drop("key")
 
     def _annotated(self, docs: DataFrame) -> DataFrame:
         """Each input row as the struct ``row``, beside its ``spans`` and ``sanitised`` text."""
@@ -137,9 +136,12 @@ class Sanitiser:
         is_risky = (F.col("bits") >= F.col("limit_bits") - 1e-9) & (F.col("limit_bits") > 0)
         risky = materialize(self._disclosures(docs, neighbours).where(is_risky))
         pair = {"entity": F.col("entity"), "term": F.col("term")}
+        key, repeated = F.col("key"), neighbours.where(F.col("named") > 1)
         terms = (
-            with_lookup(neighbours, risky, pair, "risk", F.col("key"))
+            with_lookup(repeated, risky.where(key.isNull()), pair, "risk", key)
             .where(F.col("risk").isNotNull())
+            .select("key", "term")
+            .union(risky.where(key.isNotNull()).select("key", "term"))
             .groupBy("key")
             .agg(F.collect_set("term").alias("terms"))
         )
@@ -170,7 +172,7 @@ class Sanitiser:
     def _neighbours(self, exposed: DataFrame) -> DataFrame:
         """Which ``term`` stands beside which ``entity`` in the document ``key``.
 
-        The empty term stands beside every entity, and so counts the entity's documents.
+        ``named`` counts the entity's documents. Terms travel as arrays until that is known.
         """
         # One more character shows whether the outermost word is whole; if not, it is dropped.
         reach = self.context_chars + 1
@@ -179,35 +181,38 @@ class Sanitiser:
             before = F.lpad(cut(span["start"] - reach, span["start"]), reach, " ")
             after = F.rpad(cut(span["end"], span["end"] + reach), reach, " ")
             whole = F.regexp_replace(F.concat_ws(" ", before, after), rf"^{_WORD}|{_WORD}\z", "")
-            terms = F.array_append(_distinct_terms(whole), "")
-            return F.struct(span["entity"].alias("entity"), terms.alias("terms"))
+            return F.struct(span["entity"].alias("entity"), _distinct_terms(whole).alias("terms"))
 
         contexts = with_excerpts(
             F.col("row.text"), lambda cut: F.transform("entities", lambda span: around(cut, span))
         )
-        return materialize(
+        mentions = materialize(
             exposed.select("key", F.inline(contexts))
-            .select("key", "entity", F.explode("terms").alias("term"))
-            .distinct()
+            .groupBy("key", "entity")
+            .agg(F.array_distinct(F.flatten(F.collect_list("terms"))).alias("terms"))
         )
+        by_entity = materialize(mentions.groupBy("entity").count())
+        found = with_lookup(mentions, by_entity, {"entity": F.col("entity")}, "named", F.col("key"))
+        named, term = F.col("named.count").alias("named"), F.explode("terms").alias("term")
+        return materialize(found.select("key", "entity", named, term))
 
     def _disclosures(self, docs: DataFrame, neighbours: DataFrame) -> DataFrame:
-        entity, term = F.col("entity"), F.col("term")
-        pairs = materialize(
-            neighbours.groupBy(entity, term).count().where(F.col("count") >= self.min_documents)
-        )
-        by_entity = materialize(pairs.where(term == "").drop("term"))
+        """The pairs of an entity with one document need no counting, and keep their ``key``."""
+        entity, term, named = F.col("entity"), F.col("term"), F.col("named")
+        single = neighbours.where(named == 1).withColumn("count", F.lit(1))
+        repeated = materialize(neighbours.where(named > 1).groupBy(entity, named, term).count())
+        pairs = single.unionByName(repeated, allowMissingColumns=True)
         by_term = materialize(
             docs.select(F.explode(_distinct_terms(F.col("text"))).alias("term"))
             .groupBy(term)
             .count()
             .join(materialize(pairs.select(term).distinct()), "term", "left_semi")
         )
-        pairs = with_lookup(pairs.where(term != ""), by_entity, {"entity": entity}, "named", term)
         pairs = with_lookup(pairs, by_term, {"term": term}, "used", entity)
-        information = F.log2(docs.count() / F.col("named.count"))
+        information = F.log2(docs.count() / named)
         given_term = F.col("count") / F.greatest("used.count", "count")
         return pairs.select(
+            "key",
             entity,
             term,
             F.col("count").alias("n_documents"),

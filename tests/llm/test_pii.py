@@ -4,6 +4,7 @@ import hashlib
 import math
 import random
 import re
+from collections import Counter
 
 import pytest
 
@@ -64,7 +65,7 @@ def test_revealing_terms_are_generalised_or_removed(spark):
     docs = documents(spark, texts)
     cleaned = [text for _, text in tuples(Sanitiser().sanitise(docs))]
     masked = "Write to [REMOVED] of Mar* at [EMAIL] today. " + "- " * 60 + "[REMOVED]"
-    assert cleaned == [masked, masked, *texts[2:-1], "Lonely [EMAIL]"]
+    assert cleaned == [masked, masked, *texts[2:-1], "[REMOVED] [EMAIL]"]
 
     found = by_id(Sanitiser().disclosures(docs), "term")
     for term, used in {"quillfeather": 2, "mar*": 62, "today": 62}.items():
@@ -72,6 +73,35 @@ def test_revealing_terms_are_generalised_or_removed(spark):
         assert found[term].limit_bits == pytest.approx(-math.log2(2 / 63) / 1.25)
 
 
+@pytest.mark.usefixtures("like_a_cluster")
+def test_pairs_of_a_single_document_are_tested_too(spark):
+    texts = ["ask Quillfeather ann@example.org", "ask Marrowgate 10.0.0.1", "ask 10.0.0.1"]
+    docs = documents(spark, texts + ["ask the market"] * 61)
+    cleaned = [text for _, text in tuples(Sanitiser().sanitise(docs))]
+    assert cleaned[:3] == ["ask [REMOVED] [EMAIL]", "ask Mar* [IP]", "ask [IP]"]
+    assert cleaned[3:] == ["ask the market"] * 61
+
+
+@pytest.mark.usefixtures("like_a_cluster")
+def test_term_spans_equal_those_of_plain_counting(spark):
+    chance = random.Random(2)
+    words = [[f"w{chance.randrange(99)}" for _ in range(3)] for _ in range(120)]
+    emails = [f"a{chance.randrange(70)}@example.org" for _ in words]
+    named, used = Counter(emails), Counter(word for own in words for word in set(own))
+    letters = list(zip(emails, words, strict=True))
+    together = Counter((email, word) for email, own in letters for word in set(own))
+
+    def discloses(email, word):
+        bits = math.log2(len(letters) * together[email, word] / named[email] / used[word])
+        return bits >= math.log2(len(letters) / named[email]) / 1.25
+
+    texts = [" ".join([email, *own, email]) for email, own in letters]
+    rows = by_id(Sanitiser().annotate(documents(spark, texts)))
+    for i, (email, own) in enumerate(letters):
+        found = [texts[i][span.start : span.end] for span in rows[i].spans if span.kind == pii.TERM]
+        assert found == [word for word in own if discloses(email, word)]
+
+
 @pytest.mark.parametrize(("alpha", "others", "goes"), [(1, 0, True), (1, 1, False), (2, 1, True)])
 def test_alpha_sets_how_much_a_term_may_reveal(spark, alpha, others, goes):
     texts = ["zed has gloomitis"] * 2 + ["zed is well"] * others + ["who has what"] * 30
@@ -85,13 +115,14 @@ def test_nested_and_overlapping_entities_leave_nothing_behind(spark):
     docs = documents(spark, ["é x@10.0.0.1 é", "+1 555 010 0199@example.org!"])
     rows = by_id(Sanitiser().annotate(docs))
     assert entity_spans(rows[0]) == [("email", 2, 12), ("ip", 4, 12)]
-    assert (rows[0].sanitised, rows[1].sanitised) == ("é [EMAIL] é", "[PHONE][EMAIL]!")
+    assert rows[0].sanitised == "[REMOVED] [EMAIL] [REMOVED]"
+    assert rows[1].sanitised == "[PHONE][EMAIL]!"
 
 
 def test_very_long_texts_are_searched_whole(spark):
     texts = ["é 10.0.0.1, " * 20_000, "7" * 300_000, "a" * 300_000 + " @", "x@" + "y." * 100_000]
     cleaned = [text for _, text in tuples(Sanitiser().sanitise(documents(spark, texts)))]
-    assert cleaned == ["é [IP], " * 20_000, *texts[1:3], "[EMAIL]."]
+    assert cleaned == ["[REMOVED] [IP], " * 20_000, *texts[1:3], "[EMAIL]."]
 
 
 def test_odd_and_repeated_rows_keep_their_columns(spark):

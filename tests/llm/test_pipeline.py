@@ -23,6 +23,12 @@ TEXTS = {
     6: prose(6),
     7: prose(6),
 }
+# Three words near the address occur in no other document that stays; their first letters do.
+MASKED = (
+    f"{prose(5)} [EMAIL]".replace("urttttfjo", "urt*")
+    .replace("urmrttur", "urm*")
+    .replace("mraldttald", "mra*")
+)
 
 
 @pytest.fixture(scope="module")
@@ -44,7 +50,7 @@ def test_each_stage_takes_effect_and_keeps_the_columns(spark, folder):
         assert docs.dtypes == columns
         kept.append([doc_id for (doc_id,) in tuples(docs, "doc_id")])
     assert kept == [[0, 3, 4, 5, 6, 6, 7], [0, 4, 5, 6], [0, 5, 6], [0, 5, 6]]
-    expected = [TEXTS[0], f"{prose(5)} [EMAIL]", TEXTS[6]]
+    expected = [TEXTS[0], MASKED, TEXTS[6]]
     assert [row[1:] for row in tuples(docs, "doc_id", "text", "n_chars")] == [
         (text, len(text)) for text in expected
     ]
@@ -55,7 +61,15 @@ def test_the_run_packs_the_masked_texts(spark, folder):
     assert {row.doc_id for row in pieces.collect()} == {0, 5, 6}
     packed = b"".join(ids for _, ids in tuples(pieces.where("doc_id = 5"), "start", "ids"))
     tokenizer = Tokenizer.from_file(str(word_packer().tokenizer_file))
-    assert list(np.frombuffer(packed, "<u4")) == [*tokenizer.encode(f"{prose(5)} [EMAIL]").ids, 1]
+    assert list(np.frombuffer(packed, "<u4")) == [*tokenizer.encode(MASKED).ids, 1]
+
+
+def test_a_revealing_term_is_removed_after_its_copies_are_gone(spark, table, folder):
+    texts = ["ask Quillfeather at ann@example.org"] * 2 + ["ask for bread at the market"]
+    docs = table(DOCUMENTS, [(i, text, None, None, None) for i, text in enumerate(texts)])
+    distinct = materialize(corpus_pipeline.drop_near_duplicates(spark, docs, folder))
+    masked = corpus_pipeline.mask_personal_data(spark, distinct, folder)
+    assert tuples(masked, "doc_id", "text") == [(0, "ask [REMOVED] at [EMAIL]"), (2, texts[2])]
 
 
 @pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
