@@ -28,6 +28,7 @@ _GRAM = 3
 _CODE_POINT_BITS = 21
 _SPACE = ord(" ")
 _GRAMS_AT_ONCE = 2048
+_GRAMS_FOR_FULL_FLOOR = 50
 _CHUNK_BYTES = 1 << 19
 _CHUNK_ROWS = 256
 
@@ -102,13 +103,30 @@ class LanguageProfiles:
 
         The cosine of unrelated vectors has a spread of one over the root of their dimensions.
         The default ``min_score`` is three times that for the default dimensions.
+
+        A short text's cosine to its own language grows with the root of its number of trigrams.
+        Below 50 trigrams, about ten words, the floor therefore shrinks in the same way.
         """
-        judged = self.identify(docs.select(F.struct("*").alias("row"), "text"))
-        accepted = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)
+        shared = docs.sparkSession.sparkContext.broadcast(self)
+        judged = with_text_columns(
+            docs.select(F.struct("*").alias("row"), "text"),
+            lambda texts: shared.value._judged(texts, min_score),
+            "lang_pred STRING, resembles BOOLEAN",
+            _CHUNK_BYTES,
+            _CHUNK_ROWS,
+        )
+        accepted = (F.col("lang_pred") != UNDETERMINED) & F.col("resembles")
         if wanted is not None:
             accepted &= F.col("lang_pred").isin(list(wanted))
         return judged.where(accepted).select("row.*")
 
+    def _judged(self, texts: pa.Array, min_score: float) -> Columns:
+        found, floors = self._nearest(texts), np.full(len(texts), min_score, float)
+        for row in np.flatnonzero(found["score"] < floors):
+            n_grams = len(_trigrams(texts[row].as_py()))
+            floors[row] *= np.sqrt(min(n_grams / _GRAMS_FOR_FULL_FLOOR, 1))
+        return {"lang_pred": found["lang_pred"], "resembles": found["score"] >= floors}
+
     def _nearest(self, texts: pa.Array) -> Columns:
         if not self.languages:
             return {"lang_pred": [UNDETERMINED] * len(texts), "score": np.zeros(len(texts))}

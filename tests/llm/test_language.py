@@ -61,6 +61,14 @@ def test_the_filter_keeps_identified_rows_as_they_are(spark, profiles):
     assert tuples(profiles.keep_identified(docs, wanted=["east"]), "doc_id") == [(3,)]
 
 
+def test_the_floor_is_lower_for_short_texts_only(spark, table):
+    with_rare_word = LanguageProfiles.fit(table(LABELLED, [*EXAMPLES, ("north", "y " * 8)]))
+    docs = documents(spark, ["Y.", "y pxpx " * 20])
+    rows = with_rare_word.identify(docs).collect()
+    assert all(row.lang_pred == "north" and 0.01 < row.score < 0.07 for row in rows)
+    assert tuples(with_rare_word.keep_identified(docs)) == [(0, "Y.")]
+
+
 def test_a_tie_goes_to_the_first_language(spark, table):
     twins = LanguageProfiles.fit(table(LABELLED, [("b", prose(1)), ("a", prose(1))]))
     assert twins.identify(documents(spark, [prose(2)])).first().lang_pred == "a"
