@@ -3,9 +3,8 @@
 Spark ML's boosted trees offer none of those three. Each round here grows one tree to its end, on
 the gradients of all trees before it.
 
-Rows beyond one task's worth stay on the executors, which sum them up once per level of a tree.
-Fewer rows are not worth thousands of jobs: their bins are broadcast, and each model is fitted in a
-task of its own. Sums are exact, so both ways give the same trees.
+The rows stay on the executors, which sum them up once per level of a tree. Sums are exact, so the
+trees do not depend on how the rows are divided.
 """
 
 from __future__ import annotations
@@ -25,7 +24,7 @@ from pyspark.sql import functions as F
 from delaylab.functions.metrics import sigmoid
 from delaylab.models import histogram_trees as kernel
 from delaylab.models.base import MAX_ROWS_PER_TASK, Learner, Model, TrainingSet, Trial
-from delaylab.models.boosting_passes import ManyBlocks, OneBlock, binned_blocks
+from delaylab.models.boosting_passes import ManyBlocks, binned_blocks
 from delaylab.models.preparation import Preparation
 from delaylab.operators.quantiles import ranked_values
 from delaylab.operators.sampling import SEED, stratified_draws
@@ -36,6 +35,7 @@ from delaylab.sources.scratch import ship_code
 MIN_IMPROVEMENT = 1e-7
 
 _MODELS_AT_ONCE = 4
+_MIN_TASKS = 4
 
 # The trees that are kept, and the losses after each tree that was grown.
 Fitted = tuple[np.ndarray, list[list[float | None]]]
@@ -134,17 +134,14 @@ class Boosting(Learner):
         with ExitStack() as caches:
             for _, cached in prepared:
                 caches.callback(cached.unpersist)
-            if all(own.getNumPartitions() == 1 for own in blocks):
-                fitted = _fit_in_tasks(trials, blocks)
-            else:
-                fits = [partial(_fit_in_passes, *pair) for pair in zip(trials, blocks, strict=True)]
-                fitted = in_parallel(spark, fits, _MODELS_AT_ONCE)
+            fits = [partial(_fit_in_passes, *pair) for pair in zip(trials, blocks, strict=True)]
+            fitted = in_parallel(spark, fits, _MODELS_AT_ONCE)
         return [
             BoostedModel(trial.data.preparation, own_edges, *own)
             for trial, own_edges, own in zip(trials, edges, fitted, strict=True)
         ]
 
-    def boost(self, rows: OneBlock | ManyBlocks, is_numeric: np.ndarray) -> Fitted:
+    def boost(self, rows: ManyBlocks, is_numeric: np.ndarray) -> Fitted:
         """Add a tree per round until the patience or the rounds are used up."""
         limits = (self.max_depth, self.max_leaves, self.min_leaf_rows)
         grower = kernel.Grower(is_numeric, self.learning_rate, *limits, self.l2)
@@ -171,7 +168,7 @@ def _binned(
     """The bin edges, which the rows set aside have no part in, and the blocks of all rows."""
     (set_aside,) = stratified_draws(data.rows, [stop_share], f"stop-{seed}")
     edges = _bin_edges(data.rows.where(~set_aside), len(data.preparation.scales), max_bins)
-    rows = data.spread_over(math.ceil(data.size / MAX_ROWS_PER_TASK))
+    rows = data.spread_over(max(math.ceil(data.size / MAX_ROWS_PER_TASK), _MIN_TASKS))
     return edges, binned_blocks(rows.withColumn("set_aside", set_aside), edges, data.class_weights)
 
 
@@ -187,26 +184,6 @@ def _bin_edges(rows: DataFrame, n_inputs: int, max_bins: int) -> list[list[float
     return edges
 
 
-def _fit_in_tasks(trials: Sequence[Trial], blocks: Sequence[RDD]) -> list[Fitted]:
-    """A block has at most ``MAX_ROWS_PER_TASK`` rows of a byte per feature, so it may be sent."""
-    context = blocks[0].context
-    shared = {own: context.broadcast(own.values().first()) for own in set(blocks)}
-    work = [
-        (learner, shared[own], _is_numeric(data.preparation))
-        for (learner, data), own in zip(trials, blocks, strict=True)
-    ]
-
-    def fit(number: int) -> Fitted:
-        learner, block, is_numeric = work[number]
-        return learner.boost(OneBlock(block.value, is_numeric), is_numeric)
-
-    try:
-        return context.parallelize(range(len(work)), len(work)).map(fit).collect()
-    finally:
-        for block in shared.values():
-            block.destroy()
-
-
 def _fit_in_passes(trial: Trial, blocks: RDD) -> Fitted:
     is_numeric = _is_numeric(trial.data.preparation)
     with closing(ManyBlocks(blocks, is_numeric)) as rows:

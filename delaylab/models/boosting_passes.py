@@ -37,24 +37,8 @@ def binned_blocks(rows: DataFrame, edges: list[list[float]], class_weights: list
     return dealt.persist(StorageLevel.MEMORY_AND_DISK)
 
 
-class OneBlock:
-    """A model's view of rows that are a single block, from within the task that holds it."""
-
-    def __init__(self, block: kernel.Block, is_numeric: np.ndarray):
-        self._block, self._is_numeric = block, is_numeric
-        self._progress = kernel.Progress.at(block, np.zeros(len(block.labels)))
-
-    def histograms(self, admitted: np.ndarray) -> np.ndarray:
-        return kernel.histograms(self._block, self._progress, admitted)
-
-    def add(self, tree: np.ndarray) -> np.ndarray:
-        """Take in a finished tree, and return the loss sums after it."""
-        self._progress = _advanced(tree, self._is_numeric, self._block, self._progress)
-        return self._progress.losses
-
-
 class ManyBlocks:
-    """The same view of blocks that lie on the executors. Each call is one pass over them."""
+    """A model's view of blocks that lie on the executors. Each call is one pass over them."""
 
     def __init__(self, blocks: RDD, is_numeric: np.ndarray):
         self._blocks, self._is_numeric = blocks, is_numeric

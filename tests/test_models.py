@@ -252,7 +252,7 @@ def test_boosting_does_not_depend_on_how_rows_are_divided(
     learners = [replace(SMALL_BOOSTING, max_trees=8, l2=l2) for l2 in (0.1, 9.0)]
     data = TrainingSet(experiment.encoded, experiment.preparation)
     trials = [Trial(learner, data) for learner in learners]
-    in_one_task, binned, cached = Boosting.fit_together(trials), [], []
+    by_default, binned, cached = Boosting.fit_together(trials), [], []
 
     def cached_now():
         return spark.sparkContext._jsc.getPersistentRDDs().size()
@@ -272,13 +272,25 @@ def test_boosting_does_not_depend_on_how_rows_are_divided(
     monkeypatch.setattr(boosting_passes, "_TREES_PER_LINEAGE", 3)
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
     before = cached_now()
-    for spread, whole in zip(Boosting.fit_together(trials), in_one_task, strict=True):
+    for spread, whole in zip(Boosting.fit_together(trials), by_default, strict=True):
         assert np.array_equal(spread.trees, whole.trees)
     # One copy of the bins, at most two of each model's margins, and nothing left over.
     assert [blocks.getNumPartitions() for blocks in binned] == [5]
     assert max(cached) <= before + 1 + 2 * len(trials) and cached_now() == before
 
 
+def test_even_few_rows_are_summed_up_over_several_partitions(experiment, monkeypatch):
+    partitions = []
+
+    def noting_partitions(sums, total=boosting_passes._total):
+        partitions.append(sums.getNumPartitions())
+        return total(sums)
+
+    monkeypatch.setattr(boosting_passes, "_total", noting_partitions)
+    experiment.fit(replace(SMALL_BOOSTING, max_trees=2))
+    assert partitions and min(partitions) > 1
+
+
 def test_the_forest_does_not_depend_on_cores_or_storage(spark, experiment, monkeypatch):
     def probabilities(source, cores):
         monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
