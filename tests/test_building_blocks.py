@@ -169,3 +169,14 @@ def test_without_sites_nothing_is_nearest(table):
     points = table("point INT, lat DOUBLE, lon DOUBLE", [(1, 0.0, 0.0)])
     sites = table("site INT, lat DOUBLE, lon DOUBLE", [(1, None, 0.0)])
     assert nearest_site(points, sites, "point", "site").collect() == []
+
+
+def test_correlations_merge_batches_without_an_aggregate_per_pair(spark, configure, capsys):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
+    cells = [f"IF(id < {20 * i}, NULL, id + 200 * sin(id * {i})) AS x{i}" for i in range(15)]
+    rows = spark.range(600, numPartitions=3).selectExpr(*cells)
+    matrix, wanted = correlation_matrix(rows, rows.columns), rows.toPandas().corr()
+    matrix.explain()
+    assert "covar_pop" not in capsys.readouterr().out
+    found = {(a, b): r for a, b, _, r in matrix.collect()}
+    assert found == pytest.approx(wanted.stack().to_dict(), abs=1e-12)
