@@ -418,3 +418,10 @@ def test_weather_that_causes_delays_lowers_the_loss(experiment, tmp_path):
     ]
     assert builds["origin"].log_loss < builds["none"].log_loss
     assert builds["both"].log_loss == pytest.approx(builds["origin"].log_loss)
+
+
+def test_a_logistic_fit_caches_no_rows(experiment, monkeypatch):
+    cached = []
+    for name in ("persist", "cache"):
+        monkeypatch.setattr(type(experiment.rows), name, lambda rows: cached.append(rows) or rows)
+    assert experiment.fit(Logistic()).converged and not cached
