@@ -425,3 +425,15 @@ def test_a_logistic_fit_caches_no_rows(experiment, monkeypatch):
     for name in ("persist", "cache"):
         monkeypatch.setattr(type(experiment.rows), name, lambda rows: cached.append(rows) or rows)
     assert experiment.fit(Logistic()).converged and not cached
+
+
+@pytest.fixture
+def boosting_pass_log(monkeypatch):
+    passes, total = [], boosting_passes._total
+    monkeypatch.setattr(boosting_passes, "_total", lambda sums: passes.append(1) or total(sums))
+    return passes
+
+
+def test_a_boosted_tree_takes_one_pass_per_level(experiment, boosting_pass_log):
+    experiment.fit(replace(SMALL_BOOSTING, max_trees=4))
+    assert len(boosting_pass_log) <= 1 + 4 * SMALL_BOOSTING.max_depth
