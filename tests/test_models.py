@@ -7,6 +7,7 @@ from datetime import date
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from delaylab.errors import MissingColumnsError, TrainingDataError
@@ -437,3 +438,19 @@ def boosting_pass_log(monkeypatch):
 def test_a_boosted_tree_takes_one_pass_per_level(experiment, boosting_pass_log):
     experiment.fit(replace(SMALL_BOOSTING, max_trees=4))
     assert len(boosting_pass_log) <= 1 + 4 * SMALL_BOOSTING.max_depth
+
+
+@pytest.mark.parametrize(
+    "features", [["dep_hour", "w_prcp", "op_carrier", "origin"], ["dep_hour"], ["origin"]]
+)
+def test_a_forest_votes_on_batches_exactly_as_spark_ml_does_on_rows(experiment, capsys, features):
+    reduced = experiment.only(features)
+    model = reduced.fit(Forest(n_trees=4, max_depth=8))
+    scored = model.score_encoded(reduced.encoded)
+    scored.explain()
+    assert "ArrowEvalPython" in capsys.readouterr().out
+    (grove,) = model.groves
+    by_row = vector_to_array(F.col(grove.getRawPredictionCol()))[1] / 4
+    both = grove.transform(reduced.preparation.with_vector(scored)).select("probability", by_row)
+    found, wanted = np.array(both.collect()).T
+    assert np.array_equal(found, wanted) and len(set(found)) > 1
