@@ -454,3 +454,8 @@ def test_a_forest_votes_on_batches_exactly_as_spark_ml_does_on_rows(experiment,
     both = grove.transform(reduced.preparation.with_vector(scored)).select("probability", by_row)
     found, wanted = np.array(both.collect()).T
     assert np.array_equal(found, wanted) and len(set(found)) > 1
+
+
+@pytest.mark.parametrize(("n_rows", "n_tasks"), [(3000, 4), (2_600_000, 12), (26_000_000, 36)])
+def test_a_large_boosting_fit_leaves_no_core_waiting(n_rows, n_tasks):
+    assert boosting._n_tasks(n_rows, cores=12) == n_tasks
