@@ -459,3 +459,12 @@ def test_a_forest_votes_on_batches_exactly_as_spark_ml_does_on_rows(experiment,
 @pytest.mark.parametrize(("n_rows", "n_tasks"), [(3000, 4), (2_600_000, 12), (26_000_000, 36)])
 def test_a_large_boosting_fit_leaves_no_core_waiting(n_rows, n_tasks):
     assert boosting._n_tasks(n_rows, cores=12) == n_tasks
+
+
+def test_boosted_models_share_passes_and_each_stops_on_its_own(experiment, boosting_pass_log):
+    data = TrainingSet(experiment.encoded, experiment.preparation)
+    learners = [replace(SMALL_BOOSTING, max_trees=n, max_depth=6 - n) for n in (3, 4)]
+    together = Boosting.fit_together([Trial(learner, data) for learner in learners])
+    assert len(boosting_pass_log) <= 1 + 3 * 3 + 2
+    for learner, model in zip(learners, together, strict=True):
+        assert np.array_equal(model.trees, learner.fit(data).trees)
