@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from delaylab.errors import MissingColumnsError, MissingInputError
-from delaylab.sources import scratch
+from delaylab.sources import csv_tables, scratch
 from delaylab.sources.csv_tables import export_csv, read_airports, read_export, read_processed
 from delaylab.sources.inputs import read_table
 from delaylab.sources.outputs import Output, Table
@@ -166,3 +166,11 @@ def test_an_airport_list_in_csv_is_numbered_by_its_lines(spark, tmp_path):
     ]
     with pytest.raises(MissingColumnsError, match="latitude_deg, longitude_deg"):
         read_airports(spark, f"{folder}/short.csv")
+
+
+def test_a_large_task_exports_several_gzip_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_tables, "_ROWS_PER_FILE", 40)
+    rows = spark.range(100, numPartitions=1).selectExpr("id AS row_id", "int(id % 2) AS is_delayed")
+    export_csv(rows, str(tmp_path))
+    assert len(read_export(spark, str(tmp_path)).inputFiles()) == 3
+    assert tuples(read_processed(spark, str(tmp_path))) == tuples(rows)
