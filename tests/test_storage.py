@@ -174,3 +174,17 @@ def test_a_large_task_exports_several_gzip_files(spark, tmp_path, monkeypatch):
     export_csv(rows, str(tmp_path))
     assert len(read_export(spark, str(tmp_path)).inputFiles()) == 3
     assert tuples(read_processed(spark, str(tmp_path))) == tuples(rows)
+
+
+@pytest.mark.parametrize(("chosen", "in_force"), [(None, "32"), ("0", "0")])
+def test_partitions_are_written_unsorted_unless_the_session_objects(
+    spark, tmp_path, chosen, in_force
+):
+    session, setting = spark.newSession(), "spark.sql.maxConcurrentOutputFileWriters"
+    if chosen:
+        session.conf.set(setting, chosen)
+    rows = session.range(200, numPartitions=1).selectExpr("string(id % 40) AS month", "id AS n")
+    stored = Table(session, str(tmp_path), F.col("month"))
+    assert tuples(stored.replace(rows)) == tuples(rows)
+    assert len(stored.file_counts()) == 40
+    assert session.conf.get(setting) == in_force
