@@ -11,7 +11,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from delaylab.errors import MissingColumnsError, TrainingDataError
-from delaylab.models import boosting, boosting_passes, histogram_trees
+from delaylab.models import boosting, boosting_passes, histogram_trees, logistic
 from delaylab.models.base import TrainingSet, Trial
 from delaylab.models.boosting import Boosting
 from delaylab.models.bundles import bundle_output, load_bundle, registry_rows
@@ -468,3 +468,12 @@ def test_boosted_models_share_passes_and_each_stops_on_its_own(experiment, boost
     assert len(boosting_pass_log) <= 1 + 3 * 3 + 2
     for learner, model in zip(learners, together, strict=True):
         assert np.array_equal(model.trees, learner.fit(data).trees)
+
+
+def test_penalties_on_the_same_rows_share_their_passes(experiment, monkeypatch):
+    data, passes = TrainingSet(experiment.encoded, experiment.preparation), []
+    alone, shapes = Logistic(0.01).fit(data), logistic.loss_shapes
+    monkeypatch.setattr(logistic, "loss_shapes", lambda *given: passes.append(1) or shapes(*given))
+    models = Logistic.fit_together([Trial(Logistic(c), data) for c in (1e-4, 0.01, 1.0)])
+    assert len(passes) == max(model.iterations for model in models)
+    assert models[1].weights == pytest.approx(alone.weights, abs=1e-9)
