@@ -29,7 +29,9 @@ def latest_versions(versions: DataFrame) -> DataFrame:
     """One row per flight: its newest version whole, and the count of all. Takes its own output."""
     values = [name for name in versions.columns if name not in (*FLIGHT_KEY, "n_versions")]
     latest = F.max_by(F.struct(*values), F.struct(*_NEWEST_LAST)).alias("latest")
-    merged = versions.groupBy(*FLIGHT_KEY).agg(latest, F.sum("n_versions").alias("n_versions"))
+    # Few flights have a second version, so sorting whole input splits to merge early saves nothing.
+    dealt = versions.repartition(*FLIGHT_KEY)
+    merged = dealt.groupBy(*FLIGHT_KEY).agg(latest, F.sum("n_versions").alias("n_versions"))
     return merged.select(*FLIGHT_KEY, "latest.*", "n_versions")
 
 

@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from delaylab.operators.cleaning import clean_flights
+from delaylab.operators.versions import current_flights
 from delaylab.plans import incremental
 from delaylab.plans.build import Geography, flight_table
 from delaylab.plans.refresh import refresh_processed
@@ -276,3 +277,9 @@ def test_a_long_lived_stream_does_not_pile_up_folders(spark, tmp_path, monkeypat
     for number in [*range(10), 9]:
         Batch(rows, "stream", number).append(stored, rows)
     assert stored.read().count() == 10 and len(stored.current_folders()) <= 4
+
+
+def test_versions_are_sorted_only_after_they_are_dealt_out(spark, data_dir, capsys):
+    current_flights(FLIGHTS.load(spark, data_dir)).explain()
+    after, _, before = capsys.readouterr().out.partition("Exchange hashpartitioning(fl_date")
+    assert "max_by" in after and "FileScan" in before and "Sort" not in before
