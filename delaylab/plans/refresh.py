@@ -30,7 +30,7 @@ def refresh_processed(
 
     The table holds the newest version of each flight, with the newest reading of each day.
     ``changed_in_run`` numbers the last run that added a row or changed its weather. Only months
-    with new flights or readings are worked out again, and only those that then differ are written.
+    with new flights or readings are worked out again, and only those that then differ are replaced.
     A stopped run changes nothing that readers see. A repeated one is no new run, and neither is
     one whose cutoff would hide readings that the table already has.
     """
@@ -51,14 +51,20 @@ def refresh_processed(
     run, flights = notes.get("run", 0) + 1, kept_flights(versions.read(months))
     days = within_range_of(readings, flights.select(F.col("fl_date").alias("obs_date")))
     days = at_stations(days.where(year_month(F.col("obs_date")).isin(months)), airports)
-    rows = AirportWeather(airports, _newest_readings(days)).enrich(flights)
-    stored = table.read(months) if table.exists() else None
-    rows = materialize(_with_run(rows, stored, run))
-    changed = set(table.labels_of(rows.where(F.col("changed_in_run") == run)))
-    if stored is not None:
-        changed.update(table.labels_of(stored.join(rows, "row_id", "left_anti")))
-    rewritten = rows.where(table.partition.isin(changed))
-    table.replace_partitions(sorted(changed), rewritten, run=run, cutoff=str(cutoff), **seen)
+    weather, known = AirportWeather(airports, _newest_readings(days)), months & set(table.stamps())
+    # The flights of a new month have nothing to be compared with, and need not move.
+    rows = weather.enrich(kept_flights(versions.read(months - known)))
+    rows = rows.withColumn("changed_in_run", F.lit(run))
+    if known:
+        again = kept_flights(versions.read(known))
+        rows = rows.unionByName(_enriched_again(again, weather, table.read(known), run))
+
+    def changed(written: DataFrame) -> set[str]:
+        """Every row of an earlier run is a stored one, so a month that lost rows has fewer."""
+        before = _rows_per_month(table.read(known), run) if known else set()
+        return {month for month, *_ in before ^ _rows_per_month(written, run)}
+
+    table.revise(rows, changed, run=run, cutoff=str(cutoff), **seen)
     return table.read()
 
 
@@ -76,12 +82,19 @@ def _newest_readings(readings: DataFrame) -> DataFrame:
     return materialize(days.select("station_id", "obs_date", "newest.*"))
 
 
-def _with_run(rows: DataFrame, stored: DataFrame | None, run: int) -> DataFrame:
+def _enriched_again(
+    flights: DataFrame, weather: AirportWeather, stored: DataFrame, run: int
+) -> DataFrame:
     """A row keeps its stored run if its weather is as it was; nothing else of a row can change."""
-    if stored is None:
-        return rows.withColumn("changed_in_run", F.lit(run))
-    weather = F.array(*weather_columns())
-    earlier = stored.select("row_id", weather.alias("as_stored"), "changed_in_run")
-    number = F.when(weather == F.col("as_stored"), F.col("changed_in_run")).otherwise(run)
-    compared = rows.join(earlier, "row_id", "left")
-    return compared.select(*rows.columns, number.alias("changed_in_run"))
+    values = F.array(*weather_columns())
+    earlier = stored.select("row_id", values, "changed_in_run").toDF("row_id", "as_stored", "run")
+    rows = weather.enrich(flights.join(earlier, "row_id", "left"))
+    number = F.when(values == F.col("as_stored"), F.col("run")).otherwise(run)
+    return rows.withColumn("changed_in_run", number).drop("as_stored", "run")
+
+
+def _rows_per_month(rows: DataFrame, run: int) -> set[tuple[str, bool, int]]:
+    """For each month, how many rows ``run`` has changed and how many it has not."""
+    month, is_changed = F.trunc("fl_date", "month"), F.col("changed_in_run") == run
+    counts = rows.groupBy(month.alias("month"), is_changed.alias("is_changed")).count()
+    return set(counts.select(year_month(F.col("month")), "is_changed", "count").collect())

@@ -283,3 +283,20 @@ def test_versions_are_sorted_only_after_they_are_dealt_out(spark, data_dir, caps
     current_flights(FLIGHTS.load(spark, data_dir)).explain()
     after, _, before = capsys.readouterr().out.partition("Exchange hashpartitioning(fl_date")
     assert "max_by" in after and "FileScan" in before and "Sort" not in before
+
+
+def test_a_revision_writes_once_and_publishes_only_what_changed(
+    spark, table, tmp_path, written_plans
+):
+    def months(version, *numbers):
+        return table("fl_date DATE, version INT", [(date(2024, n, 1), version) for n in numbers])
+
+    stored = flight_table(spark, str(tmp_path))
+    stored.replace(months(1, 1, 2, 3))
+    january, _ = stored.current_folders(["2024-01"]), written_plans()
+    stored.revise(months(2, 1, 2, 4), lambda rows: {"2024-02", "2024-03", "2024-04"}, run=2)
+    plans = written_plans()
+    assert plans.count("== Physical Plan ==") == 1 and "Exchange" not in plans
+    assert [(day.month, n) for day, n in tuples(stored.read())] == [(1, 1), (2, 2), (4, 2)]
+    assert (stored.current_folders(["2024-01"]), stored.notes) == (january, {"run": 2})
+    assert sorted(name[-2:] for name in stored.superseded_folders()) == ["01", "02", "03"]
