@@ -91,7 +91,8 @@ def category_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every processed flight as model inputs: scaled numbers and the one-hot inputs that are on."""
-    experiment = Experiment.of(_stored(tables.processed(spark, data_dir), *FEATURES))
+    flights = _stored(tables.processed(spark, data_dir), *FEATURES)
+    experiment = Experiment.of(flights, store_inputs=False)
     return experiment.encoded.select(
         "row_id",
         "split",
