@@ -20,3 +20,9 @@ def test_inputs_that_are_read_once_are_not_stored_first(made_up_flights, written
     assert "numeric_values" not in written_plans()
     assert tuples(experiment.encoded) == tuples(Experiment.of(made_up_flights).encoded)
     assert "numeric_values" in written_plans()
+
+
+def test_keeping_all_features_reuses_the_stored_inputs(made_up_flights):
+    experiment = Experiment.of(made_up_flights)
+    assert experiment.only(made_up_flights.columns).encoded is experiment.encoded
+    assert len(experiment.only(["month"]).encoded.first().numeric_values) == 1
