@@ -39,3 +39,24 @@ def test_splits_and_masks_lead_to_the_same_leaves():
     trees, bins = made_up_trees(5), made_up_block(70_000).bins
     wanted = kernel.find_leaves(kernel.leaf_masks(trees, IS_NUMERIC), bins)
     assert np.array_equal(kernel.follow_splits(trees, bins, IS_NUMERIC), wanted)
+
+
+def test_all_nodes_of_a_level_are_summed_and_measured_at_once(monkeypatch):
+    block, calls = made_up_block(40_000), []
+    progress = kernel.Progress.at(block, np.zeros(block.n_fit))
+
+    def noted(name, work):
+        return lambda *given: calls.append(name) or work(*given)
+
+    def summed(routes):
+        return {0: kernel.histograms(block, progress, routes[0], IS_NUMERIC)}
+
+    monkeypatch.setattr(kernel, "_summed", noted("sum", kernel._summed))
+    monkeypatch.setattr(kernel.Grower, "_measure", noted("measure", kernel.Grower._measure))
+    grower = kernel.Grower(IS_NUMERIC, 1.0, max_depth=5, max_leaves=32, min_leaf_rows=20, l2=0.0)
+    trees = kernel.grow_together({0: grower.grow(progress.root)}, summed)[0]
+    assert (calls.count("sum"), calls.count("measure")) == (4, 5)
+    (leaves,) = kernel.follow_splits(trees, block.bins, IS_NUMERIC)
+    parts = (progress.derivatives.real, progress.derivatives.imag)
+    steps = np.divide(*(np.bincount(leaves, own) for own in parts))
+    assert len(steps) > 10 and np.array_equal(trees["value"][0, : len(steps)], steps)
