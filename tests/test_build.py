@@ -240,3 +240,16 @@ def test_a_profile_of_no_flights_keeps_its_null_figures(spark, built, tmp_path):
 def test_a_profile_needs_the_processed_table(spark, tmp_path):
     with pytest.raises(MissingInputError, match="processed table"):
         write_profile(spark, f"{tmp_path}/absent", f"{tmp_path}/report")
+
+
+@pytest.mark.parametrize(("n_tasks", "is_dealt_out"), [(1, True), (4, False)])
+def test_only_splits_with_many_months_are_dealt_out_before_the_write(
+    spark, world, tmp_path, written_plans, n_tasks, is_dealt_out
+):
+    days = [date(2020 + i // 12, i % 12 + 1, 5) for i in range(40)]
+    raw = raw_flights(spark, *({"fl_date": f"{day.month}/5/{day.year}"} for day in days))
+    geography, options = build.Geography.in_folder(world), build.BuildOptions(weather_legs=())
+    built = build.build_from_rows(raw.repartition(n_tasks), geography, str(tmp_path), options)
+    assert ("REBALANCE_PARTITIONS_BY_COL" in written_plans()) == is_dealt_out
+    assert tuples(built.rows, "row_id", "fl_date") == list(enumerate(days, start=1))
+    assert len(Table(spark, built.path).file_counts()) == 40
